@@ -1,24 +1,32 @@
-"""Text as the source database compares it: case and trailing spaces do not matter."""
+"""Text as the source database compares it: case and trailing spaces do not matter.
+
+The SQL forms serve rules that span dozens of columns, which Spark parses far faster than Python
+can assemble them from column objects.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+AS_CODE_SQL = "upper(rtrim({}))"
+FOLDED_SQL = "lower(rtrim({}))"
+STORED_LENGTH_SQL = "length(rtrim({}))"
+
 
-def as_code(value: Column | str) -> Column:
+def as_code(column: str) -> Column:
     """The spelling under which a value is listed in the code tables."""
-    return F.upper(F.rtrim(value))
+    return F.expr(AS_CODE_SQL.format(column))
 
 
-def folded(value: Column | str) -> Column:
+def folded(column: str) -> Column:
     """A form in which texts that differ only in case or trailing spaces are equal."""
-    return F.lower(F.rtrim(value))
-
-
-def stored_length(value: Column | str) -> Column:
-    """The number of characters that count against a declared column length."""
-    return F.length(F.rtrim(value))
+    return F.expr(FOLDED_SQL.format(column))
 
 
 def digits(value: Column | str) -> Column:
     """The digits 0 to 9 of a phone or card number, without its punctuation."""
     return F.regexp_replace(value, "[^0-9]", "")
+
+
+def quoted(text: str) -> str:
+    """Text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -34,13 +34,13 @@ WITH RECURSIVE initial AS (
             ON image.product_id = walk.product_id AND image.step = walk.step + 1
     )
 )
-SELECT row_number() OVER (ORDER BY batch_at NULLS FIRST, product_id) AS product_key,
-       product_id, (row_number() OVER w)::INT AS version_no,
+SELECT product_id, (row_number() OVER w)::INT AS version_no,
        product_type_code, product_name, product_price, product_color,
        if(step > 1, coalesce(product_size, 'N/A'), product_size) AS product_size,
        product_description,
        lead(batch_at) OVER w IS NULL AS is_current,
-       coalesce(lead(batch_at) OVER w, if(step > 1, '2999-12-30', '2999-12-31')::TIMESTAMP) AS end_date
+       coalesce(lead(batch_at) OVER w, if(step > 1, '2999-12-30', '2999-12-31')::TIMESTAMP)
+           AS end_date
 FROM images JOIN walk USING (product_id, step)
 WHERE opens
 WINDOW w AS (PARTITION BY product_id ORDER BY step)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import instant
 from ordermart.history.feeds import Feed
-from ordermart.operators.joins import has_hot_key
 from ordermart.operators.ordering import label_runs
+from ordermart.operators.sizing import has_hot_key
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
 from ordermart.sources.storage import materialize

@@ -7,9 +7,10 @@ from ordermart.functions.dates import instant
 from ordermart.functions.text import folded
 from ordermart.history.feeds import UNTRACKED_CUSTOMER_COLUMNS
 from ordermart.model import ACCOUNT_COLUMNS
-from ordermart.operators.joins import as_of, has_hot_key, union_all
+from ordermart.operators.images import image_periods, latest_image
+from ordermart.operators.joins import as_of, union_all
 from ordermart.operators.ordering import label_runs
-from ordermart.operators.scd2 import image_periods, latest_image
+from ordermart.operators.sizing import has_hot_key
 from ordermart.sources.tables import SourceTables, Tables
 
 CUSTOMER_IMAGE_COLUMNS = ("customer_id", "stage_id", "batch_at", *ACCOUNT_COLUMNS)

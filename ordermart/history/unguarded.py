@@ -11,6 +11,7 @@ from ordermart.functions.dates import instant
 from ordermart.history.batches import BATCHES_PER_PASS, pending_passes
 from ordermart.history.feeds import CUSTOMER_FEED, PRODUCT_FEED, Feed
 from ordermart.operators import scd2
+from ordermart.operators.images import last_images
 from ordermart.operators.repeats import repeat_rows
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables, Tables
@@ -52,7 +53,7 @@ def merge_feed_unguarded(
         mart.publish(name, feed.initial_members(tables).withColumns(validity))
 
     for labels, rows in pending_passes(tables[feed.source], mart.mark(name, []), batches_per_pass):
-        images = mart.publish(working, scd2.last_images(rows, policy.key))
+        images = mart.publish(working, last_images(rows, policy.key))
         dimension = mart.read(name)
         counted = dimension.groupBy(*dimension.columns).agg(F.count("*").alias("copies"))
         merged = scd2.merge_unguarded(counted, images, policy, current_only)

@@ -1,22 +1,30 @@
-"""Recommending products from what other customers bought around the same purchases."""
+"""Recommending products by association rules over customers' purchase sequences.
+
+A rule leads from one product to another if enough of the first one's buyers bought the other
+shortly before or after it. Every purchase is read and every rule that meets the thresholds is
+used. Since evidence comes from a sliding window, the work grows with the number of purchases and
+not with its square, however much one customer buys.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import instant
-from ordermart.operators.joins import has_hot_key, lookup, union_all, with_group_values
+from ordermart.operators.joins import lookup, union_all, with_group_values
 from ordermart.operators.ordering import number_rows
 from ordermart.operators.repeats import repeat_rows
+from ordermart.operators.sizing import has_hot_key
 from ordermart.reports.measures import line_sales
 from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables
 
-# A purchase is evidence for the next few products that its customer bought for the first time.
-CONTEXT = 6
+# "Shortly" is within this many of a customer's first purchases of products.
+CONTEXT = 4
+# A rule needs this many customers, and this share of the first product's buyers.
+MIN_SUPPORT = 2
+MIN_CONFIDENCE = 0.05
 # A longer purchase history is dealt out into several of about this length.
 HISTORY_LENGTH = 1000
-# The size of the model: related products kept per product.
-RELATED_PRODUCTS = 30
 # Evidence counts less for a rarely bought product, and less toward a product everyone buys.
 DOUBT = 5
 POPULARITY_DISCOUNT = 0.3
@@ -28,7 +36,7 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend to each customer products they had not bought by a date, best first.
 
-    Products related to a customer's purchases come first. Best-sellers fill up a short list.
+    Products that rules lead to from their purchases come first. Best-sellers fill up a short list.
     """
     purchases = materialize(
         line_sales(SourceTables(spark, source))
@@ -41,7 +49,7 @@ def recommend_products(
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     charts = number_rows(buyers, "chart_place", [F.desc("buyers"), "product_id"])
 
-    related = lookup(purchases, _related_products(purchases, charts, hot), "product_id", "inner")
+    related = lookup(purchases, _rules(purchases, charts, hot), "product_id", "inner")
     suggestions = [
         related.selectExpr("customer_id", "other AS product_id", "weight * sqrt(times) AS score"),
         _best_sellers(purchases, charts, places, hot),
@@ -59,8 +67,8 @@ def recommend_products(
     ).where(F.col("list_rank") <= places)
 
 
-def _related_products(purchases: DataFrame, charts: DataFrame, hot: bool) -> DataFrame:
-    """Per product, the `other` products most often bought shortly before or after, by `weight`."""
+def _rules(purchases: DataFrame, charts: DataFrame, hot: bool) -> DataFrame:
+    """Per product, the `other` products that its buyers go for, each with a `weight`."""
     sized = with_group_values(purchases, "customer_id", {"length": F.count("*")}, hot)
     hand = F.pmod(F.xxhash64("customer_id", "product_id"), F.ceil(F.col("length") / HISTORY_LENGTH))
     history = Window.partitionBy("customer_id", "hand").orderBy("first_bought_at", "product_id")
@@ -74,13 +82,12 @@ def _related_products(purchases: DataFrame, charts: DataFrame, hot: bool) -> Dat
         .count()
     )
     weight = F.col("count") / (F.col("buyers") + DOUBT) / F.pow("other_buyers", POPULARITY_DISCOUNT)
-    strongest_first = Window.partitionBy("product_id").orderBy(F.desc("weight"), "other")
     return (
-        evidence.join(charts, "product_id")
+        evidence.where(F.col("count") >= MIN_SUPPORT)
+        .join(charts, "product_id")
+        .where(F.col("count") >= MIN_CONFIDENCE * F.col("buyers"))
         .join(charts.selectExpr("product_id AS other", "buyers AS other_buyers"), "other")
         .select("product_id", "other", weight.alias("weight"))
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= RELATED_PRODUCTS)
     )
 
 

@@ -22,7 +22,7 @@ STAGING_TABLE = "staging/order_lines"
 
 @dataclass(frozen=True)
 class StarTable:
-    """A dimension or fact. Its surrogate keys follow the order of its business key."""
+    """A dimension or fact, with its surrogate key and the business key that this stands for."""
 
     name: str
     key: str
@@ -47,7 +47,7 @@ class StarTable:
 
     @property
     def has_rules(self) -> bool:
-        return any(field.required or field.length or field.allowed for field in self.fields)
+        return any(field.breaches for field in self.fields)
 
     def companion(self, area: str) -> str:
         """The table of the same name in another area, like 'staging/customers'."""
@@ -138,7 +138,6 @@ INVOICE_PAYMENTS = StarTable(
     ),
 )
 DATES = StarTable("dim/date", key="date_key", business_key=("date",))
-DIMENSIONS = (CUSTOMERS, PRODUCTS, SHIPMENTS, INVOICE_PAYMENTS, DATES)
 
 # Beside each surrogate key the fact keeps the member's business key, which is the same in all
 # of its versions. Grouping by customer or product then needs no join.

@@ -4,74 +4,117 @@ Pairing the items of a bulk basket would take time in the square of its size. Ea
 holds back its few largest bulk baskets from pairing, and these are accounted for by lookups.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup, union_all
+from ordermart.operators.joins import lookup, union_all, with_group_values
+from ordermart.operators.sizing import has_hot_key, hot_key_rows, shuffle_tasks
 from ordermart.sources.storage import materialize
 
 BULK_BASKET = 128
 HELD_BACK_FOR_NEIGHBOURS = 8
 ITERATIONS_PER_PLAN = 5
+# The scores of this many items take about 8 MB.
+BROADCAST_ITEMS = 250_000
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """Stored `lines`: the distinct pairs of `basket` and `item`, with the basket's `size`.
+
+    A basket of more than `bulk` items is a bulk basket. That choice changes no result.
+    """
+
+    lines: DataFrame
+    largest: int
+    bulk: int
 
+    @classmethod
+    def of(cls, table: DataFrame, basket: str, item: str, bulk: int = BULK_BASKET) -> "Baskets":
+        """The baskets of a table, leaving out rows where either column is null."""
+        lines = table.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna().distinct()
+        hot = has_hot_key(table, basket)
+        sized = materialize(with_group_values(lines, "basket", {"size": F.count("*")}, hot))
+        return cls(sized, sized.agg(F.max("size")).first()[0] or 0, bulk)
 
-def basket_lines(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The distinct non-null pairs of `basket` and `item`, with the basket's `size`."""
-    lines = rows.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna().distinct()
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(lookup(lines, sizes, "basket", "inner"))
+    @property
+    def has_bulk(self) -> bool:
+        return self.largest > self.bulk
 
+    @property
+    def bulk_lines(self) -> DataFrame:
+        return self.lines.where(F.col("size") > self.bulk)
 
-def frequent_sets(lines: DataFrame, min_support: int, bulk: int = BULK_BASKET) -> DataFrame:
+
+def frequent_sets(baskets: Baskets, min_support: int) -> DataFrame:
     """The pairs and triples in at least `min_support` baskets, with that number as `support`.
 
-    `members` is an array of structs of each member's own `support` and its `item`.
+    `items` is an array of the set's members and `item_supports` one of their own supports.
 
-    A frequent pair has a basket that neither of its items holds back, since each holds back one
-    fewer than the minimum; so pairing finds it. Triples are grown from frequent pairs that share
-    their rarest item, which keeps best-sellers from being combined with all their partners.
+    A frequent pair has a basket that a given one of its items does not hold back, since an item
+    holds back one fewer than the minimum. Both rank baskets alike, so the smallest shared basket
+    is free for both, and pairing finds the pair there. Triples are grown from frequent pairs that
+    share their rarest item, which keeps best-sellers from being combined with all their partners.
     """
-    held_back = _held_back(lines, min_support - 1, bulk)
-    items = lines.groupBy("item").agg(F.count("*").alias("support"))
-    items = items.where(F.col("support") >= min_support).join(held_back, "item", "left")
-    free = _free(lookup(lines, items, "item", "inner")).select(
-        "basket", "size", F.struct("support", "item").alias("item")
-    )
-    together = _pairs(free, free, bulk).where("a < b")
-    if not held_back.isEmpty():
-        candidates = together.select("a", "b").distinct()
-        together = together.unionByName(_in_held_back(candidates, held_back, lines, bulk))
 
     def frequent(occurrences: DataFrame, *members: str) -> DataFrame:
         counted = occurrences.groupBy(*members).agg(F.count("*").alias("support"))
         return counted.where(F.col("support") >= min_support)
 
-    pairs = materialize(frequent(together, "a", "b"))
-    stems = materialize(together.join(pairs, ["a", "b"], "left_semi"))
-    grown = stems.join(stems.withColumnRenamed("b", "c"), ["basket", "a"]).where("b < c")
-    triples = frequent(grown, "a", "b", "c")
-    return pairs.selectExpr("array(a, b) AS members", "support").unionByName(
-        triples.selectExpr("array(a, b, c) AS members", "support")
+    items = frequent(baskets.lines, "item")
+    free = lookup(baskets.lines, items, "item", "left_semi")
+    if baskets.has_bulk:
+        held_back = _held_back(baskets, min_support - 1)
+        free = _free(free, held_back)
+    together = _pairs(free, free, baskets).where("a < b")
+    if baskets.has_bulk:
+        candidates = together.select("a", "b").distinct()
+        together = together.unionByName(_in_held_back(candidates, held_back, baskets))
+
+    pairs = frequent(together, "a", "b")
+    for side in "ab":
+        pairs = lookup(pairs, items.toDF(side, f"of_{side}"), side, "inner")
+    pairs = materialize(pairs)
+
+    stems = materialize(
+        together.join(pairs, ["a", "b"]).selectExpr(
+            "basket",
+            "if(of_a <= of_b, a, b) AS a",
+            "least(of_a, of_b) AS of_a",
+            "if(of_a <= of_b, b, a) AS b",
+            "greatest(of_a, of_b) AS of_b",
+        )
     )
+    thirds = stems.selectExpr("basket", "a", "b AS c", "of_b AS of_c")
+    grown = stems.join(thirds, ["basket", "a"]).where("b < c")
+    triples = frequent(grown, "a", "b", "c", "of_a", "of_b", "of_c")
+    sets = [
+        pairs.selectExpr("array(a, b)", "array(of_a, of_b)", "support"),
+        triples.selectExpr("array(a, b, c)", "array(of_a, of_b, of_c)", "support"),
+    ]
+    return union_all(rows.toDF("items", "item_supports", "support") for rows in sets)
 
 
-def neighbour_counts(lines: DataFrame, bulk: int = BULK_BASKET) -> DataFrame:
+def neighbour_counts(baskets: Baskets) -> DataFrame:
     """Per `item` that shares a basket, the number of distinct items it shares one with.
 
     The contents of held-back baskets are counted once for all items that hold back the same ones.
     """
-    held_back = _held_back(lines, HELD_BACK_FOR_NEIGHBOURS, bulk)
-    if held_back.isEmpty():
-        partners = _pairs(lines, lines, bulk).where("a < b").select("a", "b").distinct()
-        ends = partners.selectExpr("explode(array(a, b)) AS item")
+    lines = baskets.lines
+    if not baskets.has_bulk:
+        partners = _pairs(lines, lines, baskets).where("a < b").select("a", "b").distinct()
+        ends = partners.selectExpr("stack(2, a, b) AS item")
         return ends.groupBy("item").agg(F.count("*").alias("neighbours"))
 
-    selections = held_back.select("held_back").distinct()
-    contents = lookup(lines, selections.withColumn("basket", F.explode("held_back")), "basket", "inner")
-    covered = contents.selectExpr("held_back", "item AS b").distinct()
+    held_back = _held_back(baskets, HELD_BACK_FOR_NEIGHBOURS)
+    chosen = held_back.select("held_back").distinct().withColumn("basket", F.explode("held_back"))
+    covered = lookup(lines, chosen, "basket", "inner").selectExpr("held_back", "item AS b")
+    covered = covered.distinct()
     reach = covered.groupBy("held_back").agg((F.count("*") - 1).alias("neighbours"))
 
-    paired = _pairs(_free(lookup(lines, held_back, "item")), lines, bulk).where("a <> b")
+    paired = _pairs(_free(lines, held_back), lines, baskets).where("a <> b")
     partners = lookup(paired.selectExpr("a AS item", "b").distinct(), held_back, "item")
     further = lookup(partners, covered, ["held_back", "b"], "left_anti")
     counts = [
@@ -81,73 +124,68 @@ def neighbour_counts(lines: DataFrame, bulk: int = BULK_BASKET) -> DataFrame:
     return union_all(counts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
-def page_rank(lines: DataFrame, damping: float, iterations: int) -> DataFrame:
+def page_rank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
     """The PageRank `score` of each `item`, where a link weighs as much as it has shared baskets.
 
-    The links are never built. Each item pays its score per unit of weight into its baskets and
-    gets their totals back. A private basket with a negative factor takes out what it would get
-    back of its own. An iteration thus costs two passes over the lines, whatever the basket sizes.
+    The links are never built. Each item pays its score per unit of weight into each of its baskets
+    and gets back what the others paid in. An iteration thus costs as much as there are lines,
+    whatever the basket sizes.
     """
-    shared = lines.where("size > 1")
-    items = shared.groupBy("item").agg(
-        F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets")
-    )
-    real = lookup(shared, items, "item", "inner").selectExpr(
-        "item", "weight", "basket", "false AS is_private", "1L AS factor"
-    )
-    private = items.selectExpr(
-        "item", "weight", "item AS basket", "true AS is_private", "-baskets AS factor"
-    )
-    memberships = materialize(real.unionByName(private))
-
-    nodes = memberships.where("is_private")
-    even_share = 1 / max(nodes.count(), 1)
-    paid_in = F.expr("sum(score / weight) AS total")
-    score = ((1 - damping) * even_share + damping * F.expr("sum(factor * total)")).alias("score")
-    scores = nodes.select("item", F.lit(even_share).alias("score"))
+    spark = baskets.lines.sparkSession
+    lines = baskets.lines.where("size > 1")
+    weight = F.expr("sum(size - 1) AS weight")
+    items = lines.groupBy("item").agg(weight)
+    item_count = max(items.count(), 1)
+    few_items, hot = item_count <= BROADCAST_ITEMS, baskets.largest > hot_key_rows(spark)
+    if few_items and not hot:
+        lines = lines.repartition(shuffle_tasks(spark), "basket")
+
+    pool = {"pool": F.sum("paid")}
+    score = ((1 - damping) / item_count + damping * F.expr("sum(pool - paid)")).alias("score")
+    scores = items.withColumn("score", F.lit(1 / item_count))
     for done in range(iterations):
-        if done and done % ITERATIONS_PER_PLAN == 0:
+        if done and (hot or done % ITERATIONS_PER_PLAN == 0):
             scores = materialize(scores)
-        paying = lookup(memberships, scores, "item", "inner")
-        totals = paying.groupBy("basket", "is_private").agg(paid_in)
-        receiving = lookup(memberships, totals, ["basket", "is_private"], "inner")
-        scores = receiving.groupBy("item").agg(score)
-    return scores
+        payments = scores.selectExpr("item", "score / weight AS paid")
+        paying = lookup(lines, F.broadcast(payments) if few_items else payments, "item", "inner")
+        scores = with_group_values(paying, "basket", pool, hot).groupBy("item").agg(weight, score)
+    return scores.drop("weight")
 
 
-def _held_back(lines: DataFrame, count: int, bulk: int) -> DataFrame:
+def _held_back(baskets: Baskets, count: int) -> DataFrame:
     """Per item of a bulk basket, the sorted array `held_back` of its `count` largest ones."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    return (
-        lines.where(F.col("size") > bulk)
-        .withColumn("place", F.row_number().over(largest_first))
+    return materialize(
+        baskets.bulk_lines.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= count)
         .groupBy("item")
         .agg(F.sort_array(F.collect_list("basket")).alias("held_back"))
     )
 
 
-def _free(lines: DataFrame) -> DataFrame:
-    return lines.where("held_back IS NULL OR NOT array_contains(held_back, basket)")
+def _free(lines: DataFrame, held_back: DataFrame) -> DataFrame:
+    """The lines whose item does not hold their basket back."""
+    is_free = "held_back IS NULL OR NOT array_contains(held_back, basket)"
+    return lookup(lines, held_back, "item").where(is_free).drop("held_back")
 
 
-def _pairs(left: DataFrame, right: DataFrame, bulk: int) -> DataFrame:
-    """`basket`, `a` and `b` for lines that share a basket, joined in blocks of about `bulk`."""
-    blocks = F.ceil(F.col("size") / bulk)
-    own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    firsts = left.select("basket", own_block, F.col("item").alias("a"))
-    seconds = right.select("basket", every_block, F.col("item").alias("b"))
+def _pairs(left: DataFrame, right: DataFrame, baskets: Baskets) -> DataFrame:
+    """`basket`, `a` and `b` for lines that share a basket. Bulk baskets are joined in blocks."""
+    if not baskets.has_bulk:
+        firsts = left.selectExpr("basket", "item AS a")
+        return firsts.join(right.selectExpr("basket", "item AS b"), "basket")
+    blocks = f"ceil(size / {baskets.bulk})"
+    own_block, every_block = f"pmod(xxhash64(item), {blocks})", f"sequence(0, {blocks} - 1)"
+    firsts = left.selectExpr("basket", f"{own_block} AS block", "item AS a")
+    seconds = right.selectExpr("basket", f"explode({every_block}) AS block", "item AS b")
     return firsts.join(seconds, ["basket", "block"]).drop("block")
 
 
-def _in_held_back(
-    candidates: DataFrame, held_back: DataFrame, lines: DataFrame, bulk: int
-) -> DataFrame:
+def _in_held_back(candidates: DataFrame, held_back: DataFrame, baskets: Baskets) -> DataFrame:
     """The occurrences of candidate pairs in the baskets that either item holds back."""
-    sides = candidates.selectExpr("a", "b", "stack(2, a.item, b.item, b.item, a.item) AS (item, other)")
-    probes = lookup(sides, held_back, "item", "inner").select(
-        "a", "b", F.explode("held_back").alias("basket"), F.col("other").alias("item")
+    sides = candidates.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, other)")
+    probes = lookup(sides, held_back, "item", "inner").selectExpr(
+        "a", "b", "explode(held_back) AS basket", "other AS item"
     )
-    found = probes.join(lines.where(F.col("size") > bulk), ["basket", "item"], "left_semi")
+    found = probes.join(baskets.bulk_lines, ["basket", "item"], "left_semi")
     return found.select("basket", "a", "b").distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import as_code
-from ordermart.operators.joins import broadcast_if_small
+from ordermart.operators.sizing import broadcast_if_small
 
 
 def decode(rows: DataFrame, codes: DataFrame, code_set: str) -> DataFrame:

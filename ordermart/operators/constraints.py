@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import as_code, stored_length
+from ordermart.functions.text import AS_CODE_SQL, STORED_LENGTH_SQL, quoted
 
 
 @dataclass(frozen=True)
@@ -20,15 +20,21 @@ class Field:
     default: str | int | bool | None = None
     allowed: tuple[str, ...] = ()
 
-    def default_value(self) -> Column:
-        return F.lit(self.default).cast(self.type)
+    @property
+    def breaches(self) -> dict[str, str]:
+        """Per kind of rule that the column has, the SQL condition under which a row breaks it.
 
-    def too_long(self) -> Column:
-        return stored_length(self.name) > self.length
-
-    def not_allowed(self) -> Column:
-        """Like a SQL check constraint, this lets null pass."""
-        return ~as_code(self.name).isin(*self.allowed)
+        As in a database, null breaks only the rule against nulls.
+        """
+        conditions = {}
+        if self.required:
+            conditions["null"] = f"{self.name} IS NULL"
+        if self.length:
+            conditions["length"] = f"{STORED_LENGTH_SQL.format(self.name)} > {self.length}"
+        if self.allowed:
+            values = ", ".join(map(quoted, self.allowed))
+            conditions["check"] = f"{AS_CODE_SQL.format(self.name)} NOT IN ({values})"
+        return conditions
 
 
 def conform(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
@@ -40,7 +46,7 @@ def conform(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
 
     def column(field: Field) -> Column | str:
         if field.name not in delivered:
-            return field.default_value().alias(field.name)
+            return F.lit(field.default).cast(field.type).alias(field.name)
         if delivered[field.name] != field.type:
             return F.col(field.name).cast(field.type)
         return field.name
@@ -50,15 +56,9 @@ def conform(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
 
 def broken_rules(fields: Iterable[Field]) -> Column:
     """The rules a row breaks, like 'length:gender,null:county': sorted, and empty if none."""
-    rules = {}
-    for field in fields:
-        if field.required:
-            rules[f"null:{field.name}"] = F.isnull(field.name)
-        if field.length:
-            rules[f"length:{field.name}"] = field.too_long()
-        if field.allowed:
-            rules[f"check:{field.name}"] = field.not_allowed()
-    return F.concat_ws(",", *(F.when(rules[reason], reason) for reason in sorted(rules)))
+    rules = {f"{kind}:{f.name}": broken for f in fields for kind, broken in f.breaches.items()}
+    reasons = (F.expr(f"if({rules[reason]}, '{reason}', NULL)") for reason in sorted(rules))
+    return F.concat_ws(",", *reasons)
 
 
 def violations(rows: DataFrame, fields: Iterable[Field], identify_by: Iterable[str]) -> DataFrame:

@@ -5,57 +5,18 @@ helpers here work around: a join that shares its shuffle with a neighbouring agg
 or join, and the right side of a left join.
 """
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.ordermart.hotKeyRows"
-HOT_KEY_ROWS = 250_000
-BROADCAST_BYTES = 8 * 1024 * 1024
-
-_PROBED_ROWS_PER_HOT_KEY = 200
-_STORED_BYTES_PER_ROW = 10
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a stored table is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast only below a size bound. Larger tables are joined by shuffle."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
-
-
-def has_hot_key(table: DataFrame, *key: str) -> bool:
-    """Whether some non-null key of a stored table has more rows than one task should get.
-
-    That is more than `spark.ordermart.hotKeyRows`, and more than an even share of a shuffle.
-    The answer is estimated from a thin sample of the key columns, or from the size of a small
-    table. It only chooses between plans that give the same rows.
-    """
-    conf = table.sparkSession.conf
-    limit = int(conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    if estimated_bytes(table) <= limit * _STORED_BYTES_PER_ROW:
-        return False
-    share = min(1.0, _PROBED_ROWS_PER_HOT_KEY / limit)
-    probed = table.select(*key).dropna().sample(share, seed=0).groupBy(*key).count()
-    largest, overall = probed.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    return largest > max(limit * share, overall / shuffle_tasks(table.sparkSession))
-
-
-def shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -65,17 +26,23 @@ def lookup(
 ) -> DataFrame:
     """Join by key name, like `rows.join(table, key, how)`, where `rows` may have hot keys.
 
-    Null-safe equality is partitioned by other expressions than the plain key, so this join gets
-    shuffles of its own and can be split even if `table` was just grouped by the same key.
-    Null keys still match nothing. `where` is a further condition for a match.
+    The keys are compared in a form that is partitioned differently from the plain columns. The
+    join thus gets shuffles of its own, and can be split even if `table` was just grouped by the
+    same key or the result is about to be. `where` is a further condition for a match.
     """
     keys = [key] if isinstance(key, str) else list(key)
     theirs = {name: f"_their_{name}" for name in keys}
-    conditions = [F.col(name).eqNullSafe(F.col(theirs[name])) for name in keys]
-    if where is not None:
-        conditions.append(where)
-    candidates = table.dropna(subset=keys).withColumnsRenamed(theirs)
-    return rows.join(candidates, reduce(operator.and_, conditions), how).drop(*theirs.values())
+    types = dict(table.dtypes)
+
+    def same(name: str) -> str:
+        if types[name] == "bigint":
+            # Flipped bits are still a single number, for which Spark sorts and hashes fastest.
+            return f"~`{name}` = ~{theirs[name]}"
+        return f"`{name}` <=> {theirs[name]} AND {theirs[name]} IS NOT NULL"
+
+    matches = F.expr(" AND ".join(map(same, keys)))
+    condition = matches if where is None else matches & where
+    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def left_join_many(rows: DataFrame, children: DataFrame, key: str, hot: bool) -> DataFrame:
@@ -121,7 +88,7 @@ def as_of(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
     Periods include `valid_from` and exclude `valid_to`; null leaves that end open. A row without
     an instant gets the period that has no start.
     """
-    when, start, end = F.col(at), F.col("valid_from"), F.col("valid_to")
-    started = start.isNull() | (start <= when)
-    not_ended = end.isNull() | when.isNull() | (when < end)
-    return lookup(rows, periods, key, where=started & not_ended).drop("valid_from", "valid_to")
+    started = f"valid_from IS NULL OR valid_from <= {at}"
+    not_ended = f"valid_to IS NULL OR {at} IS NULL OR {at} < valid_to"
+    in_period = F.expr(f"({started}) AND ({not_ended})")
+    return lookup(rows, periods, key, where=in_period).drop("valid_from", "valid_to")

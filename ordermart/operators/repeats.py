@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import shuffle_tasks
+from ordermart.operators.sizing import shuffle_tasks
 
 COPIES_PER_CHUNK = 10_000
 

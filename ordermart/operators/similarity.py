@@ -27,14 +27,15 @@ def near_pairs(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFram
     def signed(name: str, signatures: Column) -> DataFrame:
         crowded = F.col("count") > crowded_block
         chosen = F.when(crowded, signatures).otherwise(F.array(F.lit(0)))
-        return sized.select("block", F.col("text").alias(name), F.explode(chosen).alias("signature"))
+        rows = sized.withColumn("signature", F.explode(chosen))
+        return rows.selectExpr("block", f"text AS {name}", "signature")
 
     shorter = signed("text_a", _signatures(surpluses=[0], shifts=[0]))
     longer = signed("text_b", _signatures(surpluses=[0, 1, 2], shifts=[-1, 0, 1]))
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
     return (
         shorter.join(longer, ["block", "signature"])
-        .where("length(text_a) < length(text_b) OR length(text_a) = length(text_b) AND text_a < text_b")
+        .where("(length(text_a), text_a) < (length(text_b), text_b)")
         .select("block", "text_a", "text_b", distance)
         .where("distance > 0")
         .distinct()

@@ -2,6 +2,7 @@
 
 A dimension holds the members that occur in the staged order lines. They can be taken from the
 staging table, or, to load a dimension without staging first, from the sources by semi joins.
+Such a load gives out new keys, so it is refused once the mart has a fact that uses the old ones.
 """
 
 from collections.abc import Callable, Iterable
@@ -15,6 +16,7 @@ from ordermart.model import (
     INVOICE_PAYMENTS,
     NO_PAYMENT_ID,
     NOT_AVAILABLE,
+    ORDERS,
     PAYMENT_METHOD_COLUMNS,
     PRODUCT_COLUMNS,
     PRODUCTS,
@@ -23,7 +25,7 @@ from ordermart.model import (
 )
 from ordermart.operators.codes import decode
 from ordermart.operators.joins import left_join_many, lookup, used_in
-from ordermart.plans.publishing import publish_checked, write_keyed
+from ordermart.plans.publishing import BrokenKeysError, publish_checked, write_keyed
 from ordermart.plans.staging import HotEdges
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables, Tables
@@ -80,6 +82,8 @@ def without_history(loaded: Iterable[StarTable]) -> dict[str, None]:
 
 
 def _load(mart: Mart, table: StarTable, tables: Tables) -> DataFrame:
+    if ORDERS.name in mart:
+        raise BrokenKeysError(f"the fact uses the keys of {table.label}; reload the whole star")
     written = {table: write_keyed(mart, table, FROM_SOURCES[table](tables))}
     publish_checked(mart, written, without_history(written))
     return mart.read(table.name)

@@ -22,7 +22,8 @@ SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS date, day(d)::INT AS day,
            OVER (PARTITION BY year(d) ORDER BY d))::INT AS week_of_year,
        month(d)::INT AS month, monthname(d) AS month_name,
        upper(strftime(d, '%b')) AS month_name_short, monthname(d)[1] AS month_name_first_letter,
-       quarter(d)::INT AS quarter, ['First', 'second', 'third', 'fourth'][quarter(d)] AS quarter_name,
+       quarter(d)::INT AS quarter,
+       ['First', 'second', 'third', 'fourth'][quarter(d)] AS quarter_name,
        year(d)::INT AS year, strftime(d, '%m%Y') AS mmyyyy,
        upper(strftime(d, '%Y%b')) AS month_year, (isodow(d) >= 6)::INT AS is_weekend
 FROM days

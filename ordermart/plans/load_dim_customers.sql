@@ -9,7 +9,6 @@ WITH accounts AS (
         AND listed.code = upper(rtrim(method.payment_method_code, ' '))
     QUALIFY row_number() OVER (PARTITION BY account.customer_id ORDER BY customer_payment_id) = 1
 )
-SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, *,
-       true AS is_current, TIMESTAMP '2999-12-31' AS end_date
+SELECT *, true AS is_current, TIMESTAMP '2999-12-31' AS end_date
 FROM accounts
 WHERE customer_id IN (SELECT customer_id FROM customer_orders JOIN order_items USING (order_id))

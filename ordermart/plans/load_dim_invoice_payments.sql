@@ -1,6 +1,5 @@
 -- The invoices of orders that have lines, once per payment.
-SELECT row_number() OVER (ORDER BY invoice_number, payment_id) AS invoice_payment_key,
-       invoice_number, order_id, listed.code AS invoice_status_code,
+SELECT invoice_number, order_id, listed.code AS invoice_status_code,
        coalesce(payment_id, 0) AS payment_id, listed.description AS invoice_status_description
 FROM invoices invoice
 LEFT JOIN payments USING (invoice_number)

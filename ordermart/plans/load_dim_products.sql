@@ -7,7 +7,6 @@ WITH catalogue AS (
     LEFT JOIN ref_codes listed ON listed.code_set = 'product_type'
         AND listed.code = upper(rtrim(product.product_type_code, ' '))
 )
-SELECT row_number() OVER (ORDER BY product_id) AS product_key, *,
-       true AS is_current, TIMESTAMP '2999-12-31' AS end_date
+SELECT *, true AS is_current, TIMESTAMP '2999-12-31' AS end_date
 FROM catalogue
 WHERE product_id IN (SELECT product_id FROM order_items)

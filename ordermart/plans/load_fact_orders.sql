@@ -1,4 +1,4 @@
--- One keyed fact row per order line, shipment, invoice and payment.
+-- One fact row per order line, shipment, invoice and payment.
 WITH fact AS (
     SELECT DISTINCT line.order_id, line.order_item_id, account.customer_id, product.product_id,
            shipment.shipment_id, invoice.invoice_number,
@@ -18,14 +18,7 @@ WITH fact AS (
     LEFT JOIN invoices invoice ON invoice.order_id = head.order_id
     LEFT JOIN payments payment ON payment.invoice_number = invoice.invoice_number
 )
-SELECT row_number() OVER (ORDER BY order_item_id, shipment_id, invoice_number, payment_id) - 1
-           AS fact_key,
-       if(customer_id IS NULL, NULL, dense_rank() OVER (ORDER BY customer_id)) AS customer_key,
-       if(product_id IS NULL, NULL, dense_rank() OVER (ORDER BY product_id)) AS product_key,
-       if(invoice_number IS NULL, NULL, dense_rank() OVER (ORDER BY invoice_number, payment_id))
-           AS invoice_payment_key,
-       if(shipment_id IS NULL, NULL, dense_rank() OVER (ORDER BY shipment_id)) AS shipment_key,
-       if(date_order_placed::DATE BETWEEN '2016-01-01' AND '2016-12-30',
+SELECT if(date_order_placed::DATE BETWEEN '2016-01-01' AND '2016-12-30',
           strftime(date_order_placed, '%Y%m%d')::INT, NULL) AS date_key,
        *
 FROM fact

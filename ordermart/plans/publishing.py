@@ -5,32 +5,25 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermart.model import ORDERS, StarTable
 from ordermart.operators.constraints import conform, violations
-from ordermart.operators.joins import union_all
-from ordermart.operators.ordering import number_rows
+from ordermart.operators.keys import key_report, with_surrogate_key
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart, Written
 
-KEY_REPORT = "quality/keys"
+STAR_KEYS = "quality/star_keys"
 
 
 class BrokenKeysError(Exception):
-    """A primary key is null or repeated, or a fact row points to no member."""
+    """A primary key is null or repeated, or a fact row would point to no member or a wrong one."""
 
 
 def write_keyed(mart: Mart, table: StarTable, rows: DataFrame) -> Written:
-    """Write rows in the table's declared shape, with surrogate keys in business-key order."""
+    """Write rows in the table's declared shape, with fresh surrogate keys."""
     shaped = conform(rows, table.fields)
-    return mart.write(table.name, number_rows(shaped, table.key, table.business_key, table.first_key))
-
-
-def next_key(rows: DataFrame, key: str, first_key: int) -> int:
-    """The key that follows the highest one in use."""
-    highest = rows.agg(F.max(key)).first()[0]
-    return first_key if highest is None else highest + 1
+    keyed = with_surrogate_key(shaped, table.key, table.business_key, table.first_key)
+    return mart.write(table.name, keyed)
 
 
 def publish_checked(
@@ -38,55 +31,44 @@ def publish_checked(
 ) -> None:
     """Publish written tables in one commit, unless their keys are broken.
 
-    Rows that break other declared rules are published, and listed in `quality/<table>`.
+    Rows that break other declared rules are published, and listed in `quality/<table>`. If the
+    fact is among the tables, the findings on all keys are kept in `quality/star_keys`.
     """
     tables = {table: mart.read(rows) for table, rows in written.items()}
-
-    def write_violations(table: StarTable) -> tuple[str, Written]:
-        name = f"quality/{table.label}"
-        found = violations(tables[table], table.fields, [table.key, *table.business_key])
-        return name, mart.write(name, found)
-
-    def write_key_report() -> tuple[str, Written]:
-        return KEY_REPORT, mart.write(KEY_REPORT, key_report(tables))
-
-    checks = [partial(write_violations, table) for table in tables if table.has_rules]
-    reports = dict(side_by_side(mart.spark, write_key_report, *checks))
-    broken = mart.read(reports[KEY_REPORT]).where("bad_keys > 0 OR orphan_rows > 0").collect()
-    if broken:
-        raise BrokenKeysError("; ".join(str(row.asDict()) for row in broken))
-    mart.commit({**{table.name: rows for table, rows in written.items()}, **reports}, marks=marks)
-
-
-def key_report(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
-    """One row per table on its primary key and on how the fact, if given, refers to it.
-
-    All keys are checked in one aggregation, which combines the rows of a popular member before
-    the shuffle.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    labels = F.lit([table.label for table in tables])
-    uses = [spark.range(1).select(F.explode(labels).alias("table_name"))]
-    uses += [
-        rows.selectExpr(f"'{table.label}' AS table_name", f"{table.key} AS key", "true AS is_own")
-        for table, rows in tables.items()
+    checks = [partial(_check_keys, mart, tables)]
+    for table, rows in tables.items():
+        if table.has_rules:
+            checks.append(partial(_list_violations, mart, table, rows))
+    changes = {table.name: rows for table, rows in written.items()}
+    for reports in side_by_side(mart.spark, *checks):
+        changes.update(reports)
+    mart.commit(changes, marks=marks)
+
+
+def _list_violations(mart: Mart, table: StarTable, rows: DataFrame) -> dict[str, Written]:
+    name = f"quality/{table.label}"
+    found = violations(rows, table.fields, [table.key, *table.business_key])
+    return {name: mart.write(name, found)}
+
+
+def _check_keys(mart: Mart, tables: Mapping[StarTable, DataFrame]) -> dict[str, Written]:
+    primary = {table.label: rows.select(table.key) for table, rows in tables.items()}
+    if ORDERS not in tables:
+        _refuse_broken(key_report(primary))
+        return {}
+    pointers = [f"{table.key} AS {table.label}" for table in tables if table != ORDERS]
+    report = mart.write(STAR_KEYS, key_report(primary, tables[ORDERS].selectExpr(*pointers)))
+    _refuse_broken(mart.read(report))
+    return {STAR_KEYS: report}
+
+
+def _refuse_broken(report: DataFrame) -> None:
+    """The report has one row per table."""
+    broken = report.where("bad_keys > 0 OR orphan_keys > 0").collect()
+    findings = [
+        f"{row.table_name} has {row.bad_keys} null or repeated keys "
+        f"and lacks {row.orphan_keys} that the fact uses"
+        for row in broken
     ]
-    foreign_keys = [F.col(table.key).alias(table.label) for table in tables if table != ORDERS]
-    if ORDERS in tables and foreign_keys:
-        pointers = tables[ORDERS].unpivot([], foreign_keys, "table_name", "key")
-        uses.append(pointers.withColumn("is_own", F.lit(False)))
-    per_key = (
-        union_all(uses)
-        .groupBy("table_name", "key")
-        .agg(F.expr("count_if(is_own) AS holders"), F.expr("count_if(NOT is_own) AS pointers"))
-    )
-    return per_key.groupBy("table_name").agg(
-        F.expr("sum(holders) AS row_count"),
-        F.expr("min(key) FILTER (WHERE holders > 0) AS min_key"),
-        F.expr("max(key) FILTER (WHERE holders > 0) AS max_key"),
-        F.expr("count_if(holders > if(key IS NULL, 0, 1)) AS bad_keys"),
-        F.expr("count_if(holders > 0 AND pointers > 0) AS used_members"),
-        F.expr("sum(if(holders > 0, pointers, 0)) AS linked_rows"),
-        F.expr("sum(if(key IS NULL, pointers, 0)) AS unlinked_rows"),
-        F.expr("sum(if(key IS NOT NULL AND holders = 0, pointers, 0)) AS orphan_rows"),
-    )
+    if findings:
+        raise BrokenKeysError("; ".join(findings))

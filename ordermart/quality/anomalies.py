@@ -5,8 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import has_hot_key
+from ordermart.functions.money import MONEY_TOTAL, line_amount, or_zero, total
+from ordermart.functions.text import as_code
+from ordermart.operators.joins import lookup, with_group_values
 from ordermart.operators.ordering import label_runs
+from ordermart.operators.sizing import has_hot_key
+from ordermart.reports.measures import dated_orders, with_payments
+from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables
 
 LINK_PROBLEMS = {
@@ -19,6 +24,10 @@ LINK_PROBLEMS = {
     "before_order": "shipment_date < date_order_placed",
 }
 
+# Invoice statuses that say that money has come in, and those that say that none has.
+STATUSES_WITH_MONEY = ("PAID", "UNDERPAID")
+STATUSES_WITHOUT_MONEY = ("ISSUED", "VOID")
+
 
 def shipment_mismatches(spark: SparkSession, source: str) -> DataFrame:
     """Find shipment links that lead nowhere, repeat, or contradict their order line."""
@@ -70,3 +79,43 @@ def duplicate_payments(spark: SparkSession, source: str, gap_seconds: int = 600)
     )
     labelled = runs.selectExpr("payment_id", *key, "run_start.payment_id AS original_payment_id")
     return labelled.where("payment_id <> original_payment_id")
+
+
+def duplicate_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Find orders that were submitted again: the same customer, instant and lines under a new id.
+
+    Each names the lowest such id as the original; `amount` is what it adds to sales. Lines are
+    compared by a sum of 64-bit hashes, which can be added up in parts however large an order is.
+    """
+    tables = SourceTables(spark, source)
+    orders, moment = dated_orders(tables), ["customer_id", "date_order_placed"]
+    shared_moments = orders.groupBy(*moment).count().where("count > 1")
+    suspects = lookup(orders, shared_moments, moment, "left_semi")
+    line = F.to_json(F.struct("product_id", "order_item_quantity", "order_item_price"))
+    submissions = materialize(
+        lookup(tables["order_items"], suspects, "order_id", "inner")
+        .groupBy("order_id", *moment)
+        .agg(
+            total(line_amount()).alias("amount"),
+            F.sum(F.xxhash64(line).cast("decimal(19,0)")).alias("lines"),
+        )
+        .withColumn("submission", F.struct(*moment, "lines"))
+    )
+    original = {"original_order_id": F.min("order_id")}
+    labelled = with_group_values(submissions, "submission", original, hot=True)
+    return labelled.where("order_id <> original_order_id").drop("lines", "submission")
+
+
+def invoice_status_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """Find invoices marked as paid with no money in, or as open or void with money in."""
+    tables = SourceTables(spark, source)
+    status, has_money = F.col("invoice_status_code"), F.col("paid") > 0
+    invoices = with_payments(tables["invoices"], tables["payments"]).select(
+        "invoice_number",
+        as_code("invoice_status_code").alias("invoice_status_code"),
+        or_zero("payment_count").alias("payment_count"),
+        or_zero("paid").cast(MONEY_TOTAL).alias("paid"),
+    )
+    overstated = status.isin(*STATUSES_WITH_MONEY) & ~has_money
+    understated = status.isin(*STATUSES_WITHOUT_MONEY) & has_money
+    return invoices.where(overstated | understated)

@@ -43,7 +43,9 @@ def match_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def customer_identity_clusters(spark: SparkSession, source: str, max_holders: int = 20) -> DataFrame:
+def customer_identity_clusters(
+    spark: SparkSession, source: str, max_holders: int = 20
+) -> DataFrame:
     """Group accounts linked, directly or through chains, by an e-mail address, phone or card.
 
     A value that more than `max_holders` accounts hold is a placeholder and links nobody.
@@ -51,11 +53,12 @@ def customer_identity_clusters(spark: SparkSession, source: str, max_holders: in
     tables = SourceTables(spark, source)
     customers = tables["customers"]
     methods = tables["customer_payment_methods"].join(customers, "customer_id", "left_semi")
-    contacts = [F.lower(F.trim("email_address")).alias("email"), digits("phone_number").alias("phone")]
+    email = F.lower(F.trim("email_address")).alias("email")
+    phone, card = digits("phone_number").alias("phone"), digits("credit_card_number").alias("card")
     held = union_all(
         [
-            customers.unpivot("customer_id", contacts, "kind", "value"),
-            methods.unpivot("customer_id", digits("credit_card_number").alias("card"), "kind", "value"),
+            customers.unpivot("customer_id", [email, phone], "kind", "value"),
+            methods.unpivot("customer_id", card, "kind", "value"),
         ]
     )
     held = held.where("value <> ''").distinct()
@@ -64,9 +67,10 @@ def customer_identity_clusters(spark: SparkSession, source: str, max_holders: in
         .agg(F.min("customer_id").alias("lower"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, max_holders))
     )
-    edges = lookup(held, linking, ["kind", "value"], "inner").selectExpr("customer_id AS node", "lower")
+    linked = lookup(held, linking, ["kind", "value"], "inner")
+    edges = linked.selectExpr("customer_id AS node", "lower").where("lower < node")
 
-    joined = lowest_connected(edges.where("lower < node")).toDF("customer_id", "cluster_id")
+    joined = lowest_connected(edges).toDF("customer_id", "cluster_id")
     sizes = joined.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     members = customers.join(joined, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id"

@@ -4,7 +4,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (customer_id))))
     UNION ALL
     SELECT 'products', column_name, value FROM products
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (product_id, product_price))))
+    UNPIVOT INCLUDE NULLS
+        (value FOR column_name IN (COLUMNS(* EXCLUDE (product_id, product_price))))
     UNION ALL
     SELECT 'customer_orders', column_name, value FROM customer_orders
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (order_status_code, order_details))

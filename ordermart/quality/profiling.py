@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import as_code
-from ordermart.operators.joins import broadcast_if_small, union_all
+from ordermart.operators.joins import union_all
+from ordermart.operators.sizing import broadcast_if_small
 from ordermart.sources.tables import SourceTables
 
 # Each code set, and the table whose column `<code set>_code` draws on it.

@@ -44,7 +44,7 @@ def quarantine_feed(mart: Mart, table: StarTable, feed: DataFrame) -> DataFrame:
 def sort_out(
     mart: Mart, name: str, rows: DataFrame, reasons: Column, evidence: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Publish rows with no reasons against them as `accepted/<name>`, others as `quarantine/<name>`.
+    """Publish rows without reasons as `accepted/<name>` and the others as `quarantine/<name>`.
 
     One pass writes both, so each row lands in exactly one. Only the quarantine shows `reasons`
     and the `evidence` columns. Returns all rows with `reasons` and `accepted`.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_key
-from ordermart.functions.text import stored_length
+from ordermart.functions.text import STORED_LENGTH_SQL
 from ordermart.model import (
     ACCOUNT_FIELDS,
     CALENDAR_DAYS,
@@ -89,7 +89,8 @@ def check_foreign_keys(
 
     def dangling(child: str, parent: str) -> DataFrame:
         ids = tables[parent].selectExpr(f"{ROW_IDS[parent]} AS missing_value")
-        return values(child, ROW_IDS[parent], tables[child]).join(ids, "missing_value", "left_anti")
+        used = values(child, ROW_IDS[parent], tables[child])
+        return used.join(ids, "missing_value", "left_anti").select(*used.columns)
 
     placed = "date_order_placed"
     outside = tables["customer_orders"].where(~F.to_date(placed).between(*days))
@@ -126,19 +127,15 @@ def check_lengths(spark: SparkSession, source: str) -> DataFrame:
     tables = SourceTables(spark, source)
 
     def lengths(name: str) -> DataFrame:
-        measured = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.length).alias("max_length"),
-                stored_length(field.name).alias("actual_length"),
-            )
-            for field in EXTRACT_FIELDS[name]
-            if field.length
-        ]
-        return tables[name].select(
-            F.lit(name).alias("table_name"),
-            F.col(ROW_IDS[name]).alias("row_id"),
-            F.inline(F.array(*measured)),
+        limited = [field for field in EXTRACT_FIELDS[name] if field.length]
+        measures = ", ".join(
+            f"'{field.name}', {field.length}, {STORED_LENGTH_SQL.format(field.name)}"
+            for field in limited
+        )
+        return tables[name].selectExpr(
+            f"'{name}' AS table_name",
+            f"{ROW_IDS[name]} AS row_id",
+            f"stack({len(limited)}, {measures}) AS (column_name, max_length, actual_length)",
         )
 
     return union_all(map(lengths, EXTRACT_FIELDS)).where("actual_length > max_length")
@@ -149,7 +146,7 @@ def check_customer_kind(spark: SparkSession, source: str) -> DataFrame:
     tables, kind = SourceTables(spark, source), CUSTOMERS.field("organisation_or_person")
 
     def offenders(name: str) -> DataFrame:
-        rows = tables[name].where(kind.not_allowed())
+        rows = tables[name].where(kind.breaches["check"])
         return rows.selectExpr(
             f"'{name}' AS table_name", f"{ROW_IDS[name]} AS row_id", "customer_id", kind.name
         )

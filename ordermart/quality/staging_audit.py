@@ -6,11 +6,12 @@ audits count each factor on its own table and multiply, so none of them builds t
 
 from collections import ChainMap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_of
 from ordermart.functions.money import line_amount, total
+from ordermart.model import CALENDAR_DAYS, CUSTOMERS, DATES, PRODUCTS
 from ordermart.operators.codes import decode
 from ordermart.operators.joins import lookup, union_all, unused_in, used_in
 from ordermart.plans.dimensions import links_to_lines, orders_with_lines
@@ -116,6 +117,32 @@ def rows_missing_from_stage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def unlinked_order_lines(
+    spark: SparkSession, source: str, days: tuple[str, str] = CALENDAR_DAYS
+) -> DataFrame:
+    """List the order lines that a load leaves without a product, customer or date key, and why."""
+    tables = SourceTables(spark, source)
+
+    def with_found(rows: DataFrame, parents: DataFrame, subject: str) -> DataFrame:
+        return rows.join(parents.withColumn(f"has_{subject}", F.lit(True)), f"{subject}_id", "left")
+
+    def why_no(subject: str) -> Column:
+        without_id = F.when(F.isnull(f"{subject}_id"), f"no_{subject}_id")
+        return without_id.when(F.isnull(f"has_{subject}"), f"unknown_{subject}")
+
+    orders = with_found(tables["customer_orders"], tables["customers"], "customer")
+    items = with_found(tables["order_items"], tables["products"], "product")
+    day = F.to_date("date_order_placed")
+    why_no_day = F.when(day.isNull(), "no_order_date").when(~day.between(*days), "outside_calendar")
+    reasons = [
+        why_no("product").alias(PRODUCTS.label),
+        F.coalesce(why_no("order"), why_no("customer")).alias(CUSTOMERS.label),
+        F.coalesce(why_no("order"), why_no_day).alias(DATES.label),
+    ]
+    lines = with_found(items, orders, "order")
+    return lines.unpivot("order_item_id", reasons, "dimension", "reason").dropna(subset="reason")
+
+
 def _line_factors(tables: Tables) -> DataFrame:
     lines = _with_order_factors(_with_shipment_factor(tables), tables)
     return lines.selectExpr("*", "shipment_factor * billing_factor * method_factor AS staged_rows")

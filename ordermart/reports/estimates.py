@@ -31,7 +31,10 @@ def approx_distinct_buyers(
         .where(F.isnotnull("customer_id"))
         .join(typed_products(tables), "product_id")
         .groupBy("product_type_code", month_of("date_order_placed").alias("order_month"))
-        .agg(F.count("*").alias("items"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("items"),
+            F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),
+        )
     )
     stored = Mart(spark, target).publish(BUYER_SKETCHES, sketches)
     monthly = ["product_type_code", "order_month"]

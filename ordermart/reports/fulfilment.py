@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import instant, month_of, seconds_between
 from ordermart.functions.money import MONEY_TOTAL, exact_share, line_amount, or_zero, total
 from ordermart.functions.text import as_code
-from ordermart.operators.joins import has_hot_key, lookup, union_all, with_group_values
+from ordermart.operators.joins import lookup, with_group_values
 from ordermart.operators.ordering import running_totals
 from ordermart.operators.quantiles import exact_quantiles
+from ordermart.operators.sizing import has_hot_key
 from ordermart.reports.measures import dated_orders, order_totals, with_payments, with_shipping
 from ordermart.sources.mart import Mart
 from ordermart.sources.storage import materialize
@@ -58,7 +59,7 @@ def order_lifecycle(spark: SparkSession, source: str, target: str | None = None)
 
 
 def receivables_ageing(spark: SparkSession, source: str, cutoff: str = "2017-01-01") -> DataFrame:
-    """Age what each customer owes at the cut-off, from each order's first invoice that is not void."""
+    """Age what each customer owes at the cut-off, from each order's first valid invoice."""
     tables, until = SourceTables(spark, source), instant(cutoff)
     is_live = (F.col("invoice_date") < until) & ~as_code("invoice_status_code").eqNullSafe("VOID")
     billing = (
@@ -144,7 +145,8 @@ def daily_backlog(spark: SparkSession, source: str) -> DataFrame:
     """A daily snapshot of the order lines that were placed, not cancelled and not yet shipped."""
     tables = SourceTables(spark, source)
     opens = F.to_date("date_order_placed")
-    closes = F.when(F.isnotnull("first_shipped_at"), F.greatest(opens, F.to_date("first_shipped_at")))
+    shipped = F.to_date("first_shipped_at")
+    closes = F.when(shipped.isNotNull(), F.greatest(opens, shipped))
     movements = materialize(
         with_shipping(tables)
         .where(~as_code("order_item_status_code").eqNullSafe("CANCELLED"))

@@ -1,13 +1,13 @@
 """Which products sell, at what price, how often they come back and what they sell with."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_of
 from ordermart.functions.money import line_amount, or_zero, total
 from ordermart.functions.text import as_code
 from ordermart.history.timeline import product_periods
-from ordermart.operators import baskets
+from ordermart.operators.baskets import Baskets, frequent_sets, neighbour_counts, page_rank
 from ordermart.operators.joins import as_of, lookup
 from ordermart.operators.ordering import running_totals
 from ordermart.reports.measures import line_sales, typed_products
@@ -30,8 +30,9 @@ def top_products(spark: SparkSession, source: str, places: int = 10) -> DataFram
     # Spark applies a filter on the rank before the shuffle too, so no task gets a whole league.
     return (
         sold.join(typed_products(tables), "product_id")
-        .select(*league, rank.alias("sales_rank"), "product_id", "product_name", "quantity", "amount")
+        .withColumn("sales_rank", rank)
         .where(F.col("sales_rank") <= places)
+        .select(*league, "sales_rank", "product_id", "product_name", "quantity", "amount")
     )
 
 
@@ -112,18 +113,13 @@ def return_rates(spark: SparkSession, source: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, source: str, min_support: int = 5) -> DataFrame:
     """Find the pairs and triples of products that enough orders hold, with their lift."""
-    lines = _order_baskets(spark, source)
-    basket_count = lines.select(F.count_distinct("basket")).scalar()
-    sets = baskets.frequent_sets(lines, min_support).withColumn("baskets", basket_count)
-
-    def over_share(lift: Column, member: Column) -> Column:
-        return lift * F.col("baskets") / member["support"]
-
-    ids = F.sort_array("members.item")
-    return sets.select(
-        *(F.get(ids, place).alias(f"product_{letter}") for place, letter in enumerate("abc")),
+    orders = _order_baskets(spark, source)
+    order_count = orders.lines.select(F.count_distinct("basket")).scalar()
+    sets = frequent_sets(orders, min_support).withColumn("orders", order_count)
+    return sets.selectExpr(
+        *(f"get(sort_array(items), {place}) AS product_{x}" for place, x in enumerate("abc")),
         "support",
-        F.aggregate("members", F.col("support") / F.col("baskets"), over_share).alias("lift"),
+        "aggregate(item_supports, support / orders, (lift, own) -> lift * orders / own) AS lift",
     )
 
 
@@ -131,12 +127,10 @@ def product_affinity_rank(
     spark: SparkSession, source: str, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """Rank products by their PageRank in the network of products that are ordered together."""
-    lines = _order_baskets(spark, source)
-    ranked = baskets.neighbour_counts(lines).join(
-        baskets.page_rank(lines, damping, iterations), "item"
-    )
+    orders = _order_baskets(spark, source)
+    ranked = neighbour_counts(orders).join(page_rank(orders, damping, iterations), "item")
     return ranked.withColumnRenamed("item", "product_id")
 
 
-def _order_baskets(spark: SparkSession, source: str) -> DataFrame:
-    return baskets.basket_lines(SourceTables(spark, source)["order_items"], "order_id", "product_id")
+def _order_baskets(spark: SparkSession, source: str) -> Baskets:
+    return Baskets.of(SourceTables(spark, source)["order_items"], "order_id", "product_id")

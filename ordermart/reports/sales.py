@@ -143,12 +143,13 @@ def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("customer_id", month_of("date_order_placed").alias("order_month"))
         .agg(F.sum("item_count").alias("item_count"), total("amount").alias("amount"))
     )
+    all_methods = F.sum("count").over(Window.partitionBy("customer_id"))
     shares = (
         tables["customer_payment_methods"]
         .dropna(subset="customer_id")
         .groupBy("customer_id", as_code("payment_method_code").alias("payment_method_code"))
         .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("customer_id")))
+        .withColumn("share", F.col("count") / all_methods)
     )
     return (
         sales.join(shares, "customer_id", "left")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ordermart.history.feeds import PRODUCT_FEED
 from ordermart.history.timeline import CUSTOMER_IMAGE_COLUMNS
 from ordermart.model import OPEN_END, PRODUCT_COLUMNS
+from ordermart.operators.images import last_images, latest_image
 from ordermart.operators.joins import union_all
-from ordermart.operators.scd2 import close_versions, last_images, latest_image
+from ordermart.operators.scd2 import close_versions
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables

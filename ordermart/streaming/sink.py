@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import shuffle_tasks
+from ordermart.operators.sizing import shuffle_tasks
 from ordermart.sources.mart import Mart, Written
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
