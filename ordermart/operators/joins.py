@@ -5,6 +5,7 @@ helpers here work around: a join that shares its shuffle with a neighbouring agg
 or join, and the right side of a left join.
 """
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -26,34 +27,38 @@ def lookup(
 ) -> DataFrame:
     """Join by key name, like `rows.join(table, key, how)`, where `rows` may have hot keys.
 
-    The keys are compared in a form that is partitioned differently from the plain columns. The
-    join thus gets shuffles of its own, and can be split even if `table` was just grouped by the
-    same key or the result is about to be. `where` is a further condition for a match.
+    The keys are compared in a form that is salted by the shape of `table`. The join thus gets
+    shuffles of its own and can be split, even if a side was just grouped or joined by the same key
+    or the result is about to be. `where` is a further condition for a match.
     """
     keys = [key] if isinstance(key, str) else list(key)
     theirs = {name: f"_their_{name}" for name in keys}
-    types = dict(table.dtypes)
-
-    def same(name: str) -> str:
-        if types[name] == "bigint":
-            # Flipped bits are still a single number, for which Spark sorts and hashes fastest.
-            return f"~`{name}` = ~{theirs[name]}"
-        return f"`{name}` <=> {theirs[name]} AND {theirs[name]} IS NOT NULL"
-
-    matches = F.expr(" AND ".join(map(same, keys)))
+    salt = zlib.crc32(" ".join(table.columns).encode())
+    tests = [f"`{name}` = {theirs[name]}" for name in keys]
+    first = keys[0]
+    if dict(table.dtypes)[first] == "bigint":
+        # This keeps an id a single number, which Spark sorts and hashes fastest.
+        tests[0] = f"(`{first}` ^ {salt}L) = ({theirs[first]} ^ {salt}L)"
+    else:
+        tests.append(f"hash(`{first}`, {salt}) = hash({theirs[first]}, {salt})")
+    matches = F.expr(" AND ".join(tests))
     condition = matches if where is None else matches & where
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def left_join_many(rows: DataFrame, children: DataFrame, key: str, hot: bool) -> DataFrame:
+def left_join_many(
+    rows: DataFrame, children: DataFrame, key: str, hot: bool, keys: DataFrame | None = None
+) -> DataFrame:
     """Left-join each row to all of its children.
 
     If `hot` says that one key may have very many children, the join is done as an inner join,
-    which can be split on both sides, plus the rows without children.
+    which can be split on both sides, plus the rows without children. To find those, `keys` may
+    name a table that has the same keys as `children` and is cheaper to read.
     """
     if not hot:
         return lookup(rows, children, key)
-    childless = lookup(rows, children.select(key).distinct(), key, "left_anti")
+    with_children = (children if keys is None else keys).select(key).distinct()
+    childless = lookup(rows, with_children, key, "left_anti")
     return union_all([lookup(rows, children, key, "inner"), childless])
 
 

@@ -10,7 +10,7 @@ from ordermart.operators.sizing import shuffle_tasks
 
 # Keys are handled in blocks of 64 neighbouring numbers, as many as a bigint has bits.
 _BLOCK_BITS = 6
-_FEWEST_SLICES = 8192
+_FEWEST_TASKS = 1024
 _SLICES_PER_TASK = 8
 
 
@@ -31,16 +31,18 @@ def with_surrogate_key(
 
     With `load`, a non-null value, all rows of a lower load come before those of a higher one.
     """
-    wanted = max(_FEWEST_SLICES, _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession))
+    tasks = max(_FEWEST_TASKS, shuffle_tasks(rows.sparkSession))
+    slices = tasks * _SLICES_PER_TASK if load is None else tasks
     blocks = ", ".join(f"shiftright({column}, {_BLOCK_BITS})" for column in business_key)
     place = f"xxhash64({blocks})"
     slice_of = {} if load is None else {"_load": load}
-    slice_of["_slice"] = F.expr(f"shiftright({place}, {64 - (wanted - 1).bit_length()})")
+    slice_of["_slice"] = F.expr(f"shiftright({place}, {64 - (slices - 1).bit_length()})")
     by_slice = ", ".join(slice_of)
 
     sliced = rows.withColumns(slice_of).repartition(*slice_of)
     # Counting whole rows stops column pruning from giving the count a second run of the input.
     whole_row = F.when(F.expr(f"{place} <> 0 OR _slice = 0"), F.struct(*rows.columns))
+    # The running sum sees one row per slice, however many rows there are.
     starts = (
         sliced.groupBy(*slice_of)
         .agg(F.count(whole_row).alias("size"))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from ordermart.sources.storage import Folder, fresh_location
 
 _PART = "part"
+_WRITE_ID_DIGITS = 32
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,8 @@ class Written:
 class Mart:
     """The tables below one root folder, as of the latest commit. One job writes at a time.
 
-    Without a root, the mart is a new one below `spark.checkpoint.dir`.
+    Tables are named `<area>/<table>`. Without a root, the mart is a new one below
+    `spark.checkpoint.dir`.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -130,3 +132,18 @@ class Mart:
         """Replace one table by the given rows and read it back."""
         self.commit(replace={name: self.write(name, rows)})
         return self.read(name)
+
+    def create_views(self) -> None:
+        """Make every table available to Spark SQL, like `fact/orders` as `fact_orders`."""
+        for name in self._state["tables"]:
+            self.read(name).createOrReplaceTempView(name.replace("/", "_"))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed writes. The mart never removes any itself.
+
+        They can go once no job is writing and no reader holds on to an earlier commit.
+        """
+        parts = (folder for name in self._state["tables"] for folder in self[name].parts.values())
+        used = {folder.partition(f"/{_PART}=")[0] for folder in parts}
+        written = Folder(self.spark, self.root).names("*/*/" + "[0-9a-f]" * _WRITE_ID_DIGITS)
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]

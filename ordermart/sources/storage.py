@@ -19,9 +19,10 @@ class Folder:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
+        """The entries that match a glob pattern, sorted and relative to the folder."""
         found = self._fs.globStatus(self._new_path(self._path, pattern)) or []
-        return sorted(entry.getPath().getName() for entry in found)
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))

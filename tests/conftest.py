@@ -44,10 +44,16 @@ def mixed_source(tmp_path_factory, data_dir):
     return source.add(**odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def large_source(data_dir):
+    """Enough rows to judge models and estimates by."""
+    return Source(data_dir / "sf0.1")
+
+
 @pytest.fixture
 def source(tmp_path):
     """A source whose tables are empty until the test adds rows."""
-    return Source(tmp_path / "source").add(**{name: [] for name in SCHEMAS})
+    return Source.empty(tmp_path / "source")
 
 
 @pytest.fixture

@@ -39,6 +39,10 @@ class Source:
     def __init__(self, folder):
         self.path = str(folder)
 
+    @classmethod
+    def empty(cls, folder):
+        return cls(folder).add(**{name: [] for name in SCHEMAS})
+
     def add(self, **tables):
         """Add rows given as dicts. Omitted columns are null; times and money may be text."""
         for name, rows in tables.items():
@@ -124,14 +128,16 @@ def settings(spark, values):
 
 
 @contextmanager
-def stopped_at_commit(is_fatal):
-    """Expect a job to die just before the first commit for whose marks `is_fatal` is true."""
+def stopped_at_commit(is_fatal, after=False):
+    """Expect a job to die just before or after the first commit whose marks are fatal."""
     commit = Mart.commit
 
     def commit_or_die(mart, replace=None, add=None, marks=None):
-        if is_fatal(marks or {}):
+        fatal = is_fatal(marks or {})
+        if after or not fatal:
+            commit(mart, replace, add, marks)
+        if fatal:
             raise OSError("stopped by the test")
-        commit(mart, replace, add, marks)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Mart, "commit", commit_or_die)
