@@ -1,6 +1,6 @@
 """Suggesting a product's type from its name and description."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.codes import decode
@@ -9,37 +9,50 @@ from ordermart.sources.tables import SourceTables
 
 # A word counts as if this many more products had it, which mutes words seen once or twice.
 DOUBT = 2
+# The vote for the commonest type decides only where no word says anything.
+FALLBACK_WEIGHT = 0.001
 
 
 def classify_product_type(spark: SparkSession, source: str) -> DataFrame:
     """Suggest a listed type for every product, learned from the products that have one.
 
-    Each word votes for each type with the square of that type's share among the other products
-    that have the word, so a few telling words outweigh many common ones. Since the model is only
-    counts, a product's own label is taken out of them exactly when that product is classified.
+    Each word votes for the commonest type among the other products that have the word, with the
+    cube of that type's share, so a few telling words outweigh many common ones. Since the model is
+    only counts, a product's own label is taken out of them exactly when that product is classified.
     """
     tables = SourceTables(spark, source)
-    # The leading space gives every product the empty word, which votes for the commonest type.
+    # The leading space gives every product the empty word, which casts the fallback vote.
     text = F.lower(F.concat_ws(" ", F.lit(""), "product_name", "product_description"))
     words = decode(tables["products"], tables["ref_codes"], "product_type").select(
         "product_id",
         F.col("product_type_code").alias("known_type"),
         F.explode(F.array_distinct(F.split(text, r"[^\p{L}\p{M}\p{N}]+"))).alias("word"),
     )
+    # With one label taken out, only the runner-up can overtake a word's leading type.
     model = (
         words.dropna(subset="known_type")
         .groupBy("word", F.col("known_type").alias("type"))
-        .agg(F.count("*").alias("of_type"))
-        .withColumn("of_all", F.sum("of_type").over(Window.partitionBy("word")))
-    )
-    share = F.expr(
-        f"(of_type - int(type <=> known_type)) / (of_all - int(known_type IS NOT NULL) + {DOUBT})"
+        .count()
+        .groupBy("word")
+        .agg(
+            F.expr("slice(sort_array(collect_list(struct(count, type)), false), 1, 2) AS leaders"),
+            F.expr("sum(count) AS labelled"),
+        )
     )
+
+    def without_own_label(place: int) -> Column:
+        leader = F.get("leaders", place)
+        others = leader["count"] - leader["type"].eqNullSafe(F.col("known_type")).cast("int")
+        return leader.withField("count", others)
+
+    choice = F.greatest(without_own_label(0), without_own_label(1))
+    share = choice["count"] / F.expr(f"labelled - int(known_type IS NOT NULL) + {DOUBT}")
+    weight = F.when(F.col("word") == "", FALLBACK_WEIGHT).otherwise(1)
     # Decimal votes add up to the same total in any order, so ties always fall the same way.
-    votes = F.sum(F.pow(share, 2).cast("decimal(9,8)")).alias("votes")
+    votes = F.sum((weight * F.pow(share, 3)).cast("decimal(18,15)")).alias("votes")
     return (
         lookup(words, model, "word")
-        .groupBy("product_id", "known_type", "type")
+        .groupBy("product_id", "known_type", choice["type"].alias("type"))
         .agg(votes)
         .groupBy("product_id", "known_type")
         .agg(F.max_by("type", F.struct("votes", "type")).alias("predicted_type"))

@@ -20,7 +20,7 @@ HEADER = "order_id,customer_id,order_status_code,date_order_placed,order_details
 
 def test_an_extract_reads_back_exactly(spark, source, tmp_path):
     pieces = ["", " ", ",", '"', '""', "\\", "\n", "\r", "\r\n", "\t", "\0", "#", "NULL", "é🙂"]
-    pieces += ["﻿", " ", "\\N"]
+    pieces += ["\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "\\N"]
     texts = [None, "x" * 300_000, *map("".join, product(pieces, repeat=3))]
     times = [None, "2016-03-13 02:30", "2016-12-31 23:59:59.999999", "0001-01-01 00:00:00.000001"]
     orders = [
