@@ -22,15 +22,14 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
-def exact_share(amount: Column, part: str, whole: str) -> Column:
+def exact_share(amount: str, part: str, whole: str) -> Column:
     """`amount * part / whole`, cut toward zero to four decimals.
 
     Decimal division rounds, which could lift a share over the cut. So this works in whole units
-    of 0.0001 and divides only what leaves no remainder.
+    of 0.0001: in bigints where they suffice, else by dividing only what leaves no remainder.
     """
-
-    def units(money: Column) -> Column:
-        return (money * 10000).cast("decimal(38,0)")
-
-    product, divisor = units(amount) * units(F.col(part)), units(F.col(whole))
-    return ((product - product % divisor) / divisor / 10000).cast(MONEY_TOTAL)
+    a, p, w = (f"CAST({money} * 10000 AS decimal(38,0))" for money in (amount, part, whole))
+    small = "try_cast({} AS bigint)".format
+    quick = f"try_multiply({small(a)}, {small(p)}) div {small(w)}"
+    slow = f"CAST(({a} * {p} - {a} * {p} % {w}) / {w} AS decimal(33,0))"
+    return F.expr(f"CAST(coalesce({quick}, {slow}) * 0.0001 AS {MONEY_TOTAL})")

@@ -4,12 +4,11 @@ Both models are logistic regressions on past rates: of the customer, of the prod
 The rates are joined to the rows, so the model has a few weights however many customers there are.
 """
 
-import math
 from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,8 +95,7 @@ def score_by_past_rates(
     rows: DataFrame, row_id: str, outcome: Column, is_scored: Column, groups: Mapping[str, Column]
 ) -> DataFrame:
     """The id, `outcome` and `probability` of the rows to score, learned from all other rows."""
-    # Wrapped in a struct, null is a group like any other.
-    keys = [F.struct(value.alias("value")).alias(name) for name, value in groups.items()]
+    keys = [value.alias(name) for name, value in groups.items()]
     label = F.when(~is_scored, outcome.cast("double")).alias("label")
     examples = materialize(rows.select(row_id, outcome.alias("outcome"), label, *keys))
     seen, hits = examples.selectExpr("count(label)", "count_if(label = 1)").first()
@@ -106,25 +104,34 @@ def score_by_past_rates(
         unlabelled = examples.where(F.isnull("label"))
         return unlabelled.select(row_id, "outcome", F.lit(overall).alias("probability"))
 
-    rated = materialize(_with_past_rates(examples, list(groups), overall).drop(*groups))
-    vectors = rated.withColumn("features", array_to_vector(F.col("rates")))
+    labelled = examples.where(F.isnotnull("label"))
+    rated = _with_past_rates(examples, labelled, list(groups), overall)
+    lessons = materialize(rated.where(F.isnotnull("label")).select("label", "rates"))
     learner = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=25, tol=1e-5)
-    model = learner.fit(vectors.where(F.isnotnull("label")))
-    probability = vector_to_array(F.col("probability"))[1]
+    model = learner.fit(lessons.withColumn("features", array_to_vector(F.col("rates"))))
+
+    # As a plain expression, scoring stays inside Spark's generated code.
+    terms = (F.get("rates", n) * float(weight) for n, weight in enumerate(model.coefficients))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     bounded = LEAST_PROBABILITY + probability * (1 - 2 * LEAST_PROBABILITY)
-    predicted = model.transform(vectors.where(F.isnull("label")))
-    return predicted.select(row_id, "outcome", bounded.alias("probability"))
+    return rated.where(F.isnull("label")).select(row_id, "outcome", bounded.alias("probability"))
+
 
+def _with_past_rates(
+    examples: DataFrame, labelled: DataFrame, groups: list[str], overall: float
+) -> DataFrame:
+    """Add `rates`: per group, the log odds among its other labelled rows against those of all.
 
-def _with_past_rates(examples: DataFrame, groups: list[str], overall: float) -> DataFrame:
-    """Add `rates`: per group, the log odds among its other labelled rows against those of all."""
+    A group that is null or has no such rows gets 0.
+    """
     rated, rates = examples, []
     for group in groups:
-        past = examples.groupBy(group).agg(
-            F.expr(f"count(label) AS {group}_seen"), F.expr(f"count_if(label = 1) AS {group}_hits")
+        past = labelled.groupBy(group).agg(
+            F.expr(f"count(*) AS {group}_seen"), F.expr(f"count_if(label = 1) AS {group}_hits")
         )
-        rated = lookup(rated, past, group, "inner")
-        others = F.expr(f"{group}_seen - int(label IS NOT NULL)")
-        hits = F.expr(f"{group}_hits - coalesce(label, 0)") + PRIOR_ROWS * overall
-        rates.append(F.log(hits / (others + PRIOR_ROWS - hits)) - math.log(overall / (1 - overall)))
+        rated = lookup(rated, past, group)
+        others = f"({group}_seen - int(label IS NOT NULL) + {PRIOR_ROWS})"
+        hits = f"({group}_hits - coalesce(label, 0) + {PRIOR_ROWS * overall}D)"
+        odds_ratio = f"{hits} / ({others} - {hits}) / {overall / (1 - overall)}D"
+        rates.append(F.expr(f"coalesce(ln({odds_ratio}), 0)"))
     return rated.select(*examples.columns, F.array(*rates).alias("rates"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup, union_all, with_group_values
+from ordermart.operators.repeats import repeat_rows
 from ordermart.operators.sizing import has_hot_key, hot_key_rows, shuffle_tasks
 from ordermart.sources.storage import materialize
 
@@ -53,10 +54,10 @@ def frequent_sets(baskets: Baskets, min_support: int) -> DataFrame:
 
     `items` is an array of the set's members and `item_supports` one of their own supports.
 
-    A frequent pair has a basket that a given one of its items does not hold back, since an item
-    holds back one fewer than the minimum. Both rank baskets alike, so the smallest shared basket
-    is free for both, and pairing finds the pair there. Triples are grown from frequent pairs that
-    share their rarest item, which keeps best-sellers from being combined with all their partners.
+    An item holds back one basket fewer than the minimum, so neither item of a frequent pair holds
+    back the smallest basket they share, and pairing finds them there. Triples are grown from
+    frequent pairs that share their rarest item, which keeps best-sellers from being combined with
+    all their partners.
     """
 
     def frequent(occurrences: DataFrame, *members: str) -> DataFrame:
@@ -100,7 +101,8 @@ def frequent_sets(baskets: Baskets, min_support: int) -> DataFrame:
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """Per `item` that shares a basket, the number of distinct items it shares one with.
 
-    The contents of held-back baskets are counted once for all items that hold back the same ones.
+    What each held-back basket adds to the larger ones before it is counted once for all items that
+    hold back the same ones.
     """
     lines = baskets.lines
     if not baskets.has_bulk:
@@ -108,18 +110,31 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
         ends = partners.selectExpr("stack(2, a, b) AS item")
         return ends.groupBy("item").agg(F.count("*").alias("neighbours"))
 
+    def count_new(partners: DataFrame, owner: str) -> DataFrame:
+        """Per owner, the number of its partners `b` that are in none of the `counted` baskets."""
+        probes = partners.selectExpr(owner, "b", "explode(counted) AS basket")
+        contents = baskets.bulk_lines.selectExpr("basket", "item AS b")
+        known = probes.join(contents, ["basket", "b"], "left_semi")
+        new = partners.join(known, [owner, "b"], "left_anti")
+        return new.groupBy(owner).agg(F.count("*").alias("neighbours"))
+
     held_back = _held_back(baskets, HELD_BACK_FOR_NEIGHBOURS)
-    chosen = held_back.select("held_back").distinct().withColumn("basket", F.explode("held_back"))
-    covered = lookup(lines, chosen, "basket", "inner").selectExpr("held_back", "item AS b")
-    covered = covered.distinct()
-    reach = covered.groupBy("held_back").agg((F.count("*") - 1).alias("neighbours"))
+    steps = held_back.selectExpr(
+        "item", "explode(transform(held_back, (basket, i) -> slice(held_back, 1, i + 1))) AS step"
+    )
+    distinct_steps = steps.select("step").distinct()
+    additions = distinct_steps.selectExpr(
+        "step", "element_at(step, -1) AS basket", "slice(step, 1, size(step) - 1) AS counted"
+    )
+    added = count_new(_with_contents(additions, baskets.bulk_lines, baskets.bulk), "step")
 
     paired = _pairs(_free(lines, held_back), lines, baskets).where("a <> b")
     partners = lookup(paired.selectExpr("a AS item", "b").distinct(), held_back, "item")
-    further = lookup(partners, covered, ["held_back", "b"], "left_anti")
     counts = [
-        further.selectExpr("item", "1L AS neighbours"),
-        lookup(held_back, reach, "held_back", "inner").select("item", "neighbours"),
+        lookup(steps, added, "step", "inner").drop("step"),
+        count_new(partners.withColumnRenamed("held_back", "counted"), "item"),
+        # An item is among the contents of the baskets it holds back.
+        held_back.selectExpr("item", "-1L AS neighbours"),
     ]
     return union_all(counts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
@@ -153,13 +168,13 @@ def page_rank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
 
 
 def _held_back(baskets: Baskets, count: int) -> DataFrame:
-    """Per item of a bulk basket, the sorted array `held_back` of its `count` largest ones."""
+    """Per item of a bulk basket, the array `held_back` of its `count` largest ones, in order."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     return materialize(
         baskets.bulk_lines.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= count)
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list("basket")).alias("held_back"))
+        .agg(F.expr("sort_array(collect_list(struct(place, basket))).basket AS held_back"))
     )
 
 
@@ -170,15 +185,24 @@ def _free(lines: DataFrame, held_back: DataFrame) -> DataFrame:
 
 
 def _pairs(left: DataFrame, right: DataFrame, baskets: Baskets) -> DataFrame:
-    """`basket`, `a` and `b` for lines that share a basket. Bulk baskets are joined in blocks."""
+    """`basket`, `a` and `b` for lines that share a basket."""
+    is_bulk = F.col("size") > baskets.bulk
+    firsts = left.where(~is_bulk).selectExpr("basket", "item AS a")
+    ordinary = firsts.join(right.where(~is_bulk).selectExpr("basket", "item AS b"), "basket")
     if not baskets.has_bulk:
-        firsts = left.selectExpr("basket", "item AS a")
-        return firsts.join(right.selectExpr("basket", "item AS b"), "basket")
-    blocks = f"ceil(size / {baskets.bulk})"
-    own_block, every_block = f"pmod(xxhash64(item), {blocks})", f"sequence(0, {blocks} - 1)"
-    firsts = left.selectExpr("basket", f"{own_block} AS block", "item AS a")
-    seconds = right.selectExpr("basket", f"explode({every_block}) AS block", "item AS b")
-    return firsts.join(seconds, ["basket", "block"]).drop("block")
+        return ordinary
+    firsts = left.where(is_bulk).selectExpr("basket", "item AS a")
+    return ordinary.unionByName(_with_contents(firsts, right.where(is_bulk), baskets.bulk))
+
+
+def _with_contents(rows: DataFrame, lines: DataFrame, block_rows: int) -> DataFrame:
+    """Join rows to every item `b` of their basket, in blocks that can go to different tasks."""
+    blocks = rows.groupBy("basket").agg(F.expr(f"ceil(count(*) / {block_rows}) AS blocks"))
+    own_block = F.pmod(F.xxhash64(*rows.columns), "blocks") + 1
+    blocked = lookup(rows, blocks, "basket", "inner").withColumn("copy_no", own_block)
+    contents = lookup(lines.selectExpr("basket", "item AS b"), blocks, "basket", "inner")
+    copies = repeat_rows(contents, "blocks", hot=True).hint("merge")
+    return blocked.join(copies, ["basket", "copy_no"]).drop("blocks", "copy_no")
 
 
 def _in_held_back(candidates: DataFrame, held_back: DataFrame, baskets: Baskets) -> DataFrame:

@@ -1,20 +1,25 @@
 """Finding the texts within a block that are at most two edits apart.
 
 A block of few texts is compared directly. In a crowded block, texts meet only if they share a
-signature. The shorter text is cut into six pieces; two edits can spoil at most two of them, so
-the other four occur in the longer text at nearly the same places. No pair is missed, and the
-number of signatures per text depends neither on its length nor on the size of the block.
+signature, and no near pair is without one:
+
+- A short text is signed with everything that remains when up to two characters are deleted.
+  Texts that share such a remainder are nearly equal, so few are compared in vain.
+- A long text has too many remainders. It is cut into six pieces instead; two edits can spoil at
+  most two of them, so the other four occur in its partner at nearly the same places.
 """
 
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
+from ordermart.operators.sizing import shuffle_tasks
 
 MAX_EDITS = 2
 CROWDED_BLOCK = 64
+SHORT_TEXT = 40
 
 _PIECES = 6
 
@@ -23,47 +28,54 @@ def near_pairs(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFram
     """From distinct `block` and `text`, each pair once as `text_a`, `text_b` and `distance`."""
     shared_blocks = texts.groupBy("block").count().where("count > 1")
     sized = lookup(texts, shared_blocks, "block", "inner")
+    spread = sized.repartition(shuffle_tasks(texts.sparkSession), F.xxhash64("block", "text"))
 
-    def signed(name: str, signatures: Column) -> DataFrame:
-        crowded = F.col("count") > crowded_block
-        chosen = F.when(crowded, signatures).otherwise(F.array(F.lit(0)))
-        rows = sized.withColumn("signature", F.explode(chosen))
-        return rows.selectExpr("block", f"text AS {name}", "signature")
+    short = f"if(length(text) <= {SHORT_TEXT + MAX_EDITS}, {_remainders()}, array())"
+    long = f"if(length(text) > {SHORT_TEXT}, {_piece_selections()}, array())"
+    hashes = f"if(count > {crowded_block}, array_distinct({short} || {long}), array(0L))"
+    signed = spread.selectExpr("block", "text", f"explode({hashes}) AS hash").selectExpr(
+        "xxhash64(hash, block) AS signature", "block", "text"
+    )
+    shorter, longer = (signed.withColumnRenamed("text", f"text_{side}") for side in "ab")
 
-    shorter = signed("text_a", _signatures(surpluses=[0], shifts=[0]))
-    longer = signed("text_b", _signatures(surpluses=[0, 1, 2], shifts=[-1, 0, 1]))
-    distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
+    distance = f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
+    # The optimizer takes no account of the explosion and might otherwise broadcast a side.
     return (
-        shorter.join(longer, ["block", "signature"])
+        shorter.join(longer.hint("merge"), ["signature", "block"])
         .where("(length(text_a), text_a) < (length(text_b), text_b)")
-        .select("block", "text_a", "text_b", distance)
+        .selectExpr("block", "text_a", "text_b", distance)
         .where("distance > 0")
         .distinct()
     )
 
 
-def _signatures(surpluses: list[int], shifts: list[int]) -> Column:
-    """Hashes of what remains of `text` when pieces i and j are left out.
+def _remainders() -> str:
+    """SQL for the hashes of `text` without characters i and j, which may lie past its end."""
+    remainder = "left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1)"
+    for_each_j = f"transform(sequence(i + 1, length(text) + 2), j -> xxhash64({remainder}))"
+    return f"flatten(transform(sequence(1, length(text) + 1), i -> {for_each_j}))"
+
 
-    The cuts are those of a text that is `surplus` characters shorter. What precedes piece i is
+def _piece_selections() -> str:
+    """SQL for the hashes of what remains of `text` when pieces i and j are left out.
+
+    The cuts are those of a partner that is `extra` characters shorter. What precedes piece i is
     counted from the start and what follows piece j from the end. What lies between them may have
-    been moved by `shift`.
+    been shifted by one place.
     """
+    choices = product(combinations(range(_PIECES), 2), range(MAX_EDITS + 1), (-1, 0, 1))
     ways = ", ".join(
-        f"named_struct('i', {i}, 'j', {j}, 'surplus', {surplus}, 'shift', {shift})"
-        for (i, j), surplus, shift in product(combinations(range(_PIECES), 2), surpluses, shifts)
+        f"struct({i} AS i, {j} AS j, {extra} AS extra, {shift} AS shift)"
+        for (i, j), extra, shift in choices
     )
-    text = F.col("text")
-
-    def signature(way: Column) -> Column:
-        i, j, length = way["i"], way["j"], F.length(text) - way["surplus"]
-
-        def cut(piece: Column) -> Column:
-            return F.floor(piece * length / _PIECES).cast("int")
+    length = "(length(text) - way.extra)"
 
-        head = F.left(text, cut(i))
-        between = F.substr(text, cut(i + 1) + way["shift"] + 1, cut(j) - cut(i + 1))
-        tail = F.right(text, length - cut(j + 1))
-        return F.xxhash64(length, i, j, head, between, tail)
+    def cut(piece: str) -> str:
+        return f"int(({piece}) * {length} div {_PIECES})"
 
-    return F.array_distinct(F.transform(F.expr(f"array({ways})"), signature))
+    after_i = cut("way.i + 1")
+    head = f"left(text, {cut('way.i')})"
+    between = f"substr(text, {after_i} + way.shift + 1, {cut('way.j')} - {after_i})"
+    tail = f"right(text, {length} - {cut('way.j + 1')})"
+    signature = f"xxhash64({length}, way.i, way.j, {head}, {between}, {tail})"
+    return f"transform(array({ways}), way -> {signature})"

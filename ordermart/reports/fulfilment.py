@@ -114,7 +114,7 @@ def allocate_payments(spark: SparkSession, source: str) -> DataFrame:
     of_order = {"whole": F.sum("amount"), "largest": F.min_by("order_item_id", largest_first)}
     measured = with_group_values(lines, "order_id", of_order, hot)
     joined = lookup(measured, paid, "order_id") if hot else measured.join(paid, "order_id", "left")
-    shares = joined.withColumn("share", exact_share(or_zero("paid"), "amount", "whole"))
+    shares = joined.withColumn("share", or_zero(exact_share("paid", "amount", "whole")))
 
     summed = with_group_values(shares, "order_id", {"shared": F.sum("share")}, hot)
     rest = F.when(F.col("order_item_id") == F.col("largest"), F.col("paid") - F.col("shared"))

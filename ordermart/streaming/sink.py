@@ -1,17 +1,22 @@
 """Applying each micro-batch of a stream to the mart exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.sizing import shuffle_tasks
 from ordermart.sources.mart import Mart, Written
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Settings for streams whose state is too large for the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the stored rows would cost a second lookup for every new key.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -49,17 +54,6 @@ def run_available(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in this block keep their state in RocksDB instead of on the heap."""
-    before = spark.conf.get(STATE_STORE_SETTING)
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE_SETTING, before)
-
-
 class BucketedTable:
     """A mart table split by a hash of its key, so that an upsert rewrites only what it touches.
 

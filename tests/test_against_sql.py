@@ -5,8 +5,9 @@ import pytest
 from ordermart.cli import jobs
 from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
 from ordermart.plans.staging import HotEdges
+from ordermart.session import settings
 from ordermart.sources.tables import SourceTables
-from tests.support import SQL_FILES, assert_matches_sql, settings
+from tests.support import SQL_FILES, assert_matches_sql
 
 # With these, the favourite keys of the odd rows count as too large for one task.
 LOW_HOT_KEY_LIMITS = {HOT_KEY_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "1000"}

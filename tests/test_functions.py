@@ -30,7 +30,7 @@ def test_shares_are_cut_toward_zero_and_never_rounded_up(spark):
     amounts = [Decimal(text) for text in ("0.0001", "1", "3", "99999999.9999", "100000000")]
     cases = [(sign * a, p, w) for sign in (1, -1) for a, p, w in product(amounts, repeat=3)]
     frame = spark.createDataFrame(cases, f"a {MONEY_TOTAL}, p {MONEY_TOTAL}, w {MONEY_TOTAL}")
-    for a, p, w, share in rows_of(frame, "*", exact_share(F.col("a"), "p", "w")):
+    for a, p, w, share in rows_of(frame, "*", exact_share("a", "p", "w")):
         assert share * 10000 == int(Fraction(a) * Fraction(p) / Fraction(w) * 10000)
 
 

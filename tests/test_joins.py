@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import as_of, left_join_many, lookup, with_group_values
 from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING, broadcast_if_small, has_hot_key
+from ordermart.session import settings
 from ordermart.sources.storage import materialize
-from tests.support import final_plan, rows_of, settings
+from tests.support import final_plan, rows_of
 
 # These make a few thousand rows behave like a table that is far too large to broadcast.
 AS_IF_LARGE = {

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from ordermart.operators.keys import key_report, next_key, with_surrogate_key
-from tests.support import assert_gap_free, final_plan, rows_of, settings
+from ordermart.session import settings
+from tests.support import assert_gap_free, final_plan, rows_of
 
 KEY = ["parent", "child"]
 

@@ -13,8 +13,9 @@ from ordermart.learning.recommendations import recommend_products
 from ordermart.learning.risk import predict_late_payment, predict_returns
 from ordermart.learning.segments import MEASURES, customer_segments
 from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
+from ordermart.session import settings
 from tests.odd_rows import odd_tables
-from tests.support import Source, rows_of, settings
+from tests.support import Source, rows_of
 
 # Each row's id, outcome, a simple predictor, and whether it is learned from, scored and judged.
 RETURNS = """

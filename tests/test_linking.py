@@ -9,9 +9,10 @@ import pytest
 from ordermart.operators import baskets
 from ordermart.operators.baskets import Baskets, frequent_sets, neighbour_counts, page_rank
 from ordermart.operators.components import lowest_connected
-from ordermart.operators.similarity import near_pairs
+from ordermart.operators.similarity import SHORT_TEXT, near_pairs
 from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
-from tests.support import rows_of, settings
+from ordermart.session import settings
+from tests.support import rows_of
 
 
 def edit_distance(a, b):
@@ -33,7 +34,8 @@ def test_no_near_pair_is_missed(spark, crowded_block):
             text = text[:place] + rng.choice(["", *letters]) + text[place + rng.randint(0, 1) :]
         return text
 
-    names = ["".join(rng.choices(letters, k=length)) for length in (1, 2, 4, 6, 7, 11, 13, 40)]
+    lengths = (1, 2, 4, 6, 7, 11, 13, SHORT_TEXT, SHORT_TEXT + 2, SHORT_TEXT + 7)
+    names = ["".join(rng.choices(letters, k=length)) for length in lengths]
     texts = sorted({mistyped(name) for name in names * 30}, key=lambda text: (len(text), text))
     pairs = ((1, a, b, edit_distance(a, b)) for a, b in combinations(texts, 2))
     expected = sorted(pair for pair in pairs if pair[3] <= 2)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ordermart.operators.ordering import label_runs, number_rows, running_totals
 from ordermart.operators.quantiles import exact_quantiles
 from ordermart.operators.repeats import COPIES_PER_CHUNK, repeat_rows
-from tests.support import in_order, rows_of, settings
+from ordermart.session import settings
+from tests.support import in_order, rows_of
 
 
 @pytest.fixture(autouse=True)

@@ -8,8 +8,9 @@ from ordermart.history.timeline import customers_as_of
 from ordermart.plans.staging import order_lines
 from ordermart.reports.products import top_products
 from ordermart.reports.sales import sales_cube
+from ordermart.session import settings
 from ordermart.sources.tables import SourceTables
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 
 @pytest.fixture(autouse=True)
