@@ -27,6 +27,7 @@ def exact_share(amount: str, part: str, whole: str) -> Column:
 
     Decimal division rounds, which could lift a share over the cut. So this works in whole units
     of 0.0001: in bigints where they suffice, else by dividing only what leaves no remainder.
+    `amount * part` must stay below 10**30, where Spark's decimals end.
     """
     a, p, w = (f"CAST({money} * 10000 AS decimal(38,0))" for money in (amount, part, whole))
     small = "try_cast({} AS bigint)".format

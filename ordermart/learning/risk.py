@@ -110,9 +110,10 @@ def score_by_past_rates(
     learner = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=25, tol=1e-5)
     model = learner.fit(lessons.withColumn("features", array_to_vector(F.col("rates"))))
 
-    # As a plain expression, scoring stays inside Spark's generated code.
-    terms = (F.get("rates", n) * float(weight) for n, weight in enumerate(model.coefficients))
-    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # Rounding drops the last digits, which depend on the order in which tasks happened to finish.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    terms = (F.get("rates", n) * weight for n, weight in enumerate(weights))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
     bounded = LEAST_PROBABILITY + probability * (1 - 2 * LEAST_PROBABILITY)
     return rated.where(F.isnull("label")).select(row_id, "outcome", bounded.alias("probability"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup, union_all, with_group_values
 from ordermart.operators.repeats import repeat_rows
-from ordermart.operators.sizing import has_hot_key, hot_key_rows, shuffle_tasks
+from ordermart.operators.sizing import has_hot_key, hot_key_rows, tasks_for
 from ordermart.sources.storage import materialize
 
 BULK_BASKET = 128
@@ -153,7 +153,8 @@ def page_rank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
     item_count = max(items.count(), 1)
     few_items, hot = item_count <= BROADCAST_ITEMS, baskets.largest > hot_key_rows(spark)
     if few_items and not hot:
-        lines = lines.repartition(shuffle_tasks(spark), "basket")
+        # With the scores broadcast, all iterations of a plan share this one shuffle of the lines.
+        lines = lines.repartition(tasks_for(lines), "basket")
 
     pool = {"pool": F.sum("paid")}
     score = ((1 - damping) / item_count + damping * F.expr("sum(pool - paid)")).alias("score")

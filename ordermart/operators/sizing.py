@@ -9,6 +9,7 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 
 _PROBED_ROWS_PER_HOT_KEY = 200
 _STORED_BYTES_PER_ROW = 10
+_STORED_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -17,6 +18,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(table: DataFrame) -> int:
+    """How many partitions suit a stored table: one per core, or more if it is large."""
+    spark = table.sparkSession
+    by_size = _estimated_bytes(table) // _STORED_BYTES_PER_TASK
+    return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, by_size))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task should get."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))

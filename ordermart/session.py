@@ -22,9 +22,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`."""
-    conf = SparkConf().setAll([*RECOMMENDED_SETTINGS.items(), *(settings or {}).items()])
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the recommended settings and `overrides` on top of them."""
+    conf = SparkConf().setAll([*RECOMMENDED_SETTINGS.items(), *(overrides or {}).items()])
     return SparkSession.builder.appName("ordermart").config(conf=conf).getOrCreate()
 
 

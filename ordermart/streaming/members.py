@@ -18,7 +18,7 @@ from ordermart.operators.scd2 import close_versions
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables
-from ordermart.streaming.sink import BucketedTable, Changes, run_available
+from ordermart.streaming.sink import BucketedTables, Changes, run_available
 
 LATEST_CUSTOMERS = "live/customers"
 CUSTOMERS_WITHOUT_ID = "live/customers_without_id"
@@ -31,15 +31,15 @@ def stream_upsert_customers(
 ) -> DataFrame:
     """Keep every customer's latest attributes up to date from the customer feed."""
     mart, tables = Mart(spark, target), SourceTables(spark, source)
-    customers = BucketedTable(mart, LATEST_CUSTOMERS, "customer_id")
-    customers.create_if_absent(_unstaged(tables["customers"]).select(*CUSTOMER_IMAGE_COLUMNS))
+    accounts = _unstaged(tables["customers"]).select(*CUSTOMER_IMAGE_COLUMNS)
+    buckets = BucketedTables(mart, "customer_id", {LATEST_CUSTOMERS: accounts})
 
     def upsert(batch: DataFrame) -> Changes:
         arrived = batch.dropna(subset="customer_id").select(*CUSTOMER_IMAGE_COLUMNS)
-        latest = latest_image(customers.touched_by(arrived).unionByName(arrived), "customer_id")
+        known = buckets.touched_by(LATEST_CUSTOMERS, arrived).unionByName(arrived)
         updated, without_id = side_by_side(
             spark,
-            partial(customers.write, latest),
+            partial(buckets.write, LATEST_CUSTOMERS, latest_image(known, "customer_id")),
             partial(mart.write, CUSTOMERS_WITHOUT_ID, batch.where(F.isnull("customer_id"))),
         )
         return Changes(add={LATEST_CUSTOMERS: updated, CUSTOMERS_WITHOUT_ID: without_id})
@@ -56,21 +56,16 @@ def stream_merge_products(
     Images that changed nothing are kept too, because a late row before them can make them count.
     """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
-    images = BucketedTable(mart, PRODUCT_IMAGES, "product_id")
-    history = BucketedTable(mart, PRODUCT_HISTORY, "product_id")
     catalogue = _unstaged(tables["products"])
-    side_by_side(
-        spark,
-        partial(images.create_if_absent, catalogue),
-        partial(history.create_if_absent, _product_versions(catalogue)),
-    )
+    initial = {PRODUCT_IMAGES: catalogue, PRODUCT_HISTORY: _product_versions(catalogue)}
+    buckets = BucketedTables(mart, "product_id", initial)
 
     def merge(batch: DataFrame) -> Changes:
         arrived = batch.dropna(subset="product_id").select(*catalogue.columns)
-        known = images.touched_by(arrived).unionByName(arrived)
+        known = buckets.touched_by(PRODUCT_IMAGES, arrived).unionByName(arrived)
         staged = last_images(known.dropna(subset="batch_at"), "product_id")
-        kept = images.write(union_all([known.where(F.isnull("batch_at")), staged]))
-        versions = history.write(_product_versions(mart.read(kept)))
+        kept = buckets.write(PRODUCT_IMAGES, union_all([known.where(F.isnull("batch_at")), staged]))
+        versions = buckets.write(PRODUCT_HISTORY, _product_versions(mart.read(kept)))
         return Changes(add={PRODUCT_IMAGES: kept, PRODUCT_HISTORY: versions})
 
     run_available(mart, "products", tables.stream("staging_products", files_per_batch), merge)

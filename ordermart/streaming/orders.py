@@ -15,11 +15,11 @@ from ordermart.functions.money import MONEY_TOTAL, line_amount
 from ordermart.functions.text import as_code
 from ordermart.model import NOT_AVAILABLE
 from ordermart.operators.joins import lookup, union_all, unused_in, used_in
-from ordermart.session import settings, side_by_side
+from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
 from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables, Tables
-from ordermart.streaming.sink import STATE_ON_DISK, Changes, run_available
+from ordermart.streaming.sink import LARGE_STATE, SMALL_STATE, Changes, run_available
 
 SALES = "live/sales"
 DAILY_ORDERS = "live/daily_orders"
@@ -68,7 +68,7 @@ def stream_daily_orders(
     def replace(all_days: DataFrame) -> Changes:
         return Changes(replace={DAILY_ORDERS: mart.write(DAILY_ORDERS, all_days)})
 
-    run_available(mart, "daily_orders", counts, replace, output_mode="complete")
+    run_available(mart, "daily_orders", counts, replace, "complete", SMALL_STATE)
     return mart.read(DAILY_ORDERS)
 
 
@@ -96,8 +96,7 @@ def stream_dedup_shipment_items(
         return Changes(add={SHIPPED_LINES: mart.write(SHIPPED_LINES, shipped(scans))})
 
     mart.declare(SHIPPED_LINES, shipped(first_scans).schema)
-    with settings(spark, STATE_ON_DISK):
-        run_available(mart, "shipped_lines", first_scans, append)
+    run_available(mart, "shipped_lines", first_scans, append, state_settings=LARGE_STATE)
     return mart.read(SHIPPED_LINES)
 
 

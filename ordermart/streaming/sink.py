@@ -2,15 +2,19 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.sizing import shuffle_tasks
+from ordermart.operators.sizing import tasks_for
+from ordermart.session import settings, side_by_side
 from ordermart.sources.mart import Mart, Written
 
-# Settings for streams whose state is too large for the heap.
-STATE_ON_DISK = {
+# Settings for a stream whose state is a few thousand totals, and for one whose state grows with
+# its input.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,6 +37,7 @@ def run_available(
     stream: DataFrame,
     apply: Callable[[DataFrame], Changes],
     output_mode: str = "append",
+    state_settings: Mapping[str, str] | None = None,
 ) -> None:
     """Work off what has arrived since the last run, then stop.
 
@@ -51,30 +56,33 @@ def run_available(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once)
     writer = writer.option("checkpointLocation", f"{mart.root}/{progress}")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # A stream keeps the settings that the session had when it started.
+    with settings(mart.spark, state_settings or {}):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-class BucketedTable:
-    """A mart table split by a hash of its key, so that an upsert rewrites only what it touches.
+class BucketedTables:
+    """Mart tables split alike by a hash of a key, so that an upsert rewrites only what it touches.
 
-    The number of buckets is that of shuffle partitions when the table is created.
+    Absent tables are created with their `initial` rows, whose size fixes the number of buckets.
     """
 
-    def __init__(self, mart: Mart, name: str, key: str):
-        self.name = name
+    def __init__(self, mart: Mart, key: str, initial: Mapping[str, DataFrame]):
+        first = next(iter(initial))
         self._mart, self._key = mart, key
-        self._buckets = mart.mark(name, shuffle_tasks(mart.spark))
+        self._buckets = mart.mark(first) or tasks_for(initial[first])
         self._bucket = F.pmod(F.hash(key), F.lit(self._buckets)).cast("string")
+        if first not in mart:
+            writes = (partial(self.write, name, rows) for name, rows in initial.items())
+            written = dict(zip(initial, side_by_side(mart.spark, *writes)))
+            mart.commit(written, marks={first: self._buckets})
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        if self.name not in self._mart:
-            self._mart.commit({self.name: self.write(rows)}, marks={self.name: self._buckets})
-
-    def touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of all buckets that the keys of `rows` fall into."""
+    def touched_by(self, name: str, rows: DataFrame) -> DataFrame:
+        """A table's rows in all buckets that the keys of `rows` fall into."""
         buckets = rows.select(self._bucket).distinct().collect()
-        return self._mart.read(self._mart[self.name].only(*(bucket for (bucket,) in buckets)))
+        return self._mart.read(self._mart[name].only(*(bucket for (bucket,) in buckets)))
 
-    def write(self, rows: DataFrame) -> Written:
+    def write(self, name: str, rows: DataFrame) -> Written:
         """Write whole buckets. Added to the table, they take the place of the old ones."""
-        return self._mart.write(self.name, rows.repartition(self._buckets, self._key), self._bucket)
+        return self._mart.write(name, rows.repartition(self._buckets, self._key), self._bucket)

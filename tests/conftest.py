@@ -6,6 +6,7 @@ import pytest
 from ordermart.session import build_session
 from ordermart.sources.mart import Mart
 from ordermart.sources.schemas import SCHEMAS
+from ordermart.sources.storage import CHECKPOINT_SETTING
 from tests.odd_rows import odd_tables
 from tests.support import Source
 
@@ -17,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving time shows up any result that depends on the zone.
@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

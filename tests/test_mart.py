@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,8 +58,9 @@ def test_only_replaced_folders_are_listed_as_unused_and_none_is_removed(spark, m
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(CHECKPOINT_SETTING)
-    assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
     assert Mart(spark).root.startswith(shared)
 
 
