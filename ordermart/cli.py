@@ -6,6 +6,7 @@ further parameters are its options and its docstring is its help.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any, get_args, get_origin
 
@@ -49,6 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
     job, output = jobs()[options.pop("job")], options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("ordermart").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import instant
 from ordermart.history.feeds import Feed
+from ordermart.operators.joins import lookup
 from ordermart.operators.ordering import label_runs
 from ordermart.operators.sizing import has_hot_key
 from ordermart.session import side_by_side
@@ -17,7 +18,7 @@ def repair_history(mart: Mart, feed: Feed, damaged: DataFrame) -> DataFrame:
 
     `damaged` has the surrogate key, the business key, the attributes and `start_date`. The
     survivors are published as `repaired/<dimension>`, and the map from every old key to its
-    `kept_key`, with which facts can be pointed anew, as `repaired/<dimension>_keys`.
+    `kept_key`, which `repoint` applies to a fact, as `repaired/<dimension>_keys`.
     """
     key, policy = feed.dimension.key, feed.policy
     runs = label_runs(
@@ -52,3 +53,9 @@ def repair_history(mart: Mart, feed: Feed, damaged: DataFrame) -> DataFrame:
     )
     mart.commit({name: repaired, f"{name}_keys": key_map})
     return judged.select(key, policy.key, *verdict)
+
+
+def repoint(fact: DataFrame, key_map: DataFrame, key: str) -> DataFrame:
+    """Point fact rows at the versions that survived a repair. Other keys stay as they are."""
+    moved = key_map.where(F.col(key) != F.col("kept_key")).select(key, "kept_key")
+    return lookup(fact, moved, key).withColumn(key, F.coalesce("kept_key", key)).drop("kept_key")

@@ -4,46 +4,81 @@ In such a mart current rows multiply with every batch. These jobs reproduce its
 tables of their own; they are not a way to keep history.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import instant
 from ordermart.history.batches import BATCHES_PER_PASS, pending_passes
 from ordermart.history.feeds import CUSTOMER_FEED, PRODUCT_FEED, Feed
+from ordermart.history.merging import merge_feed
 from ordermart.operators import scd2
 from ordermart.operators.images import last_images
+from ordermart.operators.joins import lookup
 from ordermart.operators.repeats import repeat_rows
+from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables, Tables
 
+# Per feed, the one attribute that such a merge compares with current versions only.
+CURRENT_ONLY = {
+    CUSTOMER_FEED.source: "payment_method_description",
+    PRODUCT_FEED.source: "product_type_code",
+}
+
 
 def merge_dim_customers_as_written(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Reproduce a customer merge in which closed versions match again and rows multiply."""
-    feed = CUSTOMER_FEED.variant("unguarded")
-    mart, tables = Mart(spark, target), SourceTables(spark, source)
-    return merge_feed_unguarded(mart, tables, feed, current_only="payment_method_description")
+    return merge_feed_unguarded(Mart(spark, target), SourceTables(spark, source), CUSTOMER_FEED)
 
 
 def merge_dim_products_as_written(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Reproduce a product merge in which closed versions match again and rows multiply."""
-    feed = PRODUCT_FEED.variant("unguarded")
+    return merge_feed_unguarded(Mart(spark, target), SourceTables(spark, source), PRODUCT_FEED)
+
+
+def reconcile_product_merges(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """List the products for which the unguarded merge holds other rows than the sound one.
+
+    `versions` and `current_price` are those of the sound merge. A join to the unguarded
+    dimension's current rows multiplies a product's sales by `unguarded_current_rows`, of which
+    `unguarded_other_prices` have a price that is not the current one.
+    """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
-    return merge_feed_unguarded(mart, tables, feed, current_only="product_type_code")
+    sound, unguarded = side_by_side(
+        spark,
+        partial(merge_feed, mart, tables, PRODUCT_FEED.variant("guarded")),
+        partial(merge_feed_unguarded, mart, tables, PRODUCT_FEED),
+    )
+    current = sound.where("is_current").selectExpr(
+        "product_id", "version_no AS versions", "product_price AS current_price"
+    )
+    other_price = "is_current AND product_price IS DISTINCT FROM current_price"
+    return (
+        lookup(unguarded, current, "product_id", "inner")
+        .groupBy(*current.columns)
+        .agg(
+            F.expr("count(*) AS unguarded_rows"),
+            F.expr("count_if(is_current) AS unguarded_current_rows"),
+            F.expr(f"count_if({other_price}) AS unguarded_other_prices"),
+        )
+        .where("unguarded_rows <> versions OR unguarded_current_rows + unguarded_other_prices > 1")
+    )
 
 
 def merge_feed_unguarded(
-    mart: Mart,
-    tables: Tables,
-    feed: Feed,
-    current_only: str,
-    batches_per_pass: int = BATCHES_PER_PASS,
+    mart: Mart, tables: Tables, feed: Feed, batches_per_pass: int = BATCHES_PER_PASS
 ) -> DataFrame:
-    """Merge the feed's new batches, comparing closed versions in all but one attribute."""
-    name, working, policy = feed.dimension.name, feed.dimension.companion("staging"), feed.policy
+    """Merge the feed's new batches into `dim/<dimension>_unguarded` and read it back."""
+    table, policy = feed.variant("unguarded").dimension, feed.policy
+    name, working = table.name, table.companion("staging")
     if name not in mart:
         validity = {
             "is_current": F.lit(True),
@@ -56,7 +91,7 @@ def merge_feed_unguarded(
         images = mart.publish(working, last_images(rows, policy.key))
         dimension = mart.read(name)
         counted = dimension.groupBy(*dimension.columns).agg(F.count("*").alias("copies"))
-        merged = scd2.merge_unguarded(counted, images, policy, current_only)
+        merged = scd2.merge_unguarded(counted, images, policy, CURRENT_ONLY[feed.source])
         written = mart.write(name, repeat_rows(merged, "copies", hot=True).drop("copy_no"))
         mart.commit(
             {name: written, working: mart[working].emptied()},

@@ -27,20 +27,20 @@ def lookup(
 ) -> DataFrame:
     """Join by key name, like `rows.join(table, key, how)`, where `rows` may have hot keys.
 
-    The keys are compared in a form that is salted by the shape of `table`. The join thus gets
+    The keys are compared under a mask that depends on the columns of `table`. The join thus gets
     shuffles of its own and can be split, even if a side was just grouped or joined by the same key
     or the result is about to be. `where` is a further condition for a match.
     """
     keys = [key] if isinstance(key, str) else list(key)
     theirs = {name: f"_their_{name}" for name in keys}
-    salt = zlib.crc32(" ".join(table.columns).encode())
+    mask = zlib.crc32(" ".join(table.columns).encode())
     tests = [f"`{name}` = {theirs[name]}" for name in keys]
     first = keys[0]
     if dict(table.dtypes)[first] == "bigint":
         # This keeps an id a single number, which Spark sorts and hashes fastest.
-        tests[0] = f"(`{first}` ^ {salt}L) = ({theirs[first]} ^ {salt}L)"
+        tests[0] = f"(`{first}` ^ {mask}L) = ({theirs[first]} ^ {mask}L)"
     else:
-        tests.append(f"hash(`{first}`, {salt}) = hash({theirs[first]}, {salt})")
+        tests.append(f"hash(`{first}`, {mask}) = hash({theirs[first]}, {mask})")
     matches = F.expr(" AND ".join(tests))
     condition = matches if where is None else matches & where
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

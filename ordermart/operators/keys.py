@@ -12,6 +12,7 @@ from ordermart.operators.sizing import shuffle_tasks
 _BLOCK_BITS = 6
 _FEWEST_TASKS = 1024
 _SLICES_PER_TASK = 8
+_SECTIONS = 32
 
 
 def with_surrogate_key(
@@ -20,6 +21,7 @@ def with_surrogate_key(
     business_key: Sequence[str],
     first: int = 1,
     load: Column | None = None,
+    loads: Sequence[str] = (),
 ) -> DataFrame:
     """Put a column in front that numbers the rows from `first`, without gaps.
 
@@ -29,30 +31,27 @@ def with_surrogate_key(
     The keys depend on nothing but the rows: a task that is run again, or the same load on another
     cluster, gives the same ones. Neighbouring ids stay together, which keeps the files small.
 
-    With `load`, a non-null value, all rows of a lower load come before those of a higher one.
+    If `load` says to which of the `loads` a row belongs, these are numbered one after the other.
     """
     tasks = max(_FEWEST_TASKS, shuffle_tasks(rows.sparkSession))
-    slices = tasks * _SLICES_PER_TASK if load is None else tasks
+    slice_bits = (tasks * _SLICES_PER_TASK - 1).bit_length()
     blocks = ", ".join(f"shiftright({column}, {_BLOCK_BITS})" for column in business_key)
-    place = f"xxhash64({blocks})"
-    slice_of = {} if load is None else {"_load": load}
-    slice_of["_slice"] = F.expr(f"shiftright({place}, {64 - (slices - 1).bit_length()})")
-    by_slice = ", ".join(slice_of)
-
-    sliced = rows.withColumns(slice_of).repartition(*slice_of)
-    # Counting whole rows stops column pruning from giving the count a second run of the input.
-    whole_row = F.when(F.expr(f"{place} <> 0 OR _slice = 0"), F.struct(*rows.columns))
-    # The running sum sees one row per slice, however many rows there are.
-    starts = (
-        sliced.groupBy(*slice_of)
-        .agg(F.count(whole_row).alias("size"))
-        .selectExpr(*slice_of, f"{first} + sum(size) OVER (ORDER BY {by_slice}) - size AS _start")
-    )
-    in_slice = f"PARTITION BY {by_slice} ORDER BY {place}, {', '.join(business_key)}"
+    place = f"shiftrightunsigned(xxhash64({blocks}), 1)"
+    slice_no, slices = F.expr(f"shiftright({place}, {63 - slice_bits})"), 2**slice_bits
+    if loads:
+        slice_no += (F.array_position(F.lit(list(loads)), load) - 1) * slices
+        slices *= len(loads)
+
+    sliced = rows.withColumn("_slice", slice_no).repartition("_slice")
+    # The condition always holds. It makes the count depend on whole rows, so that it reads the
+    # same shuffle as the numbering. A plain count would get a pruned second run of the input.
+    whole_row = F.when(F.expr("_slice >= 0"), F.struct(*rows.columns))
+    sizes = sliced.groupBy("_slice").agg(F.count(whole_row).alias("size"))
+    in_slice = f"PARTITION BY _slice ORDER BY {place}, {', '.join(business_key)}"
     return (
         sliced.selectExpr("*", f"row_number() OVER ({in_slice}) AS _number")
-        .join(starts, list(slice_of), "left")
-        .selectExpr(f"_start + _number - 1 AS {name}", *rows.columns)
+        .join(_rows_before(sizes, slices), "_slice", "left")
+        .selectExpr(f"{first} + _before + _number - 1 AS {name}", *rows.columns)
     )
 
 
@@ -105,3 +104,20 @@ def key_report(primary: Mapping[str, DataFrame], foreign: DataFrame | None = Non
         F.expr("sum(if(block IS NULL, pointers, 0)) AS unlinked_rows"),
         F.expr("sum(bit_count(used & ~held)) AS orphan_keys"),
     )
+
+
+def _rows_before(sizes: DataFrame, slices: int) -> DataFrame:
+    """Per slice, the number of rows in all earlier slices.
+
+    The running sum is taken within sections of the slices. Each section starts from an extra row,
+    slice -1, that holds the total of the sections before it.
+    """
+    own_section = f"_slice * {_SECTIONS} div {slices}"
+    so_far = "sum(size) OVER (PARTITION BY section ORDER BY _slice)"
+    return (
+        sizes.selectExpr("*", f"explode(sequence({own_section}, {_SECTIONS - 1})) AS section")
+        .groupBy("section", F.expr(f"if(section = {own_section}, _slice, -1) AS _slice"))
+        .agg(F.expr("sum(size) AS size"))
+        .selectExpr("_slice", f"{so_far} - size AS _before")
+        .where("_slice >= 0")
+    )

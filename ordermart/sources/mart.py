@@ -6,6 +6,7 @@ all of a commit or none of it, and a job that stops leaves the last commit as it
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Mapping
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from ordermart.sources.storage import Folder, fresh_location
 
+_log = logging.getLogger(__name__)
+
 _PART = "part"
 _WRITE_ID_DIGITS = 32
 
@@ -122,6 +125,7 @@ class Mart:
             }
             self._commits.create_text(f"{state['number']:012d}.json", json.dumps(state))
             self._state = state
+        _log.info("commit %d of %s: %s", state["number"], self.root, ", ".join(sorted(changed)))
 
     def declare(self, name: str, schema: StructType) -> None:
         """Create a table without rows, unless it exists."""

@@ -8,6 +8,9 @@ from ordermart.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 512 * 1024**3
+
 
 class SourceTables(Tables):
     """The tables of one folder, each a Parquet file or folder named `<table>.parquet`."""
@@ -34,5 +37,7 @@ class SourceTables(Tables):
         reader = self._spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")

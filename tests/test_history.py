@@ -1,5 +1,6 @@
 """Merging feeds into dimensions that keep history, and the jobs around the merge."""
 
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -8,16 +9,28 @@ from ordermart.history import merging
 from ordermart.history.batches import LateBatchError
 from ordermart.history.feeds import CUSTOMER_FEED, PRODUCT_FEED
 from ordermart.history.refresh import refresh_mart
-from ordermart.history.repair import repair_history
+from ordermart.history.repair import repair_history, repoint
 from ordermart.history.routing import ROUTES, infer_late_members, lookup_route_products
-from ordermart.history.unguarded import merge_dim_products_as_written, merge_feed_unguarded
+from ordermart.history.unguarded import (
+    merge_dim_products_as_written,
+    merge_feed_unguarded,
+    reconcile_product_merges,
+)
 from ordermart.model import CUSTOMERS, ORDERS, PRODUCT_FIELDS, PRODUCTS
 from ordermart.operators.constraints import Field, conform
 from ordermart.operators.scd2 import MergePolicy
 from ordermart.plans.star import master_load
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables
-from tests.support import assert_gap_free, assert_matches_sql, at, rows_of, stopped_at_commit
+from tests.support import (
+    SQL_FILES,
+    Source,
+    assert_gap_free,
+    assert_matches_sql,
+    at,
+    rows_of,
+    stopped_at_commit,
+)
 
 FEB, MAR, APR = at("2016-02-01"), at("2016-03-01"), at("2016-04-01")
 OPEN, REVISED_OPEN = at("2999-12-31"), at("2999-12-30")
@@ -134,11 +147,31 @@ def test_an_unguarded_merge_multiplies_current_rows(spark, source, target):
 
 
 def test_an_unguarded_merge_gives_the_same_rows_in_several_passes(spark, mixed_source, mart):
-    tables, feed = SourceTables(spark, mixed_source.path), CUSTOMER_FEED.variant("unguarded")
-    merged = merge_feed_unguarded(mart, tables, feed, "payment_method_description", 7)
+    tables = SourceTables(spark, mixed_source.path)
+    merged = merge_feed_unguarded(mart, tables, CUSTOMER_FEED, batches_per_pass=7)
     assert_matches_sql(merged, mixed_source, "merge_dim_customers_as_written")
 
 
+def test_reconciliation_lists_exactly_the_products_that_differ(spark, mixed_source):
+    def by_product(job):
+        versions = defaultdict(list)
+        for row in mixed_source.query(SQL_FILES[job].read_text(encoding="utf-8")).to_pylist():
+            versions[row["product_id"]].append(row)
+        return versions
+
+    def current_prices(rows):
+        return [row["product_price"] for row in rows if row["is_current"]]
+
+    unguarded, expected = by_product("merge_dim_products_as_written"), []
+    for product, sound in sorted(by_product("merge_dim_products").items()):
+        (price,), rows = current_prices(sound), unguarded[product]
+        prices = current_prices(rows)
+        if len(rows) != len(sound) or prices != [price]:
+            others = len(prices) - prices.count(price)
+            expected.append((product, len(sound), price, len(rows), len(prices), others))
+    assert rows_of(reconcile_product_merges(spark, mixed_source.path)) == expected != []
+
+
 def test_every_feed_row_is_written_whole_to_one_route(spark, mixed_source, target):
     routes = lookup_route_products(spark, mixed_source.path, target)
     mart, feed = Mart(spark, target), SourceTables(spark, mixed_source.path)["staging_products"]
@@ -168,6 +201,10 @@ def test_repair_keeps_the_first_version_of_each_run(spark, mart):
     kept = rows_of(mart.read("repaired/products"), "product_key", "is_current", "end_date")
     assert kept == [(1, False, MAR), (3, False, APR), (4, True, OPEN)]
 
+    fact = spark.createDataFrame([(1, 2), (2, 3), (3, None), (4, 5)], "id long, product_key long")
+    repointed = repoint(fact, mart.read("repaired/products_keys"), "product_key")
+    assert rows_of(repointed) == [(1, 1), (2, 3), (3, None), (4, 4)]
+
 
 def test_refresh_links_orders_to_the_versions_of_their_time(spark, source, target):
     def order(order_id, customer_id, placed):
@@ -203,3 +240,22 @@ def test_refresh_links_orders_to_the_versions_of_their_time(spark, source, targe
         (4, 20170102, 2, "Wales"),
     ]
     assert Mart(spark, target).read(CUSTOMERS.name).count() == 4
+
+
+def test_refresh_can_take_changes_from_a_later_extract(spark, tmp_path, target):
+    def extract(price):
+        return Source.empty(tmp_path / price).add(
+            products=[{"product_id": 1, "product_price": price}, {"product_id": 2}],
+            order_items=[{"order_item_id": n, "product_id": n} for n in (1, 2)],
+        )
+
+    master_load(spark, extract("5").path, target)
+    later = extract("6")
+    for _ in range(2):
+        refresh_mart(spark, later.path, target, extracted_at="2016-02-01")
+    products = Mart(spark, target).read(PRODUCTS.name)
+    assert rows_of(products, "product_key", "product_id", "product_price", "end_date") == [
+        (1, 1, 5, FEB),
+        (2, 2, None, OPEN),
+        (3, 1, 6, REVISED_OPEN),
+    ]

@@ -12,7 +12,7 @@ def awkward_keys(spark):
     return spark.range(3000, numPartitions=3).selectExpr(
         "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id + 100 ELSE -id * 1000000007 END AS parent",
         "if(id % 3 = 0, id, NULL) AS child",
-        "id % 5 AS month",
+        "string(id % 5) AS month",
     )
 
 
@@ -33,7 +33,8 @@ def test_keys_depend_neither_on_row_order_nor_on_the_size_of_the_cluster(spark):
 
 
 def test_loads_are_numbered_one_after_the_other(spark):
-    keyed = with_surrogate_key(awkward_keys(spark), "key", KEY, first=0, load=F.col("month"))
+    loads = ["0", "1", "without rows", "2", "3", "4"]
+    keyed = with_surrogate_key(awkward_keys(spark), "key", KEY, 0, F.col("month"), loads)
     keys, months = zip(*rows_of(keyed, "key", "month"))
     assert list(keys) == list(range(3000))
     assert list(months) == sorted(months)
@@ -43,6 +44,7 @@ def test_numbering_computes_and_shuffles_its_input_once(spark):
     plan = final_plan(with_surrogate_key(awkward_keys(spark), "key", KEY))
     assert plan.count("Range (") == 1
     assert "ReusedExchange" in plan
+    assert "SinglePartition" not in plan
 
 
 def test_next_key_starts_at_the_first_for_an_empty_table(spark):
