@@ -17,7 +17,11 @@ CUSTOMER_IMAGE_COLUMNS = ("customer_id", "stage_id", "batch_at", *ACCOUNT_COLUMN
 
 
 def customers_as_of(spark: SparkSession, source: str, at: str = "2016-07-01 02:00") -> DataFrame:
-    """Rebuild the customer list as the mart knew it at an instant."""
+    """Rebuild the customer list as the mart knew it at an instant.
+
+    Each customer has the last image delivered up to and including `at`. Those that the feed had not
+    touched by then come from the customers table and have no stage id.
+    """
     tables = SourceTables(spark, source)
     delivered = tables["staging_customers"].where(F.col("batch_at") <= instant(at))
     images = union_all([delivered, tables["customers"]]).select(*CUSTOMER_IMAGE_COLUMNS)
@@ -25,7 +29,11 @@ def customers_as_of(spark: SparkSession, source: str, at: str = "2016-07-01 02:0
 
 
 def customer_attribute_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Log which customer attribute changed in which batch, and how. Passwords are withheld."""
+    """Log which customer attribute changed in which batch, and how. Passwords are withheld.
+
+    Each image is compared with the one delivered before it. A value was 'filled', 'cleared',
+    'changed', or altered in a 'cosmetic' way; `tracked` says whether the merge watches its column.
+    """
     images = customer_periods(SourceTables(spark, source), *ACCOUNT_COLUMNS)
     values = F.array(*ACCOUNT_COLUMNS)
     before = F.lag(values).over(Window.partitionBy("customer_id").orderBy("valid_from"))
@@ -59,7 +67,12 @@ def customer_attribute_changes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, source: str) -> DataFrame:
-    """List-price periods by the time of the change at the source, however late it was fed."""
+    """List-price periods by the time of the change at the source, however late it was fed.
+
+    The catalogue price holds from the beginning. A feed row without a change time counts from its
+    batch, and of two prices for one instant the one delivered later wins. Periods follow each other
+    without gaps, and a null bound leaves one open.
+    """
     tables = SourceTables(spark, source)
     feed = tables["staging_products"]
     stated = (
@@ -85,7 +98,11 @@ def product_price_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def attributes_at_order_time(spark: SparkSession, source: str) -> DataFrame:
-    """Give each order line the customer and product attributes in force when it was ordered."""
+    """Give each order line the customer and product attributes in force when it was ordered.
+
+    In force means last delivered by then; before any delivery, and for undated orders, the source
+    tables apply. The stage ids say which feed rows were used.
+    """
     tables = SourceTables(spark, source)
     customers = customer_periods(tables, "town_city", "country")
     products = product_periods(tables, "product_type_code", "product_price")

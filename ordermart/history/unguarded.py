@@ -16,7 +16,7 @@ from ordermart.history.merging import merge_feed
 from ordermart.operators import scd2
 from ordermart.operators.images import last_images
 from ordermart.operators.joins import lookup
-from ordermart.operators.repeats import repeat_rows
+from ordermart.operators.repeats import count_copies, repeat_rows
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables, Tables
@@ -31,14 +31,22 @@ CURRENT_ONLY = {
 def merge_dim_customers_as_written(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Reproduce a customer merge in which closed versions match again and rows multiply."""
+    """Reproduce a customer merge in which closed versions match again and rows multiply.
+
+    Each stored version that differs from a staged row, even a closed one, adds a current copy of
+    it.
+    """
     return merge_feed_unguarded(Mart(spark, target), SourceTables(spark, source), CUSTOMER_FEED)
 
 
 def merge_dim_products_as_written(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Reproduce a product merge in which closed versions match again and rows multiply."""
+    """Reproduce a product merge in which closed versions match again and rows multiply.
+
+    Each stored version that differs from a staged row, even a closed one, adds a current copy of
+    it.
+    """
     return merge_feed_unguarded(Mart(spark, target), SourceTables(spark, source), PRODUCT_FEED)
 
 
@@ -89,8 +97,7 @@ def merge_feed_unguarded(
 
     for labels, rows in pending_passes(tables[feed.source], mart.mark(name, []), batches_per_pass):
         images = mart.publish(working, last_images(rows, policy.key))
-        dimension = mart.read(name)
-        counted = dimension.groupBy(*dimension.columns).agg(F.count("*").alias("copies"))
+        counted = count_copies(mart.read(name))
         merged = scd2.merge_unguarded(counted, images, policy, CURRENT_ONLY[feed.source])
         written = mart.write(name, repeat_rows(merged, "copies", hot=True).drop("copy_no"))
         mart.commit(

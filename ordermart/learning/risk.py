@@ -26,7 +26,11 @@ LEAST_PROBABILITY = 1e-6
 
 
 def predict_returns(spark: SparkSession, source: str, score_from: str = "2016-10-01") -> DataFrame:
-    """Learn from earlier order lines how likely those ordered from a date on are to be returned."""
+    """Learn from earlier order lines how likely those ordered from a date on are to be returned.
+
+    The evidence is the past return rates of the product, its type, the customer and its kind. The
+    true outcome is returned beside each probability, to check the model by.
+    """
     tables = SourceTables(spark, source)
     orders = dated_orders(tables).join(tables["customers"], "customer_id", "left")
     lines = (

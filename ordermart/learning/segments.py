@@ -14,7 +14,11 @@ MEASURES = ("recency_days", "order_count", "amount")
 def customer_segments(
     spark: SparkSession, source: str, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Cluster buyers by k-means on the standardised logarithms of recency, frequency and spend."""
+    """Cluster buyers by k-means on the standardised logarithms of recency, frequency and spend.
+
+    Logarithms keep a few very large buyers from claiming segments of their own. Segment numbers
+    carry no meaning.
+    """
     customers = customer_activity(SourceTables(spark, source))
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
     count, means, spreads = customers.select(

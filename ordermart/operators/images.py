@@ -10,11 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup, union_all
+from ordermart.operators.joins import union_all
 
 REJECTED, SUPERSEDED = "REJECTED", "SUPERSEDED"
 
 
+def delivered_once(feed: DataFrame) -> DataFrame:
+    """The feed without copies, partitioned so that a join by stage id needs no further shuffle."""
+    return feed.dropDuplicates(["stage_id"])
+
+
 def last_images(feed: DataFrame, key: str) -> DataFrame:
     """Per batch and non-null key, the feed row that came last."""
     others = ", ".join(name for name in feed.columns if name not in (key, "batch_at"))
@@ -25,10 +30,10 @@ def last_images(feed: DataFrame, key: str) -> DataFrame:
 
 def set_aside(feed: DataFrame, key: str) -> DataFrame:
     """The feed rows that `last_images` leaves out, once each, with the `action` that says why."""
-    counted = feed.dropna(subset=key).groupBy(key, "batch_at").agg(F.max("stage_id").alias("id"))
-    others = lookup(feed, counted.selectExpr("id AS stage_id"), "stage_id", "left_anti")
-    action = F.when(F.isnull(key), REJECTED).otherwise(SUPERSEDED)
-    return others.distinct().withColumn("action", action)
+    last = F.max("stage_id").alias("stage_id")
+    counted = feed.dropna(subset=key).groupBy(key, "batch_at").agg(last).select("stage_id")
+    others = delivered_once(feed).join(counted, "stage_id", "left_anti")
+    return others.withColumn("action", F.when(F.isnull(key), REJECTED).otherwise(SUPERSEDED))
 
 
 def latest_image(images: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Turning a count of copies back into rows."""
+"""Counting the copies of a row, and turning such a count back into rows.
+
+Adaptive execution finds hot keys by their bytes, and exact copies compress to almost nothing. A
+large group of copies must therefore be reduced to one row before it meets a join.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +12,16 @@ from ordermart.operators.sizing import shuffle_tasks
 COPIES_PER_CHUNK = 10_000
 
 
+def count_copies(rows: DataFrame, hot: bool = True) -> DataFrame:
+    """Add `copies`, the number of equal rows that each row stands for.
+
+    Equal rows are combined only if `hot` says that there may be many, since that takes a shuffle.
+    """
+    if not hot:
+        return rows.selectExpr("*", "1L AS copies")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def repeat_rows(rows: DataFrame, copies: str, hot: bool) -> DataFrame:
     """Repeat each row as often as column `copies` says (at least 1), numbered in `copy_no`.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.operators.sizing import shuffle_tasks
+from ordermart.operators.sizing import tasks_for
 
 MAX_EDITS = 2
 CROWDED_BLOCK = 64
@@ -28,7 +28,7 @@ def near_pairs(texts: DataFrame, crowded_block: int = CROWDED_BLOCK) -> DataFram
     """From distinct `block` and `text`, each pair once as `text_a`, `text_b` and `distance`."""
     shared_blocks = texts.groupBy("block").count().where("count > 1")
     sized = lookup(texts, shared_blocks, "block", "inner")
-    spread = sized.repartition(shuffle_tasks(texts.sparkSession), F.xxhash64("block", "text"))
+    spread = sized.repartition(tasks_for(texts), F.xxhash64("block", "text"))
 
     short = f"if(length(text) <= {SHORT_TEXT + MAX_EDITS}, {_remainders()}, array())"
     long = f"if(length(text) > {SHORT_TEXT}, {_piece_selections()}, array())"

@@ -19,7 +19,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def tasks_for(table: DataFrame) -> int:
-    """How many partitions suit a stored table: one per core, or more if it is large."""
+    """How many partitions suit a table: one per core, or more if it is large."""
     spark = table.sparkSession
     by_size = _estimated_bytes(table) // _STORED_BYTES_PER_TASK
     return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, by_size))

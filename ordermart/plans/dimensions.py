@@ -26,30 +26,44 @@ from ordermart.model import (
 from ordermart.operators.codes import decode
 from ordermart.operators.joins import left_join_many, lookup, used_in
 from ordermart.plans.publishing import BrokenKeysError, publish_checked, write_keyed
-from ordermart.plans.staging import HotEdges
+from ordermart.sources.hot_edges import HotEdges, shipment_links
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables, Tables
 
 
 def load_dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load one current, keyed row per customer that has an order line."""
+    """Load one current, keyed row per customer that has an order line.
+
+    The row carries the stored payment method with the lowest id. Values that break a declared rule
+    are loaded as they are and listed in `quality/dim_customers`.
+    """
     return _load(Mart(spark, target), CUSTOMERS, SourceTables(spark, source))
 
 
 def load_dim_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load one current, keyed row per product that has an order line."""
+    """Load one current, keyed row per product that has an order line.
+
+    An unlisted type code becomes null and a missing size 'N/A'. Values that break a declared rule
+    are loaded as they are and listed in `quality/dim_products`.
+    """
     return _load(Mart(spark, target), PRODUCTS, SourceTables(spark, source))
 
 
 def load_dim_shipments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load one keyed row per shipment that carries an order line."""
+    """Load one keyed row per shipment that carries an order line.
+
+    The order and invoice are those that the shipment itself names, right or wrong.
+    """
     return _load(Mart(spark, target), SHIPMENTS, SourceTables(spark, source))
 
 
 def load_dim_invoice_payments(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Load one keyed row per invoice and payment of the orders that have lines."""
+    """Load one keyed row per invoice and payment of the orders that have lines.
+
+    An invoice that nobody has paid yet gets one row with payment id 0.
+    """
     return _load(Mart(spark, target), INVOICE_PAYMENTS, SourceTables(spark, source))
 
 
@@ -73,7 +87,7 @@ def orders_with_lines(tables: Tables) -> DataFrame:
 
 def links_to_lines(tables: Tables) -> DataFrame:
     """The shipment links whose order line exists."""
-    return tables["shipment_items"].join(tables["order_items"], "order_item_id", "left_semi")
+    return shipment_links(tables).join(tables["order_items"], "order_item_id", "left_semi")
 
 
 def without_history(loaded: Iterable[StarTable]) -> dict[str, None]:

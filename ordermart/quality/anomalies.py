@@ -30,7 +30,11 @@ STATUSES_WITHOUT_MONEY = ("ISSUED", "VOID")
 
 
 def shipment_mismatches(spark: SparkSession, source: str) -> DataFrame:
-    """Find shipment links that lead nowhere, repeat, or contradict their order line."""
+    """Find shipment links that lead nowhere, repeat, or contradict their order line.
+
+    Staging follows a link by line id alone, so it accepts a shipment that names another order or
+    left before the order was placed. A link gets one row for each of its `LINK_PROBLEMS`.
+    """
     tables = SourceTables(spark, source)
     links = (
         tables["shipment_items"]
@@ -107,7 +111,10 @@ def duplicate_orders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def invoice_status_mismatches(spark: SparkSession, source: str) -> DataFrame:
-    """Find invoices marked as paid with no money in, or as open or void with money in."""
+    """Find invoices marked as paid with no money in, or as open or void with money in.
+
+    Money in is the sum of an invoice's payments after refunds.
+    """
     tables = SourceTables(spark, source)
     status, has_money = F.col("invoice_status_code"), F.col("paid") > 0
     invoices = with_payments(tables["invoices"], tables["payments"]).select(

@@ -7,8 +7,11 @@ from ordermart.functions.text import digits
 from ordermart.operators.components import lowest_connected
 from ordermart.operators.joins import lookup, union_all
 from ordermart.operators.similarity import near_pairs
+from ordermart.operators.sizing import tasks_for
 from ordermart.sources.tables import SourceTables
 
+HANDS = 128
+
 
 def match_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
     """Find pairs of accounts at one address whose names are at most two edits apart.
@@ -34,10 +37,18 @@ def match_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
     shared_names = names.where("count > 1").selectExpr(
         "block", "text AS text_a", "text AS text_b", "0 AS distance"
     )
-    pairs = near_pairs(names.drop("count")).unionByName(shared_names)
-    for side in "ab":
-        holders = accounts.selectExpr("block", f"text AS text_{side}", f"customer_id AS {side}")
-        pairs = pairs.join(holders, ["block", f"text_{side}"])
+    name_pairs = near_pairs(names.drop("count")).unionByName(shared_names)
+
+    # The holders of a name are dealt into hands, so that no task makes all pairs of a common one.
+    hand = f"pmod(hash(customer_id), {HANDS}) AS hand"
+    firsts = accounts.selectExpr("block", "text AS text_a", "customer_id AS a")
+    seconds = accounts.selectExpr("block", "text AS text_b", hand, "customer_id AS b")
+    pairs = (
+        name_pairs.join(seconds.drop("b").distinct(), ["block", "text_b"])
+        .repartition(tasks_for(accounts), "block", "text_a", "hand")
+        .join(firsts, ["block", "text_a"])
+        .join(seconds, ["block", "text_b", "hand"])
+    )
     return pairs.where("distance > 0 OR a < b").selectExpr(
         "least(a, b) AS customer_id_a", "greatest(a, b) AS customer_id_b", "distance"
     )

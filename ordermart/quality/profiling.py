@@ -21,7 +21,11 @@ JOIN_KEYS = {"order_items": ("product_id", "order_id"), "customer_orders": ("cus
 
 
 def unknown_codes(spark: SparkSession, source: str) -> DataFrame:
-    """List stored codes that are not spelled as listed, and the code each resolves to, if any."""
+    """List stored codes that are not spelled as listed, and the code each resolves to, if any.
+
+    A code that resolves differs only in case or padding and is loaded correctly. The others become
+    null in the mart, so either the source or the code table needs mending.
+    """
     tables = SourceTables(spark, source)
     stored = union_all(
         tables[name].selectExpr(f"'{code_set}' AS code_set", f"{code_set}_code AS stored_value")
@@ -43,7 +47,11 @@ def unknown_codes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def profile_text_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Profile the text columns, to choose the mart's lengths, defaults and not-null rules."""
+    """Profile the text columns, to choose the mart's lengths, defaults and not-null rules.
+
+    Per column, it counts null, blank and non-ASCII values, distinct values and the rows of the
+    commonest one, which gives placeholders away. All figures are exact.
+    """
     tables = SourceTables(spark, source)
 
     def cells(name: str) -> DataFrame:

@@ -13,7 +13,11 @@ from ordermart.sources.tables import SourceTables
 def quarantine_customer_rows(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Pass the clean rows of the customer feed on and quarantine the rest with reasons."""
+    """Pass the clean rows of the customer feed on and quarantine the rest with reasons.
+
+    The rules are the dimension's required columns, lengths and allowed kinds. Rows go to
+    `accepted/customers` or `quarantine/customers`; the result gives each one's verdict.
+    """
     feed = SourceTables(spark, source)["staging_customers"]
     return quarantine_feed(Mart(spark, target), CUSTOMERS, feed)
 
@@ -21,13 +25,21 @@ def quarantine_customer_rows(
 def quarantine_product_rows(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Pass the clean rows of the product feed on and quarantine the rest with reasons."""
+    """Pass the clean rows of the product feed on and quarantine the rest with reasons.
+
+    The rules are the dimension's required columns and lengths. Rows go to `accepted/products` or
+    `quarantine/products`; the result gives each one's verdict.
+    """
     feed = SourceTables(spark, source)["staging_products"]
     return quarantine_feed(Mart(spark, target), PRODUCTS, feed)
 
 
 def import_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Import a folder of order extract files, setting aside what the mart cannot hold."""
+    """Import a folder of order extract files, setting aside what the mart cannot hold.
+
+    Good records become the typed table `accepted/customer_orders`. Those that cannot be read or
+    whose details are too long go to `quarantine/customer_orders`.
+    """
     records = read_extract(spark, source, "customer_orders")
     too_long = broken_rules([ORDERS.field("order_details")])
     reasons = F.when(F.isnotnull(UNREADABLE), "unreadable").otherwise(too_long)

@@ -45,7 +45,11 @@ CHILD_TABLES = {
 
 
 def check_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Find business keys that occur more than once in a batch of a feed."""
+    """Find business keys that occur more than once in a batch of a feed.
+
+    More rows than `stage_ids` means that rows were delivered twice, which is harmless. More than
+    one of `variants` means that the merge has to choose between different contents.
+    """
     tables = SourceTables(spark, source)
 
     def duplicates(name: str, key: str) -> DataFrame:
@@ -76,7 +80,11 @@ def check_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
 def check_foreign_keys(
     spark: SparkSession, source: str, days: tuple[str, str] = CALENDAR_DAYS
 ) -> DataFrame:
-    """List ids that have no parent row, and order days that the calendar lacks."""
+    """List ids that have no parent row, and order days that the calendar lacks.
+
+    Each missing value is listed once per referring column, with the number of rows that use it.
+    Days are given as yyyymmdd. A null refers to nothing and is not listed.
+    """
     tables = SourceTables(spark, source)
 
     def values(child: str, column: str, rows: DataFrame) -> DataFrame:
@@ -103,7 +111,10 @@ def check_foreign_keys(
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
-    """Count the nulls in every source column that supplies a not-null column of the mart."""
+    """Count the nulls in every source column that supplies a not-null column of the mart.
+
+    Every column gets a row, also if it passes, so that a clean run can be told from a missing one.
+    """
     tables = SourceTables(spark, source)
     supplied = {**EXTRACT_FIELDS, **{name: table.fields for name, table in FEEDS.items()}}
 
@@ -123,7 +134,10 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_lengths(spark: SparkSession, source: str) -> DataFrame:
-    """List source values that are longer than the mart column they will be loaded into."""
+    """List source values that are longer than the mart column they will be loaded into.
+
+    A database with these column sizes would refuse or cut them. Trailing spaces do not count.
+    """
     tables = SourceTables(spark, source)
 
     def lengths(name: str) -> DataFrame:
@@ -142,7 +156,10 @@ def check_lengths(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_customer_kind(spark: SparkSession, source: str) -> DataFrame:
-    """List customer rows that are marked neither as an organisation nor as a person."""
+    """List customer rows that are marked neither as an organisation nor as a person.
+
+    Both the customers table and the feed are checked. Null passes, as do lower case and padding.
+    """
     tables, kind = SourceTables(spark, source), CUSTOMERS.field("organisation_or_person")
 
     def offenders(name: str) -> DataFrame:

@@ -38,7 +38,10 @@ MATCHED_ROWS = {
 
 
 def stage_join_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Report for each step of the staging join how many staged rows and lines found a partner."""
+    """Report for each step of the staging join how many staged rows and lines found a partner.
+
+    The join keeps lines without partners, so a broken link shows only as a low count here.
+    """
     stored = SourceTables(spark, source)
     decoded = {
         name: decode(stored[name], stored["ref_codes"], code_set)
@@ -57,14 +60,22 @@ def stage_join_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stage_fanout(spark: SparkSession, source: str) -> DataFrame:
-    """Find the order lines that the staging join multiplies, and what multiplies them."""
+    """Find the order lines that the staging join multiplies, and what multiplies them.
+
+    The factors count a line's shipment links, its order's invoices and payments, and its customer's
+    stored payment methods. Lines that are staged just once are left out.
+    """
     multiplied = _line_factors(SourceTables(spark, source)).where("staged_rows > 1")
     factors = ("shipment_factor", "billing_factor", "method_factor")
     return multiplied.select("order_item_id", "order_id", *factors, "staged_rows")
 
 
 def reconcile_staged_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Show per month how far plain sums over the staged rows overstate sales and payments."""
+    """Show per month how far plain sums over the staged rows overstate sales and payments.
+
+    The staged figures count a line or payment once per staged row, the true ones once. Lines
+    without a dated order are reported under a null month.
+    """
     tables = SourceTables(spark, source)
     orders = (
         _with_shipment_factor(tables)
@@ -91,7 +102,11 @@ def reconcile_staged_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rows_missing_from_stage(spark: SparkSession, source: str) -> DataFrame:
-    """List the source rows that never reach staging, because no order line leads to them."""
+    """List the source rows that never reach staging, because no order line leads to them.
+
+    These are, for example, products that never sold, and orders without lines together with their
+    invoices and payments. They explain why the mart's counts are below the source's.
+    """
     tables = SourceTables(spark, source)
     items, orders = tables["order_items"], orders_with_lines(tables)
     customers = used_in(tables["customers"], orders, "customer_id")
@@ -120,7 +135,10 @@ def rows_missing_from_stage(spark: SparkSession, source: str) -> DataFrame:
 def unlinked_order_lines(
     spark: SparkSession, source: str, days: tuple[str, str] = CALENDAR_DAYS
 ) -> DataFrame:
-    """List the order lines that a load leaves without a product, customer or date key, and why."""
+    """List the order lines that a load leaves without a product, customer or date key, and why.
+
+    Such lines drop out of every report that joins the fact to that dimension.
+    """
     tables = SourceTables(spark, source)
 
     def with_found(rows: DataFrame, parents: DataFrame, subject: str) -> DataFrame:

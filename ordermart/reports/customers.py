@@ -34,7 +34,11 @@ def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Follow customers by the month of their first order through each later month."""
+    """Follow customers by the month of their first order through each later month.
+
+    `retention` is the share of a cohort that ordered in a month. Months in which none of them did
+    are listed too, up to the month of the latest order.
+    """
     orders = _customer_orders(SourceTables(spark, source))
     order_month = month_of("date_order_placed")
 

@@ -45,7 +45,10 @@ def approx_distinct_buyers(
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the quartiles and upper quantiles of order value per month."""
+    """Estimate the quartiles and upper quantiles of order value per month.
+
+    Each estimate is the value of an actual order whose rank is very near the wanted one.
+    """
     orders = order_sales(SourceTables(spark, source)).select(
         month_of("date_order_placed").alias("order_month"),
         "amount",

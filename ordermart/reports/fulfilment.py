@@ -59,7 +59,11 @@ def order_lifecycle(spark: SparkSession, source: str, target: str | None = None)
 
 
 def receivables_ageing(spark: SparkSession, source: str, cutoff: str = "2017-01-01") -> DataFrame:
-    """Age what each customer owes at the cut-off, from each order's first valid invoice."""
+    """Age what each customer owes at the cut-off, from each order's first valid invoice.
+
+    Valid invoices are dated before the cut-off and not void. An order is open if its lines exceed
+    what had been paid on it by then; overpaid orders do not offset open ones.
+    """
     tables, until = SourceTables(spark, source), instant(cutoff)
     is_live = (F.col("invoice_date") < until) & ~as_code("invoice_status_code").eqNullSafe("VOID")
     billing = (
@@ -122,7 +126,11 @@ def allocate_payments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def shipping_lead_times(spark: SparkSession, source: str) -> DataFrame:
-    """Exact median and tail times from order to shipment, by order month and customer country."""
+    """Exact median and tail times from order to shipment, by order month and customer country.
+
+    Each figure is the time of an actual shipment, in whole seconds. Shipments that are undated or
+    dated before their order are left out.
+    """
     tables = SourceTables(spark, source)
     placed, shipped = F.col("date_order_placed"), F.col("shipment_date")
     orders = dated_orders(tables).join(tables["customers"], "customer_id", "left")
@@ -142,7 +150,11 @@ def shipping_lead_times(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_backlog(spark: SparkSession, source: str) -> DataFrame:
-    """A daily snapshot of the order lines that were placed, not cancelled and not yet shipped."""
+    """A daily snapshot of the order lines that were placed, not cancelled and not yet shipped.
+
+    A line leaves the backlog on the day of its first shipment. Lines are reduced to arrivals and
+    departures per day, so the cost does not grow with how long they wait.
+    """
     tables = SourceTables(spark, source)
     opens = F.to_date("date_order_placed")
     shipped = F.to_date("first_shipped_at")

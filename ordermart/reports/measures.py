@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import line_amount, total
 from ordermart.functions.text import as_code
+from ordermart.sources.hot_edges import shipment_links
 from ordermart.sources.tables import Tables
 
 
@@ -57,11 +58,11 @@ def with_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 def with_shipping(tables: Tables) -> DataFrame:
     """The order lines with `links`, `first_shipped_at` and `last_shipped_at`, null if unshipped."""
     per_line = (
-        tables["shipment_items"]
+        shipment_links(tables)
         .join(tables["shipments"], "shipment_id")
         .groupBy("order_item_id")
         .agg(
-            F.count("*").alias("links"),
+            F.sum("copies").alias("links"),
             F.min("shipment_date").alias("first_shipped_at"),
             F.max("shipment_date").alias("last_shipped_at"),
         )

@@ -15,7 +15,10 @@ from ordermart.sources.tables import SourceTables
 
 
 def top_products(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
-    """Rank the best-selling products of each product type in each month."""
+    """Rank the best-selling products of each product type in each month.
+
+    Products rank by amount, and of two that tie the lower id comes first.
+    """
     tables = SourceTables(spark, source)
     sold = (
         line_sales(tables)
@@ -39,7 +42,11 @@ def top_products(spark: SparkSession, source: str, places: int = 10) -> DataFram
 def product_abc_classes(
     spark: SparkSession, source: str, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
-    """Class products as A, B or C by the share of sales that better-selling products make."""
+    """Class products as A, B or C by the share of sales that better-selling products make.
+
+    A product is an A while its betters make less than `a_percent` of all sales, and a B while they
+    make less than `b_percent`. Products without positive sales are left out.
+    """
     sold = (
         SourceTables(spark, source)["order_items"]
         .dropna(subset="product_id")
@@ -63,7 +70,11 @@ def product_abc_classes(
 
 
 def price_realisation(spark: SparkSession, source: str) -> DataFrame:
-    """Measure per product how much of the list price in force at order time was charged."""
+    """Measure per product how much of the list price in force at order time was charged.
+
+    A `realisation` of 0.9 means an average discount of a tenth. Lines count only if they have a
+    positive quantity, a price, an order date and a positive list price.
+    """
     tables = SourceTables(spark, source)
     sales = line_sales(tables).where("order_item_quantity > 0 AND order_item_price IS NOT NULL")
     return (
@@ -81,7 +92,10 @@ def price_realisation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def return_rates(spark: SparkSession, source: str) -> DataFrame:
-    """Returned and cancelled lines per product, beside the return rate of its product type."""
+    """Returned and cancelled lines per product, beside the return rate of its product type.
+
+    Cancelled lines could not come back, so rates are shares of the lines that were not cancelled.
+    """
     tables = SourceTables(spark, source)
     status = as_code("order_item_status_code")
     products = (
@@ -112,7 +126,11 @@ def return_rates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def frequent_product_sets(spark: SparkSession, source: str, min_support: int = 5) -> DataFrame:
-    """Find the pairs and triples of products that enough orders hold, with their lift."""
+    """Find the pairs and triples of products that enough orders hold, with their lift.
+
+    A lift of 3 means that the products meet three times as often as chance would have them. The
+    products of a set are in order of their ids; a pair has no `product_c`.
+    """
     orders = _order_baskets(spark, source)
     order_count = orders.lines.select(F.count_distinct("basket")).scalar()
     sets = frequent_sets(orders, min_support).withColumn("orders", order_count)
@@ -126,7 +144,11 @@ def frequent_product_sets(spark: SparkSession, source: str, min_support: int = 5
 def product_affinity_rank(
     spark: SparkSession, source: str, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
-    """Rank products by their PageRank in the network of products that are ordered together."""
+    """Rank products by their PageRank in the network of products that are ordered together.
+
+    Two products are linked as strongly as the number of orders that hold both. A high `score` marks
+    a product that anchors baskets; `neighbours` counts the products it is linked to.
+    """
     orders = _order_baskets(spark, source)
     ranked = neighbour_counts(orders).join(page_rank(orders, damping, iterations), "item")
     return ranked.withColumnRenamed("item", "product_id")

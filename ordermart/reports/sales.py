@@ -14,7 +14,11 @@ from ordermart.sources.tables import SourceTables
 
 
 def sales_calendar_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Total sales by month, quarter, year and overall, with exact order and customer counts."""
+    """Total sales by month, quarter, year and overall, with exact order and customer counts.
+
+    Only lines of dated orders count. `grain` says which level a row is. Customers are counted anew
+    at each level, since one may buy in several months.
+    """
     placed = "date_order_placed"
     periods = [F.year(placed).alias("year"), F.quarter(placed).alias("quarter")]
     per_customer = (
@@ -76,7 +80,11 @@ def sales_cube(spark: SparkSession, source: str) -> DataFrame:
 
 
 def weekly_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Sales by the calendar's Sunday-based weeks, with the weekend's part and the change."""
+    """Sales by the calendar's Sunday-based weeks, with the weekend's part and the change.
+
+    A week that spans the turn of the year counts as two. The change is null where the year has no
+    sales in the week before.
+    """
     day = F.to_date("date_order_placed")
     first_day = F.greatest(F.date_sub(day, F.dayofweek(day) - 1), F.trunc(day, "year"))
     weeks = (
@@ -97,7 +105,11 @@ def weekly_sales(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_sales_trend(spark: SparkSession, source: str) -> DataFrame:
-    """A gap-free daily sales series per product type, with seven-day and year-to-date sums."""
+    """A gap-free daily sales series per product type, with seven-day and year-to-date sums.
+
+    Every type gets every day from the first sale to the last, so charts and moving sums need no
+    filling in. Lines without a known type form a series of their own.
+    """
     tables = SourceTables(spark, source)
     sold = materialize(
         line_sales(tables)
@@ -121,7 +133,10 @@ def daily_sales_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sales_as_was_and_as_is(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly sales by the customer's country at the time of the order and by today's."""
+    """Monthly sales by the customer's country at the time of the order and by today's.
+
+    Rows where the two differ show how much a report without history would put in the wrong country.
+    """
     tables = SourceTables(spark, source)
     country = as_code("country")
     latest = F.max(F.when(F.isnull("valid_to"), country)).over(Window.partitionBy("customer_id"))
@@ -136,7 +151,11 @@ def sales_as_was_and_as_is(spark: SparkSession, source: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly sales by payment method, each sale shared equally among its customer's methods."""
+    """Monthly sales by payment method, each sale shared equally among its customer's methods.
+
+    The source does not record which method paid an order, and joining all of them would count it
+    several times. Sales of customers without a stored method count under a null code.
+    """
     tables = SourceTables(spark, source)
     sales = (
         order_sales(tables)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup, union_all, used_in
+from ordermart.operators.repeats import count_copies, repeat_rows
 from ordermart.session import side_by_side
+from ordermart.sources.hot_edges import HotEdges
 from ordermart.sources.schemas import ROW_IDS
 from ordermart.sources.storage import fresh_location
 from ordermart.sources.tables import SourceTables
@@ -46,6 +48,9 @@ def sample_linked_orders(
     def follow(name: str, leader: str, key: str) -> None:
         if key == ROW_IDS.get(name):
             copy(name, used_in(tables[name], sample[leader], key))
+        elif name == "shipment_items" and HotEdges(tables).link_copies:
+            links = lookup(count_copies(tables[name]), sample[leader], key, "left_semi")
+            copy(name, repeat_rows(links, "copies", hot=True))
         else:
             copy(name, lookup(tables[name], sample[leader], key, "left_semi"))
 

@@ -29,7 +29,11 @@ PRODUCT_HISTORY = "live/product_history"
 def stream_upsert_customers(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep every customer's latest attributes up to date from the customer feed."""
+    """Keep every customer's latest attributes up to date from the customer feed.
+
+    The table `live/customers` starts from the customers table. Feed rows without an id are kept in
+    `live/customers_without_id`.
+    """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
     accounts = _unstaged(tables["customers"]).select(*CUSTOMER_IMAGE_COLUMNS)
     buckets = BucketedTables(mart, "customer_id", {LATEST_CUSTOMERS: accounts})

@@ -17,9 +17,8 @@ from ordermart.model import NOT_AVAILABLE
 from ordermart.operators.joins import lookup, union_all, unused_in, used_in
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
-from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables, Tables
-from ordermart.streaming.sink import LARGE_STATE, SMALL_STATE, Changes, run_available
+from ordermart.streaming.sink import Changes, run_available
 
 SALES = "live/sales"
 DAILY_ORDERS = "live/daily_orders"
@@ -28,11 +27,17 @@ INVOICES = "live/invoices"
 WAITING_PAYMENTS = "live/payments_without_invoice"
 MATCHED_PAYMENTS = "live/matched_payments"
 
+# Orders are counted before the shuffle, and the state is a few thousand totals a year.
+DAILY_STATE_TASKS = 2
+
 
 def stream_enrich_order_items(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append each arriving order line once to a sales table, with its order, buyer and product."""
+    """Append each arriving order line once to a sales table, with its order, buyer and product.
+
+    The other tables are read as they are when the line arrives; what they lack stays null.
+    """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
     mart.declare(SALES, _enriched(tables["order_items"], tables).schema)
 
@@ -46,7 +51,11 @@ def stream_enrich_order_items(
 def stream_daily_orders(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep order counts per day and status current, correcting past days for late orders."""
+    """Keep order counts per day and status current, correcting past days for late orders.
+
+    Spark keeps the running counts as state, one entry per day and status. Undated orders are left
+    out.
+    """
     mart = Mart(spark, target)
     counts = (
         SourceTables(spark, source)
@@ -68,35 +77,34 @@ def stream_daily_orders(
     def replace(all_days: DataFrame) -> Changes:
         return Changes(replace={DAILY_ORDERS: mart.write(DAILY_ORDERS, all_days)})
 
-    run_available(mart, "daily_orders", counts, replace, "complete", SMALL_STATE)
+    run_available(mart, "daily_orders", counts, replace, "complete", DAILY_STATE_TASKS)
     return mart.read(DAILY_ORDERS)
 
 
 def stream_dedup_shipment_items(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Turn shipment scans into one record per shipment and order line, however late a repeat is."""
+    """Turn shipment scans into one record per shipment and order line, however late a repeat is.
+
+    The table itself says which pairs were seen. Stream state would hold a second copy of them for
+    ever, and would send all copies of one scan to one task. Scans of unknown shipments give no
+    record.
+    """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
     pair = ["shipment_id", "order_item_id"]
-    first_scans = tables.stream("shipment_items", files_per_batch).select(*pair).dropDuplicates()
-
-    def shipped(scans: DataFrame) -> DataFrame:
-        # Starting from the static side plans the join in the caller's session. The session of a
-        # stateful stream runs without adaptive execution and could not split a large shipment.
-        return (
-            tables["shipments"]
-            .join(scans, "shipment_id")
-            .withColumnRenamed("order_id", "shipment_order_id")
-            .select(*pair, "shipment_order_id", "shipment_date", "shipment_tracking_number")
-        )
+    scans = tables.stream("shipment_items", files_per_batch).select(*pair)
+    shipments = tables["shipments"].selectExpr(
+        "shipment_id", "order_id AS shipment_order_id", "shipment_date", "shipment_tracking_number"
+    )
+    mart.declare(SHIPPED_LINES, scans.join(shipments, "shipment_id").schema)
 
     def append(batch: DataFrame) -> Changes:
-        # A stateful batch must be read whole and only once, which a join does not promise.
-        scans = materialize(batch)
-        return Changes(add={SHIPPED_LINES: mart.write(SHIPPED_LINES, shipped(scans))})
+        scanned = batch.distinct()
+        recorded = mart.read(SHIPPED_LINES).join(scanned, pair, "left_semi")
+        records = scanned.join(recorded, pair, "left_anti").join(shipments, "shipment_id")
+        return Changes(add={SHIPPED_LINES: mart.write(SHIPPED_LINES, records)})
 
-    mart.declare(SHIPPED_LINES, shipped(first_scans).schema)
-    run_available(mart, "shipped_lines", first_scans, append, state_settings=LARGE_STATE)
+    run_available(mart, "shipped_lines", scans, append)
     return mart.read(SHIPPED_LINES)
 
 

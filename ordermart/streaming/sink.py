@@ -11,17 +11,6 @@ from ordermart.operators.sizing import tasks_for
 from ordermart.session import settings, side_by_side
 from ordermart.sources.mart import Mart, Written
 
-# Settings for a stream whose state is a few thousand totals, and for one whose state grows with
-# its input.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting the stored rows would cost a second lookup for every new key.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -37,7 +26,7 @@ def run_available(
     stream: DataFrame,
     apply: Callable[[DataFrame], Changes],
     output_mode: str = "append",
-    state_settings: Mapping[str, str] | None = None,
+    state_tasks: int | None = None,
 ) -> None:
     """Work off what has arrived since the last run, then stop.
 
@@ -57,7 +46,8 @@ def run_available(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once)
     writer = writer.option("checkpointLocation", f"{mart.root}/{progress}")
     # A stream keeps the settings that the session had when it started.
-    with settings(mart.spark, state_settings or {}):
+    partitions = {"spark.sql.shuffle.partitions": str(state_tasks)} if state_tasks else {}
+    with settings(mart.spark, partitions):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 

@@ -48,7 +48,7 @@ def mixed_source(tmp_path_factory, data_dir):
 
 @pytest.fixture(scope="session")
 def large_source(data_dir):
-    """Enough rows to judge models and estimates by."""
+    """Enough rows to measure the quality of models and estimates."""
     return Source(data_dir / "sf0.1")
 
 

@@ -103,6 +103,8 @@ def odd_tables(seed):
             elif None in (row["shipment_id"], row["order_item_id"]):
                 continue
             made.append(row)
-        return made + (rng.sample(made, 20) if table in REPEATING_TABLES else [])
+        if table in REPEATING_TABLES:
+            made += rng.sample(made, 20) + [rng.choice(made)] * 40
+        return made
 
     return {table: rows(table) for table in ROW_COUNTS}

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import ordermart
+from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
 from ordermart.sources.mart import Mart
 from ordermart.sources.schemas import SCHEMAS
 
@@ -25,6 +26,9 @@ ARROW_TYPES = {
     "decimal": pa.decimal128(19, 4),
 }
 
+# With these, the favourite keys of the odd rows count as too large for one task.
+LOW_HOT_KEY_LIMITS = {HOT_KEY_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "300"}
+
 at = datetime.fromisoformat
 
 

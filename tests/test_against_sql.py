@@ -3,22 +3,26 @@
 import pytest
 
 from ordermart.cli import jobs
-from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
-from ordermart.plans.staging import HotEdges
+from ordermart.operators.sizing import has_hot_key
 from ordermart.session import settings
 from ordermart.sources.tables import SourceTables
-from tests.support import SQL_FILES, assert_matches_sql
-
-# With these, the favourite keys of the odd rows count as too large for one task.
-LOW_HOT_KEY_LIMITS = {HOT_KEY_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "1000"}
-JOBS_WITH_A_PLAN_FOR_HOT_KEYS = [
-    "stage_order_lines",
-    "load_fact_orders_staged_grain",
-    "upsert_fact_late_payments",
-    "product_price_history",
-    "duplicate_payments",
-    "allocate_payments",
+from tests.support import LOW_HOT_KEY_LIMITS, SQL_FILES, assert_matches_sql
+
+# Jobs that have a second plan for hot keys, each with the tables and keys that bring it into use.
+JOIN_KEYS = [
+    ("payments", "invoice_number"),
+    ("customer_payment_methods", "customer_id"),
+    ("shipment_items", "shipment_id", "order_item_id"),
 ]
+HOT_KEYS = {
+    "stage_order_lines": JOIN_KEYS,
+    "load_fact_orders_staged_grain": JOIN_KEYS,
+    "upsert_fact_late_payments": JOIN_KEYS,
+    "stage_fanout": JOIN_KEYS,
+    "product_price_history": [("staging_products", "product_id")],
+    "duplicate_payments": [("payments", "invoice_number", "payment_amount")],
+    "allocate_payments": [("order_items", "order_id")],
+}
 
 
 @pytest.mark.parametrize("job", SQL_FILES)
@@ -26,11 +30,12 @@ def test_job_matches_its_sql(spark, mixed_source, job):
     assert_matches_sql(jobs()[job](spark, mixed_source.path), mixed_source, job)
 
 
-@pytest.mark.parametrize("job", JOBS_WITH_A_PLAN_FOR_HOT_KEYS)
+@pytest.mark.parametrize("job", HOT_KEYS)
 def test_plan_for_hot_keys_gives_the_same_rows(spark, mixed_source, job):
     with settings(spark, LOW_HOT_KEY_LIMITS):
-        hot = HotEdges(SourceTables(spark, mixed_source.path))
-        assert hot.payments and hot.methods and hot.shipments
+        tables = SourceTables(spark, mixed_source.path)
+        for table, *key in HOT_KEYS[job]:
+            assert has_hot_key(tables[table], *key)
         assert_matches_sql(jobs()[job](spark, mixed_source.path), mixed_source, job)
 
 

@@ -7,13 +7,14 @@ from itertools import product
 import pytest
 
 from ordermart.quality.quarantine import import_orders, quarantine_customer_rows
+from ordermart.session import settings
 from ordermart.sources.extract import write_extract
 from ordermart.sources.mart import Mart
 from ordermart.sources.masking import MASKED_FEED, mask_customer_secrets
 from ordermart.sources.sampling import sample_linked_orders
 from ordermart.sources.schemas import ROW_IDS
 from ordermart.sources.tables import SourceTables
-from tests.support import Source, in_order, rows_of
+from tests.support import LOW_HOT_KEY_LIMITS, Source, in_order, rows_of
 
 HEADER = "order_id,customer_id,order_status_code,date_order_placed,order_details"
 
@@ -76,8 +77,10 @@ def test_the_masked_feed_holds_no_clear_secret(spark, source, target):
     assert row.card_last4 == "2222"
 
 
-def test_a_sample_holds_exactly_the_rows_that_its_orders_need(spark, mixed_source, target):
-    listed = rows_of(sample_linked_orders(spark, mixed_source.path, target, rate=0.3))
+@pytest.mark.parametrize("limits", [{}, LOW_HOT_KEY_LIMITS], ids=["even", "hot"])
+def test_a_sample_holds_exactly_the_rows_that_its_orders_need(spark, mixed_source, target, limits):
+    with settings(spark, limits):
+        listed = rows_of(sample_linked_orders(spark, mixed_source.path, target, rate=0.3))
     chosen = ", ".join(str(row_id) for table, row_id in listed if table == "customer_orders")
     of_orders = f"order_id IN ({chosen})"
     of_lines = f"order_item_id IN (SELECT order_item_id FROM order_items WHERE {of_orders})"

@@ -32,6 +32,14 @@ def test_keys_depend_neither_on_row_order_nor_on_the_size_of_the_cluster(spark):
         assert rows_of(with_surrogate_key(shuffled, "key", KEY)) == expected
 
 
+def test_keys_stay_the_same_when_shuffle_output_is_lost(spark):
+    keyed = with_surrogate_key(awkward_keys(spark), "key", KEY)
+    before = sorted(keyed.collect())
+    spark_env = spark._jvm.org.apache.spark.SparkEnv.get()
+    spark_env.mapOutputTracker().removeOutputsOnExecutor(spark_env.executorId())
+    assert sorted(keyed.collect()) == before
+
+
 def test_loads_are_numbered_one_after_the_other(spark):
     loads = ["0", "1", "without rows", "2", "3", "4"]
     keyed = with_surrogate_key(awkward_keys(spark), "key", KEY, 0, F.col("month"), loads)

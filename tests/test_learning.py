@@ -12,16 +12,15 @@ from ordermart.learning.demand import forecast_daily_demand
 from ordermart.learning.recommendations import recommend_products
 from ordermart.learning.risk import predict_late_payment, predict_returns
 from ordermart.learning.segments import MEASURES, customer_segments
-from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
 from ordermart.session import settings
 from tests.odd_rows import odd_tables
-from tests.support import Source, rows_of
+from tests.support import LOW_HOT_KEY_LIMITS, Source, rows_of
 
-# Each row's id, outcome, a simple predictor, and whether it is learned from, scored and judged.
+# Each row's id, outcome, a simple predictor, and whether it is learned from, scored and graded.
 RETURNS = """
     SELECT order_item_id AS id, product_type_code AS predictor,
            coalesce(upper(rtrim(order_item_status_code, ' ')) = 'RETURNED', false) AS outcome,
-           date_order_placed < '2016-10-01' AS learned, NOT learned AS scored, scored AS judged
+           date_order_placed < '2016-10-01' AS learned, NOT learned AS scored, scored AS graded
     FROM order_items JOIN customer_orders USING (order_id) LEFT JOIN products USING (product_id)
     WHERE date_order_placed IS NOT NULL ORDER BY id"""
 LATE_INVOICES = """
@@ -31,7 +30,7 @@ LATE_INVOICES = """
                    AND payment_date <= invoice_date + INTERVAL 30 DAYS
            ) AS outcome,
            invoice_date < '2016-09-01' AS learned, invoice_date >= '2016-10-01' AS scored,
-           scored AND invoice_date < '2016-12-01' AS judged
+           scored AND invoice_date < '2016-12-01' AS graded
     FROM invoices invoice
     LEFT JOIN customer_orders USING (order_id) LEFT JOIN customers USING (customer_id)
     WHERE invoice_date IS NOT NULL ORDER BY id"""
@@ -66,12 +65,12 @@ def log_loss(outcomes, chances):
 def test_risk_models_beat_a_single_predictor(spark, large_source, job, sql):
     rows = large_source.query(sql).to_pandas().fillna({"predictor": "missing"})
     rows.loc[rows.scored, "chance"] = [row[2] for row in rows_of(job(spark, large_source.path))]
-    learned, judged = rows[rows.learned], rows[rows.judged]
+    learned, graded = rows[rows.learned], rows[rows.graded]
     rate = learned.outcome.mean()
-    simple = judged.predictor.map(learned.groupby("predictor").outcome.mean()).fillna(rate)
-    outcomes = judged.outcome.to_numpy()
-    assert area_under_curve(outcomes, judged.chance) >= area_under_curve(outcomes, simple)
-    assert log_loss(outcomes, judged.chance) < log_loss(outcomes, rate)
+    simple = graded.predictor.map(learned.groupby("predictor").outcome.mean()).fillna(rate)
+    outcomes = graded.outcome.to_numpy()
+    assert area_under_curve(outcomes, graded.chance) >= area_under_curve(outcomes, simple)
+    assert log_loss(outcomes, graded.chance) < log_loss(outcomes, rate)
 
 
 @RISKS
@@ -203,7 +202,7 @@ def test_every_buyer_gets_a_full_list_of_products_not_bought_yet(spark, mixed_so
         listed = lists.get(customer, [])
         assert set(listed) <= sold - bought
         assert len(set(listed)) == len(listed) == min(10, len(sold - bought))
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "300"}):
+    with settings(spark, LOW_HOT_KEY_LIMITS):
         assert purchases_and_lists(spark, mixed_source)[2] == lists
 
 
