@@ -28,7 +28,6 @@ HISTORY_LENGTH = 1000
 # Evidence counts less for a rarely bought product, and less toward a product everyone buys.
 DOUBT = 5
 POPULARITY_DISCOUNT = 0.3
-BEST_SELLER_SCORE = 1e-6
 
 
 def recommend_products(
@@ -58,10 +57,16 @@ def recommend_products(
     candidates = (
         union_all(suggestions)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum(_fixed_point("score")).alias("score"), F.count("is_bought").alias("bought"))
+        .agg(
+            F.sum(_fixed_point("score")).alias("score"),
+            F.min("chart_place").alias("chart_place"),
+            F.count("is_bought").alias("bought"),
+        )
         .where("bought = 0")
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    best_first = Window.partitionBy("customer_id").orderBy(
+        F.desc("score"), F.asc_nulls_last("chart_place"), "product_id"
+    )
     return candidates.select(
         "customer_id", F.row_number().over(best_first).alias("list_rank"), "product_id"
     ).where(F.col("list_rank") <= places)
@@ -95,10 +100,9 @@ def _best_sellers(purchases: DataFrame, charts: DataFrame, places: int, hot: boo
     """For each customer, enough of the top of the charts to leave `places` products not bought."""
     needed = purchases.groupBy("customer_id").agg((F.count("*") + places).alias("needed"))
     wanted = repeat_rows(needed, "needed", hot).withColumnRenamed("copy_no", "chart_place")
-    score = (BEST_SELLER_SCORE / F.col("chart_place")).alias("score")
-    return wanted.join(charts, "chart_place").select("customer_id", "product_id", score)
+    return wanted.join(charts, "chart_place").select("customer_id", "product_id", "chart_place")
 
 
 def _fixed_point(score: str) -> Column:
     """Whole numbers add up to the same total in any order, so the lists are repeatable."""
-    return (F.col(score) * 1e12).cast("bigint")
+    return (F.col(score) * 1e6).cast("bigint")

@@ -91,7 +91,7 @@ def approx_heavy_keys(spark: SparkSession, source: str, share: float = 0.01) ->
         columns = list(JOIN_KEYS[name])
         candidates = tables[name].freqItems(columns, support=share / 2).first()
         named = [
-            F.when(F.col(column).isin(keys), F.col(column)).alias(column)
+            F.expr(f"if({column} IN ({_listed(keys)}), {column}, NULL) AS {column}")
             for column, keys in zip(columns, candidates)
         ]
         return (
@@ -105,3 +105,8 @@ def approx_heavy_keys(spark: SparkSession, source: str, share: float = 0.01) ->
 
     keys = union_all(map(heavy, JOIN_KEYS))
     return keys.where(F.col("estimated_rows") / F.col("table_rows") >= share)
+
+
+def _listed(ids: list[int | None]) -> str:
+    """Ids as a SQL list, which must not be empty."""
+    return ", ".join(["NULL", *(str(value) for value in ids if value is not None)])
