@@ -16,6 +16,7 @@ JOIN_KEYS = [
 ]
 HOT_KEYS = {
     "stage_order_lines": JOIN_KEYS,
+    "load_star": JOIN_KEYS,
     "load_fact_orders_staged_grain": JOIN_KEYS,
     "upsert_fact_late_payments": JOIN_KEYS,
     "stage_fanout": JOIN_KEYS,

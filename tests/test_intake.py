@@ -20,6 +20,7 @@ HEADER = "order_id,customer_id,order_status_code,date_order_placed,order_details
 
 
 def test_an_extract_reads_back_exactly(spark, source, tmp_path):
+    # The texts are made up for the test from everything that troubles a CSV reader.
     pieces = ["", " ", ",", '"', '""', "\\", "\n", "\r", "\r\n", "\t", "\0", "#", "NULL", "é🙂"]
     pieces += ["\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}", "\\N"]
     texts = [None, "x" * 300_000, *map("".join, product(pieces, repeat=3))]

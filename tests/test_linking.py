@@ -26,6 +26,7 @@ def edit_distance(a, b):
 
 @pytest.mark.parametrize("crowded_block", [1, 1000])
 def test_no_near_pair_is_missed(spark, crowded_block):
+    # The names and their typing errors are made up for the test.
     rng, letters = random.Random(1), "abcé🙂 "
 
     def mistyped(text):
