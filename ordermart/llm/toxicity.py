@@ -39,7 +39,7 @@ _SCORED = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Cues, strongest first, with their scores; `background` is the score of any other word.
+    """Cues, the most certain first, with their scores; any other word scores `background`.
 
     By chance, a clean text of n words has at most `rate * n * exp(-s)` segments of score s or
     more. `clean_odds` is the number of clean documents per toxic one.
@@ -162,7 +162,7 @@ def _best_cues(words: Words, cues: np.ndarray) -> np.ndarray:
 
 
 def _candidates(examples: DataFrame, toxic_share: float, most: int) -> np.ndarray:
-    """The cues that toxic documents hold markedly more often, strongest first.
+    """The cues that toxic documents hold markedly more often, the most certain first.
 
     The prior is one document, split between the classes like the examples (Monroe et al., 2008).
     """
@@ -183,7 +183,7 @@ def _candidates(examples: DataFrame, toxic_share: float, most: int) -> np.ndarra
         .groupBy("cue")
         .agg(log_odds.alias("log_odds"), F.sqrt(1 / toxic + 1 / clean).alias("error"))
         .where(F.col("log_odds") - F.col("error") >= LEAST_LOG_ODDS)
-        .orderBy(F.desc("log_odds"), "cue")
+        .orderBy(F.expr("log_odds - 3 * error").desc(), "cue")
         .limit(most)
     )
     return np.array([row.cue for row in strongest.collect()], np.int64)
