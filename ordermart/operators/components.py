@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
-from ordermart.sources.storage import materialize
+from ordermart.sources.storage import materialize, release
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        previous, edges = edges, materialize(_small_star(_large_star(edges)).distinct())
+        release(previous)
     return edges
 
 

@@ -3,11 +3,14 @@
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -63,7 +66,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = fresh_location(spark, "scratch")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    stored = spark.read.schema(rows.schema).parquet(location)
+    _written[stored] = location
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete copies that `materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so only folders made by this run are ever deleted.
+    """
+    for frame in stored:
+        if location := _written.pop(frame, None):
+            spark = frame.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @cache
