@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, licenses, mixing, quality, toxicity
+from ordermart.llm import bpe, jaccard, licenses, mixing, quality, substrings, toxicity
 from ordermart.llm.corpus import read_table
 
 DECISION_THRESHOLD = 0.7
@@ -19,6 +19,19 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 BASE_TEMPLATES = ("mit-name", "apache-name", "gpl-name")
 
 
+def ngram_jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.75 on 5-word shingles."""
+    return jaccard.similar_groups(read_table(spark, source, "documents"))
+
+
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Cut runs of 50 words that an earlier document has, and give a digest of the words left."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    kept = substrings.cut_spans(docs, substrings.repeated_spans(docs), single_blanks=True)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_words", "n_removed", digest)
+
+
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for toxicity and quote its toxic passages. A third is held out."""
     docs = read_table(spark, source, "documents")

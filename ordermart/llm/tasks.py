@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermart.llm.arrays import runs
+from ordermart.llm.arrays import runs, to_lists
 from ordermart.session import settings
 from ordermart.sources.storage import materialize
 
@@ -76,6 +76,17 @@ def map_cogroups(
     return groups.applyInArrow(lambda a, b: pa.table(_batch(work(a, b), fields)), schema)
 
 
+def deal(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> Columns:
+    """Pack rows for a shuffle: one row per range of unsigned hashes, with each column as an array.
+
+    The first column numbers the range. Rows keep their order within it.
+    """
+    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    offsets = runs(bucket[order])
+    return bucket[order[offsets[:-1]]], *(to_lists(offsets, column[order]) for column in columns)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to shared storage and read them back, freeing the shuffles that made them."""
     frugal = {

@@ -48,9 +48,10 @@ class Words:
         """The first `length` bytes of each word, at most 8, as one number."""
         return self._read(self.starts, np.minimum(self.ends - self.starts, length))
 
-    def passage(self, first: int, end: int) -> bytes:
-        """The text from word `first` up to the end of the word before `end`."""
-        return self.data[self.starts[first] : self.ends[end - 1]]
+    def passages(self, firsts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+        """The text of each run of words."""
+        starts, ends = self.starts[firsts].tolist(), self.ends[firsts + lengths - 1].tolist()
+        return [self.data[start:end] for start, end in zip(starts, ends)]
 
     def _read(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         eights = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
