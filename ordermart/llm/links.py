@@ -24,12 +24,12 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
         return stars(share["node"].to_numpy(), share["lower"].to_numpy())
 
     dealt = links.withColumn("task", F.pmod(F.xxhash64("node", "lower"), F.lit(tasks)))
-    reduced = map_groups(dealt, "task", reduce_links, "node long, lower long")
+    reduced = map_groups(dealt, "task", reduce_links, "node long, lower long").where("lower < node")
     return store(reduced) if tasks == 1 else lowest_connected(reduced)
 
 
 def stars(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace links by one from each node to the least node that it is connected with."""
+    """The linked nodes in order, and the least node that each is connected with."""
     nodes, numbers = np.unique(np.stack([ends, other_ends]), return_inverse=True)
     least = np.arange(len(nodes))
     while numbers.size:
@@ -38,5 +38,4 @@ def stars(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarray, np.ndar
             least = least[least]
         numbers = least[numbers]
         numbers = numbers[:, numbers[0] != numbers[1]]
-    linked = nodes[least] < nodes
-    return nodes[linked], nodes[least[linked]]
+    return nodes, nodes[least]

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import bpe, jaccard, licenses, mixing, quality, substrings, toxicity
 from ordermart.llm.corpus import read_table
+from ordermart.llm.grid_join import near_duplicate_vectors
+from ordermart.llm.kd_search import top_k
+from ordermart.llm.perplexity import score_documents
+from ordermart.llm.pitman_yor import fit_language_model
+from ordermart.llm.vectors import is_finite
 
 DECISION_THRESHOLD = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -62,6 +67,36 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return bpe.decode(encoded, vocabulary).select("doc_id", *token_digests())
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document with a Pitman-Yor model of the corpus. A tenth is held out."""
+    docs, held_out = read_table(spark, source, "documents"), _in_fold(0, of=10)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def embedding_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Group the vectors of one label that are linked by a cosine of 0.98, and keep one of each."""
+    groups = near_duplicate_vectors(read_table(spark, source, "embeddings"), least_cosine=0.98)
+    return groups.withColumn("kept", F.expr("vec_id = component_id"))
+
+
+def top_k_search(spark: SparkSession, source: str) -> DataFrame:
+    """For each id divisible by 20, find the 20 highest inner products of vectors in 64ths."""
+    quantised = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = read_table(spark, source, "embeddings").where(is_finite("embedding"))
+    vectors = vectors.select("vec_id", quantised.alias("embedding"))
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """Say how many words of every document go into the standard mixture."""
     sizes = mixing.measure_documents(read_table(spark, source, "documents"))
