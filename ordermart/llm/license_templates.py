@@ -31,6 +31,10 @@ class Template:
             for found in re.finditer(r"\{(.*?)\}", self.text)
         ]
 
+    @property
+    def longest_phrase(self) -> tuple[int, list[str]]:
+        return max(self.key_phrases, key=lambda placed: len(placed[1]))
+
 
 # The names of common licences, and the opening words of their standard notices.
 TEMPLATES = (

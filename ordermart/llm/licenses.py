@@ -1,7 +1,7 @@
 """Finding licence notices with a positional index of rare words, in built-in functions only.
 
 One pass counts in how many documents each word of the templates occurs. Each template is then
-indexed under the words of highest inverse document frequency (IDF) in its most telling key phrase.
+indexed under the words of highest inverse document frequency (IDF) in its longest key phrase.
 A second pass looks up a document's rare words. Each posting proposes a start for its template, the
 proposals of a template's words are intersected, and the survivors are checked for all key phrases.
 Indexed words are mandatory, so no notice is missed. Texts are never shuffled.
@@ -29,7 +29,7 @@ def find_licenses(
 ) -> DataFrame:
     """`doc_id`, `n_words` and `matches`, an array of (`start`, `template`, `label`, `score`).
 
-    `start` is the number, from 0, of the first word of the indexed key phrase. The rest of a notice
+    `start` is the number, from 0, of the first word of the longest key phrase. The rest of a notice
     may lie up to `slack` words off its place, which leaves room for names and years. `score` is
     the IDF-weighted share of the template's words that were found there.
     """
@@ -63,17 +63,13 @@ def _inverse_frequencies(split: DataFrame, vocabulary: list[str]) -> dict[str, f
     return {w: math.log((counts.get("", 0) + 2) / (counts.get(w, 0) + 1)) for w in vocabulary}
 
 
-def _indexed_phrase(template: Template, idf: Mapping[str, float]) -> tuple[int, list[str]]:
-    return max(template.key_phrases, key=lambda placed: sum(idf[word] for word in placed[1]))
-
-
 def _postings(
     templates: Sequence[Template], idf: Mapping[str, float]
 ) -> dict[str, list[tuple[int, int, int]]]:
     """Per rare word: its rank in a template, that template, and its position in the phrase."""
     postings = defaultdict(list)
     for number, template in enumerate(templates):
-        _, phrase = _indexed_phrase(template, idf)
+        _, phrase = template.longest_phrase
         rarest = sorted(enumerate(phrase), key=lambda placed: -idf[placed[1]])
         for rank in range(INDEXED_WORDS):
             position, word = rarest[rank % len(rarest)]
@@ -111,7 +107,7 @@ def _agreed_places() -> Column:
 
 def _entry(template: Template, idf: Mapping[str, float], slack: int) -> Column:
     """What verification needs to know of a template."""
-    position, phrase = _indexed_phrase(template, idf)
+    position, phrase = template.longest_phrase
     distinct = sorted(set(template.words))
     return _struct(
         name=template.name,
