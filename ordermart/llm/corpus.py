@@ -1,5 +1,7 @@
 """Reading the corpus tables, and choosing rows from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,18 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
 
 
+def text_and_rest(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` as bytes, and a struct `rest` of all but the text, where no name can clash."""
+    rest = F.struct("*").dropFields("text").alias("rest")
+    return docs.select("doc_id", F.col("text").cast("binary"), rest)
+
+
+def reassemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo `text_and_rest`, giving the columns in the stated order."""
+    text = F.col("text").cast("string")
+    return rows.select(*((text if c == "text" else F.col("rest")[c]).alias(c) for c in columns))
+
+
 def one_row_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """The key, as a long, and the value columns, with one row for each non-null key.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import offsets_of, owners, ranges, runs, scramble
-from ordermart.llm.corpus import one_row_per_id
+from ordermart.llm.corpus import one_row_per_id, reassemble, text_and_rest
 from ordermart.llm.fm_index import FMIndex
 from ordermart.llm.tasks import Columns, map_partitions, map_pieces, store, text_bytes
 from ordermart.llm.words import SequenceHashes, Words
@@ -86,8 +86,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, single_blanks: bool = False) ->
     def cut(piece: pa.RecordBatch) -> Columns:
         return piece["doc_id"], *_cut(piece, single_blanks), piece["rest"]
 
-    rest = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")).alias("rest")
-    rows = docs.select("doc_id", F.col("text").cast("binary"), rest)
+    rows = text_and_rest(docs)
     per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("places"))
     schema = f"doc_id long, n_words long, n_removed long, text binary, {rows.schema[2:].toDDL()}"
     kept = map_pieces(rows.join(store(per_doc), "doc_id", "left"), cut, schema)
@@ -96,8 +95,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, single_blanks: bool = False) ->
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """All rows and columns of `docs`, with the repeated passages cut out of `text`."""
-    kept = cut_spans(docs, repeated_spans(docs, window))
-    return kept.select(*("text" if name == "text" else f"rest.`{name}`" for name in docs.columns))
+    return reassemble(cut_spans(docs, repeated_spans(docs, window)), docs.columns)
 
 
 def _shared_places(texts: DataFrame, window: int, crowded: int) -> DataFrame:

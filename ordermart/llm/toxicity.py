@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import owners, runs
-from ordermart.llm.corpus import labelled_sample
+from ordermart.llm.corpus import labelled_sample, reassemble, text_and_rest
 from ordermart.llm.tasks import PIECE_BYTES, Columns, map_pieces, store, text_bytes
 from ordermart.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -95,10 +95,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     """The rows of `docs`, with all their columns, that score below the threshold."""
 
     def keep_clean(piece: pa.RecordBatch) -> Columns:
-        scores, _ = _scan(piece["text"].cast(pa.binary()).fill_null(b""), model)
+        scores, _ = _scan(piece["text"].fill_null(b""), model)
         return piece.filter(scores < threshold).columns
 
-    return map_pieces(docs, keep_clean, docs.schema.toDDL())
+    rows = text_and_rest(docs)
+    return reassemble(map_pieces(rows, keep_clean, rows.schema.toDDL()), docs.columns)
 
 
 def maximal_segments(
