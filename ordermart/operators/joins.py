@@ -47,16 +47,23 @@ def lookup(
 
 
 def left_join_many(
-    rows: DataFrame, children: DataFrame, key: str, hot: bool, keys: DataFrame | None = None
+    rows: DataFrame,
+    children: DataFrame,
+    key: str,
+    hot: bool,
+    keys: DataFrame | None = None,
+    hot_rows: bool = False,
 ) -> DataFrame:
     """Left-join each row to all of its children.
 
     If `hot` says that one key may have very many children, the join is done as an inner join,
     which can be split on both sides, plus the rows without children. To find those, `keys` may
-    name a table that has the same keys as `children` and is cheaper to read.
+    name a table that has the same keys as `children` and is cheaper to read. `hot_rows` says
+    that one key may have very many rows. Without either, the join is a plain one, which shares
+    shuffles and filters with its neighbours.
     """
     if not hot:
-        return lookup(rows, children, key)
+        return lookup(rows, children, key) if hot_rows else rows.join(children, key, "left")
     with_children = (children if keys is None else keys).select(key).distinct()
     childless = lookup(rows, with_children, key, "left_anti")
     return union_all([lookup(rows, children, key, "inner"), childless])

@@ -8,7 +8,6 @@ HOT_KEY_ROWS = 250_000
 BROADCAST_BYTES = 8 * 1024 * 1024
 
 _PROBED_ROWS_PER_HOT_KEY = 200
-_STORED_BYTES_PER_ROW = 10
 _STORED_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
@@ -35,18 +34,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
-def has_hot_key(table: DataFrame, *key: str) -> bool:
-    """Whether some non-null key of a stored table has more rows than one task should get.
+def has_hot_key(table: DataFrame, *key: str, nulls: bool = False) -> bool:
+    """Whether some key of a stored table has more rows than one task should get.
 
     That is more than `spark.ordermart.hotKeyRows`, and more than an even share of a shuffle.
-    The answer comes from the size of a small table, or else from a thin sample of the key columns.
+    The answer comes from the row count of a small table, or else from a thin sample of the key
+    columns. Null is a key only if `nulls` says so.
     """
     spark = table.sparkSession
     limit = hot_key_rows(spark)
-    if _estimated_bytes(table) <= limit * _STORED_BYTES_PER_ROW:
+    if table.count() <= limit:
         return False
     share = min(1.0, _PROBED_ROWS_PER_HOT_KEY / limit)
-    probed = table.select(*key).dropna().sample(share, seed=0).groupBy(*key).count()
+    keys = table.select(*key) if nulls else table.select(*key).dropna()
+    probed = keys.sample(share, seed=0).groupBy(*key).count()
     largest, overall = probed.agg(F.max("count"), F.sum("count")).fillna(0).first()
     return largest > max(limit * share, overall / shuffle_tasks(spark))
 

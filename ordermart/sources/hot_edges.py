@@ -1,11 +1,12 @@
 """Which one-to-many links of a source have a parent with too many children for one task."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from ordermart.operators.repeats import count_copies
 from ordermart.operators.sizing import has_hot_key
+from ordermart.session import side_by_side
 from ordermart.sources.tables import Tables
 
 LINK = ("shipment_id", "order_item_id")
@@ -17,6 +18,22 @@ class HotEdges:
     def __init__(self, tables: Tables):
         self._tables = tables
 
+    def probed(self, *links: str) -> "HotEdges":
+        """Probe the named links now, side by side."""
+        spark = self._tables["order_items"].sparkSession
+        side_by_side(spark, *(partial(getattr, self, link) for link in links))
+        return self
+
+    @cached_property
+    def lines(self) -> bool:
+        """Lines of one order, or of none."""
+        return has_hot_key(self._tables["order_items"], "order_id", nulls=True)
+
+    @cached_property
+    def invoices(self) -> bool:
+        """Invoices of one order."""
+        return has_hot_key(self._tables["invoices"], "order_id")
+
     @cached_property
     def payments(self) -> bool:
         """Payments of one invoice."""
@@ -25,7 +42,7 @@ class HotEdges:
     @cached_property
     def billing(self) -> bool:
         """Invoices or payments of one order."""
-        return self.payments or has_hot_key(self._tables["invoices"], "order_id")
+        return self.payments or self.invoices
 
     @cached_property
     def methods(self) -> bool:

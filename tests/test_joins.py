@@ -77,6 +77,12 @@ def test_hot_keys_are_told_from_even_ones(spark, skewed):
         assert not has_hot_key(skewed, "key", "payload")
 
 
+def test_a_hot_key_is_found_however_well_its_file_compresses(spark):
+    copies = materialize(spark.range(1_000_000).selectExpr("7L AS key", "bigint(NULL) AS none"))
+    assert has_hot_key(copies, "key")
+    assert has_hot_key(copies, "none", nulls=True) and not has_hot_key(copies, "none")
+
+
 def test_only_small_tables_are_broadcast(spark):
     rows = spark.range(10)
     with settings(spark, AS_IF_LARGE):

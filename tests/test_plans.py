@@ -30,6 +30,11 @@ def test_staging_broadcasts_only_the_five_code_sets(spark, mixed_source):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_a_filter_on_staged_orders_reaches_the_scans_of_orders_and_invoices(spark, mixed_source):
+    staged = order_lines(SourceTables(spark, mixed_source.path)).where("order_id > 5")
+    assert final_plan(staged).count("GreaterThan(order_id,5)") == 3
+
+
 def test_reports_read_only_the_columns_they_need(spark, mixed_source):
     plan = final_plan(sales_cube(spark, mixed_source.path))
     assert "struct<customer_id:bigint,organisation_or_person:string,country:string>" in plan
