@@ -12,9 +12,9 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from ordermart.history import merging, refresh, routing, timeline, unguarded
+from ordermart.history import extracts, inferred, merging, refresh, routing, timeline, unguarded
 from ordermart.learning import catalogue, demand, recommendations, risk, segments
-from ordermart.plans import calendar, dimensions, incremental, staging, star
+from ordermart.plans import calendar, dimensions, incremental, staging, star, updating
 from ordermart.quality import anomalies, identity, profiling, quarantine, rules, staging_audit
 from ordermart.reports import customers, estimates, from_star, fulfilment, products, sales
 from ordermart.session import build_session
@@ -22,8 +22,8 @@ from ordermart.sources import masking, sampling
 from ordermart.streaming import members, orders
 
 JOB_MODULES = (
-    *(star, staging, dimensions, calendar, incremental),
-    *(refresh, merging, routing, timeline, unguarded),
+    *(star, staging, dimensions, calendar, incremental, updating),
+    *(refresh, merging, routing, timeline, unguarded, extracts, inferred),
     *(rules, quarantine, profiling, staging_audit, anomalies, identity),
     *(sales, products, customers, fulfilment, estimates, from_star),
     *(members, orders),
@@ -76,6 +76,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     """How to read a parameter of a plain type, an optional one or a tuple."""
     types = get_args(parameter.annotation) or (parameter.annotation,)
     option: dict[str, Any] = {"type": types[0]}
+    if types[0] is bool:
+        option = {"action": argparse.BooleanOptionalAction}
     if get_origin(parameter.annotation) is tuple:
         option["nargs"] = len(types)
     if parameter.name in ALWAYS_ASKED:

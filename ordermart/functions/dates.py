@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUNDAY, SATURDAY = 1, 7
+UNDATED = "undated"
 
 
 def instant(text: str) -> Column:
@@ -16,6 +17,11 @@ def month_of(when: Column | str) -> Column:
     return F.trunc(when, "month")
 
 
+def month_label(when: Column | str) -> Column:
+    """The month like '2016-07'. The label of undated rows sorts after every month."""
+    return F.coalesce(F.substring(F.to_date(when).cast("string"), 1, 7), F.lit(UNDATED))
+
+
 def date_key(when: Column | str) -> Column:
     """The day as the number yyyymmdd."""
     return F.year(when) * 10000 + F.month(when) * 100 + F.dayofmonth(when)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import instant
 from ordermart.history.feeds import Feed
 from ordermart.operators.joins import lookup
+from ordermart.operators.keys import key_report
 from ordermart.operators.ordering import label_runs
 from ordermart.operators.sizing import has_hot_key
+from ordermart.plans.publishing import refuse_broken
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
 from ordermart.sources.storage import materialize
@@ -55,6 +57,21 @@ def repair_history(mart: Mart, feed: Feed, damaged: DataFrame) -> DataFrame:
     return judged.select(key, policy.key, *verdict)
 
 
+def repair_and_repoint(mart: Mart, feed: Feed, fact: str) -> DataFrame:
+    """Repair the mart's dimension, point a fact table at the surviving keys, and return that fact.
+
+    Both are published at once, and only if every key of the fact has its row in the dimension.
+    """
+    table = feed.dimension
+    repair_history(mart, feed, mart.read(table.name))
+    repaired = table.companion("repaired")
+    repointed = mart.write(fact, repoint(mart.read(fact), mart.read(f"{repaired}_keys"), table.key))
+    pointers = mart.read(repointed).selectExpr(f"{table.key} AS {table.label}")
+    refuse_broken(key_report({table.label: mart.read(repaired).select(table.key)}, pointers))
+    mart.commit({table.name: mart[repaired], fact: repointed})
+    return mart.read(fact)
+
+
 def repoint(fact: DataFrame, key_map: DataFrame, key: str) -> DataFrame:
     """Point fact rows at the versions that survived a repair. Other keys stay as they are."""
     moved = key_map.where(F.col(key) != F.col("kept_key")).select(key, "kept_key")

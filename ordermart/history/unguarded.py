@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import instant
 from ordermart.history.batches import BATCHES_PER_PASS, pending_passes
 from ordermart.history.feeds import CUSTOMER_FEED, PRODUCT_FEED, Feed
+from ordermart.history.intake import take_in
 from ordermart.history.merging import merge_feed
 from ordermart.operators import scd2
 from ordermart.operators.images import last_images
@@ -19,6 +20,7 @@ from ordermart.operators.joins import lookup
 from ordermart.operators.repeats import count_copies, repeat_rows
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
+from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables, Tables
 
 # Per feed, the one attribute that such a merge compares with current versions only.
@@ -57,13 +59,14 @@ def reconcile_product_merges(
 
     `versions` and `current_price` are those of the sound merge. A join to the unguarded
     dimension's current rows multiplies a product's sales by `unguarded_current_rows`, of which
-    `unguarded_other_prices` have a price that is not the current one.
+    `unguarded_other_prices` have a price that is not the current one. Equal rows are counted, never
+    listed, since their number can double with each batch.
     """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
     sound, unguarded = side_by_side(
         spark,
         partial(merge_feed, mart, tables, PRODUCT_FEED.variant("guarded")),
-        partial(merge_feed_unguarded, mart, tables, PRODUCT_FEED),
+        partial(_counted_merge, tables, PRODUCT_FEED),
     )
     current = sound.where("is_current").selectExpr(
         "product_id", "version_no AS versions", "product_price AS current_price"
@@ -73,9 +76,9 @@ def reconcile_product_merges(
         lookup(unguarded, current, "product_id", "inner")
         .groupBy(*current.columns)
         .agg(
-            F.expr("count(*) AS unguarded_rows"),
-            F.expr("count_if(is_current) AS unguarded_current_rows"),
-            F.expr(f"count_if({other_price}) AS unguarded_other_prices"),
+            F.expr("sum(copies) AS unguarded_rows"),
+            F.expr("sum(if(is_current, copies, 0)) AS unguarded_current_rows"),
+            F.expr(f"sum(if({other_price}, copies, 0)) AS unguarded_other_prices"),
         )
         .where("unguarded_rows <> versions OR unguarded_current_rows + unguarded_other_prices > 1")
     )
@@ -85,23 +88,38 @@ def merge_feed_unguarded(
     mart: Mart, tables: Tables, feed: Feed, batches_per_pass: int = BATCHES_PER_PASS
 ) -> DataFrame:
     """Merge the feed's new batches into `dim/<dimension>_unguarded` and read it back."""
-    table, policy = feed.variant("unguarded").dimension, feed.policy
-    name, working = table.name, table.companion("staging")
+    apart, policy = feed.variant("unguarded"), feed.policy
+    name, working = apart.dimension.name, apart.dimension.companion("staging")
     if name not in mart:
-        validity = {
-            "is_current": F.lit(True),
-            "opened_at": F.lit(None).cast("timestamp_ntz"),
-            "end_date": instant(policy.open_end),
-        }
-        mart.publish(name, feed.initial_members(tables).withColumns(validity))
-
-    for labels, rows in pending_passes(tables[feed.source], mart.mark(name, []), batches_per_pass):
-        images = mart.publish(working, last_images(rows, policy.key))
+        mart.publish(name, _initial_rows(tables, feed))
+
+    for arrived in take_in(mart, apart, tables[feed.source], name, batches_per_pass):
+        mart.commit({working: arrived.images})
+        images = mart.read(working)
         counted = count_copies(mart.read(name))
         merged = scd2.merge_unguarded(counted, images, policy, CURRENT_ONLY[feed.source])
         written = mart.write(name, repeat_rows(merged, "copies", hot=True).drop("copy_no"))
         mart.commit(
             {name: written, working: mart[working].emptied()},
-            marks={name: [*mart.mark(name, []), *labels]},
+            add=arrived.records(*arrived.labels),
+            marks={name: [*mart.mark(name, []), *arrived.labels]},
         )
     return mart.read(name)
+
+
+def _initial_rows(tables: Tables, feed: Feed) -> DataFrame:
+    validity = {
+        "is_current": F.lit(True),
+        "opened_at": F.lit(None).cast("timestamp_ntz"),
+        "end_date": instant(feed.policy.open_end),
+    }
+    return feed.initial_members(tables).withColumns(validity)
+
+
+def _counted_merge(tables: Tables, feed: Feed) -> DataFrame:
+    """The distinct rows that the unguarded merge of the whole feed gives, with their `copies`."""
+    counted, policy = count_copies(_initial_rows(tables, feed)), feed.policy
+    for _, rows in pending_passes(tables[feed.source], [], BATCHES_PER_PASS):
+        images = last_images(rows, policy.key)
+        counted = materialize(scd2.merge_unguarded(counted, images, policy, CURRENT_ONLY[feed.source]))
+    return counted

@@ -19,6 +19,10 @@ CALENDAR_DAYS = ("2016-01-01", "2016-12-30")
 
 STAGING_TABLE = "staging/order_lines"
 
+# The marks that hold the fact's first unused key and the list of its appended loads.
+NEXT_FACT_KEY = "fact/orders/next_key"
+FACT_LOADS = "fact/orders/loads"
+
 
 @dataclass(frozen=True)
 class StarTable:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ordermart.model import (
     ACCOUNT_COLUMNS,
     CUSTOMERS,
+    FACT_LOADS,
     INVOICE_PAYMENTS,
+    NEXT_FACT_KEY,
     NO_PAYMENT_ID,
     NOT_AVAILABLE,
     ORDERS,
@@ -90,16 +92,21 @@ def links_to_lines(tables: Tables) -> DataFrame:
     return shipment_links(tables).join(tables["order_items"], "order_item_id", "left_semi")
 
 
-def without_history(loaded: Iterable[StarTable]) -> dict[str, None]:
-    """Marks that say that freshly keyed dimensions no longer continue an earlier history."""
-    return {table.history: None for table in loaded if table in (CUSTOMERS, PRODUCTS)}
+def starting_afresh(loaded: Iterable[StarTable]) -> dict[str, None]:
+    """Marks that say that freshly keyed tables continue no earlier history, keys or loads."""
+    marks = {
+        CUSTOMERS: [CUSTOMERS.history],
+        PRODUCTS: [PRODUCTS.history],
+        ORDERS: [NEXT_FACT_KEY, FACT_LOADS],
+    }
+    return {mark: None for table in loaded for mark in marks.get(table, [])}
 
 
 def _load(mart: Mart, table: StarTable, tables: Tables) -> DataFrame:
     if ORDERS.name in mart:
         raise BrokenKeysError(f"the fact uses the keys of {table.label}; reload the whole star")
     written = {table: write_keyed(mart, table, FROM_SOURCES[table](tables))}
-    publish_checked(mart, written, without_history(written))
+    publish_checked(mart, written, starting_afresh(written))
     return mart.read(table.name)
 
 

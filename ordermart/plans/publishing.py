@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from ordermart.functions.dates import month_label
 from ordermart.model import ORDERS, StarTable
 from ordermart.operators.constraints import conform, violations
 from ordermart.operators.keys import key_report, with_surrogate_key
@@ -23,7 +24,12 @@ def write_keyed(mart: Mart, table: StarTable, rows: DataFrame) -> Written:
     """Write rows in the table's declared shape, with fresh surrogate keys."""
     shaped = conform(rows, table.fields)
     keyed = with_surrogate_key(shaped, table.key, table.business_key, table.first_key)
-    return mart.write(table.name, keyed)
+    return write_by_month(mart, keyed) if table == ORDERS else mart.write(table.name, keyed)
+
+
+def write_by_month(mart: Mart, fact: DataFrame) -> Written:
+    """Write fact rows with a part per order month, so that months are read and replaced singly."""
+    return mart.write(ORDERS.name, fact, month_label("date_order_placed"))
 
 
 def publish_checked(
@@ -54,16 +60,16 @@ def _list_violations(mart: Mart, table: StarTable, rows: DataFrame) -> dict[str,
 def _check_keys(mart: Mart, tables: Mapping[StarTable, DataFrame]) -> dict[str, Written]:
     primary = {table.label: rows.select(table.key) for table, rows in tables.items()}
     if ORDERS not in tables:
-        _refuse_broken(key_report(primary))
+        refuse_broken(key_report(primary))
         return {}
     pointers = [f"{table.key} AS {table.label}" for table in tables if table != ORDERS]
     report = mart.write(STAR_KEYS, key_report(primary, tables[ORDERS].selectExpr(*pointers)))
-    _refuse_broken(mart.read(report))
+    refuse_broken(mart.read(report))
     return {STAR_KEYS: report}
 
 
-def _refuse_broken(report: DataFrame) -> None:
-    """The report has one row per table."""
+def refuse_broken(report: DataFrame) -> None:
+    """Raise if a `key_report`, which has one row per table, shows a broken key."""
     broken = report.where("bad_keys > 0 OR orphan_keys > 0").collect()
     findings = [
         f"{row.table_name} has {row.bad_keys} null or repeated keys "

@@ -9,6 +9,7 @@ import json
 import logging
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.model import ORDERS
 from ordermart.sources.storage import Folder, fresh_location
 
 _log = logging.getLogger(__name__)
@@ -38,6 +40,15 @@ class Written:
     def without(self, *parts: str) -> "Written":
         return Written(self.schema, {k: v for k, v in self.parts.items() if k not in parts})
 
+    def labelled(self, *labels: str) -> "Written":
+        """The parts that were written under these labels, whatever they are named now."""
+        endings = tuple(f"/{_PART}={label}" for label in labels)
+        return Written(self.schema, {k: v for k, v in self.parts.items() if v.endswith(endings)})
+
+    def renamed(self, suffix: str) -> "Written":
+        """The parts under other names, so that they can be added beside their namesakes."""
+        return Written(self.schema, {f"{k}{suffix}": v for k, v in self.parts.items()})
+
     def plus(self, other: "Written") -> "Written":
         return Written(self.schema, {**self.parts, **other.parts})
 
@@ -69,6 +80,11 @@ class Mart:
         table = self._state["tables"][name]
         return Written(StructType.fromJson(table["schema"]), table["parts"])
 
+    @property
+    def commits(self) -> int:
+        """How many commits the mart has had."""
+        return self._state["number"]
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that a job committed together with its tables."""
         return self._state["marks"].get(name, default)
@@ -82,6 +98,17 @@ class Mart:
         folders = [f"{self.root}/{folder}" for folder in written.parts.values()]
         return self.spark.read.schema(written.schema).parquet(*folders)
 
+    def read_labelled(self, name: str, label: str) -> DataFrame:
+        """A table with its parts' labels as a column. A filter on that column skips whole parts."""
+        written, by_write = self[name], defaultdict(list)
+        for folder in written.parts.values():
+            by_write[folder.partition(f"/{_PART}=")[0]].append(f"{self.root}/{folder}")
+        rows = self.read(written.emptied()).withColumn(_PART, F.lit(None).cast("string"))
+        for base, folders in by_write.items():
+            reader = self.spark.read.schema(rows.schema).option("basePath", f"{self.root}/{base}")
+            rows = rows.unionByName(reader.parquet(*folders))
+        return rows.withColumnRenamed(_PART, label)
+
     def write(self, name: str, rows: DataFrame, part: Column | None = None) -> Written:
         """Write rows for a table without publishing them.
 
@@ -138,9 +165,14 @@ class Mart:
         return self.read(name)
 
     def create_views(self) -> None:
-        """Make every table available to Spark SQL, like `fact/orders` as `fact_orders`."""
+        """Make every table available to Spark SQL, like `fact/orders` as `fact_orders`.
+
+        The fact's view has a further column `order_month`, like '2016-07', to filter on cheaply.
+        """
         for name in self._state["tables"]:
-            self.read(name).createOrReplaceTempView(name.replace("/", "_"))
+            is_fact = name == ORDERS.name
+            rows = self.read_labelled(name, "order_month") if is_fact else self.read(name)
+            rows.createOrReplaceTempView(name.replace("/", "_"))
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and failed writes. The mart never removes any itself.

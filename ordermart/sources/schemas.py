@@ -46,6 +46,11 @@ SCHEMAS = {
         product_color string, product_size string, product_description string""",
 }
 
+# A later, full extract of these tables is delivered beside them, under names with this prefix.
+LATER = "later_"
+EXTRACTED_AGAIN = ("order_items", "customer_orders", "invoices", "payments")
+SCHEMAS |= {LATER + name: SCHEMAS[name] for name in EXTRACTED_AGAIN}
+
 # The column that identifies a row. Feed rows with the same stage_id are copies of one row.
 ROW_IDS = {
     "order_items": "order_item_id",

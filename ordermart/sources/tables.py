@@ -1,10 +1,11 @@
 """The source tables, read as batches or as streams with their declared schemas."""
 
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.sources.schemas import SCHEMAS
+from ordermart.sources.schemas import EXTRACTED_AGAIN, LATER, SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
@@ -41,3 +42,8 @@ class SourceTables(Tables):
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
+
+
+def later_extract(tables: Tables) -> Tables:
+    """The tables, with those of the later extract in place of their namesakes."""
+    return ChainMap({name: tables[LATER + name] for name in EXTRACTED_AGAIN}, tables)

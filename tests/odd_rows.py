@@ -7,7 +7,7 @@ repeats, dangling references and boundary dates meet in many combinations.
 import random
 from datetime import timedelta
 
-from ordermart.sources.schemas import ROW_IDS
+from ordermart.sources.schemas import EXTRACTED_AGAIN, LATER, ROW_IDS
 from tests.support import at, columns_of
 
 ROW_COUNTS = {
@@ -107,4 +107,16 @@ def odd_tables(seed):
             made += rng.sample(made, 20) + [rng.choice(made)] * 40
         return made
 
-    return {table: rows(table) for table in ROW_COUNTS}
+    def extracted_again(table):
+        """Most rows unchanged, some changed in one column, some deleted and some under a new id."""
+        kinds, own, made = columns_of(table), ROW_IDS[table], []
+        for row in tables[table]:
+            column, fate = rng.choice(list(kinds)[1:]), rng.random()
+            if fate < 0.9:
+                made.append(row | {column: value(column, kinds[column])} if fate < 0.3 else row)
+            if fate > 0.8:
+                made.append(row | {own: 2**50 + len(made)})
+        return made
+
+    tables = {table: rows(table) for table in ROW_COUNTS}
+    return tables | {LATER + table: extracted_again(table) for table in EXTRACTED_AGAIN}

@@ -11,9 +11,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import from_arrow_type
 
 import ordermart
 from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
+from ordermart.session import settings
 from ordermart.sources.mart import Mart
 from ordermart.sources.schemas import SCHEMAS
 
@@ -86,14 +88,17 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(result, source, job):
-    """Compare a result with the SQL that lies beside the job's code.
+def assert_matches_sql(result, source, job, may_be_empty=False):
+    """Compare a result's columns, types and rows with the SQL that lies beside the job's code.
 
     The SQL leaves out surrogate keys whose order is open.
     """
     expected = source.query(SQL_FILES[job].read_text(encoding="utf-8"))
     stated = expected.column_names
     assert [c for c in result.columns if c in stated or not c.endswith("_key")] == stated
+    types = {field.name: from_arrow_type(field.type, True).simpleString() for field in expected.schema}
+    assert dict(result.select(*stated).dtypes) == types, f"{result.dtypes} instead of {types}"
+    assert len(expected) or may_be_empty, "the input gives nothing to compare"
     wanted = [
         tuple(pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in row)
         for row in in_order(_tuples(expected))
@@ -115,6 +120,16 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame):
+    """Run a DataFrame and count the rows that its file scans did not skip."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+
+
 @contextmanager
 def stopped_at_commit(is_fatal, after=False):
     """Expect a job to die just before or after the first commit whose marks are fatal."""

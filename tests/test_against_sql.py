@@ -46,6 +46,7 @@ def test_plan_for_hot_keys_gives_the_same_rows(spark, mixed_source, job):
         "master_load",
         "merge_dim_products",
         "append_fact_orders",
+        "update_star",
         "extend_dim_date",
         "check_not_null",
         "profile_text_columns",
@@ -55,4 +56,4 @@ def test_plan_for_hot_keys_gives_the_same_rows(spark, mixed_source, job):
     ],
 )
 def test_job_copes_with_empty_tables(spark, source, job):
-    assert_matches_sql(jobs()[job](spark, source.path), source, job)
+    assert_matches_sql(jobs()[job](spark, source.path), source, job, may_be_empty=True)

@@ -2,14 +2,16 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
 from ordermart.history import merging
 from ordermart.history.batches import LateBatchError
 from ordermart.history.feeds import CUSTOMER_FEED, PRODUCT_FEED
+from ordermart.history.intake import RepeatedMemberError
 from ordermart.history.refresh import refresh_mart
-from ordermart.history.repair import repair_history, repoint
+from ordermart.history.repair import repair_and_repoint, repair_history, repoint
 from ordermart.history.routing import ROUTES, infer_late_members, lookup_route_products
 from ordermart.history.unguarded import (
     merge_dim_products_as_written,
@@ -19,6 +21,7 @@ from ordermart.history.unguarded import (
 from ordermart.model import CUSTOMERS, ORDERS, PRODUCT_FIELDS, PRODUCTS
 from ordermart.operators.constraints import Field, conform
 from ordermart.operators.scd2 import MergePolicy
+from ordermart.plans.publishing import BrokenKeysError
 from ordermart.plans.star import master_load
 from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables
@@ -122,10 +125,83 @@ def test_a_batch_older_than_a_merged_one_is_refused(spark, source, target):
         merging.merge_dim_products(spark, source.path, target)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (merging.merge_dim_products, "products"),
+        (merge_dim_products_as_written, "products_unguarded"),
+        (refresh_mart, "products"),
+    ],
+)
+def test_a_row_that_lands_in_a_merged_batch_is_set_aside_once(spark, source, target, job, table):
+    for stage_id in (1, 2, 2):
+        source.add(staging_products=[named(stage_id, FEB, "a", product_id=stage_id)])
+        job(spark, source.path, target)
+    set_aside = Mart(spark, target).read(f"set_aside/{table}")
+    assert rows_of(set_aside, "product_id", "action") == [(2, "LATE")]
+
+
+def test_closed_versions_are_never_rewritten_nor_anything_without_news(spark, source, target):
+    def parts_after(*rows):
+        source.add(staging_products=list(rows))
+        merging.merge_dim_products(spark, source.path, target)
+        return set(Mart(spark, target)[PRODUCTS.name].parts.items())
+
+    first = parts_after(named(1, FEB, "a"), named(2, MAR, "b"))
+    assert parts_after() == first
+    assert [name[:6] for name, _ in first & parts_after(named(3, APR, "c"))] == ["closed"]
+
+
+def test_only_valid_and_unrepeated_rows_enter_a_validated_dimension(spark, source, target):
+    valid = {"product_type_code": "TOYS", "product_price": 1, "product_color": "red"}
+    images = [
+        named(1, FEB, "A "),
+        *[named(2, FEB, "b", product_id=2)] * 2,
+        named(3, FEB, None, product_id=2),
+        named(4, MAR, "c"),
+        named(5, MAR, "d"),
+        named(6, APR, "e"),
+        named(7, APR, "f", product_id=None),
+    ]
+    catalogue = [{"product_id": 1, "product_name": "a"}, {"product_id": 2, "product_name": "x" * 101}]
+    source.add(
+        ref_codes=[{"code_set": "product_type", "code": "TOYS"}],
+        customers=[{"customer_id": 9}],
+        products=[valid | product for product in catalogue],
+        staging_products=[valid | image for image in images],
+    )
+    with pytest.raises(RepeatedMemberError):
+        merging.validate_and_merge_dimensions(spark, source.path, target, refuse_repeats=True)
+    with stopped_at_commit(lambda marks: len(marks.get(PRODUCTS.history, [])) == 2):
+        merging.validate_and_merge_dimensions(spark, source.path, target)
+
+    assert rows_of(merging.validate_and_merge_dimensions(spark, source.path, target)) == [
+        ("customer", 9, None, "INVALID", None),
+        ("product", None, 7, "INVALID", None),
+        ("product", 1, None, "INSERT", 1),
+        ("product", 1, 1, "NONE", None),
+        ("product", 1, 4, "REPEATED", None),
+        ("product", 1, 5, "REPEATED", None),
+        ("product", 1, 6, "UPDATE", 2),
+        ("product", 2, None, "INVALID", None),
+        ("product", 2, 2, "INSERT", 1),
+        ("product", 2, 3, "INVALID", None),
+    ]
+    mart = Mart(spark, target)
+    assert rows_of(mart.read(PRODUCTS.name), "product_name") == [("a",), ("b",), ("e",)]
+    assert rows_of(mart.read("set_aside/products"), "stage_id", "reasons") == [
+        (None, "length:product_name"),
+        (3, "null:product_name"),
+        (4, "repeated:product_id"),
+        (5, "repeated:product_id"),
+        (7, "null:product_id"),
+    ]
+
+
 def test_a_feed_can_refuse_several_images_of_a_member_in_one_batch(spark, source, mart):
     source.add(staging_products=[named(1, FEB, "a"), named(2, FEB, "b")])
     feed = replace(PRODUCT_FEED, refuse_repeats=True)
-    with pytest.raises(merging.RepeatedMemberError):
+    with pytest.raises(RepeatedMemberError):
         merging.merge_feed(mart, SourceTables(spark, source.path), feed)
     assert mart.mark(PRODUCTS.history) == []
 
@@ -172,6 +248,12 @@ def test_reconciliation_lists_exactly_the_products_that_differ(spark, mixed_sour
     assert rows_of(reconcile_product_merges(spark, mixed_source.path)) == expected != []
 
 
+def test_reconciliation_counts_a_trillion_rows_without_making_them(spark, source):
+    batches = [named(day, FEB + timedelta(days=day), f"name {day}") for day in range(40)]
+    source.add(products=[{"product_id": 1, "product_name": "first"}], staging_products=batches)
+    assert rows_of(reconcile_product_merges(spark, source.path)) == [(1, 41, None, 2**40, 2**39, 0)]
+
+
 def test_every_feed_row_is_written_whole_to_one_route(spark, mixed_source, target):
     routes = lookup_route_products(spark, mixed_source.path, target)
     mart, feed = Mart(spark, target), SourceTables(spark, mixed_source.path)["staging_products"]
@@ -205,6 +287,16 @@ def test_repair_keeps_the_first_version_of_each_run(spark, mart):
     repointed = repoint(fact, mart.read("repaired/products_keys"), "product_key")
     assert rows_of(repointed) == [(1, 1), (2, 3), (3, None), (4, 4)]
 
+    mart.publish(PRODUCTS.name, damaged)
+    mart.publish("fact/lines", fact.replace(3, 99, "product_key"))
+    with pytest.raises(BrokenKeysError):
+        repair_and_repoint(mart, PRODUCT_FEED, "fact/lines")
+    assert mart.read(PRODUCTS.name).count() == 5
+    mart.publish("fact/lines", fact)
+    for _ in range(2):
+        assert rows_of(repair_and_repoint(mart, PRODUCT_FEED, "fact/lines")) == rows_of(repointed)
+        assert rows_of(mart.read(PRODUCTS.name), "product_key", "is_current", "end_date") == kept
+
 
 def test_refresh_links_orders_to_the_versions_of_their_time(spark, source, target):
     def order(order_id, customer_id, placed):
@@ -232,7 +324,9 @@ def test_refresh_links_orders_to_the_versions_of_their_time(spark, source, targe
         refresh_mart(spark, source.path, target, run_id="march")
     assert buyers() == initial
 
-    refresh_mart(spark, source.path, target, run_id="march")
+    fact = refresh_mart(spark, source.path, target, run_id="march")
+    versions = [(0, 1, 1), (1, 2, 1), (2, 3, 2), (3, 4, 1)]
+    assert rows_of(fact, "fact_key", "order_id", "customer_version") == versions
     assert buyers() == [
         (1, 20160115, 1, "Wales"),
         (2, 20160116, 4, "Italy"),
@@ -241,6 +335,27 @@ def test_refresh_links_orders_to_the_versions_of_their_time(spark, source, targe
     ]
     assert Mart(spark, target).read(CUSTOMERS.name).count() == 4
 
+    months = Mart(spark, target)[ORDERS.name].parts
+    order(0, 5, FEB)
+    fact = refresh_mart(spark, source.path, target)
+    assert rows_of(fact, "fact_key", "order_id", "customer_version") == [*versions, (4, 0, 2)]
+    assert list(dict(Mart(spark, target)[ORDERS.name].parts.items() - months.items())) == ["2016-02"]
+
+
+def test_an_extract_at_the_time_of_a_feed_batch_is_merged_too(spark, tmp_path, target):
+    def extract(country):
+        return Source.empty(tmp_path / country).add(
+            customers=[{"customer_id": 1, "country": country}],
+            customer_orders=[{"order_id": 1, "customer_id": 1}],
+            order_items=[{"order_item_id": 1, "order_id": 1}],
+            staging_customers=[staged(1, FEB, customer_id=2, country="Spain")],
+        )
+
+    refresh_mart(spark, extract("Wales").path, target)
+    refresh_mart(spark, extract("Italy").path, target, extracted_at="2016-02-01")
+    customers = Mart(spark, target).read(CUSTOMERS.name).where("is_current")
+    assert rows_of(customers, "customer_id", "country") == [(1, "Italy"), (2, "Spain")]
+
 
 def test_refresh_can_take_changes_from_a_later_extract(spark, tmp_path, target):
     def extract(price):
