@@ -2,6 +2,7 @@
 
 Rows may arrive late, out of order or twice. The result depends only on which rows have arrived,
 since each is placed by its batch and stage id. So there is no watermark, and nothing is dropped.
+A batch appends only the members it changes, so read these tables through their `read` methods.
 """
 
 from functools import partial
@@ -17,13 +18,28 @@ from ordermart.operators.joins import union_all
 from ordermart.operators.scd2 import close_versions
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
+from ordermart.sources.storage import materialize, release
 from ordermart.sources.tables import SourceTables
-from ordermart.streaming.sink import BucketedTables, Changes, run_available
+from ordermart.streaming.runs import SortedRuns
+from ordermart.streaming.sink import Changes, run_available
 
-LATEST_CUSTOMERS = "live/customers"
+
+def _images_that_count(images: DataFrame) -> DataFrame:
+    staged = last_images(images.dropna(subset="batch_at"), "product_id")
+    return union_all([images.where(F.isnull("batch_at")), staged])
+
+
+def _newest_histories(versions: DataFrame) -> DataFrame:
+    newest = F.col("revision") == F.max("revision").over(Window.partitionBy("product_id"))
+    return versions.withColumn("is_newest", newest).where("is_newest").drop("is_newest")
+
+
+LATEST_CUSTOMERS = SortedRuns(
+    "live/customers", "customer_id", partial(latest_image, key="customer_id")
+)
 CUSTOMERS_WITHOUT_ID = "live/customers_without_id"
-PRODUCT_IMAGES = "live/product_images"
-PRODUCT_HISTORY = "live/product_history"
+PRODUCT_IMAGES = SortedRuns("live/product_images", "product_id", _images_that_count)
+PRODUCT_HISTORY = SortedRuns("live/product_history", "product_id", _newest_histories)
 
 
 def stream_upsert_customers(
@@ -36,20 +52,20 @@ def stream_upsert_customers(
     """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
     accounts = _unstaged(tables["customers"]).select(*CUSTOMER_IMAGE_COLUMNS)
-    buckets = BucketedTables(mart, "customer_id", {LATEST_CUSTOMERS: accounts})
+    if LATEST_CUSTOMERS.name not in mart:
+        mart.commit({LATEST_CUSTOMERS.name: LATEST_CUSTOMERS.extended(mart, accounts)})
 
     def upsert(batch: DataFrame) -> Changes:
-        arrived = batch.dropna(subset="customer_id").select(*CUSTOMER_IMAGE_COLUMNS)
-        known = buckets.touched_by(LATEST_CUSTOMERS, arrived).unionByName(arrived)
+        arrived = latest_image(batch.select(*CUSTOMER_IMAGE_COLUMNS), "customer_id")
         updated, without_id = side_by_side(
             spark,
-            partial(buckets.write, LATEST_CUSTOMERS, latest_image(known, "customer_id")),
+            partial(LATEST_CUSTOMERS.extended, mart, arrived),
             partial(mart.write, CUSTOMERS_WITHOUT_ID, batch.where(F.isnull("customer_id"))),
         )
-        return Changes(add={LATEST_CUSTOMERS: updated, CUSTOMERS_WITHOUT_ID: without_id})
+        return Changes({LATEST_CUSTOMERS.name: updated}, {CUSTOMERS_WITHOUT_ID: without_id})
 
     run_available(mart, "customers", tables.stream("staging_customers", files_per_batch), upsert)
-    return mart.read(LATEST_CUSTOMERS)
+    return LATEST_CUSTOMERS.read(mart)
 
 
 def stream_merge_products(
@@ -61,19 +77,27 @@ def stream_merge_products(
     """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
     catalogue = _unstaged(tables["products"])
-    initial = {PRODUCT_IMAGES: catalogue, PRODUCT_HISTORY: _product_versions(catalogue)}
-    buckets = BucketedTables(mart, "product_id", initial)
 
-    def merge(batch: DataFrame) -> Changes:
-        arrived = batch.dropna(subset="product_id").select(*catalogue.columns)
-        known = buckets.touched_by(PRODUCT_IMAGES, arrived).unionByName(arrived)
-        staged = last_images(known.dropna(subset="batch_at"), "product_id")
-        kept = buckets.write(PRODUCT_IMAGES, union_all([known.where(F.isnull("batch_at")), staged]))
-        versions = buckets.write(PRODUCT_HISTORY, _product_versions(mart.read(kept)))
-        return Changes(add={PRODUCT_IMAGES: kept, PRODUCT_HISTORY: versions})
+    def with_histories_of(images: DataFrame, arrived: DataFrame, revision: int) -> Changes:
+        versions = _product_versions(images).withColumn("revision", F.lit(revision))
+        kept, history = side_by_side(
+            spark,
+            partial(PRODUCT_IMAGES.extended, mart, arrived),
+            partial(PRODUCT_HISTORY.extended, mart, versions),
+        )
+        return Changes({PRODUCT_IMAGES.name: kept, PRODUCT_HISTORY.name: history})
 
+    def merge(batch: DataFrame) -> Changes:
+        arrived = materialize(last_images(batch, "product_id").select(*catalogue.columns))
+        known = PRODUCT_IMAGES.matching(mart, arrived).unionByName(arrived)
+        changes = with_histories_of(_images_that_count(known), arrived, mart.commits)
+        release(arrived)
+        return changes
+
+    if PRODUCT_IMAGES.name not in mart:
+        mart.commit(with_histories_of(catalogue, catalogue, revision=0).replace)
     run_available(mart, "products", tables.stream("staging_products", files_per_batch), merge)
-    return mart.read(PRODUCT_HISTORY)
+    return PRODUCT_HISTORY.read(mart).drop("revision")
 
 
 def _unstaged(members: DataFrame) -> DataFrame:

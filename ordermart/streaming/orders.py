@@ -2,10 +2,11 @@
 
 None of these jobs drops a row for being late, so none has a watermark. Where a batch is joined to
 a large table, that table is first narrowed to the batch's keys: a small batch then costs a scan
-of the table but no shuffle of it.
+of a source table but no shuffle of it. Of the jobs' own tables it reads only the touched key ranges.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,17 @@ from ordermart.model import NOT_AVAILABLE
 from ordermart.operators.joins import lookup, union_all, unused_in, used_in
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
+from ordermart.sources.storage import materialize, release
 from ordermart.sources.tables import SourceTables, Tables
+from ordermart.streaming.runs import SortedRuns
 from ordermart.streaming.sink import Changes, run_available
 
 SALES = "live/sales"
 DAILY_ORDERS = "live/daily_orders"
-SHIPPED_LINES = "live/shipped_lines"
-INVOICES = "live/invoices"
-WAITING_PAYMENTS = "live/payments_without_invoice"
-MATCHED_PAYMENTS = "live/matched_payments"
+SHIPPED_LINES = SortedRuns("live/shipped_lines", "shipment_id")
+INVOICES = SortedRuns("live/invoices", "invoice_number")
+EARLY_PAYMENTS = SortedRuns("live/payments_before_invoice", "invoice_number")
+MATCHED_PAYMENTS = SortedRuns("live/matched_payments", "payment_id")
 
 # Orders are counted before the shuffle, and the state is a few thousand totals a year.
 DAILY_STATE_TASKS = 2
@@ -96,16 +99,17 @@ def stream_dedup_shipment_items(
     shipments = tables["shipments"].selectExpr(
         "shipment_id", "order_id AS shipment_order_id", "shipment_date", "shipment_tracking_number"
     )
-    mart.declare(SHIPPED_LINES, scans.join(shipments, "shipment_id").schema)
+    mart.declare(SHIPPED_LINES.name, scans.join(shipments, "shipment_id").schema)
 
     def append(batch: DataFrame) -> Changes:
-        scanned = batch.distinct()
-        recorded = mart.read(SHIPPED_LINES).join(scanned, pair, "left_semi")
-        records = scanned.join(recorded, pair, "left_anti").join(shipments, "shipment_id")
-        return Changes(add={SHIPPED_LINES: mart.write(SHIPPED_LINES, records)})
+        scanned = materialize(batch.distinct())
+        unseen = scanned.join(SHIPPED_LINES.matching(mart, scanned), pair, "left_anti")
+        extended = SHIPPED_LINES.extended(mart, unseen.join(shipments, "shipment_id"))
+        release(scanned)
+        return Changes({SHIPPED_LINES.name: extended})
 
     run_available(mart, "shipped_lines", scans, append)
-    return mart.read(SHIPPED_LINES)
+    return SHIPPED_LINES.read(mart)
 
 
 def stream_invoice_payments(
@@ -118,34 +122,35 @@ def stream_invoice_payments(
     """Match arriving payments to arriving invoices within the term, and show unpaid invoices.
 
     Either side may come first by any margin, so they wait for each other in mart tables rather
-    than in stream state. A payment waits only until its invoice has arrived.
+    than in stream state. A payment is kept there only if it came before its invoice.
     """
     mart, tables = Mart(spark, target), SourceTables(spark, source)
     invoices = tables.stream("invoices", files_per_batch).drop("invoice_status_code")
     payments = tables.stream("payments", files_per_batch)
     due = F.col("invoice_date") + F.lit(timedelta(days=term_days))
     in_term = F.col("payment_date").between(F.col("invoice_date"), due)
-    mart.declare(INVOICES, invoices.schema)
-    mart.declare(WAITING_PAYMENTS, payments.schema)
-    mart.declare(MATCHED_PAYMENTS, lookup(payments, invoices, "invoice_number", "inner").schema)
+    matched = lookup(payments, invoices, "invoice_number", "inner")
+    for table, rows in ((INVOICES, invoices), (EARLY_PAYMENTS, payments), (MATCHED_PAYMENTS, matched)):
+        mart.declare(table.name, rows.schema)
 
     def match(batch: DataFrame) -> Changes:
-        issued = mart.write(INVOICES, batch.where(F.isnull("payment_id")).select(*invoices.columns))
-        arrived = batch.dropna(subset=["payment_id", "invoice_number", "payment_date"])
-        unsettled = mart.read(WAITING_PAYMENTS).unionByName(arrived.select(*payments.columns))
-        known = used_in(mart.read(mart[INVOICES].plus(issued)), unsettled, "invoice_number")
-        paid_in_term = lookup(unsettled, known, "invoice_number", "inner", in_term)
-        without_invoice = lookup(unsettled, known, "invoice_number", "left_anti")
-        matched, waiting = side_by_side(
-            spark,
-            lambda: mart.write(MATCHED_PAYMENTS, paid_in_term),
-            lambda: mart.write(WAITING_PAYMENTS, without_invoice),
-        )
-        return Changes({WAITING_PAYMENTS: waiting}, {INVOICES: issued, MATCHED_PAYMENTS: matched})
+        issued = batch.where(F.isnull("payment_id")).select(*invoices.columns)
+        complete = batch.dropna(subset=["payment_id", "invoice_number", "payment_date"])
+        arrived = complete.select(*payments.columns)
+        known = materialize(INVOICES.matching(mart, arrived).unionByName(issued))
+        unsettled = EARLY_PAYMENTS.matching(mart, issued).unionByName(arrived)
+        runs = {
+            INVOICES: issued,
+            EARLY_PAYMENTS: lookup(arrived, known, "invoice_number", "left_anti"),
+            MATCHED_PAYMENTS: lookup(unsettled, known, "invoice_number", "inner", in_term),
+        }
+        written = side_by_side(spark, *(partial(t.extended, mart, rows) for t, rows in runs.items()))
+        release(known)
+        return Changes({table.name: rows for table, rows in zip(runs, written)})
 
     run_available(mart, "invoice_payments", union_all([invoices, payments]), match)
-    matches = mart.read(MATCHED_PAYMENTS)
-    unpaid = unused_in(mart.read(INVOICES).dropna(subset="invoice_date"), matches, "invoice_number")
+    matches = MATCHED_PAYMENTS.read(mart)
+    unpaid = unused_in(INVOICES.read(mart).dropna(subset="invoice_date"), matches, "invoice_number")
     return union_all([matches, unpaid]).select(
         "invoice_number", "payment_id", "order_id", "invoice_date", "payment_date", "payment_amount"
     )

@@ -5,14 +5,16 @@ import random
 import pytest
 
 from ordermart.cli import jobs
+from ordermart.session import settings
 from ordermart.sources.mart import Mart
 from ordermart.streaming.members import (
     CUSTOMERS_WITHOUT_ID,
     LATEST_CUSTOMERS,
     stream_upsert_customers,
 )
+from ordermart.streaming.runs import SortedRuns
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, rows_of, stopped_at_commit
+from tests.support import assert_matches_sql, rows_of, rows_scanned, stopped_at_commit
 
 STREAMED_TABLES = {
     "stream_merge_products": ["staging_products"],
@@ -47,14 +49,35 @@ def test_shuffled_arrivals_and_stops_change_nothing(spark, source, target, job):
     assert_matches_sql(deliver_and_run(2), source, job)
 
 
-def test_an_upsert_rewrites_only_touched_buckets_and_sets_idless_rows_aside(spark, source, target):
-    source.add(customers=[{"customer_id": n} for n in range(40)])
+def test_an_upsert_writes_only_its_own_rows_and_sets_idless_rows_aside(spark, source, target):
+    source.add(customers=[{"customer_id": n} for n in range(5_000)])
     stream_upsert_customers(spark, source.path, target)
-    before = Mart(spark, target)[LATEST_CUSTOMERS].parts
+    before = Mart(spark, target)[LATEST_CUSTOMERS.name].parts
 
-    arrived = [{"stage_id": 1, "customer_id": 7}, {"stage_id": 2, "customer_id": None}]
-    source.add(staging_customers=[{**row, "batch_at": "2016-02-01"} for row in arrived])
-    assert stream_upsert_customers(spark, source.path, target).count() == 40
+    scattered = enumerate([None, *range(0, 5_000, 100)])
+    arrived = [{"stage_id": n, "customer_id": c, "batch_at": "2016-02-01"} for n, c in scattered]
+    source.add(staging_customers=arrived)
+    assert stream_upsert_customers(spark, source.path, target).count() == 5_000
     mart = Mart(spark, target)
-    assert len(before) > len(mart[LATEST_CUSTOMERS].parts.items() - before.items()) == 1
-    assert rows_of(mart.read(CUSTOMERS_WITHOUT_ID), "stage_id") == [(2,)]
+    after = mart[LATEST_CUSTOMERS.name]
+    assert before.items() <= after.parts.items()
+    assert mart.read(after.without(*before)).count() == 50
+    assert rows_of(mart.read(CUSTOMERS_WITHOUT_ID), "stage_id") == [(0,)]
+
+
+def test_a_small_or_clustered_batch_reads_little_of_a_large_table(spark, mart):
+    table = SortedRuns("live/numbers", "id")
+    with settings(spark, {"parquet.page.row.count.limit": "1000"}):
+        mart.commit({table.name: table.extended(mart, spark.range(-200_000, 200_000))})
+    for batch in (spark.range(-200_000, 200_000, 20_000), spark.range(50_000, 60_000)):
+        found = table.matching(mart, batch)
+        assert found.count() == batch.count()
+        assert rows_scanned(found) <= 25_000
+
+
+def test_runs_are_compacted_so_that_their_number_stays_logarithmic(spark, mart):
+    table = SortedRuns("live/numbers", "id")
+    for start in range(0, 100, 10):
+        mart.commit({table.name: table.extended(mart, spark.range(start, start + 10))})
+        assert len(mart[table.name].parts) <= 4
+    assert rows_of(table.read(mart)) == [(n,) for n in range(100)]
