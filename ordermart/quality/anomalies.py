@@ -86,28 +86,37 @@ def duplicate_payments(spark: SparkSession, source: str, gap_seconds: int = 600)
 
 
 def duplicate_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Find orders that were submitted again: the same customer, instant and lines under a new id.
+    """Find orders that may have been submitted again: the same customer and instant, a new id.
 
-    Each names the lowest such id as the original; `amount` is what it adds to sales. Lines are
-    compared by a sum of 64-bit hashes, which can be added up in parts however large an order is.
+    `same_lines` says whether an order with a lower id also has the same lines. The original is the
+    lowest such id, or else the lowest of that instant. `amount` is what the order adds to sales.
+    Lines are compared by a sum of 64-bit hashes, which can be added up in parts however large an
+    order is.
     """
     tables = SourceTables(spark, source)
     orders, moment = dated_orders(tables), ["customer_id", "date_order_placed"]
     shared_moments = orders.groupBy(*moment).count().where("count > 1")
     suspects = lookup(orders, shared_moments, moment, "left_semi")
     line = F.to_json(F.struct("product_id", "order_item_quantity", "order_item_price"))
-    submissions = materialize(
-        lookup(tables["order_items"], suspects, "order_id", "inner")
-        .groupBy("order_id", *moment)
+    contents = (
+        lookup(tables["order_items"], suspects, "order_id", "left_semi")
+        .groupBy("order_id")
         .agg(
             total(line_amount()).alias("amount"),
             F.sum(F.xxhash64(line).cast("decimal(19,0)")).alias("lines"),
         )
-        .withColumn("submission", F.struct(*moment, "lines"))
     )
-    original = {"original_order_id": F.min("order_id")}
-    labelled = with_group_values(submissions, "submission", original, hot=True)
-    return labelled.where("order_id <> original_order_id").drop("lines", "submission")
+    groups = {"moment": F.struct(*moment), "submission": F.struct(*moment, "lines")}
+    labelled = materialize(suspects.join(contents, "order_id", "left").withColumns(groups))
+    for group in groups:
+        labelled = with_group_values(labelled, group, {f"{group}_id": F.min("order_id")}, hot=True)
+    return labelled.where("order_id > moment_id").select(
+        "order_id",
+        *moment,
+        or_zero("amount").cast(MONEY_TOTAL).alias("amount"),
+        F.expr("if(order_id > submission_id, submission_id, moment_id) AS original_order_id"),
+        F.expr("order_id > submission_id AS same_lines"),
+    )
 
 
 def invoice_status_mismatches(spark: SparkSession, source: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import line_amount, total
 from ordermart.functions.text import as_code
-from ordermart.model import CUSTOMERS, DATES, ORDERS
+from ordermart.model import CUSTOMERS, ORDERS
 from ordermart.operators.joins import lookup, union_all
-from ordermart.operators.sizing import broadcast_if_small
 from ordermart.plans.star import load_fact_orders
 from ordermart.sources.mart import Mart
 
@@ -21,22 +20,21 @@ def star_sales_and_receipts(
 ) -> DataFrame:
     """Report from the star what was sold and what was paid for it, by order month and country.
 
-    The country is that of the customer version the fact points to. Facts without a calendar day
+    The country is that of the customer version the fact points to. Facts without an order date
     or a customer count under null. The sources are read only if the mart has no star yet.
     """
     mart = Mart(spark, target)
     if ORDERS.name not in mart:
         load_fact_orders(spark, source, mart.root)
         mart = Mart(spark, mart.root)
-    fact, keys = mart.read(ORDERS.name), [DATES.key, CUSTOMERS.key]
+    month = {"year": F.year("date_order_placed"), "month": F.month("date_order_placed")}
+    fact, keys = mart.read(ORDERS.name).withColumns(month), [*month, CUSTOMERS.key]
 
     lines = fact.select(*keys, "order_item_id", line_amount().alias("amount"))
     payments = fact.where("payment_amount <> 0").select(*keys, "payment_id", "payment_amount")
     countries = mart.read(CUSTOMERS.name).select(CUSTOMERS.key, as_code("country").alias("country"))
-    months = mart.read(DATES.name).select(DATES.key, "year", "month")
     return (
         lookup(union_all([lines.distinct(), payments.distinct()]), countries, CUSTOMERS.key)
-        .join(broadcast_if_small(months), DATES.key, "left")
         .groupBy("year", "month", "country")
         .agg(
             F.count("order_item_id").alias("item_count"),

@@ -6,9 +6,7 @@ WITH sold AS (
     SELECT order_id, sum(payment_amount) AS paid
     FROM payments JOIN invoices USING (invoice_number) GROUP BY order_id
 ), heads AS (
-    SELECT order_id, paid, upper(rtrim(country, ' ')) AS country,
-           if(date_order_placed::DATE BETWEEN '2016-01-01' AND '2016-12-30',
-              date_order_placed, NULL) AS placed
+    SELECT order_id, paid, upper(rtrim(country, ' ')) AS country, date_order_placed AS placed
     FROM customer_orders LEFT JOIN customers USING (customer_id) LEFT JOIN received USING (order_id)
 )
 SELECT year(placed)::INT AS year, month(placed)::INT AS month, country,
