@@ -11,16 +11,12 @@ from ordermart.sources.tables import SourceTables
 
 
 def forecast_daily_demand(
-    spark: SparkSession,
-    source: str,
-    first_day: str = "2016-10-03",
-    days: int = 28,
-    past_weeks: int = 13,
+    spark: SparkSession, source: str, first_day: str = "2016-10-03", days: int = 28
 ) -> DataFrame:
     """Forecast order lines per listed product type and day, beside what was really ordered.
 
-    The forecast is the median demand for all types on that weekday over the past weeks, which a
-    promotion or an outage does not move, times the type's share of the demand in those weeks.
+    The forecast is the median demand for all types on that weekday over the whole past, which a
+    promotion or an outage does not move, times the type's share of all past demand.
     """
     tables = SourceTables(spark, source)
     start = F.lit(first_day).cast("date")
@@ -33,20 +29,17 @@ def forecast_daily_demand(
         .where(F.col("day") < F.date_add(start, days))
     )
     past = demand.where(F.col("day") < start)
-    recent_start = F.date_sub(start, 7 * past_weeks)
-    recent_lines = F.sum(F.when(F.col("day") >= recent_start, F.col("lines")))
-
-    recent_days = F.sequence(F.greatest(F.min("day"), recent_start), F.date_sub(start, 1))
+    past_days = F.sequence(F.min("day"), F.date_sub(start, 1))
     usual = (
-        past.select(F.explode(recent_days).alias("day"))
+        past.select(F.explode(past_days).alias("day"))
         .join(past.groupBy("day").agg(F.sum("lines").alias("lines")), "day", "left")
         .groupBy(F.dayofweek("day").alias("weekday"))
         .agg(F.median(or_zero("lines")).alias("usual_lines"))
     )
     shares = (
         past.groupBy("product_type_code")
-        .agg(recent_lines.alias("recent"))
-        .withColumn("share", F.try_divide("recent", past.select(recent_lines).scalar()))
+        .agg(F.sum("lines").alias("sold"))
+        .withColumn("share", F.col("sold") / past.select(F.sum("lines")).scalar())
     )
     return (
         shares.withColumn("day", F.explode(F.sequence(start, F.date_add(start, days - 1))))

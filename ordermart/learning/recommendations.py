@@ -1,16 +1,18 @@
-"""Recommending products by association rules over customers' purchase sequences.
+"""Recommending products from the groups of products that a customer already buys from.
 
-A rule leads from one product to another if enough of the first one's buyers bought the other
-shortly before or after it. Every purchase is read and every rule that meets the thresholds is
-used. Since evidence comes from a sliding window, the work grows with the number of purchases and
-not with its square, however much one customer buys.
+Products that are ordered together form groups. A candidate's score is the customer's interest in
+its group times its standing there. Every purchase counts, and the lists are the exact top of those
+scores. The work grows with the number of purchases and not with its square, however much one
+customer buys.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import instant
-from ordermart.operators.joins import lookup, union_all, with_group_values
+from ordermart.operators.baskets import Baskets
+from ordermart.operators.communities import communities
+from ordermart.operators.joins import lookup, union_all
 from ordermart.operators.ordering import number_rows
 from ordermart.operators.repeats import repeat_rows
 from ordermart.operators.sizing import has_hot_key
@@ -18,91 +20,61 @@ from ordermart.reports.measures import line_sales
 from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables
 
-# "Shortly" is within this many of a customer's first purchases of products.
-CONTEXT = 4
-# A rule needs this many customers, and this share of the first product's buyers.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.05
-# A longer purchase history is dealt out into several of about this length.
-HISTORY_LENGTH = 1000
-# Evidence counts less for a rarely bought product, and less toward a product everyone buys.
-DOUBT = 5
-POPULARITY_DISCOUNT = 0.3
-
 
 def recommend_products(
     spark: SparkSession, source: str, before: str = "2016-10-01", places: int = 10
 ) -> DataFrame:
     """Recommend to each customer products they had not bought by a date, best first.
 
-    Products that rules lead to from their purchases come first. Best-sellers fill up a short list.
+    Products from the groups of their purchases come first. Best-sellers fill up a short list.
     """
-    purchases = materialize(
+    lines = materialize(
         line_sales(SourceTables(spark, source))
         .where(F.col("date_order_placed") < instant(before))
-        .dropna(subset=["customer_id", "product_id"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("times"), F.min("date_order_placed").alias("first_bought_at"))
+        .select("order_id", "customer_id", "product_id")
+        .dropna()
     )
+    purchases = materialize(lines.groupBy("customer_id", "product_id").count())
     hot = has_hot_key(purchases, "customer_id")
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    charts = number_rows(buyers, "chart_place", [F.desc("buyers"), "product_id"])
+    groups = communities(Baskets.of(lines, "order_id", "product_id"))
+    grouped = buyers.join(groups.withColumnRenamed("item", "product_id"), "product_id")
 
-    related = lookup(purchases, _rules(purchases, charts, hot), "product_id", "inner")
+    best_sellers = _top_of_groups(purchases, buyers.withColumn("label", F.lit(0)), places, hot)
     suggestions = [
-        related.selectExpr("customer_id", "other AS product_id", "weight * sqrt(times) AS score"),
-        _best_sellers(purchases, charts, places, hot),
+        _top_of_groups(purchases, grouped, places, hot),
+        best_sellers.drop("score"),
         purchases.selectExpr("customer_id", "product_id", "true AS is_bought"),
     ]
     candidates = (
         union_all(suggestions)
         .groupBy("customer_id", "product_id")
-        .agg(
-            F.sum(_fixed_point("score")).alias("score"),
-            F.min("chart_place").alias("chart_place"),
-            F.count("is_bought").alias("bought"),
-        )
-        .where("bought = 0")
+        .agg(*(F.max(name).alias(name) for name in ("score", "buyers", "is_bought")))
+        .where("is_bought IS NULL")
     )
     best_first = Window.partitionBy("customer_id").orderBy(
-        F.desc("score"), F.asc_nulls_last("chart_place"), "product_id"
+        F.desc("score"), F.desc("buyers"), "product_id"
     )
     return candidates.select(
         "customer_id", F.row_number().over(best_first).alias("list_rank"), "product_id"
     ).where(F.col("list_rank") <= places)
 
 
-def _rules(purchases: DataFrame, charts: DataFrame, hot: bool) -> DataFrame:
-    """Per product, the `other` products that its buyers go for, each with a `weight`."""
-    sized = with_group_values(purchases, "customer_id", {"length": F.count("*")}, hot)
-    hand = F.pmod(F.xxhash64("customer_id", "product_id"), F.ceil(F.col("length") / HISTORY_LENGTH))
-    history = Window.partitionBy("customer_id", "hand").orderBy("first_bought_at", "product_id")
-    following = F.array(*(F.lead("product_id", n + 1).over(history) for n in range(CONTEXT)))
-    evidence = (
-        sized.withColumn("hand", hand)
-        .select("product_id", following.alias("following"))
-        .select("product_id", F.explode(F.array_compact("following")).alias("other"))
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, other)")
-        .groupBy("product_id", "other")
-        .count()
+def _top_of_groups(purchases: DataFrame, products: DataFrame, places: int, hot: bool) -> DataFrame:
+    """Of each group that a customer buys from, enough of the top to leave `places` not bought."""
+    charts = number_rows(products, "place", ["label", F.desc("buyers"), "product_id"])
+    groups = charts.groupBy("label").agg(
+        F.min("place").alias("top"), F.sum("buyers").alias("group_buyers")
     )
-    weight = F.col("count") / (F.col("buyers") + DOUBT) / F.pow("other_buyers", POPULARITY_DISCOUNT)
-    return (
-        evidence.where(F.col("count") >= MIN_SUPPORT)
-        .join(charts, "product_id")
-        .where(F.col("count") >= MIN_CONFIDENCE * F.col("buyers"))
-        .join(charts.selectExpr("product_id AS other", "buyers AS other_buyers"), "other")
-        .select("product_id", "other", weight.alias("weight"))
+    # Decimals add up to the same total in any order, so the lists are repeatable.
+    interest = F.sum(F.sqrt("count").cast("decimal(18,6)")).alias("interest")
+    interests = (
+        lookup(purchases, charts, "product_id", "inner")
+        .groupBy("customer_id", "label")
+        .agg((F.count("*") + places).alias("needed"), interest)
+    )
+    wanted = repeat_rows(lookup(interests, groups, "label", "inner"), "needed", hot)
+    placed = wanted.withColumn("place", F.expr("top + copy_no - 1"))
+    return lookup(placed, charts, ["place", "label"], "inner").selectExpr(
+        "customer_id", "product_id", "buyers", "interest * sqrt(buyers / group_buyers) AS score"
     )
-
-
-def _best_sellers(purchases: DataFrame, charts: DataFrame, places: int, hot: bool) -> DataFrame:
-    """For each customer, enough of the top of the charts to leave `places` products not bought."""
-    needed = purchases.groupBy("customer_id").agg((F.count("*") + places).alias("needed"))
-    wanted = repeat_rows(needed, "needed", hot).withColumnRenamed("copy_no", "chart_place")
-    return wanted.join(charts, "chart_place").select("customer_id", "product_id", "chart_place")
-
-
-def _fixed_point(score: str) -> Column:
-    """Whole numbers add up to the same total in any order, so the lists are repeatable."""
-    return (F.col(score) * 1e6).cast("bigint")

@@ -1,6 +1,7 @@
 """The models beat simple baselines on held-out data, see no future, and cope with odd rows."""
 
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import islice
 
 import numpy as np
@@ -12,6 +13,7 @@ from ordermart.learning.demand import forecast_daily_demand
 from ordermart.learning.recommendations import recommend_products
 from ordermart.learning.risk import predict_late_payment, predict_returns
 from ordermart.learning.segments import MEASURES, customer_segments
+from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
 from ordermart.session import settings
 from tests.odd_rows import odd_tables
 from tests.support import LOW_HOT_KEY_LIMITS, Source, rows_of
@@ -171,6 +173,19 @@ def test_the_forecast_ignores_later_orders(spark, source):
     assert all(old[3] == new[3] >= 0 for old, new in zip(before, after, strict=True))
 
 
+def test_the_forecast_learns_from_the_oldest_orders_too(spark, source):
+    days = [date(2016, 10, 2) - timedelta(days=n) for n in range(200)]
+    source.add(
+        ref_codes=TYPES,
+        products=[{"product_id": n, "product_type_code": TYPES[n]["code"]} for n in (0, 1)],
+        customer_orders=[{"order_id": n, "date_order_placed": str(d)} for n, d in enumerate(days)],
+        order_items=[
+            {"order_item_id": n, "order_id": n, "product_id": n // 150} for n in range(200)
+        ],
+    )
+    assert set(rows_of(forecast_daily_demand(spark, source.path), "forecast")) == {(0.25,), (0.75,)}
+
+
 def purchases_and_lists(spark, source):
     """Per customer: products bought before the cut-off, new ones after it, and the list."""
     earlier, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
@@ -206,6 +221,28 @@ def test_every_buyer_gets_a_full_list_of_products_not_bought_yet(spark, mixed_so
         assert purchases_and_lists(spark, mixed_source)[2] == lists
 
 
+def test_a_buyer_of_3000_products_gets_the_same_list_on_the_hot_and_the_plain_plan(spark, source):
+    # Products come in threes. Customer 1 has all but the last product, customer 2 the last three.
+    bought = [(product // 3, product) for product in range(3_002)]
+    bought += [(-1, product) for product in (3_000, 3_001, 3_002)] + [(-2, 30), (-3, 9_999)]
+    buyers = {order: max(1, 1 - order) for order, _ in bought}
+    source.add(
+        customer_orders=[
+            {"order_id": order, "customer_id": buyer, "date_order_placed": "2016-01-01"}
+            for order, buyer in buyers.items()
+        ],
+        order_items=[
+            {"order_item_id": n, "order_id": order, "product_id": product}
+            for n, (order, product) in enumerate(bought)
+        ],
+    )
+    lists = purchases_and_lists(spark, source)[2]
+    assert lists[1] == [3_002, 9_999]
+    assert lists[3][:2] == [31, 32]
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        assert purchases_and_lists(spark, source)[2] == lists
+
+
 @pytest.mark.parametrize(
     "job",
     [
