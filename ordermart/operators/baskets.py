@@ -4,6 +4,7 @@ Pairing the items of a bulk basket would take time in the square of its size. Ea
 holds back its few largest bulk baskets from pairing, and these are accounted for by lookups.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.joins import lookup, union_all, with_group_values
 from ordermart.operators.repeats import repeat_rows
 from ordermart.operators.sizing import has_hot_key, hot_key_rows, tasks_for
-from ordermart.sources.storage import materialize
+from ordermart.sources.storage import materialize, release
 
 BULK_BASKET = 128
 HELD_BACK_FOR_NEIGHBOURS = 8
@@ -146,26 +147,70 @@ def page_rank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
     and gets back what the others paid in. An iteration thus costs as much as there are lines,
     whatever the basket sizes.
     """
-    spark = baskets.lines.sparkSession
     lines = baskets.lines.where("size > 1")
-    weight = F.expr("sum(size - 1) AS weight")
-    items = lines.groupBy("item").agg(weight)
-    item_count = max(items.count(), 1)
-    few_items, hot = item_count <= BROADCAST_ITEMS, baskets.largest > hot_key_rows(spark)
-    if few_items and not hot:
-        # With the scores broadcast, all iterations of a plan share this one shuffle of the lines.
-        lines = lines.repartition(tasks_for(lines), "basket")
-
-    pool = {"pool": F.sum("paid")}
-    score = ((1 - damping) / item_count + damping * F.expr("sum(pool - paid)")).alias("score")
-    scores = items.withColumn("score", F.lit(1 / item_count))
+    sizes = [F.expr("sum(size - 1) AS weight"), F.expr("count_if(size > 1) AS baskets")]
+    items = lines.groupBy("item").agg(*sizes)
+    item_count, most_rows = max(items.count(), 1), hot_key_rows(lines.sparkSession)
+    if item_count <= BROADCAST_ITEMS and baskets.largest <= most_rows:
+        gains = _gains_by_broadcast(lines)
+    else:
+        gains = _gains_by_partial_sums(lines, items, most_rows)
+
+    score = ((1 - damping) / item_count + damping * F.sum("gain")).alias("score")
+    scores = stored = items.withColumn("score", F.lit(1 / item_count))
     for done in range(iterations):
-        if done and (hot or done % ITERATIONS_PER_PLAN == 0):
+        if done and done % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        payments = scores.selectExpr("item", "score / weight AS paid")
-        paying = lookup(lines, F.broadcast(payments) if few_items else payments, "item", "inner")
-        scores = with_group_values(paying, "basket", pool, hot).groupBy("item").agg(weight, score)
-    return scores.drop("weight")
+            release(stored)
+            stored = scores
+        payments = scores.selectExpr("item", "baskets", "score / weight AS paid")
+        scores = gains(payments).groupBy("item").agg(*sizes, score)
+    return scores.select("item", "score")
+
+
+def _gains_by_broadcast(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """With the payments broadcast, all iterations of a plan share one shuffle of the lines."""
+    by_basket = lines.repartition(tasks_for(lines), "basket")
+
+    def gains(payments: DataFrame) -> DataFrame:
+        paying = lookup(by_basket, F.broadcast(payments), "item", "inner")
+        return paying.selectExpr("*", "sum(paid) OVER (PARTITION BY basket) - paid AS gain")
+
+    return gains
+
+
+def _gains_by_partial_sums(
+    lines: DataFrame, items: DataFrame, most_rows: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A plan places the lines once by item and once by basket; its iterations shuffle only sums.
+
+    An item or basket of more than `most_rows` lines is cut into shares. Each item also pays into a
+    basket of its own, from which its own payments are taken back.
+    """
+    shared = lookup(lines, items, "item", "inner").selectExpr("*", "false AS own", "1L AS factor")
+    own = items.selectExpr("*", "item AS basket", "1L AS size", "true AS own", "-baskets AS factor")
+    item_shares, basket_shares = (F.ceil(F.col(n) / most_rows) for n in ("baskets", "size"))
+    shares = {
+        "item_share": F.pmod(F.xxhash64("basket"), item_shares) + 1,
+        "basket_share": F.pmod(F.xxhash64("item"), basket_shares) + 1,
+    }
+    placed = materialize(shared.unionByName(own).withColumns(shares))
+    of_item, of_basket = ["item", "item_share"], ["basket", "own", "basket_share"]
+    by_item = placed.repartition(tasks_for(placed), *of_item)
+    by_basket = placed.repartition(tasks_for(placed), *of_basket)
+
+    def gains(payments: DataFrame) -> DataFrame:
+        offers = payments.withColumn("item_share", F.explode(F.sequence(F.lit(1), item_shares)))
+        pools = (
+            by_item.join(offers.drop("baskets"), of_item)
+            .groupBy("basket", "own", "size")
+            .agg(F.sum("paid").alias("pool"))
+            .withColumn("basket_share", F.explode(F.sequence(F.lit(1), basket_shares)))
+            .drop("size")
+        )
+        return by_basket.join(pools, of_basket).selectExpr("*", "factor * pool AS gain")
+
+    return gains
 
 
 def _held_back(baskets: Baskets, count: int) -> DataFrame:
