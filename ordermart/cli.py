@@ -19,6 +19,7 @@ from ordermart.quality import anomalies, identity, profiling, quarantine, rules,
 from ordermart.reports import customers, estimates, from_star, fulfilment, products, sales
 from ordermart.session import build_session
 from ordermart.sources import masking, sampling
+from ordermart.sources.storage import run_folder
 from ordermart.streaming import members, orders
 
 JOB_MODULES = (
@@ -51,12 +52,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, output = jobs()[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("ordermart").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    log, spark = logging.getLogger("ordermart"), build_session()
+    log.setLevel(logging.INFO)
+    result = job(spark, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=False)
+    log.info("no longer needed: %s", run_folder(spark))
 
 
 def _parser() -> argparse.ArgumentParser:

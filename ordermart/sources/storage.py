@@ -47,14 +47,19 @@ class Folder:
             raise FileExistsError(final.toString())
 
 
-def fresh_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location below the shared folder that `spark.checkpoint.dir` names."""
+def run_folder(spark: SparkSession) -> str:
+    """This application's folder below `spark.checkpoint.dir`. Nothing reads it after the run."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = _local_mode_folder()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/run-{spark.sparkContext.applicationId}"
+
+
+def fresh_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location in the run's folder."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from ordermart.session import side_by_side
 from ordermart.sources.mart import Mart
-from ordermart.sources.storage import CHECKPOINT_SETTING, fresh_location, materialize
+from ordermart.sources.storage import (
+    CHECKPOINT_SETTING,
+    fresh_location,
+    materialize,
+    release,
+    run_folder,
+)
 from tests.support import rows_of
 
 
@@ -64,6 +70,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Mart(spark).root.startswith(shared)
 
 
+def test_only_a_runs_own_intermediate_results_can_be_released(spark, mart):
+    copy, table = materialize(spark.range(3)), mart.publish("area/a", spark.range(3))
+    files = [Path(urlparse(file).path) for file in copy.inputFiles()]
+    assert all(file.is_relative_to(urlparse(run_folder(spark)).path) for file in files)
+    release(table, copy.select("id"))
+    assert table.count() == copy.count() == 3
+    release(copy)
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
