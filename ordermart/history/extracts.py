@@ -34,11 +34,12 @@ def capture_source_changes(
 
     def summary(name: str) -> DataFrame:
         changed = (f"if(old.{c} <=> new.{c}, NULL, '{c}')" for c in sorted(tables[name].columns))
+        listed = f"concat_ws(',', {', '.join(changed)})"
         return mart.read(f"changes/{name}").selectExpr(
             f"'{name}' AS table_name",
             f"coalesce(new, old).{ROW_IDS[name]} AS row_id",
             "action",
-            f"if(action = '{UPDATE}', concat_ws(',', {', '.join(changed)}), NULL) AS changed_columns",
+            f"if(action = '{UPDATE}', {listed}, NULL) AS changed_columns",
         )
 
     return union_all(map(summary, EXTRACTED_AGAIN))

@@ -121,5 +121,6 @@ def _counted_merge(tables: Tables, feed: Feed) -> DataFrame:
     counted, policy = count_copies(_initial_rows(tables, feed)), feed.policy
     for _, rows in pending_passes(tables[feed.source], [], BATCHES_PER_PASS):
         images = last_images(rows, policy.key)
-        counted = materialize(scd2.merge_unguarded(counted, images, policy, CURRENT_ONLY[feed.source]))
+        merged = scd2.merge_unguarded(counted, images, policy, CURRENT_ONLY[feed.source])
+        counted = materialize(merged)
     return counted

@@ -2,7 +2,7 @@
 
 None of these jobs drops a row for being late, so none has a watermark. Where a batch is joined to
 a large table, that table is first narrowed to the batch's keys: a small batch then costs a scan
-of a source table but no shuffle of it. Of the jobs' own tables it reads only the touched key ranges.
+of a source table but no shuffle of it. Of a job's own tables it reads only the touched key ranges.
 """
 
 from datetime import timedelta
@@ -129,9 +129,9 @@ def stream_invoice_payments(
     payments = tables.stream("payments", files_per_batch)
     due = F.col("invoice_date") + F.lit(timedelta(days=term_days))
     in_term = F.col("payment_date").between(F.col("invoice_date"), due)
-    matched = lookup(payments, invoices, "invoice_number", "inner")
-    for table, rows in ((INVOICES, invoices), (EARLY_PAYMENTS, payments), (MATCHED_PAYMENTS, matched)):
-        mart.declare(table.name, rows.schema)
+    mart.declare(INVOICES.name, invoices.schema)
+    mart.declare(EARLY_PAYMENTS.name, payments.schema)
+    mart.declare(MATCHED_PAYMENTS.name, lookup(payments, invoices, "invoice_number").schema)
 
     def match(batch: DataFrame) -> Changes:
         issued = batch.where(F.isnull("payment_id")).select(*invoices.columns)
@@ -144,7 +144,8 @@ def stream_invoice_payments(
             EARLY_PAYMENTS: lookup(arrived, known, "invoice_number", "left_anti"),
             MATCHED_PAYMENTS: lookup(unsettled, known, "invoice_number", "inner", in_term),
         }
-        written = side_by_side(spark, *(partial(t.extended, mart, rows) for t, rows in runs.items()))
+        writes = (partial(table.extended, mart, rows) for table, rows in runs.items())
+        written = side_by_side(spark, *writes)
         release(known)
         return Changes({table.name: rows for table, rows in zip(runs, written)})
 

@@ -62,11 +62,12 @@ class SortedRuns:
 
     def _ranges(self, keys: DataFrame) -> list[str]:
         """Conditions for the narrowest aligned ranges of which a few hundred cover all keys."""
-        counts = (F.approx_count_distinct(F.shiftright(self.key, bits), 0.1) for bits in _RANGE_BITS)
+        key = self.key
+        counts = (F.approx_count_distinct(F.shiftright(key, bits), 0.1) for bits in _RANGE_BITS)
         estimates = zip(_RANGE_BITS, keys.agg(*counts).first())
         bits = next(bits for bits, count in estimates if count <= _MOST_RANGES)
-        ranges = keys.select(F.shiftright(self.key, bits)).distinct().collect()
-        return [f"{self.key} >= {n << bits} AND {self.key} <= {(n + 1 << bits) - 1}" for (n,) in ranges]
+        ranges = keys.select(F.shiftright(key, bits)).distinct().collect()
+        return [f"{key} >= {n << bits} AND {key} <= {((n + 1) << bits) - 1}" for (n,) in ranges]
 
 
 def _size_of(part: str) -> int:

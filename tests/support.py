@@ -96,7 +96,7 @@ def assert_matches_sql(result, source, job, may_be_empty=False):
     expected = source.query(SQL_FILES[job].read_text(encoding="utf-8"))
     stated = expected.column_names
     assert [c for c in result.columns if c in stated or not c.endswith("_key")] == stated
-    types = {field.name: from_arrow_type(field.type, True).simpleString() for field in expected.schema}
+    types = {f.name: from_arrow_type(f.type, True).simpleString() for f in expected.schema}
     assert dict(result.select(*stated).dtypes) == types, f"{result.dtypes} instead of {types}"
     assert len(expected) or may_be_empty, "the input gives nothing to compare"
     wanted = [
@@ -126,8 +126,8 @@ def rows_scanned(frame):
         frame = frame.select("*")
         frame.collect()
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(number) for number in range(leaves.size()))
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    scans = (n for n in map(leaves.apply, range(leaves.size())) if "parquet" in n.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 @contextmanager

@@ -45,7 +45,8 @@ def test_a_gap_of_exactly_600_seconds_continues_a_run_of_payments(spark, source)
 
 
 def test_exactly_80_and_95_percent_start_the_next_class(spark, source):
-    source.add(order_items=[line(n, sold, product_id=n) for n, sold in enumerate([50, 30, 15, 5], 1)])
+    sales = enumerate([50, 30, 15, 5], 1)
+    source.add(order_items=[line(n, sold, product_id=n) for n, sold in sales])
     assert rows_of(product_abc_classes(spark, source.path)) == [
         (1, 50, 1, 50, "A"),
         (2, 30, 2, 80, "A"),

@@ -163,7 +163,7 @@ def test_only_valid_and_unrepeated_rows_enter_a_validated_dimension(spark, sourc
         named(6, APR, "e"),
         named(7, APR, "f", product_id=None),
     ]
-    catalogue = [{"product_id": 1, "product_name": "a"}, {"product_id": 2, "product_name": "x" * 101}]
+    catalogue = [{"product_id": n, "product_name": name} for n, name in ((1, "a"), (2, "x" * 101))]
     source.add(
         ref_codes=[{"code_set": "product_type", "code": "TOYS"}],
         customers=[{"customer_id": 9}],
@@ -339,7 +339,8 @@ def test_refresh_links_orders_to_the_versions_of_their_time(spark, source, targe
     order(0, 5, FEB)
     fact = refresh_mart(spark, source.path, target)
     assert rows_of(fact, "fact_key", "order_id", "customer_version") == [*versions, (4, 0, 2)]
-    assert list(dict(Mart(spark, target)[ORDERS.name].parts.items() - months.items())) == ["2016-02"]
+    rewritten = Mart(spark, target)[ORDERS.name].parts.items() - months.items()
+    assert list(dict(rewritten)) == ["2016-02"]
 
 
 def test_an_extract_at_the_time_of_a_feed_batch_is_merged_too(spark, tmp_path, target):

@@ -30,9 +30,10 @@ def test_staging_broadcasts_only_the_five_code_sets(spark, mixed_source):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
 
 
-def test_a_filter_on_staged_orders_reaches_the_scans_of_orders_and_invoices(spark, mixed_source):
+def test_a_filter_on_staged_orders_reaches_the_scans_of_lines_and_orders(spark, mixed_source):
     staged = order_lines(SourceTables(spark, mixed_source.path)).where("order_id > 5")
-    assert final_plan(staged).count("GreaterThan(order_id,5)") == 3
+    filtered = re.findall(r"(\w+)\.parquet.*GreaterThan\(order_id,5\)", final_plan(staged))
+    assert {"order_items", "customer_orders"} <= set(filtered)
 
 
 def test_reports_read_only_the_columns_they_need(spark, mixed_source):

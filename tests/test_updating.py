@@ -29,8 +29,8 @@ def test_an_update_is_all_or_nothing_keeps_keys_and_applies_once(spark, mixed_so
     after = Mart(spark, target)
     for table in (CUSTOMERS, PRODUCTS, SHIPMENTS, INVOICE_PAYMENTS, ORDERS):
         now = result if table == ORDERS else after.read(table.name)
-        old, new = (rows_of(t, table.key, *table.business_key) for t in (before.read(table.name), now))
-        assert new[: len(old)] == old
+        old = rows_of(before.read(table.name), table.key, *table.business_key)
+        assert rows_of(now, table.key, *table.business_key)[: len(old)] == old
         assert_gap_free(now, table.key, table.first_key)
     assert update_star(spark, mixed_source.path, target).where("action <> 'NONE'").isEmpty()
     assert Mart(spark, target).commits == after.commits
@@ -56,7 +56,7 @@ def test_only_changed_months_are_rewritten_and_no_key_is_reused(spark, tmp_path,
 
     mart = Mart(spark, target)
     assert mart[ORDERS.name].parts["2016-01"] == january
-    members = rows_of(mart.read(INVOICE_PAYMENTS.name), "invoice_payment_key", "invoice_status_code")
+    members = rows_of(mart.read(INVOICE_PAYMENTS.name), INVOICE_PAYMENTS.key, "invoice_status_code")
     assert members == [(1, "PAID"), (2, "PAID"), (3, "PAID")]
     mart.create_views()
     assert rows_scanned(spark.sql("SELECT * FROM fact_orders WHERE order_month = '2016-01'")) == 1
@@ -87,4 +87,5 @@ def test_a_placeholder_is_filled_in_under_its_key_and_the_fact_stays(spark, sour
     assert load() == [*known, *[(2, "resolved", "new")] * 2]
     mart = Mart(spark, target)
     assert fact == mart[LINE_FACT].parts
-    assert rows_of(mart.read(PRODUCTS.name), "product_key", "product_color") == [(1, None), (2, "red")]
+    colours = rows_of(mart.read(PRODUCTS.name), "product_key", "product_color")
+    assert colours == [(1, None), (2, "red")]
