@@ -76,12 +76,12 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
 
     special_ids = {token["content"].encode(): token["id"] for token in added}
     to_latin = {ord(letter): byte for byte, letter in enumerate(letters)}
-    spelled = {number: text for text, number in special_ids.items()}
-    spelled |= {n: t.translate(to_latin).encode("latin-1") for t, n in ids.items() if n not in spelled}
+    spelled = {number: token.translate(to_latin) for token, number in ids.items()}
+    spelled |= {number: text.decode("latin-1") for text, number in special_ids.items()}
     # A last pair above all others keeps every search inside the array.
     pairs = np.append(table[:, 0] << 32 | table[:, 1], np.iinfo(np.int64).max)
     return Vocabulary(
-        tokens=pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)]),
+        tokens=pa.array([spelled.get(n, "").encode("latin-1") for n in range(max(spelled) + 1)]),
         byte_ids=np.array([ids[letter] for letter in letters], np.int32),
         special_ids=special_ids,
         pairs=np.sort(pairs),

@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def text_and_rest(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text` as bytes, and a struct `rest` of all but the text, where no name can clash."""
+    """`doc_id`, `text` as bytes, and all but the text in a struct `rest`, safe from clashes."""
     rest = F.struct("*").dropFields("text").alias("rest")
     return docs.select("doc_id", F.col("text").cast("binary"), rest)
 

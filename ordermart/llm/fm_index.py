@@ -64,7 +64,7 @@ class FMIndex:
         self._limit, self._size = limit, len(text)
         self._transform = WaveletTree(text[suffixes - 1])
         self._smaller = offsets_of(np.bincount(text))
-        self._common = np.pad(np.minimum(common, limit + 1), 1).astype(np.min_scalar_type(limit + 1))
+        self._common = np.pad(common.clip(max=limit + 1), 1).astype(np.min_scalar_type(limit + 1))
         self._wider_from = _previous_smaller(self._common)
         self._wider_to = self._size - _previous_smaller(self._common[::-1])[::-1]
         passages = owners(offsets + np.arange(len(offsets)))

@@ -152,8 +152,8 @@ def _blocks_in_grid_order(
 
 def _close_blocks(blocks: DataFrame, n_blocks: int, dimensions: int, epsilon: float) -> DataFrame:
     """The pairs of blocks `ours` <= `theirs` that are left after splitting intervals in eight."""
-    gaps = (f"greatest(a.low[{i}] - b.high[{i}], b.low[{i}] - a.high[{i}], 0)" for i in range(dimensions))
-    close = " + ".join(f"pow({gap}, 2)" for gap in gaps) + f" <= {epsilon**2}D"
+    gap = "pow(greatest(a.low[{0}] - b.high[{0}], b.low[{0}] - a.high[{0}], 0), 2)"
+    close = " + ".join(map(gap.format, range(dimensions))) + f" <= {epsilon**2}D"
     pairs = blocks.where("block = 0").selectExpr("block AS ours", "block AS theirs")
     for shift in reversed(range(0, (n_blocks - 1).bit_length(), _SPLIT_BITS)):
         boxes = blocks.groupBy(F.shiftright("block", shift).alias("number")).agg(

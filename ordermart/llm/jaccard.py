@@ -87,7 +87,8 @@ def _pairs_across_groups(index: DataFrame, groups: DataFrame, percent: int) -> D
     """Pair the sets outside each signature's largest group with those of its other groups."""
     members = _with_groups(index, groups)
     mixed = members.groupBy("signature").agg(F.expr("min(group) < max(group) AS mixed"))
-    members = store(lookup(members, broadcast_if_small(store(mixed.where("mixed"))), "signature", "semi"))
+    unsettled = broadcast_if_small(store(mixed.where("mixed")))
+    members = store(lookup(members, unsettled, "signature", "left_semi"))
     largest = (
         members.groupBy("signature", "group")
         .count()
@@ -100,13 +101,11 @@ def _pairs_across_groups(index: DataFrame, groups: DataFrame, percent: int) -> D
 
 def _pairs(index: DataFrame, others: DataFrame, percent: int, wanted: Column) -> DataFrame:
     """The distinct wanted pairs with a common signature whose reaches leave room for a link."""
-    others = others.withColumnsRenamed({c: f"other_{c}" for c in others.columns if c != "signature"})
+    others = others.toDF("signature", *(f"other_{name}" for name in others.columns[1:]))
     possible = _similar(F.least("reach", "other_reach"), percent)
-    return (
-        lookup(index, others, "signature", "inner", where=wanted & possible)
-        .selectExpr("greatest(doc_id, other_doc_id) AS node", "least(doc_id, other_doc_id) AS lower")
-        .distinct()
-    )
+    pairs = lookup(index, others, "signature", "inner", where=wanted & possible)
+    ids = "doc_id", "other_doc_id"
+    return pairs.select(F.greatest(*ids).alias("node"), F.least(*ids).alias("lower")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -79,7 +79,7 @@ def top_k(
         visits = (
             queries.join(best.where(F.col("rank") == k), "query_id", "left")
             .groupBy(_share("query_id", n_blocks).alias("block"))
-            .agg(F.collect_list(F.struct("query_id", "embedding", "score", "vec_id")).alias("asked"))
+            .agg(F.expr("collect_list(struct(query_id, embedding, score, vec_id)) AS asked"))
             .withColumn("step", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))))
             .selectExpr(f"(block + step) % {n_shards} AS shard", "asked")
         )

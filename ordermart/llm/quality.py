@@ -109,7 +109,8 @@ def line_marginals(log_odds: np.ndarray, coupling: float, offsets: np.ndarray) -
     for ends, step in ((offsets[:-1], 1), (offsets[1:] - 1, -1)):
         at, message = ends[longest_first], np.zeros(len(lengths))
         for count in still_going:
-            message = 2 * np.arctanh(damping * np.tanh((message[:count] + log_odds[at[:count]]) / 2))
+            evidence = message[:count] + log_odds[at[:count]]
+            message = 2 * np.arctanh(damping * np.tanh(evidence / 2))
             at = at[:count] + step
             belief[at] += message
     return (1 + np.tanh(belief / 2)) / 2
@@ -131,10 +132,11 @@ class _Lines:
 
         kinds = np.frombuffer(words.data.translate(_KIND_OF_BYTE), np.uint8)
         places = (np.flatnonzero(kinds == kind + 1) for kind in range(len(_BYTE_KINDS)))
+        of_kind = (at.searchsorted(ends) - at.searchsorted(starts) for at in places)
         n_words = np.diff(by_line)
         self.features = np.column_stack(
             [
-                *((at.searchsorted(ends) - at.searchsorted(starts)) / self.lengths for at in places),
+                *(count / self.lengths for count in of_kind),
                 np.log(n_words),
                 np.log(self.lengths / n_words),
                 sums(words.ends - words.starts == 1, by_line) / n_words,

@@ -36,14 +36,17 @@ class TableSampler:
 
     def _exact(self, customers: np.ndarray, log_appeal: np.ndarray, keys: np.ndarray) -> np.ndarray:
         offsets, tables = offsets_of(customers), ranges(1, customers)
-        weights = self._log_stirling.take(np.repeat(customers * len(self._log_stirling), customers) + tables)
+        rows = np.repeat(customers * len(self._log_stirling), customers)
+        weights = self._log_stirling.take(rows + tables)
         weights += tables * np.repeat(log_appeal, customers)
         weights -= np.repeat(np.maximum.reduceat(weights, offsets[:-1]), customers)
         so_far = np.cumulative_sum(np.exp(weights.clip(-60)), include_initial=True)
         lots = so_far[offsets[:-1]] + _uniform(keys, 0) * np.diff(so_far[offsets])
         return so_far.searchsorted(lots) - offsets[:-1]
 
-    def _normal(self, customers: np.ndarray, log_appeal: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def _normal(
+        self, customers: np.ndarray, log_appeal: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
         discount, later = self._discount, customers - 1
         # Newton's method solves later = appeal * z * (1 - z) ** (discount - 1) for logit(z).
         logit = goal = np.log(later) - log_appeal

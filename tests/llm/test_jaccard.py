@@ -92,7 +92,8 @@ def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    assert set(by_id(jaccard.similar_groups(documents(spark, texts)), "component_id").values()) == {0}
+    groups = jaccard.similar_groups(documents(spark, texts))
+    assert set(by_id(groups, "component_id").values()) == {0}
     assert sum(verified) < 50 * len(texts)
 
 

@@ -65,3 +65,8 @@ def test_repeated_rows_rows_without_id_and_no_rows(spark):
     found = find_licenses(docs).selectExpr("doc_id", "n_words", "size(matches) AS n")
     assert rows_of(found) == [(None, 0, 0), (1, 2, 1), (1, 2, 1)]
     assert find_licenses(documents(spark, [])).count() == 0
+
+
+def test_a_template_without_a_key_phrase_is_refused():
+    with pytest.raises(ValueError, match="key phrases"):
+        Template("own", "own", "nothing is mandatory")

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from ordermart.llm import bpe, queries, statements
 from ordermart.llm.corpus import read_table
-from tests.llm.corpora import prose
+from tests.llm.corpora import DOCUMENTS, prose
 from tests.support import in_order, rows_of
 
 
@@ -31,7 +31,8 @@ def test_query_matches_its_sql(spark, data_dir, name):
 )
 def test_classifier_is_right_on_both_classes_of_held_out_documents(spark, data_dir, query, label):
     source = str(data_dir / "sf0.1")
-    judged = query(spark, source).where("held_out").join(read_table(spark, source, "labels"), "doc_id")
+    labels = read_table(spark, source, "labels")
+    judged = query(spark, source).where("held_out").join(labels, "doc_id")
     flagged = dict(judged.groupBy(label).avg("predicted").collect())
     assert flagged[0] < 0.02
     assert flagged[1] > 0.9
@@ -45,7 +46,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     toxic = [" ".join([*prose(rng, 50, 5_000), "blorg", "grubnik", "blorg"]) for _ in range(12)]
     texts = [*clean, f"{clean[0]} again", f"{clean[1]}\n{own}", None, "", *toxic]
     rows = [(doc, text, "en", None, len(text or "")) for doc, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame(rows, f"{DOCUMENTS}, lang string, source string, n_chars long")
     docs.selectExpr("*", "1 AS score", "2 AS size").write.parquet(f"{tmp_path}/documents.parquet")
     labels = docs.selectExpr("doc_id", "int(doc_id >= 64) AS toxic")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
