@@ -5,11 +5,12 @@ A window is a run of `window` words. It repeats if a document with a smaller id
 1. Each window is anchored at its run of a few words with the least hash, so equal windows have
    equal anchors. Neighbouring windows with one anchor form a passage. Only the places of passages
    are shuffled, and those whose anchor is in no second document drop out.
-2. A crowded anchor, such as a line that many documents share, would overload its shard. Its
-   passages are replaced by single windows, each anchored at all its words.
-3. Copies of a passage are counted as one. The passages go to shards by anchor. Each shard builds an
+2. Copies of a passage are counted as one. The passages go to shards by anchor. Each shard builds an
    FM-index and streams its passages through it. Where the matching statistics reach `window`, it
    reports the interval and the first document that has it.
+3. A crowded anchor, such as a line that many documents share in different contexts, would overload
+   its shard. Its passages go through the same steps once more in the place of documents, now cut
+   into single windows that are anchored at all their words.
 4. The intervals are carried back to every later document that holds the passage.
 
 Words are runs of anything but ASCII white space, compared by 64-bit hashes. A null text has no
@@ -17,13 +18,15 @@ words. Rows that share an id are one document, with the greatest of their texts.
 take no part. Other columns are ignored, and no documents give no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import offsets_of, owners, ranges, runs, scramble
@@ -32,12 +35,17 @@ from ordermart.llm.fm_index import FMIndex
 from ordermart.llm.tasks import Columns, map_partitions, map_pieces, store, text_bytes
 from ordermart.llm.words import SequenceHashes, Words
 from ordermart.operators.joins import lookup
-from ordermart.operators.sizing import tasks_for
+from ordermart.operators.sizing import broadcast_if_small, shuffle_tasks
+from ordermart.sources.storage import release
 
 SHARD_WORDS = 250_000
 CROWDED_ANCHOR = 1_000
 
-_PLACES = "doc_id long, start int, length int, anchor long, wording long"
+# A holder is a text, with the first and the last document that have it.
+_HOLDER = ["holder", "doc_id", "last_doc_id"]
+_PLACES = (
+    "holder long, doc_id long, last_doc_id long, start int, length int, anchor long, wording long"
+)
 _PASSAGE = ["wording", "anchor"]
 
 
@@ -49,30 +57,10 @@ def repeated_spans(
     Spans may overlap. `crowded` and `shard_words` bound a task's work and do not change which
     words are covered.
     """
-    texts = one_row_per_id(docs, "doc_id", "text").select("doc_id", text_bytes())
-    places = _shared_places(texts, window, crowded)
-    passages = (
-        places.groupBy(*_PASSAGE, "length")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.min_by("start", "doc_id").alias("start"),
-            F.max("doc_id").alias("last_doc_id"),
-        )
-        .transform(lambda firsts: _with_texts(texts, firsts))
-    )
-    shards = (
-        map_pieces(passages, _quote, f"{_PLACES}, last_doc_id long, text binary")
-        .repartition(tasks_for(texts), "anchor")
-        .sortWithinPartitions("anchor")
-    )
-    reports = map_partitions(
-        shards,
-        lambda batches: (_search(shard, window) for shard in _cut_shards(batches, shard_words)),
-        "wording long, anchor long, skipped int, length int, first_doc_id long",
-    )
-    later = F.col("doc_id") > F.col("first_doc_id")
-    spans = lookup(places.drop("length"), reports, _PASSAGE, "inner", where=later)
-    return spans.selectExpr("doc_id", "start + skipped AS start", "length", "first_doc_id")
+    ids = (F.col("doc_id").alias(name) for name in _HOLDER)
+    holders = one_row_per_id(docs, "doc_id", "text").select(*ids, text_bytes())
+    spans = _Finder(window, crowded, shard_words).spans(holders, _passages)
+    return spans.withColumnRenamed("holder", "doc_id")
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, single_blanks: bool = False) -> DataFrame:
@@ -87,7 +75,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, single_blanks: bool = False) ->
         return piece["doc_id"], *_cut(piece, single_blanks), piece["rest"]
 
     rows = text_and_rest(docs)
-    per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    per_doc = spans.groupBy("doc_id").agg(F.expr("collect_list(struct(start, length)) AS places"))
     schema = f"doc_id long, n_words long, n_removed long, text binary, {rows.schema[2:].toDDL()}"
     kept = map_pieces(rows.join(store(per_doc), "doc_id", "left"), cut, schema)
     return kept.withColumn("text", F.col("text").cast("string"))
@@ -98,31 +86,74 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     return reassemble(cut_spans(docs, repeated_spans(docs, window)), docs.columns)
 
 
-def _shared_places(texts: DataFrame, window: int, crowded: int) -> DataFrame:
-    """The places of passages whose anchor is in two documents, at most `crowded` of one anchor.
-
-    Only an anchor with a single wording may have more places than that.
-    """
-
-    def shared(places: DataFrame) -> DataFrame:
-        places = store(places)
-        is_crowded = (F.count("*") > crowded) & (F.min("wording") < F.max("wording"))
-        anchors = places.groupBy("anchor").agg(
-            is_crowded.alias("crowded"), (F.min("doc_id") < F.max("doc_id")).alias("shared")
+@dataclass(frozen=True)
+class _Finder:
+    """The steps of the search. `cut` turns a piece of holders into the places of its passages."""
+
+    window: int
+    crowded: int
+    shard_words: int
+
+    def spans(self, holders: DataFrame, cut: Callable[..., Columns]) -> DataFrame:
+        """`holder`, `start`, `length` and `first_doc_id` of all that repeats for some document."""
+        places = self.shared_places(holders, cut)
+        passages = _distinct_passages(holders, places)
+        per_anchor = passages.groupBy("anchor").count()
+        crowded = broadcast_if_small(store(per_anchor.where(F.col("count") > self.crowded)))
+        reports = self.search(lookup(passages, crowded, "anchor", "left_anti"))
+        if not crowded.isEmpty():
+            to_split = lookup(passages, crowded, "anchor", "left_semi")
+            reports = reports.unionByName(self.search_by_windows(to_split))
+        later = F.col("last_doc_id") > F.col("first_doc_id")
+        spans = lookup(places.drop("length"), reports, _PASSAGE, "inner", where=later)
+        return spans.selectExpr("holder", "start + skipped AS start", "length", "first_doc_id")
+
+    def shared_places(self, holders: DataFrame, cut: Callable[..., Columns]) -> DataFrame:
+        """The places of passages whose anchor is in two documents."""
+        places = store(map_pieces(holders, partial(cut, window=self.window), _PLACES))
+        anchors = places.groupBy("anchor").agg(F.expr("min(doc_id) < max(last_doc_id) AS shared"))
+        shared = store(lookup(places, anchors.where("shared"), "anchor", "left_semi"))
+        release(places)
+        return shared
+
+    def search(self, passages: DataFrame) -> DataFrame:
+        """The repeated intervals of each passage: words `skipped`, `length`, `first_doc_id`."""
+        window, shard_words = self.window, self.shard_words
+
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return (_search(shard, window) for shard in _cut_shards(batches, shard_words))
+
+        dealt = passages.repartition(shuffle_tasks(passages.sparkSession), "anchor")
+        schema = "wording long, anchor long, skipped int, length int, first_doc_id long"
+        return map_partitions(dealt.sortWithinPartitions("anchor"), search_shards, schema)
+
+    def search_by_windows(self, passages: DataFrame) -> DataFrame:
+        """The same for passages of crowded anchors, found window by window and merged again."""
+        holders = store(passages.withColumn("holder", F.monotonically_increasing_id()))
+        in_order = Window.partitionBy("holder", "first_doc_id").orderBy("start")
+        intervals = (
+            self.spans(holders.select(*_HOLDER, "text"), _windows)
+            .withColumn("stretch", F.col("start") - F.row_number().over(in_order))
+            .groupBy("holder", "first_doc_id", "stretch")
+            .agg(F.min("start").alias("skipped"), F.max(F.expr("start + length")).alias("end"))
+        )
+        return intervals.join(holders, "holder").selectExpr(
+            *_PASSAGE, "skipped", "end - skipped AS length", "first_doc_id"
         )
-        return store(lookup(places, anchors.where("shared").drop("shared"), "anchor", "inner"))
-
-    places = shared(map_pieces(texts, lambda piece: _passages(piece, window), _PLACES))
-    if places.where("crowded").isEmpty():
-        return places
-    to_split = _with_texts(texts, places.where("crowded"))
-    windows = shared(map_pieces(to_split, lambda piece: _windows(piece, window), _PLACES))
-    return places.where("NOT crowded").unionByName(windows)
 
 
-def _with_texts(texts: DataFrame, places: DataFrame) -> DataFrame:
-    per_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("places"))
-    return texts.join(per_doc, "doc_id")
+def _distinct_passages(holders: DataFrame, places: DataFrame) -> DataFrame:
+    """Each passage once, with its `text` and the first and the last document that have it."""
+    distinct = places.groupBy(*_PASSAGE, "length").agg(
+        F.min("holder").alias("holder"),
+        F.min_by("start", "holder").alias("start"),
+        F.min("doc_id").alias("doc_id"),
+        F.max("last_doc_id").alias("last_doc_id"),
+    )
+    wanted = distinct.groupBy("holder").agg(F.collect_list(F.struct("*")).alias("places"))
+    schema = "wording long, anchor long, length int, doc_id long, last_doc_id long, text binary"
+    with_texts = holders.select("holder", "text").join(wanted, "holder")
+    return store(map_pieces(with_texts, _quote, schema))
 
 
 def _located(piece: pa.RecordBatch, words: Words) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
@@ -149,17 +180,16 @@ def _passages(piece: pa.RecordBatch, window: int) -> Columns:
     lengths = np.diff(heads, append=len(firsts)) + window - 1
     firsts, text = firsts[heads], text[heads]
     starts, wordings = firsts - words.offsets[text], hashes.of(firsts, lengths)
-    return piece["doc_id"].take(text), starts, lengths, least[firsts], wordings
+    return *(piece[name].take(text) for name in _HOLDER), starts, lengths, least[firsts], wordings
 
 
 def _windows(piece: pa.RecordBatch, window: int) -> Columns:
     words = Words(piece["text"])
-    places, firsts, lengths = _located(piece, words)
-    n_windows, hashes = lengths - window + 1, words.hashes()
-    firsts = ranges(firsts, n_windows)
+    n_windows, hashes = words.counts - window + 1, words.hashes()
+    firsts, text = ranges(words.offsets[:-1], n_windows), owners(offsets_of(n_windows))
     return (
-        np.repeat(places.field("doc_id").to_numpy(), n_windows),
-        ranges(places.field("start").to_numpy(), n_windows),
+        *(piece[name].take(text) for name in _HOLDER),
+        ranges(0, n_windows),
         np.full(len(firsts), window),
         SequenceHashes(scramble(hashes)).of(firsts, window),
         SequenceHashes(hashes).of(firsts, window),
@@ -169,7 +199,7 @@ def _windows(piece: pa.RecordBatch, window: int) -> Columns:
 def _quote(piece: pa.RecordBatch) -> Columns:
     words = Words(piece["text"])
     places, firsts, lengths = _located(piece, words)
-    fields = ("doc_id", "start", "length", "anchor", "wording", "last_doc_id")
+    fields = (*_PASSAGE, "length", "doc_id", "last_doc_id")
     return *map(places.field, fields), words.passages(firsts, lengths)
 
 

@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 from ordermart.llm import substrings
 from ordermart.llm.arrays import offsets_of
 from ordermart.llm.fm_index import NO_SOURCE, FMIndex, WaveletTree
-from ordermart.llm.tasks import text_bytes
 from tests.llm.corpora import DOCUMENTS, by_id, documents, prose, related_texts, words_of
 from tests.support import rows_of
 
@@ -73,13 +72,18 @@ def test_removed_words_equal_those_of_listing_all_windows(spark, window, crowded
     assert by_id(kept, "n_words", "n_removed", "text") == brute_force(texts, window)
 
 
-def test_a_line_that_all_documents_share_does_not_pile_up_in_a_shard(spark):
-    rng = random.Random(1)
+def test_a_line_that_all_documents_share_does_not_pile_up_in_a_shard(spark, monkeypatch):
+    rng, searched, search = random.Random(1), [], substrings._Finder.search
     line = prose(rng, 40)
     texts = [" ".join(prose(rng, 60, 10**6) + line + prose(rng, 60, 10**6)) for _ in range(200)]
-    rows = documents(spark, texts).select("doc_id", text_bytes())
-    per_anchor = substrings._shared_places(rows, 50, crowded=20).groupBy("anchor").count()
-    assert per_anchor.where("count > 20").count() == 0
+
+    def recording(finder, passages):
+        searched.extend(count for _, count in passages.groupBy("anchor").count().collect())
+        return search(finder, passages)
+
+    monkeypatch.setattr(substrings._Finder, "search", recording)
+    assert substrings.repeated_spans(documents(spark, texts), crowded=20).count() == 0
+    assert max(searched, default=0) <= 20
 
 
 def test_layout_other_columns_and_odd_rows_are_kept(spark):
