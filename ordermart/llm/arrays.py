@@ -64,3 +64,15 @@ def from_lists(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.nd
         lists = lists.combine_chunks()
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     return offsets_of(lengths), lists.flatten().to_numpy(zero_copy_only=False)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit integers. Bytes of equal weight go together, so small values cost little."""
+    planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_buffer()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()

@@ -11,20 +11,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import from_lists, runs, scramble
+from ordermart.llm.arrays import from_lists, pack, runs, scramble
 from ordermart.llm.tasks import PIECE_BYTES, Columns, deal, map_groups, map_pieces
 from ordermart.llm.words import Words
 
-BLOCK_BYTES = 6 * PIECE_BYTES
-BUCKET_TOKENS = 1_500_000
+BLOCK_BYTES = 4 * PIECE_BYTES
+BUCKET_TOKENS = 1_000_000
 
+_SINGLES_PER_ROW = 50_000
 _END = _SIGN = np.iinfo(np.int64).min
 
 
 def token_hashes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and how many each text has."""
     words = Words(texts, lower=True)
-    return np.insert(words.hashes().view(np.int64) | _SIGN, words.offsets[1:], _END), words.counts + 1
+    hashes = words.hashes().view(np.int64) | _SIGN
+    return np.insert(hashes, words.offsets[1:], _END), words.counts + 1
 
 
 def to_codes(hashes: np.ndarray, common: pd.Index) -> np.ndarray:
@@ -37,7 +39,8 @@ def pair_keys(codes: np.ndarray) -> np.ndarray:
     contexts = np.roll(codes, 1)
     keys = contexts << 32 | codes
     rare = np.flatnonzero((contexts | codes) < 0)
-    keys[rare] = scramble(scramble(contexts[rare]).view(np.int64) + codes[rare]).view(np.int64) | _SIGN
+    hashes = scramble(scramble(contexts[rare]).view(np.int64) + codes[rare])
+    keys[rare] = hashes.view(np.int64) | _SIGN
     return keys
 
 
@@ -56,7 +59,10 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_pairs(texts: DataFrame, common: pd.Index, buckets: int) -> DataFrame:
-    """Every `pair` with its `count`, and if that is above 1, the codes `context` and `dish`."""
+    """Every repeated `pair` with its `count` and the codes `context` and `dish`.
+
+    Most pairs occur once. These follow in rows of count 1, as packed differences in `singles`.
+    """
 
     def count_piece(piece: pa.RecordBatch) -> Columns:
         codes = to_codes(token_hashes(piece["text"])[0], common)
@@ -74,10 +80,14 @@ def count_pairs(texts: DataFrame, common: pd.Index, buckets: int) -> DataFrame:
         order = np.argsort(pairs)
         firsts = runs(pairs[order])[:-1]
         counts, kept = np.add.reduceat(counts[order], firsts, dtype=np.int64), order[firsts]
-        pairs = pairs[kept]
-        parts = np.where(pairs < 0, (contexts[kept], dishes[kept]), np.divmod(pairs, 2**32))
-        return pairs, counts, *(parts * (counts > 1))
+        singles, repeated = pairs[kept[counts == 1]], kept[counts > 1]
+        keys, sent = pairs[repeated], (contexts[repeated], dishes[repeated])
+        columns = keys, counts[counts > 1], *np.where(keys < 0, sent, np.divmod(keys, 2**32))
+        chunks = np.array_split(singles, 1 + len(singles) // _SINGLES_PER_ROW)
+        packed = [None] * len(keys) + [pack(np.diff(chunk, prepend=0)) for chunk in chunks]
+        return *(np.append(column, [1] * len(chunks)) for column in columns), packed
 
     lists = "bucket long, pair array<long>, count array<int>, context array<long>, dish array<long>"
     dealt = map_pieces(texts, count_piece, lists, size=BLOCK_BYTES)
-    return map_groups(dealt, "bucket", count_bucket, "pair long, count long, context long, dish long")
+    schema = "pair long, count long, context long, dish long, singles binary"
+    return map_groups(dealt, "bucket", count_bucket, schema)

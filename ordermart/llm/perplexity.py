@@ -9,6 +9,8 @@ has one token, its end. A model of no documents knows a single outcome, the unkn
 everything 0. Other columns are ignored.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -16,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import bigrams
-from ordermart.llm.arrays import from_lists, offsets_of, scramble, sums, to_lists
-from ordermart.llm.pitman_yor import LanguageModel
+from ordermart.llm.arrays import from_lists, offsets_of, pack, scramble, sums, to_lists, unpack
+from ordermart.llm.pitman_yor import LanguageModel, listed_pairs
 from ordermart.llm.tasks import (
     Columns,
     deal,
@@ -27,6 +29,8 @@ from ordermart.llm.tasks import (
     store,
     text_bytes,
 )
+from ordermart.operators.joins import union_all
+from ordermart.sources.storage import release
 
 # What the unigram baseline adds to every count.
 SMOOTHING = 0.1
@@ -34,26 +38,22 @@ SMOOTHING = 0.1
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 2) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
     `score` is the log10 probability of the text under the model, and `base_score` that under
-    smoothed word frequencies alone.
+    smoothed word frequencies alone. The blocks are scored in `waves`; more of them need less
+    shuffle space at a time, but each reads the model again.
     """
     spark, unknown = docs.sparkSession, model.unknown
     smoothed_total = model.n_tokens + SMOOTHING * (model.n_words + 1)
     blocks = store(_blocks(docs, model.common))
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     buckets = bigrams.buckets_for(spark, max(n_tokens, model.n_tokens))
-
-    rare = blocks.select("block", F.explode("rare").alias("code"))
-    rare_words = store(rare.join(model.words.where("code < 0"), "code"))
-    answers = store(_look_up_pairs(blocks, model.pairs, buckets))
-    common = model.words.where("code >= 0").toArrow().sort_by("code")
-    common_values = spark.sparkContext.broadcast(from_lists(common["values"])[1])
+    common_values = spark.sparkContext.broadcast(_common_values(model))
 
     def score(block: pa.Table, answers: pa.Table) -> Columns:
-        codes = _unpack(block["tokens"][0], block["n_tokens"][0])
+        codes = _codes(block["tokens"][0], block["rare"][0])
         of_words = answers.filter(answers["code"].is_valid())
         known = np.concatenate([common_values.value, from_lists(of_words["values"])[1], unknown])
         values = known.reshape(-1, len(unknown)).T
@@ -71,11 +71,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         ids = block["doc_ids"][0].values
         return ids, lengths, *(sums(value, offsets_of(lengths)) for value in per_token)
 
-    both = answers.unionByName(rare_words, allowMissingColumns=True)
-    scored = map_cogroups(blocks.drop("rare"), both, "block", score, _SCORES)
+    def score_wave(wave: int) -> DataFrame:
+        due = blocks.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)
+        of_pairs = store(_look_up_pairs(due, model.pairs, buckets))
+        rare = due.select("block", F.explode("rare").alias("code"))
+        answers = union_all([of_pairs, rare.join(model.words.where("code < 0"), "code")])
+        scores = store(map_cogroups(due, answers, "block", score, _SCORES))
+        release(of_pairs)
+        return scores
+
+    scored = union_all(map(score_wave, range(waves)))
+    release(blocks)
+    common_values.destroy()
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _common_values(model: LanguageModel) -> np.ndarray:
+    return from_lists(model.words.where("code >= 0").toArrow().sort_by("code")["values"])[1]
+
+
 def _predictive(own: np.ndarray, word: np.ndarray, values: np.ndarray) -> np.ndarray:
     context, (backoffs, parents) = np.roll(word, 1), np.split(values[2:], 2)
     inherited = sum(backoff[context] * parent[word] for backoff, parent in zip(backoffs, parents))
@@ -86,8 +100,10 @@ def _blocks(docs: DataFrame, common: pd.Index) -> DataFrame:
     def make_block(piece: pa.RecordBatch) -> Columns:
         hashes, lengths = bigrams.token_hashes(piece["text"])
         codes = bigrams.to_codes(hashes, common)
-        rare = pd.unique(codes[codes < 0])
-        return [piece["doc_id"].to_pylist()], [lengths], [len(codes)], [_pack(codes)], [rare]
+        numbers, rare = pd.factorize(codes[codes < 0])
+        tokens = codes << 1
+        tokens[codes < 0] = numbers << 1 | 1
+        return [piece["doc_id"].to_pylist()], [lengths], [len(codes)], [pack(tokens)], [rare]
 
     schema = (
         "doc_ids array<long>, lengths array<long>, n_tokens long, tokens binary, rare array<long>"
@@ -97,25 +113,25 @@ def _blocks(docs: DataFrame, common: pd.Index) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _pack(codes: np.ndarray) -> bytes:
-    return pa.compress(codes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(tokens: pa.BinaryScalar, n_tokens: pa.Int64Scalar) -> np.ndarray:
-    return np.frombuffer(pa.decompress(tokens.as_buffer(), 8 * n_tokens.as_py(), "zstd"), np.int64)
+def _codes(tokens: pa.BinaryScalar, rare: pa.ListScalar) -> np.ndarray:
+    """A block's codes. A token is a rank or, if its lowest bit is set, a place among `rare`."""
+    codes, is_rare = np.divmod(unpack(tokens), 2)
+    codes[is_rare == 1] = rare.values.to_numpy()[codes[is_rare == 1]]
+    return codes
 
 
 def _look_up_pairs(blocks: DataFrame, pairs: DataFrame, buckets: int) -> DataFrame:
     """Per `block` and `bucket`, the own weights of the block's distinct pairs there, in order."""
 
-    def ask(tokens: pa.BinaryScalar, n_tokens: pa.Int64Scalar, block: pa.Int64Scalar) -> Columns:
-        asked, _ = np.unique(bigrams.pair_keys(_unpack(tokens, n_tokens)), return_counts=True)
+    def ask(tokens: pa.BinaryScalar, rare: pa.ListScalar, block: pa.Int64Scalar) -> Columns:
+        asked, _ = np.unique(bigrams.pair_keys(_codes(tokens, rare)), return_counts=True)
         bucket, lists = deal(scramble(asked), buckets, asked)
         return np.full(len(bucket), block.as_py()), bucket, lists
 
-    def offer(batch: pa.RecordBatch) -> Columns:
-        keys = batch["pair"].to_numpy()
-        return deal(scramble(keys), buckets, keys, batch["own"].to_numpy())
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for keys, own in listed_pairs(batch):
+                yield deal(scramble(keys), buckets, keys, own)
 
     def answer(asked: pa.Table, offered: pa.Table) -> Columns:
         offsets, keys = from_lists(asked["pairs"])
@@ -124,15 +140,11 @@ def _look_up_pairs(blocks: DataFrame, pairs: DataFrame, buckets: int) -> DataFra
         return asked["block"].to_numpy(), asked["bucket"].to_numpy(), to_lists(offsets, own)
 
     questions = map_partitions(
-        blocks.select("tokens", "n_tokens", "block"),
+        blocks.select("tokens", "rare", "block"),
         lambda batches: (ask(*row) for batch in batches for row in zip(*batch.columns)),
         "block long, bucket long, pairs array<long>",
     )
-    offers = map_partitions(
-        pairs,
-        lambda batches: map(offer, batches),
-        "bucket long, pairs array<long>, own array<double>",
-    )
+    offers = map_partitions(pairs, offer, "bucket long, pairs array<long>, own array<double>")
     schema = "block long, bucket long, values array<double>"
     return map_cogroups(questions, offers, "bucket", answer, schema)
 

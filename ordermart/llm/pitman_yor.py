@@ -11,7 +11,7 @@ seen once has one table, and takes no part in the sweeps. The model is a pair of
 with the corpus; no word or pair is pruned.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import bigrams
+from ordermart.llm.arrays import to_lists, unpack
 from ordermart.llm.seating import TableSampler, draw_gamma
 from ordermart.llm.tasks import store, text_bytes
+from ordermart.operators.joins import union_all
 from ordermart.sources.storage import release
 
 COMMON_WORDS = 250_000
@@ -42,8 +44,9 @@ class Prior:
 class LanguageModel:
     """In sample s, P(w | v) = `own`(v, w) * `scale`(v) + `backoff`(v)[s] * `parent`(w)[s].
 
-    `pairs` has `pair` and `own`, averaged over the samples. `words` has `code` and `values`: count,
-    scale, all backoffs and all parent probabilities. `unknown` has the values of any other word.
+    `pairs` has `own`, averaged over the samples, for one `pair` or for many packed `singles`.
+    `words` has `code` and `values`: count, scale, all backoffs and all parent probabilities.
+    `unknown` has the values of any other word.
     """
 
     words: DataFrame
@@ -75,12 +78,13 @@ def fit_language_model(
     pairs = store(bigrams.count_pairs(texts, common, buckets))
 
     code = _applied(lambda word: bigrams.to_codes(word, common), "long", F.col("word"))
-    chain = _Chain(counted.withColumn("code", code), pairs.where("count > 1"), n_words, prior, seed)
+    repeated = pairs.where("count > 1").drop("singles")
+    chain = _Chain(counted.withColumn("code", code), repeated, n_words, prior, seed)
     for sweep in range(burn_in + samples):
         chain.sweep(keep=sweep >= burn_in)
     release(counted)
 
-    once = pairs.where("count = 1").select("pair", F.lit(1 - prior.discount).alias("own"))
+    once = pairs.where("count = 1").select("singles", F.lit(1 - prior.discount).alias("own"))
     own = F.col("count") - prior.discount * F.col("kept_tables") / samples
     scale = 1 / (prior.strength + F.col("count"))
     backoff = F.transform("kept_tables", lambda t: (prior.strength + prior.discount * t) * scale)
@@ -89,7 +93,7 @@ def fit_language_model(
     values = F.concat(F.array("count", scale), backoff, parent).alias("values")
     return LanguageModel(
         words=chain.words.select("code", values),
-        pairs=once.unionByName(chain.pairs.select("pair", own.alias("own"))),
+        pairs=union_all([once, chain.pairs.select("pair", own.alias("own"))]),
         unknown=np.array([0, 0, *[1] * samples, *np.divide(unseen, totals)]),
         common=common,
         n_tokens=n_tokens,
@@ -97,6 +101,15 @@ def fit_language_model(
     )
 
 
+def listed_pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and own weights in some rows of a model's `pairs`."""
+    repeated = rows.filter(rows["pair"].is_valid())
+    yield repeated["pair"].to_numpy(), repeated["own"].to_numpy()
+    for row in rows.filter(rows["singles"].is_valid()).to_struct_array():
+        keys = np.cumsum(unpack(row["singles"]))
+        yield keys, np.full(len(keys), row["own"].as_py())
+
+
 class _Chain:
     """The sampler's state: a table of words, one of repeated pairs, and the parent's totals."""
 
@@ -124,18 +137,19 @@ class _Chain:
 
     def _seat_contexts(self, keep: bool) -> None:
         def with_weights(pairs: DataFrame, words: DataFrame) -> DataFrame:
-            contexts = words.selectExpr("code AS context", "word AS first", "openness")
-            dishes = words.selectExpr("code AS dish", "word AS second", "weight")
-            return pairs.join(contexts, "context").join(dishes, "dish")
+            # Both sides read the same columns, so that they share one broadcast or shuffle.
+            words = words.select("code", "word", "weights")
+            with_contexts = pairs.join(words.toDF("context", "first", "of_context"), "context")
+            return with_contexts.join(words.toDF("dish", "second", "of_dish"), "dish")
 
         common = F.broadcast(self.words.where("code >= 0"))
         weighed = with_weights(self.pairs.where("pair >= 0"), common).unionByName(
             with_weights(self.pairs.where("pair < 0"), self.words.where("count > 1"))
         )
-        appeal = F.col("openness") * F.col("weight") * (self.prior.discount / self.parent_weight)
+        appeal = F.expr("of_context[0] * of_dish[1]") * (self.prior.discount / self.parent_weight)
         draw = TableSampler(self.prior.discount).draw
         tables = _applied(draw, "long", F.col("count"), appeal, self._keys("first", "second"))
-        seated = weighed.withColumn("tables", tables).drop("first", "second", "openness", "weight")
+        seated = weighed.select(*self.pairs.drop("tables").columns, tables.alias("tables"))
         if keep:
             seated = seated.withColumn("kept_tables", F.expr("kept_tables + tables"))
         previous, self.pairs = self.pairs, store(seated)
@@ -147,17 +161,20 @@ class _Chain:
         openness = self.random.gamma(prior.parent_strength / discount + self.parent_tables)
         appeal = discount * openness * self.base
         tables, customers = F.expr("count - sharing"), F.expr("count - unsent")
-        draw = TableSampler(discount).draw
-        seated = words.withColumn(
-            "parent_tables", _applied(draw, "long", customers, F.lit(appeal), self._keys("word"))
-        )
-        mass = customers - discount * F.col("parent_tables")
-        columns = {
-            "customers": customers,
-            # The tables that are not yet opened enter a word's weight with their mean.
-            "weight": self._gamma(mass) + appeal,
-            "openness": self._gamma(prior.strength / prior.discount + tables),
-        }
+        sampler = TableSampler(discount)
+
+        def draw(customers: np.ndarray, tables: np.ndarray, keys: np.ndarray) -> pa.ListArray:
+            """The weights of a word's restaurant and of its dish, and that dish's tables."""
+            parent_tables = sampler.draw(customers, np.full(len(keys), appeal), keys)
+            of_restaurant = draw_gamma(prior.strength / prior.discount + tables, keys ^ 1)
+            # The tables that are not yet opened enter the dish's weight with their mean.
+            of_dish = draw_gamma(customers - discount * parent_tables, keys ^ 2) + appeal
+            drawn = np.column_stack([of_restaurant, of_dish, parent_tables])
+            return to_lists(3 * np.arange(len(keys) + 1), drawn.ravel())
+
+        weights = _applied(draw, "array<double>", customers, tables, self._keys("word"))
+        seated, columns = words.withColumn("weights", weights), {"customers": customers}
+        mass = customers - discount * F.expr("weights[2]")
         for name, value in (("kept_tables", tables), ("kept_masses", mass)):
             kept = F.col(name).cast("array<double>")
             columns[name] = F.array_append(kept, value.cast("double")) if keep else kept
@@ -165,9 +182,9 @@ class _Chain:
         self.words = store(seated.withColumns(columns).drop("sharing", "unsent"))
         release(previous)
 
-        totals = self.words.agg(*map(F.sum, ("customers", "parent_tables", "weight"))).fillna(0)
-        parent_customers, self.parent_tables, weights = totals.first()
-        self.parent_weight = weights + appeal
+        totals = self.words.selectExpr("sum(customers)", "sum(weights[1])", "sum(weights[2])")
+        parent_customers, of_dishes, self.parent_tables = (total or 0 for total in totals.first())
+        self.parent_weight = of_dishes + appeal
         if keep:
             unseen = (prior.parent_strength + discount * self.parent_tables) * self.base
             self.kept_parents.append((unseen, prior.parent_strength + parent_customers))
@@ -179,7 +196,7 @@ class _Chain:
         return F.xxhash64(*words, F.lit(int(self.random.integers(2**62))))
 
 
-def _applied(function: Callable[..., np.ndarray], result: str, *arguments: Column) -> Column:
+def _applied(function: Callable, result: str, *arguments: Column) -> Column:
     """A function of numpy arrays, applied to columns without nulls."""
 
     def on_arrays(*arrays: pa.Array) -> pa.Array:

@@ -30,7 +30,12 @@ def map_partitions(
 ) -> DataFrame:
     """Like `mapInArrow`, for work that yields plain columns in the order of `schema`."""
     fields = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_batch(c, fields) for c in work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, fields) for columns in work(batches))
+        _return_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_pieces(
@@ -60,7 +65,7 @@ def map_groups(
 ) -> DataFrame:
     """Apply `work` to all rows of each key. The caller must have bounded their number."""
     fields = _arrow_schema(schema)
-    return rows.groupBy(key).applyInArrow(lambda t: pa.table(_batch(work(t), fields)), schema)
+    return rows.groupBy(key).applyInArrow(lambda t: _table(work(t), fields), schema)
 
 
 def map_cogroups(
@@ -73,7 +78,7 @@ def map_cogroups(
     """Apply `work` to the rows of each key in two tables, either of which may have none."""
     fields = _arrow_schema(schema)
     groups = left.groupBy(key).cogroup(right.groupBy(key))
-    return groups.applyInArrow(lambda a, b: pa.table(_batch(work(a, b), fields)), schema)
+    return groups.applyInArrow(lambda a, b: _table(work(a, b), fields), schema)
 
 
 def deal(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> Columns:
@@ -104,3 +109,14 @@ def _arrow_schema(schema: str) -> pa.Schema:
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
     return pa.record_batch(typed, schema=fields)
+
+
+def _table(columns: Columns, fields: pa.Schema) -> pa.Table:
+    _return_memory()
+    return pa.table(_batch(columns, fields))
+
+
+def _return_memory() -> None:
+    """Spark keeps idle Python workers, and each would otherwise hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

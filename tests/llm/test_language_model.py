@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ordermart.llm.perplexity import score_documents
-from ordermart.llm.pitman_yor import fit_language_model
+from ordermart.llm.pitman_yor import fit_language_model, listed_pairs
 from ordermart.llm.seating import TableSampler, draw_gamma
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, fold, words_of
 from tests.support import rows_of
@@ -81,8 +81,9 @@ def test_model_beats_word_frequencies_on_held_out_text(scores):
 
 def test_every_restaurant_has_probabilities_that_sum_to_one(model):
     words, own = by_id(model.words, "values"), Counter()
-    for pair, weight in model.pairs.collect():
-        own[pair >> 32] += weight
+    for keys, weights in listed_pairs(*model.pairs.toArrow().combine_chunks().to_batches()):
+        for pair, weight in zip(keys, weights):
+            own[pair >> 32] += weight
     parents = np.sum([values[4:] for values in [*words.values(), model.unknown]], axis=0)
     assert parents == pytest.approx([1, 1])
     for code, (_, scale, *backoffs, _, _) in words.items():
