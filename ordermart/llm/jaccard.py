@@ -84,11 +84,20 @@ def _pairs_with_pivots(index: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_across_groups(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pair the sets outside each signature's largest group with those of its other groups."""
+    """Pair the sets outside each signature's largest group with those of its other groups.
+
+    The smaller set of a link has a reach that would do for a set of its own size. Texts that merely
+    fill in one template have not, and are never compared with each other.
+    """
+    leads = (100 + percent) * F.col("reach") >= 2 * percent * F.col("size")
     members = _with_groups(index, groups)
-    mixed = members.groupBy("signature").agg(F.expr("min(group) < max(group) AS mixed"))
-    unsettled = broadcast_if_small(store(mixed.where("mixed")))
-    members = store(lookup(members, unsettled, "signature", "left_semi"))
+    signatures = members.groupBy("signature").agg(
+        F.expr("min(group) < max(group) AS mixed"),
+        F.min(F.when(leads, F.col("size"))).alias("other_size"),
+    )
+    unsettled = broadcast_if_small(store(signatures.where("mixed").dropna()))
+    fits_smallest = _similar(F.col("reach"), percent)
+    members = store(lookup(members, unsettled, "signature", "left_semi", where=fits_smallest))
     largest = (
         members.groupBy("signature", "group")
         .count()
@@ -96,23 +105,25 @@ def _pairs_across_groups(index: DataFrame, groups: DataFrame, percent: int) -> D
         .agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
     )
     outside = lookup(members, largest, "signature", "inner").where("group <> largest")
-    return _pairs(members, outside, percent, F.expr("group = other_largest OR group < other_group"))
+    once = F.expr("group = other_largest OR group < other_group")
+    pairs = _pairs(members, outside.where(leads), percent, once)
+    return pairs.union(_pairs(members.where(leads), outside.where(~leads), percent, once))
 
 
 def _pairs(index: DataFrame, others: DataFrame, percent: int, wanted: Column) -> DataFrame:
-    """The distinct wanted pairs with a common signature whose reaches leave room for a link."""
+    """The wanted pairs with a common signature whose reaches leave room for a link."""
     others = others.toDF("signature", *(f"other_{name}" for name in others.columns[1:]))
     possible = _similar(F.least("reach", "other_reach"), percent)
     pairs = lookup(index, others, "signature", "inner", where=wanted & possible)
     ids = "doc_id", "other_doc_id"
-    return pairs.select(F.greatest(*ids).alias("node"), F.least(*ids).alias("lower")).distinct()
+    return pairs.select(F.greatest(*ids).alias("node"), F.least(*ids).alias("lower"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that link. Shingles with a single holder only count towards the sizes."""
     ours = sets.selectExpr("doc_id AS node", "size", "shared")
     theirs = sets.selectExpr("doc_id AS lower", "size AS other_size", "shared AS other_shared")
-    both = pairs.join(ours, "node").join(theirs, "lower")
+    both = pairs.distinct().join(ours, "node").join(theirs, "lower")
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
     return both.where(_similar(overlap, percent)).select("node", "lower")
 

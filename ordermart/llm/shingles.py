@@ -18,11 +18,13 @@ from ordermart.llm.words import SequenceHashes, Words
 BUCKET_POSTINGS = 1_000_000
 COMMON_SHINGLES = 50_000
 
+_REPEATS_IN_PIECE = 8
+
 
 def shared_shingles(texts: DataFrame, width: int, least_percent: int) -> DataFrame:
     """Per document with words: `doc_id`, `size`, and its `shared` shingles with their `holders`.
 
-    `size` counts its distinct shingles. Those that other documents hold too are listed as hashes,
+    `size` counts its distinct shingles. Those that other documents hold too are listed by number,
     rarest first, if they make up `least_percent` of all; otherwise the lists are empty.
     """
     n_postings, common = _common_shingles(texts, width)
@@ -37,7 +39,9 @@ def shared_shingles(texts: DataFrame, width: int, least_percent: int) -> DataFra
         return deal(route, buckets, docs, shingles)
 
     def count(bucket: pa.Table) -> Columns:
-        docs, shingles, holders = _count_holders(*_values(bucket, "docs", "shingles"), common)
+        docs, hashes = _values(bucket, "docs", "shingles")
+        first_number = len(common) + bucket["bucket"][0].as_py()
+        docs, shingles, holders = _count_holders(docs, hashes, common, first_number, buckets)
         return deal(scramble(docs), buckets, docs, shingles, holders)
 
     postings = "bucket long, docs array<long>, shingles array<long>"
@@ -66,10 +70,12 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[int, pd.Series]:
     def count_repeats(piece: pa.RecordBatch) -> Columns:
         shingles, offsets = _shingles(piece["text"], width)
         ordered = np.sort(shingles)
-        frequent = np.unique(ordered[8:][ordered[8:] == ordered[:-8]])
+        later, earlier = ordered[_REPEATS_IN_PIECE:], ordered[:-_REPEATS_IN_PIECE]
+        frequent = np.unique(later[later == earlier])
         found = pd.Index(frequent).get_indexer(shingles)
-        holders = np.bincount(np.unique((found << 32 | owners(offsets))[found >= 0]) >> 32)
-        return [None, *frequent[holders > 8].tolist()], np.append(len(shingles), holders[holders > 8])
+        holders = np.bincount(pd.unique((found << 32 | owners(offsets))[found >= 0]) >> 32)
+        spread = holders > _REPEATS_IN_PIECE
+        return [None, *frequent[spread].tolist()], np.append(len(shingles), holders[spread])
 
     counts = map_pieces(texts, count_repeats, "shingle long, n long", size=4 * PIECE_BYTES)
     totals = counts.groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -77,24 +83,30 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[int, pd.Series]:
     return commonest.pop(None, 0), pd.Series(commonest, dtype=np.int64)
 
 
-def _count_holders(docs: np.ndarray, shingles: np.ndarray, common: pd.Series) -> Columns:
-    """The distinct postings of shared shingles with their numbers of holders.
+def _count_holders(
+    docs: np.ndarray, hashes: np.ndarray, common: pd.Series, first_number: int, step: int
+) -> Columns:
+    """The distinct postings of shared shingles, by document, with their numbers of holders.
 
-    The shingles that only one document holds are summed up in one posting with minus their number.
+    A shared shingle gets a small number in place of its hash, which compresses better. The shingles
+    that only one document holds are summed up in one posting with minus their count.
     """
-    shingle, hashes = pd.factorize(shingles)
-    doc, ids = pd.factorize(docs)
-    postings = np.sort(shingle << 32 | doc)
+    shingle, hashes = pd.factorize(hashes)
+    doc, ids = pd.factorize(docs, sort=True)
+    postings = np.sort(doc << 32 | shingle)
     postings = postings[runs(postings)[:-1]]
-    shingle, doc = postings >> 32, postings & 0xFFFFFFFF
-    holders, known = np.bincount(shingle), common.index.get_indexer(hashes)
-    holders[known >= 0] = common.to_numpy()[known[known >= 0]]
+    doc, shingle = postings >> 32, postings & 0xFFFFFFFF
+    holders, numbers = np.bincount(shingle), common.index.get_indexer(hashes)
+    holders[numbers >= 0] = common.to_numpy()[numbers[numbers >= 0]]
+    unnumbered = np.flatnonzero((holders > 1) & (numbers < 0))
+    in_order = unnumbered[np.argsort(hashes[unnumbered])]
+    numbers[in_order] = first_number + step * np.arange(len(in_order))
     shared = holders[shingle] > 1
     own = np.bincount(doc[~shared], minlength=len(ids))
     return (
-        np.concatenate([ids, ids[doc[shared]]]),
-        np.concatenate([np.zeros_like(ids), hashes[shingle[shared]]]),
-        np.concatenate([-own, holders[shingle[shared]]]),
+        np.concatenate([ids[own > 0], ids[doc[shared]]]),
+        np.concatenate([np.zeros_like(ids[own > 0]), numbers[shingle[shared]]]),
+        np.concatenate([-own[own > 0], holders[shingle[shared]]]),
     )
 
 

@@ -49,8 +49,8 @@ def _sign(
     sets: pa.RecordBatch, least: np.ndarray, scales: np.ndarray, class_limits: tuple[int, ...]
 ) -> tuple[Columns, np.ndarray]:
     """The set, value and reach of each signature, and which sets ran out of tokens."""
-    offsets, tokens = from_lists(sets["shared"])
-    owner = owners(offsets)
+    offsets, numbers = from_lists(sets["shared"])
+    owner, tokens = owners(offsets), scramble(numbers).view(np.int64)
     arity = 1 + np.searchsorted(class_limits, from_lists(sets["holders"])[1], "right")
     parts = (1 << np.maximum(scales - 3, 0))[owner]
     group = owner << 36 | arity << 32 | np.where(arity > 1, tokens & (parts - 1), 0)
@@ -66,7 +66,7 @@ def _sign(
     # Each token of the prefix signs the combinations that it completes.
     signing = np.flatnonzero((counts & (reach >= least[owner]))[by_group])
     shapes = earlier[signing] << 8 | arity[by_group[signing]]
-    mixed = scramble(tokens[by_group]).view(np.int64)
+    mixed = tokens[by_group]
     lasts, signatures = [signing[:0]], [mixed[:0]]
     for shape in np.unique(shapes):
         at = signing[shapes == shape]
