@@ -124,14 +124,13 @@ def _entry(template: Template, idf: Mapping[str, float], slack: int) -> Column:
 def _verified(places: Column, catalogue: Column, n_templates: int) -> Column:
     def surroundings(place: Column) -> Column:
         start, entry = F.floor(place / n_templates), catalogue[place % n_templates]
-        first = F.greatest(start - entry["before"], F.lit(0))
-        near = F.slice("words", first + 1, start + entry["after"] - first)
+        near = _between(start - entry["before"], start + entry["after"])
         return _struct(start=start, entry=entry, near=near)
 
     def has_key_phrases(found: Column) -> Column:
         indexed, mandatory = found["entry"]["indexed"], found["entry"]["mandatory"]
         nearby = F.concat(F.lit(" "), F.array_join(found["near"], " "), F.lit(" "))
-        in_place = F.slice("words", found["start"] + 1, F.size(indexed)) == indexed
+        in_place = _between(found["start"], found["start"] + F.size(indexed)) == indexed
         return in_place & F.forall(mandatory, lambda phrase: nearby.contains(phrase))
 
     def match(found: Column) -> Column:
@@ -151,6 +150,12 @@ def _verified(places: Column, catalogue: Column, n_templates: int) -> Column:
     return F.transform(F.filter(F.transform(places, surroundings), has_key_phrases), match)
 
 
+def _between(first: Column, end: Column) -> Column:
+    """The words from one position up to another. `slice` would copy all words for each match."""
+    positions = F.sequence(first.cast("int"), end.cast("int") - 1)
+    return F.array_compact(F.transform(positions, lambda at: F.get("words", at)))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 

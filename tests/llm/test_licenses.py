@@ -32,7 +32,7 @@ def test_named_licences_equal_a_scan_of_all_positions(spark, tmp_path):
         "".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randint(1, 60)))
         for _ in range(300)
     ]
-    texts += [*ODD_TEXTS, "filler " * 100_000 + "MIT License", "mit license " * 2_000]
+    texts += [*ODD_TEXTS, "filler " * 100_000 + "MIT License", "mit license " * 50_000]
     docs = documents(spark, texts, "words", "rare", "matches", "base")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.license_scan(spark, str(tmp_path))
