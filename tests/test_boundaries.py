@@ -138,4 +138,4 @@ def test_changes_between_extracts_are_captured_and_explain_the_sales(spark, sour
     ]
     changes = Mart(spark, target).read("changes/order_items")
     prices = rows_of(changes, "old.order_item_price", "new.order_item_price")
-    assert prices == [(None, 1_000), (1, 3), (100, None)]
+    assert prices == [(None, 1_000), (1, 3), (10, 20), (100, None)]
