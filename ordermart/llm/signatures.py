@@ -63,9 +63,11 @@ def _sign(
     reach = (np.diff(offsets) + missed[offsets[:-1]])[owner] - missed[:-1]
     uncovered = np.diff(offsets) - np.diff(missed[offsets]) >= least
 
-    # Each token of the prefix signs the combinations that it completes.
+    # Each token of the prefix signs the combinations that it completes. Tokens of one shape, which
+    # is their class and the number of tokens to combine with, do so together.
     signing = np.flatnonzero((counts & (reach >= least[owner]))[by_group])
-    shapes = earlier[signing] << 8 | arity[by_group[signing]]
+    classes = arity[by_group[signing]]
+    shapes = np.where(classes > 1, earlier[signing], 0) << 8 | classes
     mixed = tokens[by_group]
     lasts, signatures = [signing[:0]], [mixed[:0]]
     for shape in np.unique(shapes):
