@@ -12,6 +12,8 @@ links with nothing. Rows that share an id are one document, with the greatest of
 without id take no part. Other columns are ignored, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from ordermart.llm.signatures import CLASS_LIMITS, SIGNATURES, prefix_signatures
 from ordermart.llm.tasks import map_pieces, store, text_bytes
 from ordermart.operators.joins import lookup
 from ordermart.operators.sizing import broadcast_if_small
+from ordermart.sources.storage import release
 
 _TOKENS_PER_PIECE = 200_000
 
@@ -34,34 +37,65 @@ def similar_groups(
     Two documents link if their sets of `width`-word shingles have a Jaccard similarity of at least
     `percent` in 100. `class_limits` tunes the index and does not change the result.
     """
-    texts = one_row_per_id(docs, "doc_id", "text").select("doc_id", text_bytes())
+    texts = _texts(docs)
     sets = store(shared_shingles(texts, width, percent))
-    linkable = sets.where(F.size("shared") > 0)
-    copies = store(_copies(linkable))
-    distinct = linkable.join(broadcast_if_small(copies), F.expr("doc_id = node"), "left_anti")
-    index = store(
-        map_pieces(
-            distinct,
-            lambda piece: prefix_signatures(piece, percent, class_limits),
-            SIGNATURES,
-            by="shared",
-            size=_TOKENS_PER_PIECE,
-        )
-    )
-    first_groups = components(_verified(_pairs_with_pivots(index, percent), linkable, percent))
-    further = _verified(_pairs_across_groups(index, first_groups, percent), linkable, percent)
+    copies, index = _copies_and_index(sets, percent, class_limits)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, sets, percent).drop("similarity")
+
+    first_groups = components(links(_pairs_with_pivots(index, percent)))
+    further = links(_pairs_across_groups(index, first_groups, percent))
     groups = components(first_groups.unionByName(further).unionByName(copies))
+    release(copies, index)
     sized = texts.select("doc_id").join(sets.select("doc_id", "size"), "doc_id", "left")
     return _with_groups(sized, groups).selectExpr(
         "doc_id", "coalesce(size, 0) AS n_shingles", "group AS component_id"
     )
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 75, class_limits: tuple[int, ...] = CLASS_LIMITS
+) -> DataFrame:
+    """The links themselves: `doc_id`, a smaller `other_doc_id`, and their Jaccard `similarity`.
+
+    Documents with equal sets are represented by the first of them. Each of the others has a single
+    row, which names that one with a similarity of 1. Between representatives every link is listed,
+    so a group of near copies costs the square of its size; `similar_groups` avoids that.
+    """
+    sets = store(shared_shingles(_texts(docs), width, percent))
+    copies, index = _copies_and_index(sets, percent, class_limits)
+    other_is_smaller = F.expr("array(other_size, other_doc_id) < array(size, doc_id)")
+    pairs = _pairs(index, index.where(_leads(percent)), percent, other_is_smaller)
+    links = _verified(pairs, sets, percent).unionByName(copies.withColumn("similarity", F.lit(1.0)))
+    return links.toDF("doc_id", "other_doc_id", "similarity")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The rows of `docs`, with all their columns, that have the least id of their group or none."""
-    later = similar_groups(docs, width, percent).where("doc_id > component_id").select("doc_id")
-    kept = docs.join(broadcast_if_small(store(later)), "doc_id", "left_anti")
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    groups = similar_groups(docs, width, percent)
+    later = store(groups.where("doc_id > component_id").select("doc_id"))
+    return docs.join(broadcast_if_small(later), docs["doc_id"] == later["doc_id"], "left_anti")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs, "doc_id", "text").select("doc_id", text_bytes())
+
+
+def _linkable(sets: DataFrame) -> DataFrame:
+    return sets.where(F.size("shared") > 0)
+
+
+def _copies_and_index(
+    sets: DataFrame, percent: int, class_limits: tuple[int, ...]
+) -> tuple[DataFrame, DataFrame]:
+    """The links of sets to their first copy, and the signatures of all other sets, both stored."""
+    linkable = _linkable(sets)
+    copies = store(_copies(linkable))
+    distinct = linkable.join(broadcast_if_small(copies), F.expr("doc_id = node"), "left_anti")
+    sign = partial(prefix_signatures, percent=percent, class_limits=class_limits)
+    index = map_pieces(distinct, sign, SIGNATURES, by="shared", size=_TOKENS_PER_PIECE)
+    return copies, store(index)
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -84,13 +118,8 @@ def _pairs_with_pivots(index: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_across_groups(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pair the sets outside each signature's largest group with those of its other groups.
-
-    The smaller set of a link has a reach that would do for a set of its own size. Texts that merely
-    fill in one template have not, and are never compared with each other.
-    """
-    leads = (100 + percent) * F.col("reach") >= 2 * percent * F.col("size")
-    members = _with_groups(index, groups)
+    """Pair the sets outside each signature's largest group with those of its other groups."""
+    leads, members = _leads(percent), _with_groups(index, groups)
     signatures = members.groupBy("signature").agg(
         F.expr("min(group) < max(group) AS mixed"),
         F.min(F.when(leads, F.col("size"))).alias("other_size"),
@@ -110,6 +139,15 @@ def _pairs_across_groups(index: DataFrame, groups: DataFrame, percent: int) -> D
     return pairs.union(_pairs(members.where(leads), outside.where(~leads), percent, once))
 
 
+def _leads(percent: int) -> Column:
+    """Whether a signature can be the first that a set shares with a partner at least as large.
+
+    Its reach must do for a set of its own size. Texts that merely fill in one template have no such
+    signature, and are never compared with each other.
+    """
+    return (100 + percent) * F.col("reach") >= 2 * percent * F.col("size")
+
+
 def _pairs(index: DataFrame, others: DataFrame, percent: int, wanted: Column) -> DataFrame:
     """The wanted pairs with a common signature whose reaches leave room for a link."""
     others = others.toDF("signature", *(f"other_{name}" for name in others.columns[1:]))
@@ -121,11 +159,12 @@ def _pairs(index: DataFrame, others: DataFrame, percent: int, wanted: Column) ->
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that link. Shingles with a single holder only count towards the sizes."""
-    ours = sets.selectExpr("doc_id AS node", "size", "shared")
-    theirs = sets.selectExpr("doc_id AS lower", "size AS other_size", "shared AS other_shared")
+    ours = _linkable(sets).selectExpr("doc_id AS node", "size", "shared")
+    theirs = ours.toDF("lower", "other_size", "other_shared")
     both = pairs.distinct().join(ours, "node").join(theirs, "lower")
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    return both.where(_similar(overlap, percent)).select("node", "lower")
+    similarity = (overlap / (F.col("size") + F.col("other_size") - overlap)).alias("similarity")
+    return both.where(_similar(overlap, percent)).select("node", "lower", similarity)
 
 
 def _similar(overlap: Column, percent: int) -> Column:

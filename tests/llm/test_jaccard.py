@@ -18,14 +18,18 @@ from tests.llm.corpora import (
     related_texts,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 
 
-def brute_force(texts, percent=75):
-    sets = [
+def shingle_sets(texts):
+    return [
         {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
         for words in (words_of(fold(text)) for text in texts)
     ]
+
+
+def brute_force(texts, percent=75):
+    sets = shingle_sets(texts)
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
@@ -43,6 +47,23 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, percent, class_limits)
     assert by_id(found, "n_shingles", "component_id") == brute_force(texts, percent)
 
 
+@pytest.mark.parametrize(("percent", "class_limits"), [(75, (64, 4096)), (60, (3, 6))])
+def test_pairs_hold_every_link_between_different_sets(spark, percent, class_limits):
+    texts = related_texts(seed=percent, count=300, longest=70, vocabulary=12)
+    sets = shingle_sets(texts)
+    first = {doc: sets.index(shingles) for doc, shingles in enumerate(sets) if shingles}
+    copies = [(doc, original, 1.0) for doc, original in first.items() if original < doc]
+    links = [
+        (j, i, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in combinations(sorted(set(first.values())), 2)
+        if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])
+    ]
+    docs = documents(spark, texts, "similarity", "other_doc_id")
+    found = jaccard.similar_pairs(docs, percent=percent, class_limits=class_limits)
+    assert copies and links
+    assert rows_of(found) == in_order(copies + links)
+
+
 @pytest.mark.parametrize("class_limits", [(), (1,), (1, 1), (40, 90)])
 def test_similar_sets_share_a_signature_that_reaches_far_enough(class_limits):
     rng = random.Random(1)
@@ -66,6 +87,19 @@ def test_similar_sets_share_a_signature_that_reaches_far_enough(class_limits):
             assert max(min(signed[i][s], signed[j][s]) for s in common) >= len(a & b)
 
 
+def test_signing_takes_no_more_passes_for_a_longer_text(monkeypatch):
+    passes = []
+
+    def counting(*arguments):
+        passes.append(arguments)
+        return combinations(*arguments)
+
+    monkeypatch.setattr("ordermart.llm.signatures.combinations", counting)
+    long = {"doc_id": 0, "size": 4_000, "shared": list(range(4_000)), "holders": [2] * 4_000}
+    signatures, *_ = prefix_signatures(pa.RecordBatch.from_pylist([long]), 75, (64, 4096))
+    assert (len(signatures), len(passes)) == (1_001, 1)
+
+
 def test_exactly_three_quarters_link_and_odd_ids_are_defined(spark):
     letters = "a b c d e f g h i j".split()
     rows = [
@@ -99,6 +133,7 @@ def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch
 
 def test_no_documents_give_no_rows(spark):
     assert jaccard.similar_groups(documents(spark, [])).count() == 0
+    assert jaccard.similar_pairs(documents(spark, [])).count() == 0
 
 
 def test_components_are_the_same_when_links_are_dealt_to_many_tasks(spark):
