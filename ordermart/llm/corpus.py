@@ -25,6 +25,11 @@ def reassemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*((text if c == "text" else F.col("rest")[c]).alias(c) for c in columns))
 
 
+def has_repeated_ids(rows: DataFrame, key: str) -> bool:
+    """Whether two rows share a non-null key. Only that column is read."""
+    return rows.select(key).dropna().groupBy(key).count().where("count > 1").count() > 0
+
+
 def one_row_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """The key, as a long, and the value columns, with one row for each non-null key.
 
@@ -32,7 +37,7 @@ def one_row_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     if a look at the key column finds such rows.
     """
     named = rows.select(F.col(key).cast("long"), *values).where(F.col(key).isNotNull())
-    if named.groupBy(key).count().where("count > 1").count() == 0:
+    if not has_repeated_ids(named, key):
         return named
     return named.groupBy(key).agg(F.max(F.struct(*values)).alias("row")).select(key, "row.*")
 

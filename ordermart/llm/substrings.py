@@ -14,8 +14,9 @@ A window is a run of `window` words. It repeats if a document with a smaller id
 4. The intervals are carried back to every later document that holds the passage.
 
 Words are runs of anything but ASCII white space, compared by 64-bit hashes. A null text has no
-words. Rows that share an id are one document, with the greatest of their texts. Rows without id
-take no part. Other columns are ignored, and no documents give no rows.
+words. Rows that share an id are one document, with the greatest of their texts. Its other texts,
+and rows without id, take no part and stay whole. Other columns are ignored, and no documents give
+no rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import offsets_of, owners, ranges, runs, scramble
-from ordermart.llm.corpus import one_row_per_id, reassemble, text_and_rest
+from ordermart.llm.corpus import has_repeated_ids, one_row_per_id, reassemble, text_and_rest
 from ordermart.llm.fm_index import FMIndex
 from ordermart.llm.tasks import Columns, map_partitions, map_pieces, store, text_bytes
 from ordermart.llm.words import SequenceHashes, Words
@@ -77,7 +78,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame, single_blanks: bool = False) ->
     rows = text_and_rest(docs)
     per_doc = spans.groupBy("doc_id").agg(F.expr("collect_list(struct(start, length)) AS places"))
     schema = f"doc_id long, n_words long, n_removed long, text binary, {rows.schema[2:].toDDL()}"
-    kept = map_pieces(rows.join(store(per_doc), "doc_id", "left"), cut, schema)
+    if has_repeated_ids(docs, "doc_id"):
+        searched = rows.groupBy("doc_id").agg(F.xxhash64(F.max("text")).alias("wording"))
+        per_doc = per_doc.join(searched, "doc_id")
+        rows = rows.withColumn("wording", F.xxhash64("text"))
+    key = per_doc.drop("places").columns
+    kept = map_pieces(rows.join(store(per_doc), key, "left"), cut, schema)
     return kept.withColumn("text", F.col("text").cast("string"))
 
 

@@ -106,3 +106,12 @@ def test_layout_other_columns_and_odd_rows_are_kept(spark):
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
 def test_corpora_without_windows_have_no_spans(spark, texts):
     assert substrings.repeated_spans(documents(spark, texts)).count() == 0
+
+
+def test_another_text_under_the_same_id_stays_whole_and_so_does_its_neighbour(spark):
+    passage, unrelated = "x y z " * 20, " ".join(f"u{n}" for n in range(70))
+    rows = [(1, passage), (2, passage), (2, "a short one"), (3, unrelated), (2, None)]
+    docs = spark.createDataFrame(rows, DOCUMENTS).coalesce(1)
+    cut = substrings.cut_spans(docs, substrings.repeated_spans(docs))
+    counts = rows_of(cut, "doc_id", "n_words", "n_removed")
+    assert counts == [(1, 60, 0), (2, 0, 0), (2, 3, 0), (2, 60, 60), (3, 70, 0)]
