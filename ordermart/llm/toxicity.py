@@ -4,7 +4,7 @@ Training learns a lexicon of cues, which are whole words or their first bytes, a
 log-odds of toxic against clean text under a Dirichlet prior. All other words share one slightly
 negative score. Scoring finds every maximal segment of a text in linear time (Ruzzo and Tompa, 1999)
 and judges it by the extreme-value law of such segments (Karlin and Altschul, 1990), so that a long
-text is not flagged merely for being long. Texts are never shuffled.
+text is not flagged merely for being long. Case is ignored in all scripts. Texts are never shuffled.
 
 Every input row, also a repeated one or one without id, gets one result row. Null and empty texts
 score 0, and so does every text if the labels lack toxic or clean examples. Other columns are
@@ -130,26 +130,34 @@ def maximal_segments(
 def _scan(
     texts: pa.BinaryArray, model: ToxicityModel, max_e_value: float = 1.0
 ) -> tuple[np.ndarray, list[list[tuple]]]:
-    words = Words(texts, NOT_ALPHANUMERIC, lower=True)
+    words = _folded_words(texts)
     word_scores = np.append(model.log_odds, model.background)[_best_cues(words, model.cues)]
     hits = np.flatnonzero(word_scores > 0)
     text_of_hit = np.searchsorted(words.offsets, hits, "right") - 1
     scores, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
     for first_hit, end_hit in pairwise(runs(text_of_hit)):
         text, found = text_of_hit[first_hit], hits[first_hit:end_hit]
-        original, shift = texts[text].as_py(), words.text_starts[text]
         segments = maximal_segments(found.tolist(), word_scores[found].tolist(), model.background)
-        for start, end, strength in segments:
-            e_value = model.rate * words.counts[text] * math.exp(-strength)
-            if e_value <= max_e_value:
-                quoted = original[words.starts[start] - shift : words.ends[end - 1] - shift]
-                place = start - words.offsets[text], end - start
-                passages[text].append((*place, e_value, quoted.decode(errors="replace")))
-        if passages[text]:
-            scores[text] = math.exp(-model.clean_odds * math.prod(p[2] for p in passages[text]))
+        by_chance = model.rate * words.counts[text]
+        significant = [
+            (start - words.offsets[text], end - start, e_value)
+            for start, end, strength in segments
+            if (e_value := by_chance * math.exp(-strength)) <= max_e_value
+        ]
+        if significant:
+            firsts, lengths, e_values = map(np.array, zip(*significant))
+            quoted = Words(texts.slice(text, 1), NOT_ALPHANUMERIC).passages(firsts, lengths)
+            passages[text] = [(*s, q.decode(errors="replace")) for s, q in zip(significant, quoted)]
+            scores[text] = math.exp(-model.clean_odds * e_values.prod())
     return scores, passages
 
 
+def _folded_words(texts: pa.BinaryArray) -> Words:
+    """The words in lower case, in any script. Folding may move bytes, but keeps the word count."""
+    decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+    return Words(pa.array([text.lower() for text in decoded], pa.binary()), NOT_ALPHANUMERIC)
+
+
 def _forms(words: Words) -> list[np.ndarray]:
     """The cues that each word offers. The top byte tells stems of different lengths apart."""
     stems = [words.stems(length) | np.uint64(length << 56) for length in STEM_BYTES]
@@ -169,7 +177,7 @@ def _candidates(examples: DataFrame, toxic_share: float, most: int) -> np.ndarra
     """
 
     def count_documents(piece: pa.RecordBatch) -> Columns:
-        words = Words(piece["text"], NOT_ALPHANUMERIC, lower=True)
+        words = _folded_words(piece["text"])
         numbers, cues = pd.factorize(np.concatenate(_forms(words)))
         held = np.sort(numbers << 32 | np.tile(owners(words.offsets), 1 + len(STEM_BYTES)))
         held = held[runs(held)[:-1]]
@@ -194,7 +202,7 @@ def _tally(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
     """Per cue, then for all other words: toxic words, clean words, toxic texts it is best in."""
 
     def count(piece: pa.RecordBatch) -> Columns:
-        words = Words(piece["text"], NOT_ALPHANUMERIC, lower=True)
+        words = _folded_words(piece["text"])
         found, toxic = _best_cues(words, cues), piece["positive"].to_numpy(zero_copy_only=False)
         best = np.full(len(toxic), len(cues))
         np.minimum.at(best, owners(words.offsets), found)

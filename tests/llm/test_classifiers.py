@@ -76,6 +76,18 @@ def test_every_toxic_passage_of_a_very_long_text_is_quoted(spark, toxicity_model
     assert list(found.values()) == [(0.0, [])] * (2 + len(ODD_TEXTS))
 
 
+def test_an_insult_is_found_in_capitals_of_any_script(spark):
+    rng = random.Random(4)
+    # The insult is made up for the test.
+    texts = [" ".join(prose(rng, 60) + ["ёжüрк"] * 2 * (doc < 20)) for doc in range(100)]
+    labels = labels_of(spark, "toxic", [int(doc < 20) for doc in range(100)])
+    model = toxicity.fit_toxicity(documents(spark, texts), labels)
+    # The lower case of the first word has more bytes, which must not shift the quotation.
+    found = toxicity.score_toxicity(documents(spark, ["İİİ w1 ЁЖÜРК, Ёжüрк! w2"]), model).first()
+    assert found.score > 0.99
+    assert [(p.first_word, p.text) for p in found.passages] == [(2, "ЁЖÜРК, Ёжüрк")]
+
+
 def test_dropping_toxic_rows_keeps_all_others_whole(spark, toxicity_model):
     rows = [(None, "w1"), (1, None), (2, "w2"), (2, "w2"), (3, "blorg grubnik")]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "9 AS score", "8 AS `a.b`")
