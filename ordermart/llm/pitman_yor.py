@@ -189,9 +189,6 @@ class _Chain:
             unseen = (prior.parent_strength + discount * self.parent_tables) * self.base
             self.kept_parents.append((unseen, prior.parent_strength + parent_customers))
 
-    def _gamma(self, shape: Column) -> Column:
-        return _applied(draw_gamma, "double", shape, self._keys("word"))
-
     def _keys(self, *words: str) -> Column:
         return F.xxhash64(*words, F.lit(int(self.random.integers(2**62))))
 
