@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup, union_all, with_group_values
 from ordermart.operators.repeats import repeat_rows
-from ordermart.operators.sizing import has_hot_key, hot_key_rows, tasks_for
+from ordermart.operators.sizing import broadcast_if_small, has_hot_key, hot_key_rows, tasks_for
 from ordermart.sources.storage import materialize, release
 
 BULK_BASKET = 128
@@ -58,7 +58,7 @@ def frequent_sets(baskets: Baskets, min_support: int) -> DataFrame:
     An item holds back one basket fewer than the minimum, so neither item of a frequent pair holds
     back the smallest basket they share, and pairing finds them there. Triples are grown from
     frequent pairs that share their rarest item, which keeps best-sellers from being combined with
-    all their partners.
+    all their partners, and are counted only if their third pair is frequent too.
     """
 
     def frequent(occurrences: DataFrame, *members: str) -> DataFrame:
@@ -91,7 +91,9 @@ def frequent_sets(baskets: Baskets, min_support: int) -> DataFrame:
     )
     thirds = stems.selectExpr("basket", "a", "b AS c", "of_b AS of_c")
     grown = stems.join(thirds, ["basket", "a"]).where("b < c")
-    triples = frequent(grown, "a", "b", "c", "of_a", "of_b", "of_c")
+    third_pairs = broadcast_if_small(pairs.selectExpr("a AS b", "b AS c"))
+    possible = lookup(grown, third_pairs, ["b", "c"], "left_semi")
+    triples = frequent(possible, "a", "b", "c", "of_a", "of_b", "of_c")
     sets = [
         pairs.selectExpr("array(a, b)", "array(of_a, of_b)", "support"),
         triples.selectExpr("array(a, b, c)", "array(of_a, of_b, of_c)", "support"),
