@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import instant
 from ordermart.functions.text import folded
+from ordermart.history.batches import count_batches
 from ordermart.history.feeds import UNTRACKED_CUSTOMER_COLUMNS
 from ordermart.model import ACCOUNT_COLUMNS
 from ordermart.operators.images import image_periods, latest_image
@@ -106,11 +107,11 @@ def attributes_at_order_time(spark: SparkSession, source: str) -> DataFrame:
     tables = SourceTables(spark, source)
     customers = customer_periods(tables, "town_city", "country")
     products = product_periods(tables, "product_type_code", "product_price")
-    orders = as_of(tables["customer_orders"], customers, "customer_id", "date_order_placed")
+    orders = at_order_time(tables, tables["customer_orders"], customers, "customer")
     lines = tables["order_items"].join(
         orders.withColumnRenamed("stage_id", "customer_stage_id"), "order_id", "left"
     )
-    return as_of(lines, products, "product_id", "date_order_placed").selectExpr(
+    return at_order_time(tables, lines, products, "product").selectExpr(
         "order_item_id",
         "customer_id",
         "product_id",
@@ -123,6 +124,12 @@ def attributes_at_order_time(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def at_order_time(tables: Tables, rows: DataFrame, periods: DataFrame, member: str) -> DataFrame:
+    """Add to each row the period of its 'customer' or 'product' in which the order was placed."""
+    batches = count_batches(tables[f"staging_{member}s"])
+    return as_of(rows, periods, f"{member}_id", "date_order_placed", most_periods=batches + 1)
+
+
 def customer_periods(tables: Tables, *columns: str) -> DataFrame:
     """The given attributes of each customer, per period between batches that delivered it."""
     return image_periods(tables["customers"], tables["staging_customers"], "customer_id", columns)

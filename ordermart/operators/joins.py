@@ -5,6 +5,7 @@ helpers here work around: a join that shares its shuffle with a neighbouring agg
 or join, and the right side of a left join.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -12,6 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Testing a row against this many periods costs about as much as one more shuffle of it.
+LONG_HISTORY = 256
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
@@ -94,13 +98,32 @@ def unused_in(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(rows.select(key).distinct(), key, "left_anti")
 
 
-def as_of(rows: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
+def as_of(
+    rows: DataFrame, periods: DataFrame, key: str, at: str, most_periods: int = 1
+) -> DataFrame:
     """Add to each row the columns of its key's period that holds the instant in column `at`.
 
-    Periods include `valid_from` and exclude `valid_to`; null leaves that end open. A row without
-    an instant gets the period that has no start.
+    Periods include `valid_from` and exclude `valid_to`; null leaves that end open. Those of one key
+    do not overlap. A row without an instant gets the period that has no start.
+
+    `most_periods` says about how many periods a key may have, and changes no result. Long histories
+    are cut into eras of the square root of that many. A row first finds its era and then its period
+    there, so it is never tested against the whole history.
     """
     started = f"valid_from IS NULL OR valid_from <= {at}"
     not_ended = f"valid_to IS NULL OR {at} IS NULL OR {at} < valid_to"
     in_period = F.expr(f"({started}) AND ({not_ended})")
-    return lookup(rows, periods, key, where=in_period).drop("valid_from", "valid_to")
+
+    def find(seekers: DataFrame, spans: DataFrame, *keys: str) -> DataFrame:
+        return lookup(seekers, spans, keys, where=in_period).drop("valid_from", "valid_to")
+
+    if most_periods <= LONG_HISTORY:
+        return find(rows, periods, key)
+    in_order = Window.partitionBy(key).orderBy("valid_from", F.asc_nulls_last("valid_to"))
+    placed = periods.withColumn("_place", F.row_number().over(in_order))
+    placed = placed.withColumn("_era", F.expr(f"_place DIV {math.isqrt(most_periods)}"))
+    eras = placed.groupBy(key, "_era").agg(
+        F.min_by("valid_from", "_place").alias("valid_from"),
+        F.max_by("valid_to", "_place").alias("valid_to"),
+    )
+    return find(find(rows, eras, key), placed, key, "_era").drop("_era", "_place")

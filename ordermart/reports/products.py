@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import month_of
 from ordermart.functions.money import line_amount, or_zero, total
 from ordermart.functions.text import as_code
-from ordermart.history.timeline import product_periods
+from ordermart.history.timeline import at_order_time, product_periods
 from ordermart.operators.baskets import Baskets, frequent_sets, neighbour_counts, page_rank
-from ordermart.operators.joins import as_of, lookup
+from ordermart.operators.joins import lookup
 from ordermart.operators.ordering import running_totals
 from ordermart.reports.measures import line_sales, typed_products
 from ordermart.sources.tables import SourceTables
@@ -78,7 +78,7 @@ def price_realisation(spark: SparkSession, source: str) -> DataFrame:
     tables = SourceTables(spark, source)
     sales = line_sales(tables).where("order_item_quantity > 0 AND order_item_price IS NOT NULL")
     return (
-        as_of(sales, product_periods(tables, "product_price"), "product_id", "date_order_placed")
+        at_order_time(tables, sales, product_periods(tables, "product_price"), "product")
         .where("product_price > 0")
         .groupBy("product_id")
         .agg(

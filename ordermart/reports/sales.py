@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import is_weekend, month_of, sunday_week
 from ordermart.functions.money import line_amount, or_zero, total
 from ordermart.functions.text import as_code
-from ordermart.history.timeline import customer_periods
-from ordermart.operators.joins import as_of, union_all
+from ordermart.history.timeline import at_order_time, customer_periods
+from ordermart.operators.joins import union_all
 from ordermart.reports.measures import line_sales, order_sales, typed_products
 from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables
@@ -144,7 +144,7 @@ def sales_as_was_and_as_is(spark: SparkSession, source: str) -> DataFrame:
         {"country_then": country, "country_now": latest}
     )
     return (
-        as_of(order_sales(tables), _from_the_beginning(periods), "customer_id", "date_order_placed")
+        at_order_time(tables, order_sales(tables), _from_the_beginning(periods), "customer")
         .groupBy(month_of("date_order_placed").alias("order_month"), "country_then", "country_now")
         .agg(F.sum("item_count").alias("item_count"), total("amount").alias("amount"))
     )

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,20 @@ def test_periods_include_their_start_and_exclude_their_end(spark):
     assert names == ["first", "first", "second", None, None]
 
 
+def test_long_histories_are_searched_by_era_with_the_same_result(spark):
+    daily = [(1, *span) for span in pairwise([None, *range(0, 1_000, 2), None])]
+    with_gaps = [(2, start, start + 1) for start in range(0, 900, 3)]
+    with_empty_ones = [(3, *span) for span in pairwise([*sorted([*range(60)] * 2), None])]
+    spans = [(*span, number) for number, span in enumerate(daily + with_gaps + with_empty_ones)]
+    periods = spark.createDataFrame(spans, "k long, valid_from int, valid_to int, number int")
+    instants = [(k, t) for k in (None, 1, 2, 3, 4) for t in (None, *range(-1, 1_001))]
+    rows = spark.createDataFrame(instants, "k long, t int")
+    plain, by_era = (as_of(rows, periods, "k", "t", most_periods) for most_periods in (1, 501))
+    assert by_era.columns == plain.columns
+    assert rows_of(by_era) == rows_of(plain)
+    assert "_era" in final_plan(by_era) and "_era" not in final_plan(plain)
+
+
 def test_hot_keys_are_told_from_even_ones(spark, skewed):
     assert not has_hot_key(skewed, "key")
     with settings(spark, {**AS_IF_LARGE, HOT_KEY_ROWS_SETTING: "1000"}):
