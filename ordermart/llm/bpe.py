@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.arrays import offsets_of, runs, sums, to_lists
 from ordermart.llm.pretokens import TEXT_END, split_pretokens
-from ordermart.llm.tasks import PIECE_BYTES, Columns, map_pieces, text_bytes
+from ordermart.llm.tasks import BATCH_BYTES, PIECE_BYTES, Columns, map_pieces, text_bytes
 
 ID_BYTES = 4
 
+_ENCODED = "doc_id long, ids binary"
+_DECODED = f"{_ENCODED}, text string"
 _GONE = -1
 
 
@@ -94,14 +96,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id` and `ids`: little-endian unsigned 32-bit integers, as data loaders map them."""
 
     def encode_piece(piece: pa.RecordBatch) -> Columns:
-        pretokens = split_pretokens(piece["text"], vocabulary.special_ids).dictionary_encode()
-        lists = _encode_pretokens(pretokens.dictionary, vocabulary).take(pretokens.indices)
-        is_end = pretokens.indices.to_numpy() == pretokens.dictionary.index(TEXT_END).as_py()
-        ids, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()[1:][is_end]
-        return piece["doc_id"], [ids[start:end].tobytes() for start, end in pairwise([0, *ends])]
+        return piece["doc_id"], _encode_texts(piece["text"], vocabulary)
 
-    texts = docs.select("doc_id", text_bytes(F.make_valid_utf8("text")))
-    return map_pieces(texts, encode_piece, "doc_id long, ids binary", size=8 * PIECE_BYTES)
+    return map_pieces(_valid_texts(docs), encode_piece, _ENCODED, size=BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -111,14 +108,42 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def decode_piece(piece: pa.RecordBatch) -> Columns:
-        ids = np.frombuffer(b"".join(piece["ids"].to_pylist()), "<u4")
-        offsets = offsets_of(pc.binary_length(piece["ids"]).to_numpy() // ID_BYTES)
-        tokens = vocabulary.tokens.take(pa.array(ids, mask=ids >= len(vocabulary.tokens)))
-        joined = pc.binary_join(to_lists(offsets, tokens.fill_null(b"")), b"")
-        return *piece.columns, [text.decode(errors="replace") for text in joined.to_pylist()]
+        return *piece.columns, _decode_texts(piece["ids"], vocabulary)
 
     rows = encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return map_pieces(rows, decode_piece, "doc_id long, ids binary, text string", by="ids")
+    return map_pieces(rows, decode_piece, _DECODED, by="ids")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What `decode` makes of `encode`, with one Python worker per task instead of two."""
+
+    def there_and_back(piece: pa.RecordBatch) -> Columns:
+        ids = _encode_texts(piece["text"], vocabulary)
+        parts = pairwise(runs(np.cumsum(pc.binary_length(ids).to_numpy()) // PIECE_BYTES))
+        texts = [_decode_texts(ids[start:end], vocabulary) for start, end in parts]
+        return piece["doc_id"], ids, pa.concat_arrays(texts)
+
+    return map_pieces(_valid_texts(docs), there_and_back, _DECODED, size=BATCH_BYTES)
+
+
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_bytes(F.make_valid_utf8("text")))
+
+
+def _encode_texts(texts: pa.BinaryArray, vocabulary: Vocabulary) -> pa.BinaryArray:
+    pretokens = split_pretokens(texts, vocabulary.special_ids).dictionary_encode()
+    lists = _encode_pretokens(pretokens.dictionary, vocabulary).take(pretokens.indices)
+    is_end = pretokens.indices.to_numpy() == pretokens.dictionary.index(TEXT_END).as_py()
+    ids, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()[1:][is_end]
+    return pa.array([ids[start:end].tobytes() for start, end in pairwise([0, *ends])], pa.binary())
+
+
+def _decode_texts(encoded: pa.BinaryArray, vocabulary: Vocabulary) -> pa.StringArray:
+    ids = np.frombuffer(b"".join(encoded.to_pylist()), "<u4")
+    offsets = offsets_of(pc.binary_length(encoded).to_numpy() // ID_BYTES)
+    tokens = vocabulary.tokens.take(pa.array(ids, mask=ids >= len(vocabulary.tokens)))
+    joined = pc.binary_join(to_lists(offsets, tokens.fill_null(b"")), b"")
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 def _byte_letters() -> list[str]:

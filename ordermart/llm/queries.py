@@ -63,8 +63,8 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, source, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select("doc_id", *token_digests())
+    decoded = bpe.round_trip(read_table(spark, source, "documents"), vocabulary)
+    return decoded.select("doc_id", *token_digests())
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -16,6 +16,8 @@ from ordermart.session import settings
 from ordermart.sources.storage import materialize
 
 PIECE_BYTES = 1024 * 1024
+BATCH_BYTES = 8 * PIECE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -28,8 +30,14 @@ def text_bytes(text: Column | str = "text") -> Column:
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Like `mapInArrow`, for work that yields plain columns in the order of `schema`."""
-    fields = _arrow_schema(schema)
+    """Like `mapInArrow`, for work that yields plain columns in the order of `schema`.
+
+    A batch is held several times over outside the heap. Unless the session bounds their size
+    already, it gets `BATCH_BYTES` as that bound, and keeps it because the result is lazy.
+    """
+    fields, conf = _arrow_schema(schema), rows.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_batch(columns, fields) for columns in work(batches))
