@@ -41,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each document into its token `ids`, with digests of them and of their decoded text."""
-    vocabulary = queries.standard_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, queries.standard_vocabulary())
     return decoded.select("doc_id", *queries.token_digests(), "ids")
 
 
