@@ -4,7 +4,9 @@ Pairing the items of a bulk basket would take time in the square of its size. Ea
 holds back its few largest bulk baskets from pairing, and these are accounted for by lookups.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.joins import lookup, union_all, with_group_values
 from ordermart.operators.repeats import repeat_rows
 from ordermart.operators.sizing import broadcast_if_small, has_hot_key, hot_key_rows, tasks_for
+from ordermart.session import settings
 from ordermart.sources.storage import materialize, release
 
 BULK_BASKET = 128
@@ -20,6 +23,11 @@ HELD_BACK_FOR_NEIGHBOURS = 8
 ITERATIONS_PER_PLAN = 5
 # The scores of this many items take about 8 MB.
 BROADCAST_ITEMS = 250_000
+# A task holds the payments of this many items, and the gains of as many.
+STRIPE_ITEMS = 1_000_000
+
+# From each `item` and what it has `paid`, to parts of each item's `gain` and `weight`.
+_Gains = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -145,76 +153,88 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
 def page_rank(baskets: Baskets, damping: float, iterations: int) -> DataFrame:
     """The PageRank `score` of each `item`, where a link weighs as much as it has shared baskets.
 
-    The links are never built. Each item pays its score per unit of weight into each of its baskets
-    and gets back what the others paid in. An iteration thus costs as much as there are lines,
-    whatever the basket sizes.
+    In an iteration each item pays its score per unit of weight along each of its links. The
+    payments of few items are broadcast; those of many are sent to links that stay in place.
     """
     lines = baskets.lines.where("size > 1")
-    sizes = [F.expr("sum(size - 1) AS weight"), F.expr("count_if(size > 1) AS baskets")]
-    items = lines.groupBy("item").agg(*sizes)
-    item_count, most_rows = max(items.count(), 1), hot_key_rows(lines.sparkSession)
-    if item_count <= BROADCAST_ITEMS and baskets.largest <= most_rows:
-        gains = _gains_by_broadcast(lines)
-    else:
-        gains = _gains_by_partial_sums(lines, items, most_rows)
-
+    items = lines.groupBy("item").agg(F.expr("sum(size - 1) AS weight"))
+    item_count = max(items.count(), 1)
     score = ((1 - damping) / item_count + damping * F.sum("gain")).alias("score")
-    scores = stored = items.withColumn("score", F.lit(1 / item_count))
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
-            release(stored)
-            stored = scores
-        payments = scores.selectExpr("item", "baskets", "score / weight AS paid")
-        scores = gains(payments).groupBy("item").agg(*sizes, score)
-    return scores.select("item", "score")
-
-
-def _gains_by_broadcast(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """With the payments broadcast, all iterations of a plan share one shuffle of the lines."""
-    by_basket = lines.repartition(tasks_for(lines), "basket")
 
-    def gains(payments: DataFrame) -> DataFrame:
-        paying = lookup(by_basket, F.broadcast(payments), "item", "inner")
-        return paying.selectExpr("*", "sum(paid) OVER (PARTITION BY basket) - paid AS gain")
+    def iterate(gains: _Gains, per_plan: int) -> DataFrame:
+        scores = stored = items.withColumn("score", F.lit(1 / item_count))
+        for done in range(1, iterations + 1):
+            payments = scores.selectExpr("item", "score / weight AS paid")
+            scores = gains(payments).groupBy("item").agg(F.sum("weight").alias("weight"), score)
+            if done % per_plan == 0:
+                scores = materialize(scores)
+                release(stored)
+                stored = scores
+        return scores.select("item", "score")
 
-    return gains
+    if item_count <= BROADCAST_ITEMS and baskets.largest <= hot_key_rows(lines.sparkSession):
+        return iterate(_gains_by_broadcast(lines), ITERATIONS_PER_PLAN)
+    with _gains_by_grid(baskets, item_count) as gains:
+        return iterate(gains, per_plan=1)
 
 
-def _gains_by_partial_sums(
-    lines: DataFrame, items: DataFrame, most_rows: int
-) -> Callable[[DataFrame], DataFrame]:
-    """A plan places the lines once by item and once by basket; its iterations shuffle only sums.
+def _gains_by_broadcast(lines: DataFrame) -> _Gains:
+    """Each item pays into each of its baskets and gets back what the others paid in.
 
-    An item or basket of more than `most_rows` lines is cut into shares. Each item also pays into a
-    basket of its own, from which its own payments are taken back.
+    With the payments broadcast, all iterations of a plan share one shuffle of the lines.
     """
-    shared = lookup(lines, items, "item", "inner").selectExpr("*", "false AS own", "1L AS factor")
-    own = items.selectExpr("*", "item AS basket", "1L AS size", "true AS own", "-baskets AS factor")
-    item_shares, basket_shares = (F.ceil(F.col(n) / most_rows) for n in ("baskets", "size"))
-    shares = {
-        "item_share": F.pmod(F.xxhash64("basket"), item_shares) + 1,
-        "basket_share": F.pmod(F.xxhash64("item"), basket_shares) + 1,
-    }
-    placed = materialize(shared.unionByName(own).withColumns(shares))
-    of_item, of_basket = ["item", "item_share"], ["basket", "own", "basket_share"]
-    by_item = placed.repartition(tasks_for(placed), *of_item)
-    by_basket = placed.repartition(tasks_for(placed), *of_basket)
+    by_basket = lines.repartition(tasks_for(lines), "basket")
 
     def gains(payments: DataFrame) -> DataFrame:
-        offers = payments.withColumn("item_share", F.explode(F.sequence(F.lit(1), item_shares)))
-        pools = (
-            by_item.join(offers.drop("baskets"), of_item)
-            .groupBy("basket", "own", "size")
-            .agg(F.sum("paid").alias("pool"))
-            .withColumn("basket_share", F.explode(F.sequence(F.lit(1), basket_shares)))
-            .drop("size")
+        return lookup(by_basket, F.broadcast(payments), "item", "inner").selectExpr(
+            "item", "size - 1 AS weight", "sum(paid) OVER (PARTITION BY basket) - paid AS gain"
         )
-        return by_basket.join(pools, of_basket).selectExpr("*", "factor * pool AS gain")
 
     return gains
 
 
+@contextmanager
+def _gains_by_grid(baskets: Baskets, item_count: int) -> Iterator[_Gains]:
+    """The links are placed once, in a grid of stripes of paying items by stripes of gaining ones.
+
+    An iteration sends each payment along its row of cells and sums each gain over its column. It
+    thus shuffles two numbers per item and stripe, however many lines there are. Bulk baskets make
+    no links: their items pay into a pool and get back what the others paid in.
+    """
+    spark = baskets.lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    stripes = math.ceil(max(math.sqrt(cores), item_count / STRIPE_ITEMS))
+    row, column = (f"pmod(xxhash64({item}), {stripes})" for item in ("payer", "item"))
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        # Spare partitions keep most cells from sharing a task.
+        return rows.repartition(2 * stripes**2, "cell")
+
+    ordinary = baskets.lines.where(F.col("size").between(2, baskets.bulk)).select("basket", "item")
+    pairs = ordinary.toDF("basket", "payer").join(ordinary, "basket").where("payer <> item")
+    links = by_cell(pairs.selectExpr(f"{row} * {stripes} + {column} AS cell", "payer", "item"))
+
+    def gains(payments: DataFrame) -> DataFrame:
+        cells = f"explode(sequence({row} * {stripes}, ({row} + 1) * {stripes} - 1)) AS cell"
+        offers = by_cell(payments.toDF("payer", "paid").selectExpr("*", cells))
+        linked = links.join(offers.hint("shuffle_hash"), ["cell", "payer"])
+        parts = [linked.selectExpr("item", "1L AS weight", "paid AS gain")]
+        if baskets.has_bulk:
+            paying = lookup(baskets.bulk_lines, payments, "item", "inner")
+            hot = baskets.largest > hot_key_rows(spark)
+            pooled = with_group_values(paying, "basket", {"pool": F.sum("paid")}, hot)
+            parts.append(pooled.selectExpr("item", "size - 1 AS weight", "pool - paid AS gain"))
+        return union_all(parts)
+
+    # Without this setting, Spark would shuffle the links again by both keys of their join.
+    with settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        try:
+            links.persist().count()
+            yield gains
+        finally:
+            links.unpersist()
+
+
 def _held_back(baskets: Baskets, count: int) -> DataFrame:
     """Per item of a bulk basket, the array `held_back` of its `count` largest ones, in order."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")

@@ -1,19 +1,34 @@
 """Measuring tables, to choose between plans that give the same rows at different cost."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.session import settings
+
 HOT_KEY_ROWS_SETTING = "spark.ordermart.hotKeyRows"
 HOT_KEY_ROWS = 250_000
+TASK_ROWS_SETTING = "spark.ordermart.taskRows"
+TASK_ROWS = 250_000
 BROADCAST_BYTES = 8 * 1024 * 1024
 
 _PROBED_ROWS_PER_HOT_KEY = 200
 _STORED_BYTES_PER_TASK = 32 * 1024 * 1024
+_SHUFFLED_BYTES_PER_ROW = 32
+_SCANNED_BYTES_PER_ROW = 64
+_SMALLEST_SCAN_BYTES = 1024 * 1024
+
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_INITIAL_TASKS, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -24,6 +39,33 @@ def tasks_for(table: DataFrame) -> int:
     return min(shuffle_tasks(spark), max(spark.sparkContext.defaultParallelism, by_size))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows of a job's main table one task should work on."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
+@contextmanager
+def sized_for(table: DataFrame) -> Iterator[None]:
+    """Cut the actions of a block into tasks whose number, not size, grows with a stored table.
+
+    Spark starts every shuffle with the same number of partitions and merges them by compressed
+    bytes, which rows of ids exceed many times over in memory. Sorts and aggregations then spill.
+    A session that asks for smaller tasks keeps them. Rows that are still lazy when the block ends
+    are not affected.
+    """
+    spark = table.sparkSession
+    rows, as_bytes = task_rows(spark), spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
+    tasks = max(shuffle_tasks(spark), math.ceil(table.count() / rows))
+    bounds = {
+        _SHUFFLE_BYTES: rows * _SHUFFLED_BYTES_PER_ROW,
+        _SCAN_BYTES: max(rows * _SCANNED_BYTES_PER_ROW, _SMALLEST_SCAN_BYTES),
+    }
+    values = {name: min(most, as_bytes(spark.conf.get(name))) for name, most in bounds.items()}
+    values |= {"spark.sql.shuffle.partitions": tasks, _INITIAL_TASKS: tasks}
+    with settings(spark, {name: str(value) for name, value in values.items()}):
+        yield
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task should get."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))

@@ -10,7 +10,9 @@ from ordermart.history.timeline import at_order_time, product_periods
 from ordermart.operators.baskets import Baskets, frequent_sets, neighbour_counts, page_rank
 from ordermart.operators.joins import lookup
 from ordermart.operators.ordering import running_totals
+from ordermart.operators.sizing import sized_for
 from ordermart.reports.measures import line_sales, typed_products
+from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables
 
 
@@ -149,9 +151,11 @@ def product_affinity_rank(
     Two products are linked as strongly as the number of orders that hold both. A high `score` marks
     a product that anchors baskets; `neighbours` counts the products it is linked to.
     """
-    orders = _order_baskets(spark, source)
-    ranked = neighbour_counts(orders).join(page_rank(orders, damping, iterations), "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    items = SourceTables(spark, source)["order_items"]
+    with sized_for(items):
+        orders = Baskets.of(items, "order_id", "product_id")
+        ranked = neighbour_counts(orders).join(page_rank(orders, damping, iterations), "item")
+        return materialize(ranked.withColumnRenamed("item", "product_id"))
 
 
 def _order_baskets(spark: SparkSession, source: str) -> Baskets:

@@ -12,7 +12,7 @@ from ordermart.operators.components import lowest_connected
 from ordermart.operators.similarity import SHORT_TEXT, near_pairs
 from ordermart.operators.sizing import HOT_KEY_ROWS_SETTING
 from ordermart.session import settings
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 def edit_distance(a, b):
@@ -105,3 +105,28 @@ def test_page_rank_equals_that_over_explicit_links(
     with settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_key_rows)}):
         found = rows_of(page_rank(as_baskets(spark, orders, bulk=100), 0.85, iterations=7))
     assert dict(found) == pytest.approx(scores, rel=1e-9)
+
+
+@pytest.mark.parametrize(("bulk", "hot_key_rows"), [(3, 1000), (10, 5)])
+def test_page_rank_of_many_items_pools_bulk_baskets(spark, orders, monkeypatch, bulk, hot_key_rows):
+    expected = dict(rows_of(page_rank(as_baskets(spark, orders, bulk=100), 0.85, iterations=2)))
+    monkeypatch.setattr(baskets, "BROADCAST_ITEMS", 0)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_key_rows)}):
+        found = rows_of(page_rank(as_baskets(spark, orders, bulk), 0.85, iterations=2))
+    assert dict(found) == pytest.approx(expected, rel=1e-9)
+
+
+def test_an_iteration_over_many_items_shuffles_only_payments_and_gains(spark, orders, monkeypatch):
+    lines, plans, materialize = as_baskets(spark, orders, bulk=100), [], baskets.materialize
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(baskets, "BROADCAST_ITEMS", 0)
+    monkeypatch.setattr(baskets, "materialize", recording)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        page_rank(lines, 0.85, iterations=2)
+    joining, cached, _ = plans[-1].partition("InMemoryTableScan")
+    assert cached and "ShuffledHashJoin" in joining
+    assert joining.count("Exchange") == 1
