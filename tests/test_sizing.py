@@ -1,8 +1,11 @@
 """Jobs get more tasks as their input grows, and move wide rows no more often than they must."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ordermart.history.refresh import refresh_mart
 from ordermart.operators.sizing import TASK_ROWS_SETTING, shuffle_tasks, sized_for
 from ordermart.reports.products import product_affinity_rank
 from ordermart.session import settings
@@ -73,3 +76,12 @@ def test_tasks_keep_their_size_and_the_session_its_settings(spark, count):
 
 def test_product_ranks_are_sized_by_the_lines(spark, shop, write_tasks):
     assert_sized(product_affinity_rank(spark, shop.path, iterations=1), write_tasks)
+
+
+def test_a_refresh_is_sized_and_compact_and_its_result_needs_no_sort(
+    spark, shop, target, write_tasks
+):
+    result = refresh_mart(spark, shop.path, target)
+    assert min(write_tasks) >= TASKS
+    assert "Sort" not in final_plan(result)
+    assert {file.suffixes[-2] for file in Path(target).rglob("*.parquet")} == {".zstd"}
