@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators.keys import key_report, next_key, with_surrogate_key
+from ordermart.operators.keys import key_report, next_key, unlisted, with_listed, with_surrogate_key
 from ordermart.session import settings
 from tests.support import assert_gap_free, final_plan, rows_of
 
@@ -81,3 +82,12 @@ def test_key_report_counts_bad_keys_and_orphans(spark):
         ("empty", 0, 1, 5, 1),
         ("sound", 3, 5, 1, 1),
     ]
+
+
+@pytest.mark.parametrize("listed", [[], [0, 63, 63, 64, 4095, 4096, 7777, None], [-1, 1, 2**40]])
+def test_listed_keys_are_told_from_their_neighbours(spark, listed):
+    values = [None, -1, 0, 1, 62, 63, 64, 65, 4095, 4096, 4096, 4097, 9000, 2**40, 2**40 + 1]
+    rows, others = (spark.createDataFrame(list(zip(keys)), "key long") for keys in (values, listed))
+    expected = [(value, value is not None and value in listed) for value in values]
+    assert rows_of(with_listed(rows, others, "key")) == expected
+    assert rows_of(unlisted(rows, others, "key")) == [(v,) for v, found in expected if not found]

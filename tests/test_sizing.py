@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from ordermart.history.refresh import refresh_mart
 from ordermart.operators.sizing import TASK_ROWS_SETTING, shuffle_tasks, sized_for
+from ordermart.plans.updating import update_star
 from ordermart.reports.products import product_affinity_rank
 from ordermart.session import settings
 from tests.support import final_plan
@@ -85,3 +86,10 @@ def test_a_refresh_is_sized_and_compact_and_its_result_needs_no_sort(
     assert min(write_tasks) >= TASKS
     assert "Sort" not in final_plan(result)
     assert {file.suffixes[-2] for file in Path(target).rglob("*.parquet")} == {".zstd"}
+
+
+def test_an_update_is_sized_and_marks_the_fact_without_shuffling_it(spark, shop, write_tasks):
+    shop.add(later_order_items=[{"order_item_id": 3, "order_id": 1}])
+    plan = final_plan(update_star(spark, shop.path))
+    assert min(write_tasks) >= TASKS
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
