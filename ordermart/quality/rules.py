@@ -16,7 +16,9 @@ from ordermart.model import (
     SHIPMENTS,
 )
 from ordermart.operators.joins import union_all
+from ordermart.operators.sizing import sized_for
 from ordermart.sources.schemas import ROW_IDS
+from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables
 
 # The declared mart columns that each extract and each feed supplies.
@@ -102,12 +104,12 @@ def check_foreign_keys(
 
     placed = "date_order_placed"
     outside = tables["customer_orders"].where(~F.to_date(placed).between(*days))
-    return union_all(
-        [
-            *(dangling(child, parent) for parent in CHILD_TABLES for child in CHILD_TABLES[parent]),
-            values("customer_orders", placed, outside.withColumn(placed, date_key(placed))),
-        ]
-    )
+    missing = [
+        *(dangling(child, parent) for parent in CHILD_TABLES for child in CHILD_TABLES[parent]),
+        values("customer_orders", placed, outside.withColumn(placed, date_key(placed))),
+    ]
+    with sized_for(tables["order_items"]):
+        return materialize(union_all(missing))
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameWriter
 from ordermart.history.refresh import refresh_mart
 from ordermart.operators.sizing import TASK_ROWS_SETTING, shuffle_tasks, sized_for
 from ordermart.plans.updating import update_star
+from ordermart.quality.rules import check_foreign_keys
 from ordermart.reports.products import product_affinity_rank
 from ordermart.session import settings
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 
 LINES, TASKS = 60, 6
 
@@ -93,3 +94,9 @@ def test_an_update_is_sized_and_marks_the_fact_without_shuffling_it(spark, shop,
     plan = final_plan(update_star(spark, shop.path))
     assert min(write_tasks) >= TASKS
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_check_of_foreign_keys_is_sized_by_the_lines(spark, shop, write_tasks):
+    result = check_foreign_keys(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "check_foreign_keys")
