@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermart.history.refresh import refresh_mart
-from ordermart.operators.sizing import TASK_ROWS_SETTING, shuffle_tasks, sized_for
+from ordermart.operators.sizing import TASK_ROWS_SETTING, broadcast_if_few, shuffle_tasks, sized_for
+from ordermart.plans.star import load_star
 from ordermart.plans.updating import update_star
 from ordermart.quality.rules import check_foreign_keys
 from ordermart.reports.products import product_affinity_rank
@@ -100,3 +101,19 @@ def test_the_check_of_foreign_keys_is_sized_by_the_lines(spark, shop, write_task
     result = check_foreign_keys(spark, shop.path)
     assert_sized(result, write_tasks)
     assert_matches_sql(result, shop, "check_foreign_keys")
+
+
+def test_a_load_of_the_star_is_sized_by_the_lines(spark, shop, write_tasks):
+    result = load_star(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "load_star")
+
+
+@pytest.mark.parametrize(("count", "is_broadcast"), [(1_000, True), (600_000, False)])
+def test_keys_are_broadcast_by_their_number_and_not_by_their_files(
+    spark, mart, count, is_broadcast
+):
+    keys = mart.publish("dim/keys", spark.range(count).selectExpr("id", "id + 1 AS key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = final_plan(spark.range(5).join(broadcast_if_few(keys), "id", "left"))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
