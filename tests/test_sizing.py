@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from ordermart.history.refresh import refresh_mart
 from ordermart.operators.sizing import TASK_ROWS_SETTING, broadcast_if_few, shuffle_tasks, sized_for
-from ordermart.plans.star import load_star
+from ordermart.plans.star import load_star, master_load
 from ordermart.plans.updating import update_star
 from ordermart.quality.rules import check_foreign_keys
 from ordermart.reports.products import product_affinity_rank
@@ -117,3 +117,8 @@ def test_keys_are_broadcast_by_their_number_and_not_by_their_files(
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plan = final_plan(spark.range(5).join(broadcast_if_few(keys), "id", "left"))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+def test_the_initial_load_is_sized_by_the_lines(spark, shop, write_tasks):
+    assert_matches_sql(master_load(spark, shop.path), shop, "master_load")
+    assert min(write_tasks) >= TASKS
