@@ -7,11 +7,13 @@ from pyspark.sql import DataFrameWriter
 
 from ordermart.history.refresh import refresh_mart
 from ordermart.operators.sizing import TASK_ROWS_SETTING, broadcast_if_few, shuffle_tasks, sized_for
+from ordermart.plans.staging import order_lines, stage_order_lines
 from ordermart.plans.star import load_star, master_load
 from ordermart.plans.updating import update_star
 from ordermart.quality.rules import check_foreign_keys
 from ordermart.reports.products import product_affinity_rank
 from ordermart.session import settings
+from ordermart.sources.tables import SourceTables
 from tests.support import assert_matches_sql, final_plan
 
 LINES, TASKS = 60, 6
@@ -122,3 +124,14 @@ def test_keys_are_broadcast_by_their_number_and_not_by_their_files(
 def test_the_initial_load_is_sized_by_the_lines(spark, shop, write_tasks):
     assert_matches_sql(master_load(spark, shop.path), shop, "master_load")
     assert min(write_tasks) >= TASKS
+
+
+def test_staging_is_sized_by_the_lines(spark, shop, write_tasks):
+    result = stage_order_lines(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "stage_order_lines")
+
+
+def test_staging_shuffles_orders_by_customer_and_then_once_by_order(spark, shop):
+    plan = final_plan(order_lines(SourceTables(spark, shop.path)))
+    assert plan.count("Exchange hashpartitioning(order_id") == 3
