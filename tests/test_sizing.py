@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from ordermart.history.refresh import refresh_mart
 from ordermart.operators.sizing import TASK_ROWS_SETTING, broadcast_if_few, shuffle_tasks, sized_for
 from ordermart.plans.staging import order_lines, stage_order_lines
-from ordermart.plans.star import load_star, master_load
+from ordermart.plans.star import load_fact_orders_staged_grain, load_star, master_load
 from ordermart.plans.updating import update_star
 from ordermart.quality.rules import check_foreign_keys
 from ordermart.reports.products import product_affinity_rank
@@ -135,3 +135,9 @@ def test_staging_is_sized_by_the_lines(spark, shop, write_tasks):
 def test_staging_shuffles_orders_by_customer_and_then_once_by_order(spark, shop):
     plan = final_plan(order_lines(SourceTables(spark, shop.path)))
     assert plan.count("Exchange hashpartitioning(order_id") == 3
+
+
+def test_the_fact_at_staged_grain_is_sized_by_the_lines(spark, shop, write_tasks):
+    result = load_fact_orders_staged_grain(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "load_fact_orders_staged_grain")
