@@ -14,10 +14,12 @@ from ordermart.functions.money import line_amount, total
 from ordermart.model import CALENDAR_DAYS, CUSTOMERS, DATES, PRODUCTS
 from ordermart.operators.codes import decode
 from ordermart.operators.joins import lookup, union_all, unused_in, used_in
+from ordermart.operators.sizing import sized_for
 from ordermart.plans.dimensions import links_to_lines, orders_with_lines
 from ordermart.quality.profiling import CODED_TABLES
 from ordermart.reports.measures import with_payments, with_shipping
 from ordermart.sources.schemas import ROW_IDS
+from ordermart.sources.storage import materialize
 from ordermart.sources.tables import SourceTables, Tables
 
 # For each step of the join, how many of an order line's staged rows have that partner.
@@ -126,10 +128,12 @@ def rows_missing_from_stage(spark: SparkSession, source: str) -> DataFrame:
             "customer_payment_methods", customers, "customer_id"
         ),
     }
-    return union_all(
+    listed = union_all(
         rows.selectExpr(f"'{name}' AS table_name", f"{ROW_IDS[name]} AS row_id")
         for name, rows in missing.items()
     )
+    with sized_for(items):
+        return materialize(listed)
 
 
 def unlinked_order_lines(

@@ -11,6 +11,7 @@ from ordermart.plans.staging import order_lines, stage_order_lines
 from ordermart.plans.star import load_fact_orders_staged_grain, load_star, master_load
 from ordermart.plans.updating import update_star
 from ordermart.quality.rules import check_foreign_keys
+from ordermart.quality.staging_audit import rows_missing_from_stage
 from ordermart.reports.products import product_affinity_rank
 from ordermart.session import settings
 from ordermart.sources.tables import SourceTables
@@ -141,3 +142,9 @@ def test_the_fact_at_staged_grain_is_sized_by_the_lines(spark, shop, write_tasks
     result = load_fact_orders_staged_grain(spark, shop.path)
     assert_sized(result, write_tasks)
     assert_matches_sql(result, shop, "load_fact_orders_staged_grain")
+
+
+def test_the_search_for_unstaged_rows_is_sized_by_the_lines(spark, shop, write_tasks):
+    result = rows_missing_from_stage(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "rows_missing_from_stage")
