@@ -1,5 +1,6 @@
 """Jobs get more tasks as their input grows, and move wide rows no more often than they must."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from ordermart.history.refresh import refresh_mart
 from ordermart.operators.sizing import TASK_ROWS_SETTING, broadcast_if_few, shuffle_tasks, sized_for
+from ordermart.plans.fact import fact_from_sources
 from ordermart.plans.staging import order_lines, stage_order_lines
 from ordermart.plans.star import load_fact_orders_staged_grain, load_star, master_load
 from ordermart.plans.updating import update_star
@@ -148,3 +150,8 @@ def test_the_search_for_unstaged_rows_is_sized_by_the_lines(spark, shop, write_t
     result = rows_missing_from_stage(spark, shop.path)
     assert_sized(result, write_tasks)
     assert_matches_sql(result, shop, "rows_missing_from_stage")
+
+
+def test_the_fact_shuffles_links_and_shipments_by_shipment_once_each(spark, shop):
+    plan = final_plan(fact_from_sources(SourceTables(spark, shop.path), {}))
+    assert len(re.findall(r"Exchange hashpartitioning\(+(_their_)?shipment_id", plan)) == 2
