@@ -11,8 +11,10 @@ from ordermart.functions.money import line_amount, total
 from ordermart.functions.text import as_code
 from ordermart.model import CUSTOMERS, ORDERS
 from ordermart.operators.joins import lookup, union_all
+from ordermart.operators.sizing import sized_for
 from ordermart.plans.star import load_fact_orders
 from ordermart.sources.mart import Mart
+from ordermart.sources.storage import materialize
 
 
 def star_sales_and_receipts(
@@ -33,7 +35,7 @@ def star_sales_and_receipts(
     lines = fact.select(*keys, "order_item_id", line_amount().alias("amount"))
     payments = fact.where("payment_amount <> 0").select(*keys, "payment_id", "payment_amount")
     countries = mart.read(CUSTOMERS.name).select(CUSTOMERS.key, as_code("country").alias("country"))
-    return (
+    report = (
         lookup(union_all([lines.distinct(), payments.distinct()]), countries, CUSTOMERS.key)
         .groupBy("year", "month", "country")
         .agg(
@@ -42,3 +44,5 @@ def star_sales_and_receipts(
             total("payment_amount").alias("paid"),
         )
     )
+    with sized_for(fact):
+        return materialize(report)

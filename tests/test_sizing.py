@@ -14,6 +14,7 @@ from ordermart.plans.star import load_fact_orders_staged_grain, load_star, maste
 from ordermart.plans.updating import update_star
 from ordermart.quality.rules import check_foreign_keys
 from ordermart.quality.staging_audit import rows_missing_from_stage
+from ordermart.reports.from_star import star_sales_and_receipts
 from ordermart.reports.products import product_affinity_rank
 from ordermart.session import settings
 from ordermart.sources.tables import SourceTables
@@ -155,3 +156,9 @@ def test_the_search_for_unstaged_rows_is_sized_by_the_lines(spark, shop, write_t
 def test_the_fact_shuffles_links_and_shipments_by_shipment_once_each(spark, shop):
     plan = final_plan(fact_from_sources(SourceTables(spark, shop.path), {}))
     assert len(re.findall(r"Exchange hashpartitioning\(+(_their_)?shipment_id", plan)) == 2
+
+
+def test_the_report_from_the_star_is_sized_by_the_lines(spark, shop, write_tasks):
+    result = star_sales_and_receipts(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "star_sales_and_receipts")
