@@ -89,7 +89,7 @@ def reconcile_staged_totals(spark: SparkSession, source: str) -> DataFrame:
             F.sum(line_amount() * F.col("shipment_factor")).alias("shipped_amount"),
         )
     )
-    return (
+    months = (
         _with_order_factors(orders, tables)
         .groupBy(month_of("date_order_placed").alias("order_month"))
         .agg(
@@ -101,6 +101,8 @@ def reconcile_staged_totals(spark: SparkSession, source: str) -> DataFrame:
             total("paid").alias("true_paid"),
         )
     )
+    with sized_for(tables["order_items"]):
+        return materialize(months)
 
 
 def rows_missing_from_stage(spark: SparkSession, source: str) -> DataFrame:

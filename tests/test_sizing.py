@@ -13,7 +13,7 @@ from ordermart.plans.staging import order_lines, stage_order_lines
 from ordermart.plans.star import load_fact_orders_staged_grain, load_star, master_load
 from ordermart.plans.updating import update_star
 from ordermart.quality.rules import check_foreign_keys
-from ordermart.quality.staging_audit import rows_missing_from_stage
+from ordermart.quality.staging_audit import reconcile_staged_totals, rows_missing_from_stage
 from ordermart.reports.from_star import star_sales_and_receipts
 from ordermart.reports.products import product_affinity_rank
 from ordermart.session import settings
@@ -162,3 +162,9 @@ def test_the_report_from_the_star_is_sized_by_the_lines(spark, shop, write_tasks
     result = star_sales_and_receipts(spark, shop.path)
     assert_sized(result, write_tasks)
     assert_matches_sql(result, shop, "star_sales_and_receipts")
+
+
+def test_staged_totals_are_sized_by_the_lines(spark, shop, write_tasks):
+    result = reconcile_staged_totals(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "reconcile_staged_totals")
