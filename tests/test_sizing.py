@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from ordermart.history.refresh import refresh_mart
 from ordermart.operators.sizing import TASK_ROWS_SETTING, broadcast_if_few, shuffle_tasks, sized_for
 from ordermart.plans.fact import fact_from_sources
+from ordermart.plans.incremental import append_fact_orders
 from ordermart.plans.staging import order_lines, stage_order_lines
 from ordermart.plans.star import load_fact_orders_staged_grain, load_star, master_load
 from ordermart.plans.updating import update_star
@@ -168,3 +169,9 @@ def test_staged_totals_are_sized_by_the_lines(spark, shop, write_tasks):
     result = reconcile_staged_totals(spark, shop.path)
     assert_sized(result, write_tasks)
     assert_matches_sql(result, shop, "reconcile_staged_totals")
+
+
+def test_monthly_appends_are_sized_by_the_lines(spark, shop, write_tasks):
+    result = append_fact_orders(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "append_fact_orders")
