@@ -15,10 +15,10 @@ from ordermart.operators.communities import communities
 from ordermart.operators.joins import lookup, union_all
 from ordermart.operators.ordering import number_rows
 from ordermart.operators.repeats import repeat_rows
-from ordermart.operators.sizing import has_hot_key
+from ordermart.operators.sizing import has_hot_key, sized_for
 from ordermart.reports.measures import line_sales
 from ordermart.sources.storage import materialize
-from ordermart.sources.tables import SourceTables
+from ordermart.sources.tables import SourceTables, Tables
 
 
 def recommend_products(
@@ -28,8 +28,14 @@ def recommend_products(
 
     Products from the groups of their purchases come first. Best-sellers fill up a short list.
     """
+    tables = SourceTables(spark, source)
+    with sized_for(tables["order_items"]):
+        return materialize(_recommendations(tables, before, places))
+
+
+def _recommendations(tables: Tables, before: str, places: int) -> DataFrame:
     lines = materialize(
-        line_sales(SourceTables(spark, source))
+        line_sales(tables)
         .where(F.col("date_order_placed") < instant(before))
         .select("order_id", "customer_id", "product_id")
         .dropna()
@@ -46,9 +52,10 @@ def recommend_products(
         best_sellers.drop("score"),
         purchases.selectExpr("customer_id", "product_id", "true AS is_bought"),
     ]
+    # Unless a customer is too large for one task, merging and ranking share one shuffle.
+    placed = union_all(suggestions) if hot else union_all(suggestions).repartition("customer_id")
     candidates = (
-        union_all(suggestions)
-        .groupBy("customer_id", "product_id")
+        placed.groupBy("customer_id", "product_id")
         .agg(*(F.max(name).alias(name) for name in ("score", "buyers", "is_bought")))
         .where("is_bought IS NULL")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.baskets import Baskets
 from ordermart.operators.joins import lookup
+from ordermart.operators.sizing import hot_key_rows
 from ordermart.sources.storage import materialize, release
 
 # In each step one of this many classes of items rests, which keeps two from swapping for ever.
@@ -24,29 +25,55 @@ def communities(baskets: Baskets, steps: int = 6, resolution: float = 2.0) -> Da
     chance = resolution * _VOTE / max(lines.count(), 1)
     items = lines.groupBy("item").agg(F.count("*").alias("degree"))
     labels = materialize(items.withColumn("label", F.col("item")))
+    hot = baskets.largest > hot_key_rows(lines.sparkSession)
     for step in range(steps):
         labelled = lookup(lines, labels.drop("degree"), "item", "inner")
-        commonest = Window.partitionBy("basket").orderBy(
-            F.desc("count"), F.xxhash64("basket", "nominee", F.lit(step))
-        )
-        nominees = (
-            labelled.groupBy("basket", F.col("label").alias("nominee"))
-            .count()
-            .withColumn("place", F.row_number().over(commonest))
-            .where("place <= 2")
+        rests = F.pmod(F.xxhash64("item"), F.lit(_RESTING_CLASSES)) == step % _RESTING_CLASSES
+        votes = (
+            _with_nominees(labelled, step, hot)
+            .withColumn("vote", F.expr(f"{_VOTE} * (count - int(label = nominee)) DIV (size - 1)"))
+            .where(~rests & (F.col("vote") > 0))
+            .groupBy("item", "nominee")
+            .agg(F.sum("vote").alias("support"))
         )
-        support = f"sum({_VOTE} * (count - int(label = nominee)) DIV (size - 1)) AS support"
-        votes = lookup(labelled, nominees, "basket", "inner").groupBy("item", "nominee")
         volumes = labels.groupBy("label").sum("degree").toDF("nominee", "volume")
         expected = F.expr("degree * (volume - if(label = nominee, degree, 0D))") * chance
         gain = F.struct(F.col("support") - expected, "nominee")
-        rests = F.pmod(F.xxhash64("item"), F.lit(_RESTING_CLASSES)) == step % _RESTING_CLASSES
-        supported = lookup(votes.agg(F.expr(support)).where("support > 0"), volumes, "nominee")
         chosen = (
-            lookup(labels, supported.where(~rests), "item")
+            lookup(labels, lookup(votes, volumes, "nominee"), "item")
             .groupBy("item", "degree")
             .agg(F.max_by(F.coalesce("nominee", "label"), gain).alias("label"))
         )
         previous, labels = labels, materialize(chosen)
         release(previous)
     return labels.drop("degree")
+
+
+def _with_nominees(labelled: DataFrame, step: int, hot: bool) -> DataFrame:
+    """Each line once for each `nominee` of its basket, with the `count` of that label there.
+
+    Windows do this with one shuffle. If `hot` says that a basket may be too large for one task,
+    the nominees are worked out apart and joined back.
+    """
+    if hot:
+        commonest = Window.partitionBy("basket").orderBy(
+            F.desc("count"), F.xxhash64("basket", "nominee", F.lit(step))
+        )
+        nominees = (
+            labelled.groupBy("basket", F.col("label").alias("nominee"))
+            .count()
+            .withColumn("place", F.row_number().over(commonest))
+            .where("place <= 2")
+        )
+        return lookup(labelled, nominees, "basket", "inner")
+    standing = f"struct(-count AS rarity, xxhash64(basket, label, {step}) AS lot, label)"
+    in_basket = "OVER (PARTITION BY basket)"
+    return (
+        labelled.repartition("basket")
+        .selectExpr("*", "count(*) OVER (PARTITION BY basket, label) AS count")
+        .selectExpr("*", f"min({standing}) {in_basket} AS best")
+        .selectExpr("*", f"min(if(label = best.label, NULL, {standing})) {in_basket} AS runner_up")
+        .selectExpr(*labelled.columns, "explode(array(best, runner_up)) AS named")
+        .where("named IS NOT NULL")
+        .selectExpr(*labelled.columns, "named.label AS nominee", "-named.rarity AS count")
+    )

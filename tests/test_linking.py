@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from ordermart.operators import baskets
+from ordermart.operators import baskets, communities
 from ordermart.operators.baskets import Baskets, frequent_sets, neighbour_counts, page_rank
 from ordermart.operators.components import lowest_connected
 from ordermart.operators.similarity import SHORT_TEXT, near_pairs
@@ -130,3 +130,17 @@ def test_an_iteration_over_many_items_shuffles_only_payments_and_gains(spark, or
     joining, cached, _ = plans[-1].partition("InMemoryTableScan")
     assert cached and "ShuffledHashJoin" in joining
     assert joining.count("Exchange") == 1
+
+
+def test_baskets_nominate_in_one_shuffle_and_as_hot_ones_do(spark, orders, monkeypatch):
+    lines, plans, materialize = as_baskets(spark, orders, bulk=100), [], communities.materialize
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "5"}):
+        expected = rows_of(communities.communities(lines, steps=2))
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(communities, "materialize", recording)
+    assert rows_of(communities.communities(lines, steps=2)) == expected
+    assert plans[-1].count("Exchange hashpartitioning(basket") == 1

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermart.history.refresh import refresh_mart
+from ordermart.learning.recommendations import recommend_products
 from ordermart.operators.sizing import TASK_ROWS_SETTING, broadcast_if_few, shuffle_tasks, sized_for
 from ordermart.plans.fact import fact_from_sources
 from ordermart.plans.incremental import append_fact_orders
@@ -175,3 +176,7 @@ def test_monthly_appends_are_sized_by_the_lines(spark, shop, write_tasks):
     result = append_fact_orders(spark, shop.path)
     assert_sized(result, write_tasks)
     assert_matches_sql(result, shop, "append_fact_orders")
+
+
+def test_recommendations_are_sized_by_the_lines(spark, shop, write_tasks):
+    assert_sized(recommend_products(spark, shop.path), write_tasks)
