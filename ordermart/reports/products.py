@@ -133,9 +133,11 @@ def frequent_product_sets(spark: SparkSession, source: str, min_support: int = 5
     A lift of 3 means that the products meet three times as often as chance would have them. The
     products of a set are in order of their ids; a pair has no `product_c`.
     """
-    orders = _order_baskets(spark, source)
-    order_count = orders.lines.select(F.count_distinct("basket")).scalar()
-    sets = frequent_sets(orders, min_support).withColumn("orders", order_count)
+    items = SourceTables(spark, source)["order_items"]
+    with sized_for(items):
+        orders = Baskets.of(items, "order_id", "product_id")
+        order_count = orders.lines.select(F.count_distinct("basket")).scalar()
+        sets = materialize(frequent_sets(orders, min_support).withColumn("orders", order_count))
     return sets.selectExpr(
         *(f"get(sort_array(items), {place}) AS product_{x}" for place, x in enumerate("abc")),
         "support",
@@ -156,7 +158,3 @@ def product_affinity_rank(
         orders = Baskets.of(items, "order_id", "product_id")
         ranked = neighbour_counts(orders).join(page_rank(orders, damping, iterations), "item")
         return materialize(ranked.withColumnRenamed("item", "product_id"))
-
-
-def _order_baskets(spark: SparkSession, source: str) -> Baskets:
-    return Baskets.of(SourceTables(spark, source)["order_items"], "order_id", "product_id")

@@ -17,7 +17,7 @@ from ordermart.plans.updating import update_star
 from ordermart.quality.rules import check_foreign_keys
 from ordermart.quality.staging_audit import reconcile_staged_totals, rows_missing_from_stage
 from ordermart.reports.from_star import star_sales_and_receipts
-from ordermart.reports.products import product_affinity_rank
+from ordermart.reports.products import frequent_product_sets, product_affinity_rank
 from ordermart.session import settings
 from ordermart.sources.tables import SourceTables
 from tests.support import assert_matches_sql, final_plan
@@ -180,3 +180,9 @@ def test_monthly_appends_are_sized_by_the_lines(spark, shop, write_tasks):
 
 def test_recommendations_are_sized_by_the_lines(spark, shop, write_tasks):
     assert_sized(recommend_products(spark, shop.path), write_tasks)
+
+
+def test_frequent_sets_are_sized_by_the_lines(spark, shop, write_tasks):
+    result = frequent_product_sets(spark, shop.path)
+    assert_sized(result, write_tasks)
+    assert_matches_sql(result, shop, "frequent_product_sets")
