@@ -28,6 +28,7 @@ from ordermart.llm.tasks import (
     map_pieces,
     store,
     text_bytes,
+    whole_groups,
 )
 from ordermart.operators.joins import union_all
 from ordermart.sources.storage import release
@@ -80,7 +81,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 2) -> Da
         release(of_pairs)
         return scores
 
-    scored = union_all(map(score_wave, range(waves)))
+    with whole_groups(spark):
+        scored = union_all(map(score_wave, range(waves)))
     release(blocks)
     common_values.destroy()
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ordermart.llm import bigrams
 from ordermart.llm.arrays import to_lists, unpack
 from ordermart.llm.seating import TableSampler, draw_gamma
-from ordermart.llm.tasks import store, text_bytes
+from ordermart.llm.tasks import store, text_bytes, whole_groups
 from ordermart.operators.joins import union_all
 from ordermart.sources.storage import release
 
@@ -75,7 +75,8 @@ def fit_language_model(
     commonest = counted.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
     common = pd.Index(commonest["word"].to_numpy())
     buckets = bigrams.buckets_for(docs.sparkSession, n_tokens)
-    pairs = store(bigrams.count_pairs(texts, common, buckets))
+    with whole_groups(docs.sparkSession):
+        pairs = store(bigrams.count_pairs(texts, common, buckets))
 
     code = _applied(lambda word: bigrams.to_codes(word, common), "long", F.col("word"))
     repeated = pairs.where("count > 1").drop("singles")

@@ -1,12 +1,13 @@
 """Running numpy code inside Spark tasks, on pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from ordermart.sources.storage import materialize
 
 PIECE_BYTES = 1024 * 1024
 BATCH_BYTES = 8 * PIECE_BYTES
+GROUP_BYTES = 64 * PIECE_BYTES
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -89,6 +91,19 @@ def map_cogroups(
     return groups.applyInArrow(lambda a, b: _table(work(a, b), fields), schema)
 
 
+@contextmanager
+def whole_groups(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a group of up to `GROUP_BYTES` reaches its worker in one batch.
+
+    The worker holds all of a group anyway, so `BATCH_BYTES` would only cut it up on the way. Any
+    other bound that the session has is kept.
+    """
+    bound = spark.conf.get(BATCH_BYTES_SETTING, None)
+    is_standard = bound in (None, str(BATCH_BYTES))
+    with settings(spark, {BATCH_BYTES_SETTING: str(GROUP_BYTES) if is_standard else bound}):
+        yield
+
+
 def deal(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> Columns:
     """Pack rows for a shuffle: one row per range of unsigned hashes, with each column as an array.
 

@@ -1,7 +1,13 @@
 """What keeps the memory of Python tasks small."""
 
 from ordermart.llm import bpe, queries
-from ordermart.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, map_partitions
+from ordermart.llm.tasks import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    map_groups,
+    map_partitions,
+    whole_groups,
+)
 from ordermart.session import settings
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import rows_of
@@ -24,3 +30,14 @@ def test_a_round_trip_in_one_worker_equals_encoding_and_then_decoding(spark):
     vocabulary = queries.standard_vocabulary()
     in_two_steps = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     assert rows_of(bpe.round_trip(docs, vocabulary)) == rows_of(in_two_steps)
+
+
+def test_a_whole_group_arrives_in_one_batch_unless_the_session_bounds_batches(spark):
+    rows = spark.range(1_200).selectExpr("id DIV 1200 AS key", "rpad(string(id), 10000) AS text")
+
+    def batches(bound):
+        with settings(spark, {BATCH_BYTES_SETTING: str(bound)}), whole_groups(spark):
+            return map_groups(rows, "key", lambda t: [[t["text"].num_chunks]], "n long").first().n
+
+    assert batches(BATCH_BYTES) == 1
+    assert batches(BATCH_BYTES + 1) == 2
