@@ -66,6 +66,24 @@ def from_lists(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.nd
     return offsets_of(lengths), lists.flatten().to_numpy(zero_copy_only=False)
 
 
+def to_blobs(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Lists of numbers or of matrix rows as bytes, which Spark copies whole, not one by one."""
+    ends = pa.array(offsets * values[:1].nbytes, pa.int32()).buffers()[1]
+    buffers = [None, ends, pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_blob(blob: pa.BinaryScalar, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(blob.as_py(), dtype)
+
+
+def from_blobs(blobs: pa.ChunkedArray, dtype: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and numbers of a column that `to_blobs` made."""
+    parts = blobs.to_pylist()
+    lengths = np.fromiter(map(len, parts), np.int64) // np.dtype(dtype).itemsize
+    return offsets_of(lengths), np.frombuffer(b"".join(parts), dtype)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers. Bytes of equal weight go together, so small values cost little."""
     planes = values.view(np.uint8).reshape(-1, 8).T.tobytes()

@@ -2,7 +2,8 @@
 
 Tokens are the words, with A to Z folded, and one end mark per text, which is also the context of a
 text's first word. A word is known by a negative 63-bit hash. To keep shuffles small, the commonest
-words travel under their rank instead; either is the word's `code`.
+words travel under their rank instead; either is the word's `code`. Words are kept in
+shards and pairs in buckets, both packed many to a row and growing in number with the corpus.
 """
 
 import numpy as np
@@ -11,14 +12,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import from_lists, pack, runs, scramble
-from ordermart.llm.tasks import PIECE_BYTES, Columns, deal, map_groups, map_pieces
+from ordermart.llm.arrays import from_blob, from_blobs, pack, runs, scramble, unpack
+from ordermart.llm.tasks import (
+    PIECE_BYTES,
+    Columns,
+    deal_blobs,
+    map_groups,
+    map_pieces,
+    map_rows,
+    store,
+)
 from ordermart.llm.words import Words
+from ordermart.sources.storage import release
 
 BLOCK_BYTES = 4 * PIECE_BYTES
 BUCKET_TOKENS = 1_000_000
+SHARD_TOKENS = 4 * BUCKET_TOKENS
 
-_SINGLES_PER_ROW = 50_000
 _END = _SIGN = np.iinfo(np.int64).min
 
 
@@ -48,20 +58,47 @@ def buckets_for(spark: SparkSession, n_tokens: int) -> int:
     return max(spark.sparkContext.defaultParallelism, n_tokens // BUCKET_TOKENS)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """`word` and `count` of every token."""
+def shards_for(spark: SparkSession, n_tokens: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, n_tokens // SHARD_TOKENS)
+
 
-    def count(piece: pa.RecordBatch) -> Columns:
-        return np.unique(token_hashes(piece["text"])[0], return_counts=True)
+def deal_words(words: np.ndarray, shards: int, *columns: np.ndarray) -> Columns:
+    """Per shard, its words and their columns. A shard is a range, so sorted words stay sorted."""
+    return deal_blobs(words.view(np.uint64) << 1, shards, words, *columns)
 
-    counts = map_pieces(texts, count, "word long, count long", size=BLOCK_BYTES)
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """A stored row per `shard`: `n_words`, `n_tokens`, its sorted `words` and packed `counts`."""
+
+    def count_block(piece: pa.RecordBatch) -> Columns:
+        words, counts = np.unique(token_hashes(piece["text"])[0], return_counts=True)
+        return [counts.sum()], [words.tobytes()], [pack(counts)]
+
+    def count_shard(shard: pa.Table) -> Columns:
+        words = from_blobs(shard["words"])[1]
+        kept, counts = _add_up(words, from_blobs(shard["counts"])[1])
+        totals = [shard["shard"][0].as_py()], [len(kept)], [counts.sum()]
+        return *totals, [words[kept].tobytes()], [pack(counts)]
+
+    packed = "words binary, counts binary"
+    blocks = store(map_pieces(texts, count_block, f"n_tokens long, {packed}", size=BLOCK_BYTES))
+    shards = shards_for(texts.sparkSession, blocks.agg(F.sum("n_tokens")).first()[0] or 0)
+    dealt = map_rows(
+        blocks.select("words", "counts"),
+        lambda words, counts: deal_words(from_blob(words), shards, unpack(counts)),
+        f"shard long, {packed}",
+    )
+    schema = f"shard long, n_words long, n_tokens long, {packed}"
+    counted = store(map_groups(dealt, "shard", count_shard, schema))
+    release(blocks)
+    return counted
 
 
 def count_pairs(texts: DataFrame, common: pd.Index, buckets: int) -> DataFrame:
-    """Every repeated `pair` with its `count` and the codes `context` and `dish`.
+    """A row per `bucket` of pairs. Most pairs occur once, and their keys are in `singles`.
 
-    Most pairs occur once. These follow in rows of count 1, as packed differences in `singles`.
+    The others have `keys`, `counts`, and `contexts` and `dishes`, which are places among the
+    bucket's sorted `words`.
     """
 
     def count_piece(piece: pa.RecordBatch) -> Columns:
@@ -73,21 +110,34 @@ def count_pairs(texts: DataFrame, common: pd.Index, buckets: int) -> DataFrame:
         places = hashed[np.unique(keys[hashed], return_index=True)[1]]
         parts = np.zeros((2, len(pairs)), np.int64)
         parts[:, : len(places)] = codes[places - 1], codes[places]
-        return deal(scramble(pairs), buckets, pairs, counts.astype(np.int32), *parts)
+        return deal_blobs(scramble(pairs), buckets, pairs, counts.astype(np.int32), *parts)
 
     def count_bucket(bucket: pa.Table) -> Columns:
-        pairs, counts, contexts, dishes = (from_lists(column)[1] for column in bucket.columns[1:])
-        order = np.argsort(pairs)
-        firsts = runs(pairs[order])[:-1]
-        counts, kept = np.add.reduceat(counts[order], firsts, dtype=np.int64), order[firsts]
+        pairs, contexts, dishes = (from_blobs(bucket[c])[1] for c in ("pair", "context", "dish"))
+        kept, counts = _add_up(pairs, from_blobs(bucket["count"], np.int32)[1])
         singles, repeated = pairs[kept[counts == 1]], kept[counts > 1]
         keys, sent = pairs[repeated], (contexts[repeated], dishes[repeated])
-        columns = keys, counts[counts > 1], *np.where(keys < 0, sent, np.divmod(keys, 2**32))
-        chunks = np.array_split(singles, 1 + len(singles) // _SINGLES_PER_ROW)
-        packed = [None] * len(keys) + [pack(np.diff(chunk, prepend=0)) for chunk in chunks]
-        return *(np.append(column, [1] * len(chunks)) for column in columns), packed
-
-    lists = "bucket long, pair array<long>, count array<int>, context array<long>, dish array<long>"
-    dealt = map_pieces(texts, count_piece, lists, size=BLOCK_BYTES)
-    schema = "pair long, count long, context long, dish long, singles binary"
+        both = np.where(keys < 0, sent, np.divmod(keys, 2**32)).ravel()
+        both[both >= 0] = common.to_numpy()[both[both >= 0]]
+        places, words = pd.factorize(both, sort=True)
+        gaps = np.diff(singles, prepend=0), np.diff(keys, prepend=0)
+        packed = ([pack(column)] for column in (*gaps, counts[counts > 1], *np.split(places, 2)))
+        return [bucket["bucket"][0].as_py()], [words.tobytes()], *packed
+
+    blobs = "bucket long, pair binary, count binary, context binary, dish binary"
+    dealt = map_pieces(texts, count_piece, blobs, size=BLOCK_BYTES)
+    schema = """bucket long, words binary, singles binary,
+        keys binary, counts binary, contexts binary, dishes binary"""
     return map_groups(dealt, "bucket", count_bucket, schema)
+
+
+def unpack_keys(keys: pa.BinaryScalar) -> np.ndarray:
+    """The pairs in a bucket's `singles` or `keys`, which hold their packed differences."""
+    return np.cumsum(unpack(keys))
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key in order, a place where it stands and the sum of its counts."""
+    order = np.argsort(keys)
+    firsts = runs(keys[order])[:-1]
+    return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)

@@ -9,23 +9,36 @@ has one token, its end. A model of no documents knows a single outcome, the unkn
 everything 0. Other columns are ignored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm import bigrams
-from ordermart.llm.arrays import from_lists, offsets_of, pack, scramble, sums, to_lists, unpack
-from ordermart.llm.pitman_yor import LanguageModel, listed_pairs
+from ordermart.llm.arrays import (
+    from_blob,
+    from_blobs,
+    from_lists,
+    offsets_of,
+    pack,
+    scramble,
+    sums,
+    to_blobs,
+    unpack,
+)
+from ordermart.llm.bigrams import BLOCK_BYTES, buckets_for, pair_keys, to_codes, token_hashes
+from ordermart.llm.pitman_yor import LanguageModel, listed_pairs, listed_words, word_rows
 from ordermart.llm.tasks import (
     Columns,
     deal,
+    deal_blobs,
     map_cogroups,
     map_partitions,
     map_pieces,
+    map_rows,
     store,
     text_bytes,
     whole_groups,
@@ -36,6 +49,7 @@ from ordermart.sources.storage import release
 # What the unigram baseline adds to every count.
 SMOOTHING = 0.1
 
+_OFFERS = "bucket long, keys binary, values binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -50,19 +64,19 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 2) -> Da
     smoothed_total = model.n_tokens + SMOOTHING * (model.n_words + 1)
     blocks = store(_blocks(docs, model.common))
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-    buckets = bigrams.buckets_for(spark, max(n_tokens, model.n_tokens))
+    buckets = buckets_for(spark, max(n_tokens, model.n_tokens))
     common_values = spark.sparkContext.broadcast(_common_values(model))
 
     def score(block: pa.Table, answers: pa.Table) -> Columns:
-        codes = _codes(block["tokens"][0], block["rare"][0])
-        of_words = answers.filter(answers["code"].is_valid())
-        known = np.concatenate([common_values.value, from_lists(of_words["values"])[1], unknown])
-        values = known.reshape(-1, len(unknown)).T
-        # Counted from the end, the rows of `values` are the unknown word and then the rare ones.
-        word, rare_codes = codes.copy(), pd.Index(of_words["code"].to_numpy()[::-1])
-        word[codes < 0] = -2 - rare_codes.get_indexer(codes[codes < 0])
-
-        own = _own_weights(codes, answers.filter(answers["bucket"].is_valid()), buckets)
+        tokens, rare = unpack(block["tokens"][0]), from_blob(block["rare"][0])
+        of_words = answers.filter(answers["of_words"])
+        of_rare = _in_asked_order(rare, of_words, buckets, len(unknown))
+        values = np.concatenate([common_values.value, of_rare]).T
+        word = (tokens >> 1) + (tokens & 1) * len(common_values.value)
+
+        pairs, of_token = np.unique(pair_keys(_codes(tokens, rare)), return_inverse=True)
+        of_pairs = answers.filter(pc.invert(answers["of_words"]))
+        own = _in_asked_order(pairs, of_pairs, buckets, 1).ravel()[of_token]
         lengths, counts = from_lists(block["lengths"])[1], values[0][word]
         per_token = (
             counts > 0,
@@ -75,8 +89,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 2) -> Da
     def score_wave(wave: int) -> DataFrame:
         due = blocks.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)
         of_pairs = store(_look_up_pairs(due, model.pairs, buckets))
-        rare = due.select("block", F.explode("rare").alias("code"))
-        answers = union_all([of_pairs, rare.join(model.words.where("code < 0"), "code")])
+        of_words = _look_up_words(due, model, buckets).withColumn("of_words", F.lit(True))
+        answers = of_pairs.withColumn("of_words", F.lit(False)).union(of_words)
         scores = store(map_cogroups(due, answers, "block", score, _SCORES))
         release(of_pairs)
         return scores
@@ -89,7 +103,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 2) -> Da
 
 
 def _common_values(model: LanguageModel) -> np.ndarray:
-    return from_lists(model.words.where("code >= 0").toArrow().sort_by("code")["values"])[1]
+    common = word_rows(model.vocabulary.where("is_common")).toArrow().sort_by("code")
+    return from_lists(common["values"])[1].reshape(-1, len(model.unknown))
 
 
 def _predictive(own: np.ndarray, word: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -100,61 +115,85 @@ def _predictive(own: np.ndarray, word: np.ndarray, values: np.ndarray) -> np.nda
 
 def _blocks(docs: DataFrame, common: pd.Index) -> DataFrame:
     def make_block(piece: pa.RecordBatch) -> Columns:
-        hashes, lengths = bigrams.token_hashes(piece["text"])
-        codes = bigrams.to_codes(hashes, common)
+        hashes, lengths = token_hashes(piece["text"])
+        codes = to_codes(hashes, common)
         numbers, rare = pd.factorize(codes[codes < 0])
         tokens = codes << 1
         tokens[codes < 0] = numbers << 1 | 1
-        return [piece["doc_id"].to_pylist()], [lengths], [len(codes)], [pack(tokens)], [rare]
+        packed = [pack(tokens)], [rare.tobytes()]
+        return [piece["doc_id"].to_pylist()], [lengths], [len(codes)], *packed
 
-    schema = (
-        "doc_ids array<long>, lengths array<long>, n_tokens long, tokens binary, rare array<long>"
-    )
+    schema = "doc_ids array<long>, lengths array<long>, n_tokens long, tokens binary, rare binary"
     texts = docs.select("doc_id", text_bytes())
-    blocks = map_pieces(texts, make_block, schema, size=bigrams.BLOCK_BYTES)
+    blocks = map_pieces(texts, make_block, schema, size=BLOCK_BYTES)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _codes(tokens: pa.BinaryScalar, rare: pa.ListScalar) -> np.ndarray:
+def _codes(tokens: np.ndarray, rare: np.ndarray) -> np.ndarray:
     """A block's codes. A token is a rank or, if its lowest bit is set, a place among `rare`."""
-    codes, is_rare = np.divmod(unpack(tokens), 2)
-    codes[is_rare == 1] = rare.values.to_numpy()[codes[is_rare == 1]]
+    codes, places = tokens >> 1, np.flatnonzero(tokens & 1)
+    codes[places] = rare[codes[places]]
     return codes
 
 
 def _look_up_pairs(blocks: DataFrame, pairs: DataFrame, buckets: int) -> DataFrame:
-    """Per `block` and `bucket`, the own weights of the block's distinct pairs there, in order."""
+    """The own weights of each block's distinct pairs."""
 
-    def ask(tokens: pa.BinaryScalar, rare: pa.ListScalar, block: pa.Int64Scalar) -> Columns:
-        asked, _ = np.unique(bigrams.pair_keys(_codes(tokens, rare)), return_counts=True)
-        bucket, lists = deal(scramble(asked), buckets, asked)
-        return np.full(len(bucket), block.as_py()), bucket, lists
+    def distinct(tokens: pa.BinaryScalar, rare: pa.BinaryScalar) -> np.ndarray:
+        keys = pair_keys(_codes(unpack(tokens), from_blob(rare)))
+        return np.unique(keys, return_counts=True)[0]
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for keys, own in listed_pairs(batch):
-                yield deal(scramble(keys), buckets, keys, own)
+                yield deal_blobs(scramble(keys), buckets, keys, own)
+
+    offers = map_partitions(pairs, offer, _OFFERS)
+    return _look_up(blocks.select("block", "tokens", "rare"), distinct, offers, buckets, [0.0])
+
+
+def _look_up_words(blocks: DataFrame, model: LanguageModel, buckets: int) -> DataFrame:
+    """The values of each block's rare words."""
+
+    def offer(*row: pa.BinaryScalar) -> Columns:
+        codes, values = listed_words(*row)
+        return deal_blobs(scramble(codes), buckets, codes, values)
+
+    rare = model.vocabulary.where("NOT is_common").select("codes", "values")
+    offers = map_rows(rare, offer, _OFFERS)
+    return _look_up(blocks.select("block", "rare"), from_blob, offers, buckets, model.unknown)
+
+
+def _look_up(
+    blocks: DataFrame,
+    wanted: Callable[..., np.ndarray],
+    offers: DataFrame,
+    buckets: int,
+    missing: np.ndarray | list[float],
+) -> DataFrame:
+    """Per `block` and `bucket`, the `values` of the keys that the block wants there, in order."""
+
+    def ask(block: pa.Int64Scalar, *columns: pa.Scalar) -> Columns:
+        keys = wanted(*columns)
+        bucket, blobs = deal_blobs(scramble(keys), buckets, keys)
+        return np.full(len(bucket), block.as_py()), bucket, blobs
 
     def answer(asked: pa.Table, offered: pa.Table) -> Columns:
-        offsets, keys = from_lists(asked["pairs"])
-        found = pd.Index(from_lists(offered["pairs"])[1]).get_indexer(keys)
-        own = np.append(from_lists(offered["own"])[1], 0)[found]
-        return asked["block"].to_numpy(), asked["bucket"].to_numpy(), to_lists(offsets, own)
-
-    questions = map_partitions(
-        blocks.select("tokens", "rare", "block"),
-        lambda batches: (ask(*row) for batch in batches for row in zip(*batch.columns)),
-        "block long, bucket long, pairs array<long>",
-    )
-    offers = map_partitions(pairs, offer, "bucket long, pairs array<long>, own array<double>")
-    schema = "block long, bucket long, values array<double>"
+        offsets, keys = from_blobs(asked["keys"])
+        found = pd.Index(from_blobs(offered["keys"])[1]).get_indexer(keys)
+        known = np.append(from_blobs(offered["values"], np.float64)[1], missing)
+        values = known.reshape(-1, len(missing)).take(found, axis=0)
+        return asked["block"].to_numpy(), asked["bucket"].to_numpy(), to_blobs(offsets, values)
+
+    questions = map_rows(blocks, ask, "block long, bucket long, keys binary")
+    schema = "block long, bucket long, values binary"
     return map_cogroups(questions, offers, "bucket", answer, schema)
 
 
-def _own_weights(codes: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
-    """Spread a block's answers over its tokens, by dealing its pairs as they were for asking."""
-    asked, of_token = np.unique(bigrams.pair_keys(codes), return_inverse=True)
-    _, dealt = deal(scramble(asked), buckets, np.arange(len(asked)))
-    own = np.empty(len(asked))
-    own[dealt.values.to_numpy()] = from_lists(answers.sort_by("bucket")["values"])[1]
-    return own[of_token]
+def _in_asked_order(keys: np.ndarray, answers: pa.Table, buckets: int, width: int) -> np.ndarray:
+    """A block's answers with a matrix row per key, by dealing its keys as they were for asking."""
+    _, dealt = deal(scramble(keys), buckets, np.arange(len(keys)))
+    values = np.empty((len(keys), width))
+    answered = from_blobs(answers.sort_by("bucket")["values"], np.float64)[1]
+    values[dealt.values.to_numpy()] = answered.reshape(-1, width)
+    return values

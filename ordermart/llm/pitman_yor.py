@@ -9,6 +9,9 @@ parent's word distribution, these numbers are independent. A sweep therefore red
 parallel, however large a restaurant is, and then the parent's seating and those weights. A pair
 seen once has one table, and takes no part in the sweeps. The model is a pair of tables that grow
 with the corpus; no word or pair is pruned.
+
+Each bucket of pairs reports its seating to the shards of its words, once per distinct word, and
+gets their new weights back. Spark thus moves a row per bucket and shard, not one per pair or word.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,18 +20,29 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm import bigrams
-from ordermart.llm.arrays import to_lists, unpack
-from ordermart.llm.seating import TableSampler, draw_gamma
-from ordermart.llm.tasks import store, text_bytes, whole_groups
+from ordermart.llm.arrays import from_blob, from_blobs, pack, to_blobs, to_lists, unpack
+from ordermart.llm.bigrams import (
+    buckets_for,
+    count_pairs,
+    count_words,
+    deal_words,
+    shards_for,
+    to_codes,
+    unpack_keys,
+)
+from ordermart.llm.seating import TableSampler, draw_gamma, draw_keys
+from ordermart.llm.tasks import Columns, map_cogroups, map_rows, store, text_bytes, whole_groups
 from ordermart.operators.joins import union_all
 from ordermart.sources.storage import release
 
 COMMON_WORDS = 250_000
 
+_DRAWS_AT_ONCE = 10_000
+_REPORTS = "bucket long, shard long, words binary, sharing binary, unsent binary"
+
 
 @dataclass(frozen=True)
 class Prior:
@@ -44,18 +58,23 @@ class Prior:
 class LanguageModel:
     """In sample s, P(w | v) = `own`(v, w) * `scale`(v) + `backoff`(v)[s] * `parent`(w)[s].
 
-    `pairs` has `own`, averaged over the samples, for one `pair` or for many packed `singles`.
-    `words` has `code` and `values`: count, scale, all backoffs and all parent probabilities.
-    `unknown` has the values of any other word.
+    `pairs` has packed `keys` and their `own`, averaged over the samples; `listed_pairs` reads it.
+    `vocabulary` has packed `codes` and their `values`: count, scale, all backoffs and all parent
+    probabilities. `unknown` has the values of any other word.
     """
 
-    words: DataFrame
+    vocabulary: DataFrame
     pairs: DataFrame
     unknown: np.ndarray
     common: pd.Index
     n_tokens: int
     n_words: int
 
+    @property
+    def words(self) -> DataFrame:
+        """The vocabulary with a row per word: `code` and `values`."""
+        return word_rows(self.vocabulary)
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -69,33 +88,21 @@ def fit_language_model(
 
     Up to `common_words` words are broadcast and the others joined, which does not change the model.
     """
-    texts = docs.select(text_bytes())
-    counted = store(bigrams.count_words(texts))
-    n_words, n_tokens = counted.agg(F.count("*"), F.sum("count")).fillna(0).first()
-    commonest = counted.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-    common = pd.Index(commonest["word"].to_numpy())
-    buckets = bigrams.buckets_for(docs.sparkSession, n_tokens)
-    with whole_groups(docs.sparkSession):
-        pairs = store(bigrams.count_pairs(texts, common, buckets))
-
-    code = _applied(lambda word: bigrams.to_codes(word, common), "long", F.col("word"))
-    repeated = pairs.where("count > 1").drop("singles")
-    chain = _Chain(counted.withColumn("code", code), repeated, n_words, prior, seed)
-    for sweep in range(burn_in + samples):
-        chain.sweep(keep=sweep >= burn_in)
-    release(counted)
-
-    once = pairs.where("count = 1").select("singles", F.lit(1 - prior.discount).alias("own"))
-    own = F.col("count") - prior.discount * F.col("kept_tables") / samples
-    scale = 1 / (prior.strength + F.col("count"))
-    backoff = F.transform("kept_tables", lambda t: (prior.strength + prior.discount * t) * scale)
-    unseen, totals = zip(*chain.kept_parents)
-    parent = F.array(*((F.col("kept_masses")[s] + unseen[s]) / totals[s] for s in range(samples)))
-    values = F.concat(F.array("count", scale), backoff, parent).alias("values")
+    spark, texts = docs.sparkSession, docs.select(text_bytes())
+    words = count_words(texts)
+    n_words, n_tokens = words.agg(F.sum("n_words"), F.sum("n_tokens")).fillna(0).first()
+    common = _commonest(words, common_words)
+    with whole_groups(spark):
+        pairs = store(count_pairs(texts, common, buckets_for(spark, n_tokens)))
+        chain = _Chain(words, pairs, n_words, shards_for(spark, n_tokens), prior, seed)
+        for sweep in range(burn_in + samples):
+            chain.sweep(keep=sweep >= burn_in)
+        vocabulary, weighed = store(chain.vocabulary(common)), store(chain.weighed_pairs())
+    release(words, pairs, *chain.kept_pairs, *chain.kept_words)
     return LanguageModel(
-        words=chain.words.select("code", values),
-        pairs=union_all([once, chain.pairs.select("pair", own.alias("own"))]),
-        unknown=np.array([0, 0, *[1] * samples, *np.divide(unseen, totals)]),
+        vocabulary=vocabulary,
+        pairs=weighed,
+        unknown=np.array([0, 0, *[1] * samples, *np.divide(*zip(*chain.kept_parents))]),
         common=common,
         n_tokens=n_tokens,
         n_words=n_words,
@@ -103,101 +110,193 @@ def fit_language_model(
 
 
 def listed_pairs(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The keys and own weights in some rows of a model's `pairs`."""
-    repeated = rows.filter(rows["pair"].is_valid())
-    yield repeated["pair"].to_numpy(), repeated["own"].to_numpy()
-    for row in rows.filter(rows["singles"].is_valid()).to_struct_array():
-        keys = np.cumsum(unpack(row["singles"]))
-        yield keys, np.full(len(keys), row["own"].as_py())
+    """The keys and own weights in some rows of a model's `pairs`. One weight may stand for all."""
+    for packed, own in zip(rows["keys"], rows["own"]):
+        keys = unpack_keys(packed)
+        yield keys, np.broadcast_to(from_blob(own, np.float64), len(keys))
+
+
+def listed_words(codes: pa.BinaryScalar, values: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The codes in a row of a model's `vocabulary`, and a matrix row of values for each."""
+    words = from_blob(codes)
+    return words, unpack(values).view(np.float64).reshape(len(words), -1)
+
+
+def word_rows(vocabulary: DataFrame) -> DataFrame:
+    """`code` and `values` of each word in some rows of a model's `vocabulary`."""
+
+    def spread(*row: pa.BinaryScalar) -> Columns:
+        codes, values = listed_words(*row)
+        return codes, to_lists(values.shape[1] * np.arange(len(codes) + 1), values.ravel())
+
+    return map_rows(vocabulary.select("codes", "values"), spread, "code long, values array<double>")
+
+
+def _commonest(shards: DataFrame, most: int) -> pd.Index:
+    counted = map_rows(
+        shards.select("words", "counts"),
+        lambda words, counts: (from_blob(words), unpack(counts)),
+        "word long, count long",
+    )
+    commonest = counted.orderBy(F.desc("count"), "word").limit(most).toArrow()
+    return pd.Index(commonest["word"].to_numpy())
 
 
 class _Chain:
-    """The sampler's state: a table of words, one of repeated pairs, and the parent's totals."""
+    """The sampler's state: the latest seating of the words, the parent's totals and the samples."""
 
-    def __init__(self, words: DataFrame, pairs: DataFrame, n_words: int, prior: Prior, seed: int):
-        self.prior, self.base = prior, 1 / (n_words + 1)
+    def __init__(
+        self, words: DataFrame, pairs: DataFrame, n_words: int, shards: int, prior: Prior, seed: int
+    ):
+        self.words, self.pairs = words.select("shard", "words", "counts"), pairs
+        self.prior, self.base, self.shards = prior, 1 / (n_words + 1), shards
         self.random = np.random.default_rng(seed)
-        self.pairs = pairs.withColumn("kept_tables", F.lit(0))
-        self.words = words.withColumns({"kept_tables": F.array(), "kept_masses": F.array()})
+        self.kept_pairs: list[DataFrame] = []
+        self.kept_words: list[DataFrame] = []
         self.kept_parents: list[tuple[float, float]] = []
         self.parent_tables, self.parent_weight = n_words, 1.0
-        # At the start, every customer has a table to themselves.
-        self._seat_parent(self.words.withColumns({"sharing": F.lit(0), "unsent": F.lit(0)}), False)
+
+        def alone(bucket: pa.Int64Scalar, packed: pa.BinaryScalar) -> Columns:
+            """At the start, every customer has a table to themselves."""
+            words = from_blob(packed)
+            return _reports(bucket, words, shards, np.zeros((2, len(words)), np.int64))
+
+        self._seat_parent(map_rows(pairs.select("bucket", "words"), alone, _REPORTS), False)
 
     def sweep(self, keep: bool) -> None:
         """Redraw the whole seating, and record it as a sample if `keep` says so."""
-        self._seat_contexts(keep)
-        both_words = "stack(2, context, count - tables, 0L, dish, 0L, count - tables)"
-        per_word = (
-            self.pairs.where("tables < count")
-            .selectExpr(f"{both_words} AS (code, sharing, unsent)")
-            .groupBy("code")
-            .agg(F.sum("sharing").alias("sharing"), F.sum("unsent").alias("unsent"))
-        )
-        self._seat_parent(self.words.join(per_word, "code", "left").fillna(0), keep)
-
-    def _seat_contexts(self, keep: bool) -> None:
-        def with_weights(pairs: DataFrame, words: DataFrame) -> DataFrame:
-            # Both sides read the same columns, so that they share one broadcast or shuffle.
-            words = words.select("code", "word", "weights")
-            with_contexts = pairs.join(words.toDF("context", "first", "of_context"), "context")
-            return with_contexts.join(words.toDF("dish", "second", "of_dish"), "dish")
-
-        common = F.broadcast(self.words.where("code >= 0"))
-        weighed = with_weights(self.pairs.where("pair >= 0"), common).unionByName(
-            with_weights(self.pairs.where("pair < 0"), self.words.where("count > 1"))
-        )
-        appeal = F.expr("of_context[0] * of_dish[1]") * (self.prior.discount / self.parent_weight)
-        draw = TableSampler(self.prior.discount).draw
-        tables = _applied(draw, "long", F.col("count"), appeal, self._keys("first", "second"))
-        seated = weighed.select(*self.pairs.drop("tables").columns, tables.alias("tables"))
+        previous, seated = self.seated_words, self._seat_contexts()
+        if not any(previous is kept for kept in self.kept_words):
+            release(previous)
+        self._seat_parent(seated.drop("tables"), keep)
         if keep:
-            seated = seated.withColumn("kept_tables", F.expr("kept_tables + tables"))
-        previous, self.pairs = self.pairs, store(seated)
-        release(previous)
-
-    def _seat_parent(self, words: DataFrame, keep: bool) -> None:
-        """`sharing` customers of a word's restaurant opened no table, nor `unsent` of its dish."""
+            self.kept_pairs.append(seated)
+        else:
+            release(seated)
+
+    def weighed_pairs(self) -> DataFrame:
+        discount, samples = self.prior.discount, len(self.kept_pairs)
+
+        def weigh(bucket: pa.Table, kept: pa.Table) -> Columns:
+            tables = sum(map(unpack, kept["tables"]))
+            own = unpack(bucket["counts"][0]) - discount * tables / samples
+            keys = [bucket[name][0].as_py() for name in ("singles", "keys")]
+            return keys, [np.float64(1 - discount).tobytes(), own.tobytes()]
+
+        kept = union_all(self.kept_pairs).select("bucket", "tables").dropna()
+        pairs = self.pairs.select("bucket", "singles", "keys", "counts")
+        return map_cogroups(pairs, kept, "bucket", weigh, "keys binary, own binary")
+
+    def vocabulary(self, common: pd.Index) -> DataFrame:
+        prior, parents = self.prior, self.kept_parents
+
+        def describe(shard: pa.Table, kept: pa.Table) -> Columns:
+            counts, kept = unpack(shard["counts"][0]), kept.sort_by("sample")
+            columns = [counts, scale := 1 / (prior.strength + counts)]
+            for tables in kept["tables"]:
+                columns.append((prior.strength + prior.discount * unpack(tables)) * scale)
+            for masses, (unseen, total) in zip(kept["masses"], parents, strict=True):
+                columns.append((unpack(masses).view(np.float64) + unseen) / total)
+            values = np.column_stack(columns)
+            codes = to_codes(from_blob(shard["words"][0]), common)
+            rows = [
+                (is_common, codes[part].tobytes(), pack(values[part].ravel()))
+                for is_common, part in ((True, codes >= 0), (False, codes < 0))
+                if part.any()
+            ]
+            return list(zip(*rows))
+
+        numbered = (rows.withColumn("sample", F.lit(n)) for n, rows in enumerate(self.kept_words))
+        kept = union_all(numbered).select("shard", "sample", "tables", "masses").dropna()
+        schema = "is_common boolean, codes binary, values binary"
+        return map_cogroups(self.words, kept, "shard", describe, schema)
+
+    def _seat_contexts(self) -> DataFrame:
+        """Each bucket's reports. The first of them also has the `tables` of the bucket's pairs."""
+        sampler, salt, shards = TableSampler(self.prior.discount), self._salt(), self.shards
+        per_weight = self.prior.discount / self.parent_weight
+
+        def seat(bucket: pa.Table, replies: pa.Table) -> Columns:
+            words = from_blob(bucket["words"][0])
+            counts, *places = (unpack(bucket[c][0]) for c in ("counts", "contexts", "dishes"))
+            weights = from_blobs(replies.sort_by("shard")["weights"], np.float64)[1]
+            of_restaurant, of_dish = weights.reshape(-1, 2).T
+
+            def draw(customers: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+                appeal = of_restaurant[context] * of_dish[dish] * per_weight
+                return sampler.draw(customers, appeal, draw_keys(salt, words[context], words[dish]))
+
+            tables = _in_slices(draw, counts, *places)
+            joined = [_totals(place, counts - tables, len(words)) for place in places]
+            reports = _reports(bucket["bucket"][0], words, shards, joined)
+            return *reports, [None if row else pack(tables) for row in range(len(reports[0]))]
+
+        pairs = self.pairs.drop("singles", "keys")
+        replies = self.seated_words.select("bucket", "shard", "weights").dropna()
+        return store(map_cogroups(pairs, replies, "bucket", seat, f"{_REPORTS}, tables binary"))
+
+    def _seat_parent(self, reports: DataFrame, keep: bool) -> None:
+        """Each shard replies to its reports with `weights`, and adds a row on its own seating."""
         prior, discount = self.prior, self.prior.parent_discount
         openness = self.random.gamma(prior.parent_strength / discount + self.parent_tables)
         appeal = discount * openness * self.base
-        tables, customers = F.expr("count - sharing"), F.expr("count - unsent")
-        sampler = TableSampler(discount)
+        sampler, salt = TableSampler(discount), self._salt()
 
-        def draw(customers: np.ndarray, tables: np.ndarray, keys: np.ndarray) -> pa.ListArray:
+        def draw(customers: np.ndarray, tables: np.ndarray, words: np.ndarray) -> np.ndarray:
             """The weights of a word's restaurant and of its dish, and that dish's tables."""
+            keys = draw_keys(salt, words)
             parent_tables = sampler.draw(customers, np.full(len(keys), appeal), keys)
             of_restaurant = draw_gamma(prior.strength / prior.discount + tables, keys ^ 1)
             # The tables that are not yet opened enter the dish's weight with their mean.
             of_dish = draw_gamma(customers - discount * parent_tables, keys ^ 2) + appeal
-            drawn = np.column_stack([of_restaurant, of_dish, parent_tables])
-            return to_lists(3 * np.arange(len(keys) + 1), drawn.ravel())
-
-        weights = _applied(draw, "array<double>", customers, tables, self._keys("word"))
-        seated, columns = words.withColumn("weights", weights), {"customers": customers}
-        mass = customers - discount * F.expr("weights[2]")
-        for name, value in (("kept_tables", tables), ("kept_masses", mass)):
-            kept = F.col(name).cast("array<double>")
-            columns[name] = F.array_append(kept, value.cast("double")) if keep else kept
-        previous = self.words
-        self.words = store(seated.withColumns(columns).drop("sharing", "unsent"))
-        release(previous)
-
-        totals = self.words.selectExpr("sum(customers)", "sum(weights[1])", "sum(weights[2])")
+            return np.column_stack([of_restaurant, of_dish, parent_tables])
+
+        def seat(shard: pa.Table, reported: pa.Table) -> Columns:
+            words, counts = from_blob(shard["words"][0]), unpack(shard["counts"][0])
+            offsets, asked = from_blobs(reported["words"])
+            places = words.searchsorted(asked)
+            tables, customers = (
+                counts - _totals(places, from_blobs(reported[name])[1], len(words))
+                for name in ("sharing", "unsent")
+            )
+            drawn = _in_slices(draw, customers, tables, words)
+            masses = customers - discount * drawn[:, 2]
+            own = pack(tables), pack(masses), customers.sum(), drawn[:, 1].sum(), drawn[:, 2].sum()
+            return (
+                [shard["shard"][0].as_py()] * (len(reported) + 1),
+                [None, *reported["bucket"].to_pylist()],
+                [None, *to_blobs(offsets, drawn[:, :2].take(places, axis=0)).to_pylist()],
+                *([value] + [None] * len(reported) for value in own),
+            )
+
+        schema = """shard long, bucket long, weights binary,
+            tables binary, masses binary, customers long, of_dishes double, parent_tables double"""
+        self.seated_words = store(map_cogroups(self.words, reports, "shard", seat, schema))
+        totals = self.seated_words.agg(*map(F.sum, ("customers", "of_dishes", "parent_tables")))
         parent_customers, of_dishes, self.parent_tables = (total or 0 for total in totals.first())
         self.parent_weight = of_dishes + appeal
         if keep:
             unseen = (prior.parent_strength + discount * self.parent_tables) * self.base
             self.kept_parents.append((unseen, prior.parent_strength + parent_customers))
+            self.kept_words.append(self.seated_words)
+
+    def _salt(self) -> int:
+        return int(self.random.integers(2**62))
+
 
-    def _keys(self, *words: str) -> Column:
-        return F.xxhash64(*words, F.lit(int(self.random.integers(2**62))))
+def _reports(bucket: pa.Int64Scalar, words: np.ndarray, shards: int, joined: Columns) -> Columns:
+    """`sharing` customers of a word's restaurant opened no table, nor `unsent` of its dish."""
+    shard, *blobs = deal_words(words, shards, *joined)
+    return np.full(len(shard), bucket.as_py()), shard, *blobs
 
 
-def _applied(function: Callable, result: str, *arguments: Column) -> Column:
-    """A function of numpy arrays, applied to columns without nulls."""
+def _totals(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    totals = np.zeros(size, np.int64)
+    np.add.at(totals, places, amounts)
+    return totals
 
-    def on_arrays(*arrays: pa.Array) -> pa.Array:
-        return pa.array(function(*(array.to_numpy() for array in arrays)))
 
-    return F.arrow_udf(on_arrays, result)(*arguments)
+def _in_slices(draw: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """Draw for a bounded number of dishes at a time, since a draw takes memory per customer."""
+    starts = range(0, max(len(columns[0]), 1), _DRAWS_AT_ONCE)
+    return np.concatenate([draw(*(c[at : at + _DRAWS_AT_ONCE] for c in columns)) for at in starts])

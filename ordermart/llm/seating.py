@@ -9,6 +9,15 @@ from ordermart.llm.arrays import offsets_of, ranges, scramble
 
 EXACT_CUSTOMERS = 256
 
+# The five primes of the xxHash64 function.
+_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
 
 class TableSampler:
     """Draws at how many tables the c customers of one dish sit.
@@ -72,6 +81,20 @@ def draw_gamma(shapes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return drawn * _uniform(keys, 0) ** (1 / shapes)
 
 
+def draw_keys(salt: int, *words: np.ndarray) -> np.ndarray:
+    """The keys for words or pairs of words, equal to `xxhash64(*words, salt)` on bigints."""
+    p1, p2, p3, p4, p5 = map(np.uint64, _PRIMES)
+    keys = np.full(len(words[0]), 42, np.uint64)
+    for values in (*words, np.array([salt], np.int64)):
+        lane = values.view(np.uint64) * p2
+        keys = (keys + p5 + 8) ^ (lane << 31 | lane >> 33) * p1
+        keys = (keys << 27 | keys >> 37) * p1 + p4
+        keys = (keys ^ keys >> 33) * p2
+        keys = (keys ^ keys >> 29) * p3
+        keys ^= keys >> 32
+    return keys.view(np.int64)
+
+
 def _uniform(keys: np.ndarray, stream: int) -> np.ndarray:
     return ((scramble(scramble(keys) + np.uint64(stream)) >> 12) + 0.5) / 2**52
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermart.llm.arrays import runs, to_lists
+from ordermart.llm.arrays import from_lists, runs, to_blobs, to_lists
 from ordermart.session import settings
 from ordermart.sources.storage import materialize
 
@@ -70,6 +70,13 @@ def map_pieces(
     return map_partitions(rows, over_pieces, schema)
 
 
+def map_rows(rows: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
+    """Apply `work` to the Arrow scalars of each row, for rows that hold many packed values."""
+    return map_partitions(
+        rows, lambda batches: (work(*row) for b in batches for row in zip(*b.columns)), schema
+    )
+
+
 def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
@@ -115,6 +122,13 @@ def deal(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> Columns:
     return bucket[order[offsets[:-1]]], *(to_lists(offsets, column[order]) for column in columns)
 
 
+def deal_blobs(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> Columns:
+    """Like `deal`, with each column as bytes for `from_blobs`."""
+    bucket, dealt = deal(hashes, buckets, np.arange(len(hashes)))
+    offsets, order = from_lists(dealt)
+    return bucket, *(to_blobs(offsets, column.take(order, axis=0)) for column in columns)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to shared storage and read them back, freeing the shuffles that made them."""
     frugal = {

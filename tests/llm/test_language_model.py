@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ordermart.llm import pitman_yor
 from ordermart.llm.perplexity import score_documents
 from ordermart.llm.pitman_yor import fit_language_model, listed_pairs
-from ordermart.llm.seating import TableSampler, draw_gamma
+from ordermart.llm.seating import TableSampler, draw_gamma, draw_keys
+from ordermart.llm.tasks import store
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, fold, words_of
 from tests.support import rows_of
 
@@ -102,3 +104,29 @@ def test_empty_tables_and_odd_ids(spark, model):
     odd = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], DOCUMENTS)
     scored = score_documents(odd, fit_language_model(nothing, burn_in=0, samples=1))
     assert rows_of(scored, "doc_id", "n_tokens", "score") == [(None, 1, 0), (1, 3, 0), (1, 3, 0)]
+
+
+def test_training_writes_no_row_per_pair_or_word_and_loses_none(spark, monkeypatch):
+    # Made up for the test: all 3,600 pairs of 60 words, twice, and 1,000 words that occur once.
+    paired = " ".join(f"w{a} w{b}" for a in range(60) for b in range(60))
+    texts, written = [paired, paired, " ".join(f"once{n}" for n in range(1_000))], []
+
+    def counting(rows):
+        stored = store(rows)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(pitman_yor, "store", counting)
+    model = fit_language_model(documents(spark, texts), burn_in=0, samples=1)
+    assert 0 < max(written) < 60
+    batches = model.pairs.toArrow().to_batches()
+    assert sum(len(keys) for batch in batches for keys, _ in listed_pairs(batch)) == 3_602 + 1_001
+    assert model.words.count() == 60 + 1_000 + 1
+
+
+@pytest.mark.parametrize("salt", [7, 2**62 - 1])
+def test_the_keys_of_draws_equal_xxhash64(spark, salt):
+    pairs = spark.range(-50, 50).selectExpr("id AS first", "xxhash64(id) AS second")
+    keyed = pairs.selectExpr("*", f"xxhash64(first, second, {salt}L)").toArrow()
+    first, second, keys = (column.to_numpy() for column in keyed.columns)
+    assert draw_keys(salt, first, second).tolist() == keys.tolist()
