@@ -130,6 +130,20 @@ def rows_scanned(frame):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(frame, column):
+    """Run a DataFrame and list how many rows went through each shuffle that carries a column."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    nodes, counts = [frame._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 @contextmanager
 def stopped_at_commit(is_fatal, after=False):
     """Expect a job to die just before or after the first commit whose marks are fatal."""

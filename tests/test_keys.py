@@ -1,9 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators.keys import key_report, next_key, unlisted, with_listed, with_surrogate_key
+from ordermart.operators.keys import (
+    key_report,
+    next_key,
+    thin_copies,
+    unlisted,
+    with_listed,
+    with_member_key,
+    with_surrogate_key,
+)
 from ordermart.session import settings
-from tests.support import assert_gap_free, final_plan, rows_of
+from ordermart.sources.storage import materialize
+from tests.support import assert_gap_free, final_plan, in_order, rows_of, rows_shuffled
 
 KEY = ["parent", "child"]
 
@@ -91,3 +100,33 @@ def test_listed_keys_are_told_from_their_neighbours(spark, listed):
     expected = [(value, value is not None and value in listed) for value in values]
     assert rows_of(with_listed(rows, others, "key")) == expected
     assert rows_of(unlisted(rows, others, "key")) == [(v,) for v, found in expected if not found]
+
+
+@pytest.mark.parametrize(
+    ("later_members", "most_blocks", "is_shuffled"),
+    [([], 100, False), ([(50, 2)], 100, True), ([(50, 3)], 100, True), ([], 2, True)],
+    ids=["freshly keyed", "keyed out of order", "repeated id", "too many blocks"],
+)
+def test_keys_of_many_members_are_those_of_a_plain_join(
+    spark, monkeypatch, later_members, most_blocks, is_shuffled
+):
+    monkeypatch.setattr("ordermart.operators.sizing.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("ordermart.operators.keys._BROADCAST_BLOCKS", most_blocks)
+    ids = [None, -(2**63), -64, -1, 0, 3, 63, *range(128, 192), 2**40, 2**63 - 1]
+    keyed = with_surrogate_key(spark.createDataFrame(list(zip(ids)), "id long"), "key", ["id"])
+    members = materialize(keyed.union(spark.createDataFrame(later_members, "key long, id long")))
+    asked = [*ids, -2, 1, 2, 3, 62, 64, 2**40 + 1]
+    rows = spark.createDataFrame(list(enumerate(asked)), "line int, id long")
+    linked = with_member_key(rows, members, "key", ["id"])
+    columns = ("line", "id", "key")
+    assert rows_of(linked, *columns) == rows_of(rows.join(members, "id", "left"), *columns)
+    assert bool(rows_shuffled(linked, "line")) == is_shuffled
+
+
+def test_thinning_drops_copies_but_keeps_every_content(spark):
+    popular = [(1, "a", None, tag) for tag in range(10, 500)]
+    rare = [(1, None, "a", 600), (1, "", "a", -7), (2, "a", None, None), (None, "a", None, 2**62)]
+    rows = spark.createDataFrame(popular + rare, "id long, x string, y string, tag long")
+    # The largest tag folds onto 64, so a second copy of the popular row stays.
+    expected = in_order(row[:3] for row in popular[:2] + rare)
+    assert rows_of(thin_copies(rows, "id", "tag")) == expected

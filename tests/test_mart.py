@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,12 @@ def test_a_failing_step_is_reported_after_the_others_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+@pytest.mark.parametrize("label", [None, "all"])
+def test_texts_are_stored_with_a_dictionary_and_ids_without(spark, mart, label):
+    rows = spark.range(1_000, numPartitions=1).selectExpr("id DIV 10 AS id", "'OPEN' AS status")
+    mart.write("area/a", rows, F.lit(label) if label else None)
+    (file,) = Path(mart.root).rglob("*.parquet")
+    stored = pq.read_metadata(file).row_group(0)
+    assert [stored.column(n).has_dictionary_page for n in range(2)] == [False, True]

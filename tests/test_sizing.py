@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 
 from ordermart.history.refresh import refresh_mart
 from ordermart.learning.recommendations import recommend_products
+from ordermart.model import CUSTOMERS, INVOICE_PAYMENTS, PRODUCTS, SHIPMENTS, STAGING_TABLE
 from ordermart.operators.sizing import TASK_ROWS_SETTING, broadcast_if_few, shuffle_tasks, sized_for
-from ordermart.plans.fact import fact_from_sources
+from ordermart.plans.dimensions import FROM_STAGING
+from ordermart.plans.fact import fact_from_sources, fact_from_staging
 from ordermart.plans.incremental import append_fact_orders
 from ordermart.plans.staging import order_lines, stage_order_lines
 from ordermart.plans.star import load_fact_orders_staged_grain, load_star, master_load
@@ -19,8 +21,9 @@ from ordermart.quality.staging_audit import reconcile_staged_totals, rows_missin
 from ordermart.reports.from_star import star_sales_and_receipts
 from ordermart.reports.products import frequent_product_sets, product_affinity_rank
 from ordermart.session import settings
+from ordermart.sources.mart import Mart
 from ordermart.sources.tables import SourceTables
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql, final_plan, rows_shuffled
 
 LINES, TASKS = 60, 6
 
@@ -186,3 +189,23 @@ def test_frequent_sets_are_sized_by_the_lines(spark, shop, write_tasks):
     result = frequent_product_sets(spark, shop.path)
     assert_sized(result, write_tasks)
     assert_matches_sql(result, shop, "frequent_product_sets")
+
+
+def test_staged_lines_reach_the_fact_in_one_shuffle(spark, shop, target, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.sizing.BROADCAST_BYTES", 0)
+    # This line has no order, though there is one with the line's own id.
+    shop.add(order_items=[{"order_item_id": 1, "product_id": 1}])
+    master_load(spark, shop.path, target)
+    mart = Mart(spark, target)
+    assert_matches_sql(mart.read("fact/orders"), shop, "load_fact_orders")
+
+    staged = mart.read(STAGING_TABLE)
+    dimensions = {table: mart.read(table.name) for table in (PRODUCTS, SHIPMENTS, INVOICE_PAYMENTS)}
+    assert rows_shuffled(fact_from_staging(staged, dimensions), "order_item_id") == [staged.count()]
+
+
+def test_a_member_is_not_shuffled_once_for_every_staged_file(spark, shop, mart):
+    lines = order_lines(SourceTables(spark, shop.path))
+    staged = mart.publish(STAGING_TABLE, lines.repartition(TASKS, "order_item_id"))
+    assert max(rows_shuffled(FROM_STAGING[PRODUCTS](staged), "product_name")) == 5
+    assert sum(rows_shuffled(FROM_STAGING[CUSTOMERS](staged), "customer_id")) == 4
